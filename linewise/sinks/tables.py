@@ -81,6 +81,9 @@ class AppendTable(_Table):
         """Add rows. A ``version`` that the table already has, such as a batch id, adds nothing."""
         if version is None or version not in self.versions():
             self._commit(rows, version)
+        else:
+            # A repeated micro-batch must still run, or its state stores would not commit.
+            rows.write.format("noop").mode("append").save()
 
     def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those rows whose key is not stored yet."""

@@ -66,7 +66,7 @@ def _signal(rng: random.Random, n: int) -> list[str]:
 
 def _shell(rng: random.Random, n: int) -> list[str]:
     names = ["a", "a", "a", "b", "b", "b", "a/b", "/", "//", "/a", "B", "é x", "😀", "\uffff"]
-    sizes = [0, 7, 7, -7, 50_000, 9_000_000, 9_000_000, 31_000_000, -9_000_000, 2**63]
+    sizes = [0, 7, -7, 50_000, 2**63, *[millions * 10**6 for millions in (9, 9, 31, 31, 45, -20)]]
     lines, depth = [], 0
     for _ in range(n):
         name = rng.choice(names if depth else ["/", "/", "/", "/", "//", "/a", "b"])

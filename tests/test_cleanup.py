@@ -1,13 +1,15 @@
 """The deletion plan against a plain simulation."""
 
+import random
+
 import pytest
 
 from linewise.logs import shells
 from linewise.operators.cleanup import cleanup_plan
 from linewise.plans import shells as plans
-from linewise.sources.tables import read_table
 from tests.brute_force import cleanup_steps, read_logs
 from tests.compare import assert_rows
+from tests.odd_tables import LINE_MAKERS
 
 
 def test_plan_matches_simulation(spark, data_dir):
@@ -17,10 +19,15 @@ def test_plan_matches_simulation(spark, data_dir):
 
 
 @pytest.mark.parametrize("max_folders", [3, 8])
-def test_plan_is_the_same_when_a_task_may_hold_only_a_few_folders(spark, odd_dir, max_folders):
-    files = shells.files(read_table(spark, odd_dir, "shell_lines"))
-    plan = cleanup_plan(files, ["log_id"], "file_size", 10_000_000, max_folders)
-    assert_rows(plan, cleanup_steps(read_logs(odd_dir, "shell_lines"), 10_000_000))
+def test_plan_is_the_same_when_a_task_may_hold_only_a_few_folders(spark, max_folders):
+    rng = random.Random(max_folders)
+    logs = {f"log_{n}": list(enumerate(LINE_MAKERS["shell"](rng, 90))) for n in range(150)}
+    lines = spark.createDataFrame(
+        [(log_id, *line) for log_id, log in logs.items() for line in log],
+        "log_id string, seq bigint, line string",
+    )
+    plan = cleanup_plan(shells.files(lines), ["log_id"], "file_size", 10_000_000, max_folders)
+    assert_rows(plan, cleanup_steps(logs, 10_000_000))
 
 
 def test_equal_directories_go_in_path_order_and_the_root_is_spared(spark):
