@@ -1,5 +1,7 @@
 """List columns: taking from an end, picking the largest, and strict JSON decoding."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def list_sum(items: Column) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + item)
 
 
+def running_states(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """List ``start`` and the state after each item. Every step copies the list, so keep it short."""
+
+    def extend(states: Column, item: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), item)))
+
+    return F.aggregate(items, F.array(start), extend)
+
+
 def collect_in_order(value: Column | str, *order: Column | str) -> Column:
     """Aggregate a group's values into a list, in rising ``order``; the group must fit in a row."""
     value = F.col(value) if isinstance(value, str) else value

@@ -40,9 +40,9 @@ def segment_totals(lines: DataFrame) -> DataFrame:
     return segments.segment_totals(distinct_entries(lines), BY_LINE)
 
 
-def block_digests(lines: DataFrame) -> DataFrame:
-    """Shrink every block of lines to the few entries that matter for the top segments."""
-    return segments.block_digests(distinct_entries(lines), BY_LINE, TOP_K)
+def block_digests(entries: DataFrame) -> DataFrame:
+    """Shrink every block of distinct entries to the few that matter for the top segments."""
+    return segments.block_digests(entries, BY_LINE, TOP_K)
 
 
 def merge_digests(digests: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from linewise.functions.headers import message_id
 from linewise.logs import KINDS, amounts, packs, ranges, rounds, shells, signals, yards
 from linewise.logs.kind import LINE, LogKind
-from linewise.session import checkpoint, concurrently
+from linewise.session import checkpoint, concurrently, settings
 from linewise.sinks.outputs import Outputs
 from linewise.sinks.tables import AppendTable
-from linewise.sources.text_files import read_numbered_lines
+from linewise.sources.text_files import SMALL_FILE_SETTINGS, read_numbered_lines
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +68,8 @@ def analyse_all(lines: DataFrame, rules: DataFrame, outputs: Outputs) -> None:
     Writes the answers, the quarantine, and the seconds each analysis took to ``timings``. The
     lines are first stored by kind, as ``inputs``, so that each analysis reads only its own.
     """
-    lines = outputs.publish("inputs", lines, partition_by=["kind"])
+    with settings(lines.sparkSession, SMALL_FILE_SETTINGS):
+        lines = outputs.publish("inputs", lines, partition_by=["kind"])
     summarizers: dict[LogKind, Summarize] = {
         amounts.AMOUNT: amounts.summarize,
         rounds.ROUND: partial(rounds.summarize, rules=rules),
@@ -101,7 +102,8 @@ def ingest_folder(folder: str, outputs: Outputs) -> AppendTable:
     """
     lines = read_numbered_lines(outputs.spark, folder).withColumn("message_id", message_id(*LINE))
     stored = outputs.table("lines", lines.schema, partition_by=["kind"])
-    stored.merge(lines, LINE)
+    with settings(outputs.spark, SMALL_FILE_SETTINGS):
+        stored.merge(lines, LINE)
     return stored
 
 

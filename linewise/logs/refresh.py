@@ -1,6 +1,7 @@
 """Keeping top-segment answers current over loads in which late lines revise earlier segments."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from linewise.functions.times import week_start
 from linewise.logs import amounts
 from linewise.logs.kind import BY_LINE, LINE, LOG
 from linewise.operators.blocks import BLOCK, with_block
-from linewise.session import checkpoint
+from linewise.session import checkpoint, concurrently
 from linewise.sinks.outputs import Outputs
 
 
@@ -25,8 +26,8 @@ class SegmentStore:
 
     def __init__(self, outputs: Outputs) -> None:
         self._outputs = outputs
-        self._lines = outputs.table(
-            "amount_lines", f"log_id string, seq bigint, line string, {BLOCK} bigint"
+        self._lines = outputs.keyed_table(
+            "amount_lines", "log_id string, seq bigint, line string", key=LINE
         )
         self._digests = outputs.keyed_table(
             "amount_digests",
@@ -40,12 +41,16 @@ class SegmentStore:
 
     def load(self, lines: DataFrame, week: date) -> None:
         """Merge one load and refresh its logs' answers. Every step may be repeated safely."""
-        blocks = with_block(lines.select(*LINE, "line"), BY_LINE)
-        self._lines.merge(blocks.distinct(), LINE)
-
-        touched = blocks.select(*BY_LINE.block_keys).distinct()
-        digests = amounts.block_digests(self._lines.read().join(touched, touched.columns, "semi"))
-        self._digests.upsert(amounts.pack_digests(digests, BY_LINE.block_keys))
+        stored_lines = self._lines.history().drop("version")
+        new_lines = lines.select(*stored_lines.columns)
+        touched = with_block(new_lines, BY_LINE).select(*BY_LINE.block_keys).distinct()
+        entries = amounts.distinct_entries(stored_lines.union(new_lines))
+        digests = amounts.block_digests(entries.join(touched, BY_LINE.block_keys, "semi"))
+        writes = [
+            partial(self._lines.upsert, new_lines.distinct()),
+            partial(self._digests.upsert, amounts.pack_digests(digests, BY_LINE.block_keys)),
+        ]
+        concurrently(lines.sparkSession, writes)
 
         stored = self._digests.read(only=lines.select(*LOG).distinct())
         merged = amounts.merge_digests(stored.select(*LOG, F.inline("digest")))

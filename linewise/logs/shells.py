@@ -40,19 +40,15 @@ def parse_events(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     return events.where(F.col("step").isNotNull())
 
 
-def visits(lines: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Return every stay in a directory; see ``hierarchy.find_visits``."""
-    return hierarchy.find_visits(parse_events(lines, keep_text), BY_LINE)
-
-
 def files(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Return every file that lies in a directory, with its ``path`` as a list of names."""
-    return hierarchy.resolve_paths(visits(lines, keep_text), LOG)
+    return hierarchy.resolve_paths(parse_events(lines, keep_text), BY_LINE)
 
 
 def directory_totals(lines: DataFrame) -> DataFrame:
     """Give every directory (``node``) with a file below it its ``total`` and ``n_leaves``."""
-    return hierarchy.rollup_visits(visits(lines), LOG, "file_size")
+    walked = hierarchy.walk(parse_events(lines), BY_LINE)
+    return hierarchy.rollup_walk(walked, BY_LINE, "file_size")
 
 
 def as_directories(nodes: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +17,24 @@ from linewise.operators.blocks import BLOCK, Ordering, spread, with_block
 _OUTPUT_BATCH_ROWS = 4096
 
 
+def _python_values(column: pa.Array) -> list:
+    """Convert a column in bulk, which is many times faster than ``to_pylist`` on nested types."""
+    if pa.types.is_list(column.type):
+        items = _python_values(column.values)
+        values = [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
+    elif pa.types.is_struct(column.type):
+        values = list(zip(*map(_python_values, column.flatten()), strict=True))
+    elif pa.types.is_integer(column.type):
+        values = column.fill_null(0).to_numpy().tolist()
+    elif pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    else:
+        return column.to_pylist()
+    for index in np.flatnonzero(column.is_null()):
+        values[index] = None
+    return values
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -28,6 +47,7 @@ def scan_in_order(
 
     Spark sorts the rows and they stream through in Arrow batches, so a task holds only what
     ``scan`` itself keeps. One key is still one task's work: give this blocks or block summaries.
+    Structs arrive as tuples.
     """
     output = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(output)
@@ -35,9 +55,9 @@ def scan_in_order(
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            tuple(cell.as_py() for cell in cells)
+            record
             for batch in batches
-            for cells in zip(*batch.columns, strict=True)
+            for record in zip(*map(_python_values, batch.columns), strict=True)
         )
         results = (
             (*key, *result)

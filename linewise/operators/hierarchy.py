@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.lists import collect_in_order, drop_last, list_sum
+from linewise.functions.lists import (
+    collect_in_order,
+    drop_last,
+    list_sum,
+    running_states,
+    take_last,
+)
 from linewise.functions.paths import ROOT, format_path, prefixes
 from linewise.operators.blocks import BLOCK, ROWS, Ordering, pack_blocks, so_far
 from linewise.operators.joins import hash_salt, salted_join
@@ -18,149 +24,124 @@ from linewise.session import checkpoint
 
 PUSH, POP, LEAF = 1, -1, 0
 
+# A block is walked in legs of this many events, which keeps every list of running paths short.
+_LEG_LENGTH = 64
+
 
 def _no_names() -> Column:
     return F.array().cast("array<string>")
 
 
-def _net_move(events: Column) -> Column:
-    """Reduce a list of events to one move: a number of ``pops``, then the names ``pushed``."""
-
-    def move(pops: Column, pushed: Column) -> Column:
-        return F.struct(pops.alias("pops"), pushed.alias("pushed"))
-
-    def extend(net: Column, event: Column) -> Column:
-        pops, pushed = net["pops"], net["pushed"]
-        return (
-            F.when(event["step"] == PUSH, move(pops, F.concat(pushed, F.array(event["name"]))))
-            .when(F.size(pushed) > 0, move(pops, drop_last(pushed, 1)))
-            .otherwise(move(pops + 1, pushed))
-        )
-
-    moves = F.filter(events, lambda event: event["step"] != LEAF)
-    return F.aggregate(moves, move(F.lit(0), _no_names()), extend)
+def _follow(path: Column, event: Column) -> Column:
+    """Give the path after one event."""
+    return (
+        F.when(event["step"] == LEAF, path)
+        .when(event["step"] == PUSH, F.concat(path, F.array(event["name"])))
+        .otherwise(drop_last(path, 1))
+    )
 
 
-def _accumulate(moves: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Replace each row's ``pops`` and ``pushed`` by the net move of its group up to that row.
+def _closing_paths(blocks: DataFrame, by: Ordering, wanted: Column) -> DataFrame:
+    """Give the ``path`` after the ``wanted`` leading blocks, each with its ``next_block``.
 
-    A running sum gives the levels that a row's path spans, and the name on each level is the one
-    most recently pushed there. The column ``payload`` is passed through.
+    On balance a block pops some names and then pushes others. A running sum over the blocks gives
+    the levels that the path spans after each, and a level's name is the last one pushed there.
     """
-    in_order = so_far(Window.partitionBy(*group).orderBy(order))
-    on_level = so_far(Window.partitionBy(*group, "level").orderBy(order))
-    level, base, floor = F.col("level"), F.col("top") - F.size("pushed"), F.col("floor")
+    level, base = F.col("level"), F.col("top") - F.size("pushed")
+    on_level = so_far(Window.partitionBy(*by.keys, "level").orderBy(BLOCK))
+    own_name = F.get("pushed", (level - base - 1).cast("int"))
     names = collect_in_order("name", "level")
     return (
-        moves.withColumn("top", F.sum(F.size("pushed") - F.col("pops")).over(in_order))
-        .withColumn("floor", F.least(F.min(base).over(in_order), F.lit(0)))
-        # The floor itself has no name. Its row carries the payload, even if the path is empty.
-        .withColumn("level", F.explode(F.sequence(floor, "top")))
-        .select(
-            *group,
-            order,
-            level,
-            F.get("pushed", (level - base - 1).cast("int")).alias("name"),
-            F.when(level == floor, F.col("payload")).alias("payload"),
+        blocks.select(
+            *by.block_keys,
+            F.aggregate(ROWS, _no_names(), _follow).alias("pushed"),
+            list_sum(F.col(ROWS)["step"]).alias("rise"),
         )
-        .withColumn("name", F.last("name", ignorenulls=True).over(on_level))
-        .groupBy(*group, order)
-        .agg(
-            (-F.min(level)).alias("pops"),
-            F.slice(names, 2, F.size(names)).alias("pushed"),
-            F.first("payload", ignorenulls=True).alias("payload"),
+        .withColumns(
+            {
+                "next_block": F.lead(BLOCK).over(by.across_blocks),
+                "top": F.sum("rise").over(so_far(by.across_blocks)),
+            }
         )
+        .withColumn("floor", F.least(F.min(base).over(so_far(by.across_blocks)), F.lit(0)))
+        .where(wanted)
+        # The floor has no name, but its row keeps a block whose path is empty.
+        .withColumn("level", F.explode(F.sequence("floor", "top")))
+        .select(*by.block_keys, "next_block", level, own_name.alias("name"))
+        .withColumn("name", F.last("name", ignorenulls=True).over(on_level))
+        .groupBy(*by.keys, "next_block")
+        .agg(F.slice(names, 2, F.size(names)).alias("path"))
     )
 
 
-def _opening_paths(blocks: DataFrame, by: Ordering) -> DataFrame:
-    """Give the ``opening`` path of every block but the first of its sequence."""
-    moves = (
-        blocks.select(*by.block_keys, _net_move(F.col(ROWS)).alias("move"))
-        .select(*by.block_keys, "move.*", F.lead(BLOCK).over(by.across_blocks).alias("payload"))
-        .where(F.col("payload").isNotNull())
-    )
-    return _accumulate(moves, by.keys, BLOCK).select(
-        *by.keys, F.col("payload").alias(BLOCK), F.col("pushed").alias("opening")
-    )
+def final_paths(events: DataFrame, by: Ordering) -> DataFrame:
+    """Return the ``path`` at which each sequence ends."""
+    closings = _closing_paths(pack_blocks(events, by), by, wanted=F.lit(True))
+    return closings.groupBy(*by.keys).agg(F.max_by("path", F.isnull("next_block")).alias("path"))
 
 
-def find_visits(events: DataFrame, by: Ordering) -> DataFrame:
-    """Return one row per *visit*: a stay at one path, from a move until the next or a block's end.
+def walk(events: DataFrame, by: Ordering) -> DataFrame:
+    """Add to each event the ``path`` after it, as a list of names; copies count once.
 
-    A visit has its block, its number ``visit`` in that block, the ``step`` that began it, the
-    ``path`` as a list of names, and its ``leaves`` as structs. Copies of an event count once.
+    The result keeps the ``BLOCK`` column and its partitioning.
     """
-    leaf = [name for name in events.columns if name not in (*by.keys, "step", "name")]
-    step = F.col("step")
     blocks = pack_blocks(events, by)
-    moves = (
-        blocks.select(*by.block_keys, F.inline(ROWS))
-        .withColumn("visit", F.count_if(step != LEAF).over(so_far(by.within_block)))
-        .groupBy(*by.block_keys, "visit")
-        .agg(
-            F.count_if(step == POP).alias("pops"),
-            F.collect_list(F.when(step == PUSH, F.col("name"))).alias("pushed"),
-            F.struct(
-                F.sum(step).alias("step"),
-                F.collect_list(F.when(step == LEAF, F.struct(*leaf))).alias("leaves"),
-            ).alias("payload"),
-        )
+    handed_on = _closing_paths(blocks, by, wanted=F.col("next_block").isNotNull())
+    handed_on = handed_on.withColumnsRenamed({"next_block": BLOCK, "path": "opening"})
+    starts = F.sequence(F.lit(1), F.size(ROWS), F.lit(_LEG_LENGTH))
+    legs = F.transform(starts, lambda start: F.slice(ROWS, start, _LEG_LENGTH))
+    openings = running_states(
+        F.col("leg"),
+        F.coalesce("opening", _no_names()),
+        lambda path, leg: F.aggregate(leg, path, _follow),
     )
-    kept = drop_last(F.coalesce("opening", _no_names()), F.col("pops").cast("int"))
+    paths = take_last(running_states(F.col("leg"), F.col("opening"), _follow), F.size("leg"))
     return (
-        _accumulate(moves, by.block_keys, "visit")
-        .join(_opening_paths(blocks, by), by.block_keys, "left")
-        .select(*by.block_keys, "visit", F.concat(kept, "pushed").alias("path"), "payload.*")
+        blocks.join(handed_on, by.block_keys, "left")
+        .withColumn("leg", legs)
+        .select(*by.block_keys, F.inline(F.arrays_zip("leg", openings.alias("opening"))))
+        .select(*by.block_keys, F.inline(F.arrays_zip("leg", paths.alias("path"))))
+        .select(*by.block_keys, "leg.*", "path")
     )
 
 
-def resolve_paths(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return one row per leaf with its ``path``; leaves at the empty path are left out."""
-    return visits.where(F.size("path") > 0).select(*keys, "path", F.inline("leaves"))
+def resolve_paths(events: DataFrame, by: Ordering) -> DataFrame:
+    """Return the leaves, each with its ``path``; those at the empty path are left out."""
+    leaves = walk(events, by).where((F.col("step") == LEAF) & (F.size("path") > 0))
+    return leaves.drop(BLOCK, "step", "name")
 
 
-def final_paths(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the ``path`` at which each sequence ends."""
-    return visits.groupBy(*keys).agg(F.max_by("path", F.struct(BLOCK, "visit")).alias("path"))
-
-
-def rollup_visits(visits: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def rollup_walk(walked: DataFrame, by: Ordering, size: str) -> DataFrame:
     """Give every ``node`` that has a leaf below it the ``total`` size and ``n_leaves``.
 
     A node's total is the running total on leaving it less the one on entering it. That takes two
     rows per stay in a node, where adding each leaf to all its ancestors takes one row per level.
+    A block leaves all nodes at its end, so the running totals can start afresh in the next.
     """
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy("visit")
-    own_total, own_count = list_sum(F.col("leaves")[size]), F.size("leaves")
-    total, count, path = F.col("total"), F.col("n_leaves"), F.col("path")
+    step, path, sign = F.col("step"), F.col("path"), F.col("sign")
+    running = walked.select(
+        *by.keys,
+        step,
+        path,
+        F.zeroifnull(F.sum(size).over(so_far(by.within_block))).alias("total"),
+        F.count_if(step == LEAF).over(so_far(by.within_block)).alias("n_leaves"),
+        F.lead(step).over(by.within_block).alias("next_step"),
+    )
 
-    def posting(node: Column, amount: Column, n_leaves: Column) -> Column:
-        return F.struct(node.alias("path"), amount.alias("total"), n_leaves.alias("n_leaves"))
+    def crossing(node: Column, direction: int) -> Column:
+        return F.struct(format_path(node).alias("node"), F.lit(direction).alias("sign"))
 
-    nowhere = F.array().cast("array<array<string>>")
-    entered = F.when(F.col("step") == PUSH, F.array(path)).otherwise(nowhere)
+    entered = F.when(step == PUSH, F.array(crossing(path, -1))).otherwise(F.array())
     left = (
-        F.when(F.col("next_step").isNull(), prefixes(path))
-        .when((F.col("next_step") == POP) & (F.size(path) > 0), F.array(path))
-        .otherwise(nowhere)
-    )
-    postings = F.concat(
-        F.transform(entered, lambda node: posting(node, own_total - total, own_count - count)),
-        F.transform(left, lambda node: posting(node, total, count)),
-    )
-    running = visits.withColumns(
-        {
-            "total": F.sum(own_total).over(so_far(in_block)),
-            "n_leaves": F.sum(own_count).over(so_far(in_block)),
-            "next_step": F.lead("step").over(in_block),
-        }
+        F.when(F.col("next_step").isNull(), F.transform(prefixes(path), lambda p: crossing(p, 1)))
+        .when((F.col("next_step") == POP) & (F.size(path) > 0), F.array(crossing(path, 1)))
+        .otherwise(F.array())
     )
     return (
-        running.select(*keys, F.inline(postings))
-        .groupBy(*keys, format_path(path).alias("node"))
-        .agg(F.sum(total).alias("total"), F.sum(count).alias("n_leaves"))
-        .where(count > 0)
+        running.select(*by.keys, "total", "n_leaves", F.inline(F.concat(entered, left)))
+        .groupBy(*by.keys, "node")
+        .agg(*[F.sum(sign * F.col(name)).alias(name) for name in ("total", "n_leaves")])
+        .where(F.col("n_leaves") > 0)
     )
 
 

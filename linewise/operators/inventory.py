@@ -29,7 +29,7 @@ from linewise.session import checkpoint
 BLOCK_MODE, SINGLE_MODE = MOVE_MODES = ("block", "single")
 
 # Up to this many full blocks, replaying a site in one task is quicker than sharing it out.
-BLOCKS_PER_TASK = 64
+BLOCKS_PER_TASK = 32
 
 
 def in_both_modes(stacks: Column) -> Column:
@@ -73,11 +73,11 @@ def _apply_blocks(records: Iterator[tuple]) -> Iterator[tuple]:
     as_of, stock, _, _ = next(records)
     if stock is None:
         return
-    stacks = defaultdict(list, {(s["move_mode"], s["location"]): s["items"] for s in stock})
+    stacks = defaultdict(list, {(mode, location): items for mode, location, items in stock})
     for _, _, transfers, rearranged in records:
         if rearranged is not None:
             earlier, stacks = stacks, defaultdict(list)
-            for mode, location, origins in map(dict.values, rearranged):
+            for mode, location, origins in rearranged:
                 stacks[mode, location] = [earlier[mode, was][level] for was, level in origins]
             continue
         for position, quantity, source, target in due_transfers(transfers, as_of):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linewise.functions import paths
 from linewise.logs import shells
 from linewise.logs.analysis import analyse
-from linewise.logs.kind import LINE, LOG
+from linewise.logs.kind import BY_LINE, LINE, LOG
 from linewise.logs.shells import SHELL, USED_SPACE_LIMIT, as_directories
 from linewise.operators import cleanup, hierarchy
 from linewise.operators.ranking import top_k_overall
@@ -38,9 +38,10 @@ def resolve_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the path of every directory entered, with or without files, and count the entries."""
-    visits = shells.visits(read_table(spark, data_dir, SHELL.table))
+    events = shells.parse_events(read_table(spark, data_dir, SHELL.table))
     return (
-        visits.where(F.col("step") == hierarchy.PUSH)
+        hierarchy.walk(events, BY_LINE)
+        .where(F.col("step") == hierarchy.PUSH)
         .groupBy(*LOG, paths.format_path(F.col("path")).alias("dir_path"))
         .agg(F.count("*").alias("n_entries"))
     )

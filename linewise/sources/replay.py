@@ -1,5 +1,6 @@
 """Replaying stored rows as an ordered stream, to backfill a job that depends on order."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +22,19 @@ class Replay:
         self._schema = rows.schema
         self._waiting = f"{folder}/waiting"
         self._released = f"{folder}/released"
-        released = Folder(self._spark, self._released)
-        if not released.exists():
-            self._cut(rows, order, n_slices)
-            released.create()
-
-    def _cut(self, rows: DataFrame, order: Column, n_slices: int) -> None:
+        waiting = Folder(self._spark, self._waiting)
+        if not waiting.exists():
+            attempt = f"{folder}/_{uuid.uuid4().hex}"
+            self._write_slices(rows, order, n_slices, attempt)
+            Folder(self._spark, attempt).publish_as(waiting)
+        Folder(self._spark, self._released).create()
+
+    @staticmethod
+    def _write_slices(rows: DataFrame, order: Column, n_slices: int, folder: str) -> None:
         fractions = [index / n_slices for index in range(n_slices)]
         quantiles = rows.agg(F.percentile_approx(order, fractions, 10 * n_slices)).first()[0]
-        cuts = F.lit((quantiles or [])[1:]).cast("array<bigint>")
-        number = F.size(F.filter(cuts, lambda cut: cut < order))
-        sliced = rows.withColumn("slice", F.lpad(number.cast("string"), 9, "0"))
-        sliced.write.partitionBy("slice").parquet(self._waiting)
+        number = sum(((order > cut).cast("int") for cut in (quantiles or [])[1:]), F.lit(0))
+        rows.withColumn("slice", number).write.partitionBy("slice").parquet(folder)
 
     def stream(self) -> DataFrame:
         """Return the stream of released rows. A batch always holds whole slices."""
@@ -41,7 +43,8 @@ class Replay:
 
     def releases(self) -> Iterator[str]:
         """Release the next slice at each step, and yield its name."""
-        for name in Folder(self._spark, self._waiting).names():
+        names = Folder(self._spark, self._waiting).names()
+        for name in sorted(names, key=lambda name: int(name.removeprefix("slice="))):
             waiting = Folder(self._spark, f"{self._waiting}/{name}")
             waiting.publish_as(Folder(self._spark, f"{self._released}/{name}"))
             yield name

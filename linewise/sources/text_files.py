@@ -24,6 +24,9 @@ from linewise.sources.tables import batch_bytes
 
 WHOLE_FILE_BYTES = 32 << 20
 
+# By default Spark gives a task at most 32 files, however small, and each task writes its own files.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 

@@ -101,8 +101,9 @@ def keep_top_segments(job: StreamJob, lines: DataFrame) -> KeyedTable:
         return carries.select(*LOG, F.inline("digest"))
 
     def advance(new: DataFrame, carried: DataFrame, _: int) -> DataFrame:
-        digests = amounts.block_digests(new).drop(BLOCK).unionByName(unpack(carried))
-        return amounts.pack_digests(amounts.merge_digests(digests), LOG)
+        digests = amounts.block_digests(amounts.distinct_entries(new)).drop(BLOCK)
+        merged = amounts.merge_digests(digests.unionByName(unpack(carried)))
+        return amounts.pack_digests(merged, LOG)
 
     def publish(carries: DataFrame, _: int) -> None:
         summaries.upsert(amounts.summarize_digest(unpack(carries)))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from linewise.logs.analysis import analyse_all
-from linewise.session import cached
+from linewise.session import cached, settings
 from linewise.sinks.tables import KeyedTable
-from linewise.sources.text_files import number_lines, watch_text_files
+from linewise.sources.text_files import SMALL_FILE_SETTINGS, number_lines, watch_text_files
 from linewise.streaming.job import StreamJob
 
 
@@ -19,5 +19,6 @@ def watch_folder(job: StreamJob, folder: str, rules: DataFrame) -> KeyedTable:
         with cached(scanned):
             analyse_all(number_lines(scanned, folder), rules, job.outputs)
 
-    job.for_each_batch("text_files", watch_text_files(job.spark, folder), analyse_batch)
+    with settings(job.spark, SMALL_FILE_SETTINGS):
+        job.for_each_batch("text_files", watch_text_files(job.spark, folder), analyse_batch)
     return job.outputs.answers

@@ -49,8 +49,11 @@ class StreamJob:
         self.queries: dict[str, StreamingQuery] = {}
         self._periodic: dict[str, Callable[[], None]] = {}
         self._paced = paced
-        on_local_disk = Folder(spark, self.outputs.folder).uri.startswith("file:")
-        self._settings = dict(_LOCAL_DISK_SETTINGS) if on_local_disk else {}
+        # A file source looks up the files of each batch again, by default in one task per file.
+        n_cores = spark.sparkContext.defaultParallelism
+        self._settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores)}
+        if Folder(spark, self.outputs.folder).uri.startswith("file:"):
+            self._settings |= _LOCAL_DISK_SETTINGS
         if state_partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
 
@@ -69,13 +72,7 @@ class StreamJob:
         interval: timedelta | None = None,
     ) -> None:
         """Start a query that hands each batch and its id to an action, which may be repeated."""
-
-        def run(batch: DataFrame, batch_id: int) -> None:
-            # Spark turns adaptive execution off for a stateful query, but this work is plain batch.
-            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                action(batch, batch_id)
-
-        writer = stream.writeStream.outputMode(mode).foreachBatch(run)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(action)
         if interval and (self._paced or name in self._periodic):
             writer = writer.trigger(processingTime=f"{micros(interval)} microseconds")
         with settings(self.spark, self._settings):

@@ -1,7 +1,9 @@
 """A caller's own stateful step, applied to each key's rows in order."""
 
 import pickle
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import attrgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,14 +39,16 @@ def keyed_processor[State](
     output = StructType([*stream.select(*keys).schema, *StructType.fromDDL(schema)])
     output_names = output.names
     values = [name for name in stream.columns if name not in keys]
+    record = namedtuple("Record", values)
 
     def process(
         key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState
     ) -> Iterator[pd.DataFrame]:
         state = pickle.loads(stored.get[0]) if stored.exists else start(key)
-        emitted = []
-        rows = pd.concat(chunks).sort_values(order, kind="stable")
-        for row in rows[values].itertuples(index=False):
+        rows, emitted = [], []
+        for chunk in chunks:
+            rows += map(record, *[chunk[name].tolist() for name in values])
+        for row in sorted(rows, key=attrgetter(order)):
             state, results = step(state, row)
             emitted.extend((*key, *result) for result in results)
         stored.update((pickle.dumps(state),))

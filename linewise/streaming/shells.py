@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linewise.logs import shells
 from linewise.logs.kind import BY_LINE, LOG
 from linewise.operators import hierarchy
-from linewise.session import cached, checkpoint
+from linewise.session import cached
 from linewise.sinks.tables import KeyedTable
 from linewise.streaming.job import StreamJob
 from linewise.streaming.lines import Summaries, carry_along_logs
@@ -36,11 +36,10 @@ def _changed_totals(job: StreamJob, name: str, lines: DataFrame) -> DataFrame:
             "name",
         )
         events = shells.parse_events(new).unionByName(way_back, allowMissingColumns=True)
-        visits = checkpoint(hierarchy.find_visits(events, BY_LINE))
-        added = hierarchy.rollup_visits(visits, LOG, "file_size")
+        added = hierarchy.rollup_walk(hierarchy.walk(events, BY_LINE), BY_LINE, "file_size")
         active = new.select(*LOG).distinct()
         gains.append(added.unionByName(active, allowMissingColumns=True), batch_id)
-        return hierarchy.final_paths(visits, LOG)
+        return hierarchy.final_paths(events, BY_LINE)
 
     carry_along_logs(job, f"{name}_paths", lines, "path array<string>", advance)
     return (
