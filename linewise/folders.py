@@ -7,7 +7,8 @@ class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._java, self._hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -27,7 +28,10 @@ class Folder:
         """List the entries that Spark does not hide, in sorted order."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._store.listStatus(self._path))
+        # The paths are joined in the JVM, because every call into it is a round trip.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._store.listStatus(self._path))
+        listing = self._hadoop.util.StringUtils.join("\n", self._java.util.Arrays.asList(paths))
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:

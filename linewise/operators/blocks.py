@@ -7,6 +7,8 @@ what a block needs to know about its past is worked out from one summary row per
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
+from statistics import median
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,6 +24,8 @@ BLOCK = "_block"
 ROWS = "_rows"
 IS_BORROWED = "_is_borrowed"
 
+_RANK_PIECES = 16
+
 
 def block_size(rows: DataFrame) -> int:
     """Return the number of rows that a block should hold in the session of ``rows``."""
@@ -36,25 +40,46 @@ class Ordering:
         keys: Columns that name a sequence. Rows with a null key or order belong to none.
         order: An integer column that is unique within a sequence.
         width: The span of order values in one block. The default, the session's block size,
-            suits line numbers; for sparse ids use ``fitted_to``.
+            suits line numbers; for sparse or unevenly spread ids use ``fitted_to``.
+        rank: A SQL expression that rises with the order, to be cut into blocks in its place.
     """
 
     keys: Sequence[str]
     order: str
     width: int | None = None
+    rank: str | None = None
 
     def fitted_to(self, rows: DataFrame) -> Self:
-        """Widen the blocks by the typical gap between the order values of ``rows``."""
-        quartiles, count = rows.agg(
-            F.percentile_approx(self.order, [0.25, 0.75], 100), F.count(self.order)
+        """Cut by each order value's estimated rank among ``rows``, found in one pass.
+
+        The rank is interpolated between quantiles. Where two of them are unusually far apart, a
+        gap or an outlier is the likely cause, so the typical density is assumed there.
+        """
+        fractions = [index / _RANK_PIECES for index in range(_RANK_PIECES + 1)]
+        quantiles, count = rows.agg(
+            F.percentile_approx(self.order, fractions, 1000), F.count(self.order)
         ).first()
-        gap = 2 * (quartiles[1] - quartiles[0]) // count if count else 1
-        return replace(self, width=min(block_size(rows) * max(gap, 1), 1 << 62))
+        pieces = [(lo, hi) for lo, hi in pairwise(quantiles or []) if lo < hi]
+        if not pieces:
+            return self
+        typical = median(hi - lo for lo, hi in pieces)
+        terms = [
+            f"(double(least(greatest(`{self.order}`, {lo}L), {hi}L)) - {lo}D)"
+            f" * {count / _RANK_PIECES / min(hi - lo, typical)}D"
+            for lo, hi in pieces
+        ]
+        return replace(self, rank=" + ".join(terms))
 
     def block_width(self, rows: DataFrame) -> int:
-        """Return the span of order values in one block of ``rows``."""
+        """Return the span of order values, or of ranks, in one block of ``rows``."""
         return self.width or block_size(rows)
 
+    def block(self, rows: DataFrame) -> Column:
+        """Give the block number of each of the ``rows``; it never falls as the order rises."""
+        if self.rank:
+            return F.floor(F.expr(self.rank) / self.block_width(rows))
+        return floor_div(F.col(self.order), self.block_width(rows))
+
     @property
     def block_keys(self) -> list[str]:
         """The columns that name a block."""
@@ -99,9 +124,9 @@ def with_block(rows: DataFrame, by: Ordering) -> DataFrame:
     """Add the ``BLOCK`` column, unless an earlier step has already cut the rows into blocks."""
     if BLOCK in rows.columns:
         return rows
-    rows = rows.withColumn(BLOCK, floor_div(F.col(by.order), by.block_width(rows)))
-    # Stating these filters here keeps a join from inferring them for just one reader of the
-    # blocks, which would stop Spark from sharing one shuffle between the readers.
+    rows = rows.withColumn(BLOCK, by.block(rows))
+    # A join would infer these filters for just one reader of the blocks, and Spark could then no
+    # longer share one shuffle between the readers.
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*by.block_keys, by.order)))
 
 

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from linewise.functions.intervals import Interval
 from linewise.functions.numbers import floor_div
-from linewise.operators.blocks import BLOCK, Earlier, Ordering, so_far, spread, with_earlier
+from linewise.operators.blocks import (
+    BLOCK,
+    Earlier,
+    Ordering,
+    so_far,
+    spread,
+    with_block,
+    with_earlier,
+)
 from linewise.operators.joins import salted_join
 
 
@@ -46,18 +54,18 @@ def count_overlaps(rows: DataFrame, by: Ordering, probe: Interval, target: Inter
     is that of a sort however many pairs overlap.
     """
     mark = F.col("mark")
-    marks = rows.select(
-        *by.keys,
-        by.order,
-        probe.overlaps(target).cast("long").alias("n_own"),
-        _marks(
-            begin=F.when(target.is_filled, target.lo),
-            end=F.when(target.is_filled, target.hi),
-            enter=probe.lo,
-            leave=probe.hi.cast("long") + 1,
-        ),
-        probe.is_filled.alias("is_filled"),
-    ).where(F.col("point").isNotNull())
+    ends = _marks(
+        begin=F.when(target.is_filled, target.lo),
+        end=F.when(target.is_filled, target.hi),
+        enter=probe.lo,
+        leave=probe.hi.cast("long") + 1,
+    )
+    n_own = probe.overlaps(target).cast("long").alias("n_own")
+    marks = (
+        with_block(rows, by)
+        .select(*by.block_keys, by.order, n_own, probe.is_filled.alias("is_filled"), ends)
+        .where(F.col("point").isNotNull())
+    )
     points = marks.groupBy(*by.keys, "point").agg(
         F.count_if(mark == "begin").alias("n_begin"), F.count_if(mark == "end").alias("n_end")
     )
@@ -67,8 +75,9 @@ def count_overlaps(rows: DataFrame, by: Ordering, probe: Interval, target: Inter
         n_begun=Earlier.sum(F.col("n_begin")),
         n_ended=Earlier.sum(F.col("n_end")),
     ).select(*by.keys, "point", "n_begun", "n_ended")
-    salt = floor_div(F.col(by.order), by.block_width(rows))
-    probes = salted_join(marks.where(mark.isin("enter", "leave")), swept, [*by.keys, "point"], salt)
+    probes = salted_join(
+        marks.where(mark.isin("enter", "leave")), swept, [*by.keys, "point"], F.col(BLOCK)
+    )
     share = F.when(mark == "leave", F.col("n_begun") - F.col("n_own")).otherwise(-F.col("n_ended"))
     n_overlaps = F.sum(F.when(F.col("is_filled"), share).otherwise(0))
     return probes.groupBy(*by.keys, by.order).agg(n_overlaps.alias("n_overlaps"))

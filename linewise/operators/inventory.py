@@ -29,7 +29,7 @@ from linewise.session import checkpoint
 BLOCK_MODE, SINGLE_MODE = MOVE_MODES = ("block", "single")
 
 # Up to this many full blocks, replaying a site in one task is quicker than sharing it out.
-BLOCKS_PER_TASK = 32
+BLOCKS_PER_TASK = 16
 
 
 def in_both_modes(stacks: Column) -> Column:

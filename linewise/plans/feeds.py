@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from linewise.logs import AMOUNT, PACK, RANGE, ROUND, SHELL, SIGNAL, YARD
 from linewise.sources.tables import read_table
 from linewise.sources.text_files import split_lines
-from linewise.sources.topics import FolderTopics, KafkaTopics, lines_to_records, records_to_lines
+from linewise.sources.topics import (
+    ALL_LINE_TOPICS,
+    FolderTopics,
+    KafkaTopics,
+    lines_to_records,
+    records_to_lines,
+)
 from linewise.streaming import amounts, shells, signals, tallies, yards
 from linewise.streaming.backfill import Backfill
 from linewise.streaming.job import StreamJob
@@ -46,13 +52,12 @@ def relay_broker_topics(
     Delivery is at least once; the analyses count a repeated line once.
     """
     files = read_table(spark, data_dir, "input_files")
-    kinds = [kind for (kind,) in files.select("kind").distinct().collect()]
     with StreamJob(spark, output) as job:
         if servers:
             topics = KafkaTopics(spark, servers)
         else:
             topics = FolderTopics(spark, job.outputs.path("topics"))
         topics.publish(lines_to_records(split_lines(files, "body")))
-        consumed = job.append("consumed_lines", records_to_lines(topics.consume(kinds)))
+        consumed = job.append("consumed_lines", records_to_lines(topics.consume(ALL_LINE_TOPICS)))
         job.catch_up()
     return consumed.read()

@@ -1,5 +1,6 @@
 """Jobs that check the line tables themselves."""
 
+import logging
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from linewise.session import concurrently
 from linewise.sinks.outputs import Outputs
 from linewise.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 _METRICS_SCHEMA = (
     "kind string, n_rows bigint, n_null bigint, n_empty bigint, n_chars bigint, "
     "first_ts timestamp_ntz, last_ts timestamp_ntz"
@@ -73,6 +76,7 @@ def observe_rows(spark: SparkSession, data_dir: str, output: str | None = None)
             F.max("ts").alias("last_ts"),
         )
         outputs.publish(f"copied_{kind.table}", observed)
+        logger.info("copied %s: %s", kind.table, observation.get)
         return {"kind": kind.name, **observation.get}
 
     metrics = pa.Table.from_pylist(concurrently(spark, [partial(copy, kind) for kind in KINDS]))

@@ -9,10 +9,21 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-
-def build_session(local_cores: int | None = None, **conf: str) -> SparkSession:
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark then drops the files of a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These let a micro-batch reuse the code generated for earlier ones, and build its plans faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(local_cores: int | None = None) -> SparkSession:
     """Return a session on the submitted cluster, or on ``local_cores`` threads of this machine."""
-    options = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    options = dict(_SESSION_DEFAULTS)
     if local_cores is not None:
         options |= {
             "spark.master": f"local[{local_cores}]",
@@ -20,7 +31,7 @@ def build_session(local_cores: int | None = None, **conf: str) -> SparkSession:
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.ui.showConsoleProgress": "false",
         }
-    return SparkSession.builder.appName("linewise").config(map=options | conf).getOrCreate()
+    return SparkSession.builder.appName("linewise").config(map=options).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

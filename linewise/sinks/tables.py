@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linewise.folders import Folder
+from linewise.operators.joins import hash_salt, salted_join
 from linewise.operators.keyed import latest_per_key
 
+# A job that keeps reading a keyed table of its own compacts it after this many commits.
+COMMITS_PER_COMPACTION = 32
+
 _COMPACTED = "compacted"
 
 
@@ -116,25 +120,29 @@ class KeyedTable(_Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
+    def _live_commits(self) -> list[str]:
+        commits = self._commits()
+        bases = [index for index, name in enumerate(commits) if name.endswith(_COMPACTED)]
+        return commits[max(bases, default=0) :]
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, which must differ in their keys."""
         self._commit(rows)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or those that match ``only`` on its key columns."""
-        commits = self._commits()
-        bases = [index for index, name in enumerate(commits) if name.endswith(_COMPACTED)]
-        commits = commits[max(bases, default=0) :]
+        commits = self._live_commits()
         rows = self._read(commits)
         if only is not None:
-            rows = rows.join(only, only.columns, "semi")
+            rows = salted_join(rows, only, only.columns, hash_salt(*self.key), "semi")
         if len(commits) > 1:
             rows = latest_per_key(rows.drop("commit"), self.key, "version")
         return rows.select(*self.schema.names)
 
-    def compact(self) -> None:
-        """Store the current rows as one commit, at which later reads start.
+    def compact(self, above: int = 1) -> None:
+        """Store the current rows as one commit, if a read has to merge more than ``above``.
 
-        Run this while nothing else writes to the table.
+        Later reads start at that commit. Call this only while nothing else writes to the table.
         """
-        self._commit(self.read(), tag=_COMPACTED)
+        if len(self._live_commits()) > above:
+            self._commit(self.read(), tag=_COMPACTED)

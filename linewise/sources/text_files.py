@@ -19,7 +19,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from linewise.folders import Folder
-from linewise.operators.blocks import Earlier, Ordering, with_earlier
+from linewise.operators.blocks import Earlier, Ordering, with_block, with_earlier
 from linewise.sources.tables import batch_bytes
 
 WHOLE_FILE_BYTES = 32 << 20
@@ -77,20 +77,18 @@ def _begins_with_mark(uris: pd.Series) -> pd.Series:
 
 def _number_splits(lines: DataFrame) -> DataFrame:
     """Number the lines of large files, and put back the mark that Spark's line reader drops."""
-    numbered = with_earlier(
-        lines.withColumn("arrival", F.monotonically_increasing_id()),
-        Ordering(["uri"], "split", width=1),
-        ties=["arrival"],
-        seq=Earlier.count(),
-    )
-    marked = (
-        lines.where(F.col("split") == 0)
-        .groupBy("uri")
-        .agg(F.pandas_udf(_begins_with_mark, "boolean")("uri").alias("has_mark"))
+    by_split = Ordering(["uri"], "split", width=1)
+    # One task reads a split from start to end, so these ids rise in line order on every attempt.
+    in_order = lines.withColumn("arrival", F.monotonically_increasing_id())
+    numbered = with_earlier(in_order, by_split, ties=["arrival"], seq=Earlier.count())
+    first_splits = (
+        with_block(lines.where(F.col("split") == 0), by_split)
+        .select(*by_split.block_keys)
+        .distinct()
+        .withColumn("has_mark", F.pandas_udf(_begins_with_mark, "boolean")("uri"))
     )
     mark = F.when(F.col("has_mark") & (F.col("seq") == 0), _BYTE_ORDER_MARK).otherwise("")
-    first_splits = marked.withColumn("split", F.lit(0).cast("long"))
-    return numbered.join(first_splits, ["uri", "split"], "left").select(
+    return numbered.join(first_splits, by_split.block_keys, "left").select(
         "uri", "seq", F.concat(mark, "text").alias("line")
     )
 

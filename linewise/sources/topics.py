@@ -3,7 +3,7 @@
 Both hold records of ``topic``, binary ``key`` and ``value``, and ``headers``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from linewise.functions.headers import (
     header,
     message_id,
 )
+from linewise.functions.text import matches
 from linewise.sinks.tables import AppendTable
 
 RECORD_SCHEMA = f"topic string, key binary, value binary, headers {HEADERS_TYPE}"
 SEQ_HEADER = "seq"
+TOPIC_PREFIX = "lines-"
+ALL_LINE_TOPICS = f"{TOPIC_PREFIX}.*"
 
 
 class KafkaTopics:
@@ -34,10 +37,10 @@ class KafkaTopics:
         """Send a table of records, each to its topic, at least once."""
         records.write.format("kafka").options(**self._options).save()
 
-    def consume(self, topics: Sequence[str]) -> DataFrame:
-        """Stream topics from their earliest offset."""
+    def consume(self, pattern: str) -> DataFrame:
+        """Stream the topics whose whole name matches, from their earliest offset."""
         options = {
-            "subscribe": ",".join(topics),
+            "subscribePattern": pattern,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
         }
@@ -55,9 +58,9 @@ class FolderTopics:
         """Append a table of records; consumers get all of them in one batch."""
         self._table.append(records)
 
-    def consume(self, topics: Sequence[str]) -> DataFrame:
-        """Stream topics from their first record."""
-        return self._table.stream().where(F.col("topic").isin(list(topics)))
+    def consume(self, pattern: str) -> DataFrame:
+        """Stream the topics whose whole name matches, from their first record."""
+        return self._table.stream().where(matches(F.col("topic"), pattern))
 
 
 def lines_to_records(lines: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def lines_to_records(lines: DataFrame) -> DataFrame:
         header(SEQ_HEADER, F.col("seq").cast("string")),
     )
     return lines.select(
-        F.col("kind").alias("topic"),
+        F.concat(F.lit(TOPIC_PREFIX), "kind").alias("topic"),
         F.col("log_id").cast("binary").alias("key"),
         F.col("line").cast("binary").alias("value"),
         headers.alias("headers"),
@@ -78,7 +81,7 @@ def records_to_lines(records: DataFrame) -> DataFrame:
     """Undo ``lines_to_records``, giving ``log_id, kind, seq, line``."""
     return records.select(
         F.col("key").cast("string").alias("log_id"),
-        F.col("topic").alias("kind"),
+        F.substr("topic", F.lit(len(TOPIC_PREFIX) + 1)).alias("kind"),
         first_header_text(F.col("headers"), SEQ_HEADER).try_cast("long").alias("seq"),
         F.col("value").cast("string").alias("line"),
     )

@@ -10,19 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linewise.folders import Folder
 from linewise.functions.times import micros
-from linewise.session import settings
+from linewise.session import is_local, settings
 from linewise.sinks.outputs import Outputs
 from linewise.sinks.tables import AppendTable, KeyedTable
 
 BatchAction = Callable[[DataFrame, int], None]
 
-# On a local disk, Spark's default checkpoint writer starts several processes for every rename.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+
+def _default_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Choose settings for new queries, except those that the session has set itself."""
+    # A file source looks up the files of each batch again, by default in one task per file.
+    n_cores = str(spark.sparkContext.defaultParallelism)
+    chosen = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores}
+    if not is_local(spark):
+        # RocksDB keeps large state off the heap and uploads only each batch's changes.
+        store = "spark.sql.streaming.stateStore"
+        chosen[f"{store}.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+        chosen[f"{store}.rocksdb.changelogCheckpointing.enabled"] = "true"
+    if Folder(spark, folder).uri.startswith("file:"):
+        # On a mounted disk, the default checkpoint writer starts several processes per rename.
+        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        chosen["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    return {name: value for name, value in chosen.items() if spark.conf.get(name, None) is None}
 
 
 class StreamJob:
@@ -48,12 +59,10 @@ class StreamJob:
         self.outputs = Outputs(spark, folder)
         self.queries: dict[str, StreamingQuery] = {}
         self._periodic: dict[str, Callable[[], None]] = {}
+        self._periodic_turn = threading.Lock()
+        self._is_stopping = False
         self._paced = paced
-        # A file source looks up the files of each batch again, by default in one task per file.
-        n_cores = spark.sparkContext.defaultParallelism
-        self._settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores)}
-        if Folder(spark, self.outputs.folder).uri.startswith("file:"):
-            self._settings |= _LOCAL_DISK_SETTINGS
+        self._settings = _default_settings(spark, self.outputs.folder)
         if state_partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
 
@@ -93,11 +102,11 @@ class StreamJob:
 
     def every(self, name: str, interval: timedelta, action: Callable[[], None]) -> None:
         """Run an action at an interval, with or without new input, and after ``catch_up``."""
-        turn = threading.Lock()
 
         def run(*_: object) -> None:
-            with turn:
-                action()
+            with self._periodic_turn:
+                if not self._is_stopping:
+                    action()
 
         self._periodic[name] = run
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -123,6 +132,8 @@ class StreamJob:
                     return
 
     def stop(self) -> None:
-        """Stop all queries; their checkpoints stay."""
+        """Stop all queries, letting a periodic action finish first. The checkpoints stay."""
+        with self._periodic_turn:
+            self._is_stopping = True
         for query in self.queries.values():
             query.stop()

@@ -13,7 +13,7 @@ from linewise.logs import shells
 from linewise.logs.kind import BY_LINE, LOG
 from linewise.operators import hierarchy
 from linewise.session import cached
-from linewise.sinks.tables import KeyedTable
+from linewise.sinks.tables import COMMITS_PER_COMPACTION, KeyedTable
 from linewise.streaming.job import StreamJob
 from linewise.streaming.lines import Summaries, carry_along_logs
 
@@ -73,6 +73,7 @@ def keep_usage(
             totals.upsert(changed.where(F.col("node").isNotNull()))
             logs = changed.select(*LOG).distinct()
             summaries.upsert(shells.summarize_totals(logs, totals.read(only=logs)))
+        totals.compact(above=COMMITS_PER_COMPACTION)
 
     changes = _changed_totals(job, "usage", lines)
     job.for_each_batch("shell_summaries", changes, publish, "update", interval)

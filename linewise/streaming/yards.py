@@ -12,7 +12,7 @@ from linewise.logs import yards
 from linewise.logs.kind import BY_LINE, LINE, LOG, for_every_log
 from linewise.operators import inventory
 from linewise.session import checkpoint
-from linewise.sinks.tables import AppendTable, KeyedTable
+from linewise.sinks.tables import COMMITS_PER_COMPACTION, AppendTable, KeyedTable
 from linewise.streaming.job import StreamJob
 from linewise.streaming.lines import Summaries, carry_along_logs
 
@@ -65,12 +65,14 @@ def snapshot_heights(
         "yard_snapshots", "taken_at timestamp, log_id string, location int, height int"
     )
 
+    def store(changed: DataFrame, _: int) -> None:
+        sites.upsert(changed)
+        sites.compact(above=COMMITS_PER_COMPACTION)
+
     def take_snapshot() -> None:
         stacks = yards.list_stacks(sites.read())
         snapshots.append(stacks.withColumn("taken_at", F.current_timestamp()))
 
-    carry_along_logs(
-        job, "yard_stacks", lines, _CARRY, _advance, lambda changed, _: sites.upsert(changed)
-    )
+    carry_along_logs(job, "yard_stacks", lines, _CARRY, _advance, store)
     job.every("yard_snapshots", interval, take_snapshot)
     return snapshots

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+from linewise.plans import amounts_sql, packs_sql, ranges_sql, rounds_sql, shells_sql, signals_sql
 from tests.compare import fetch
 
 MODES = ("single", "block")
@@ -98,3 +99,22 @@ def cleanup_steps(logs: dict, limit: int = 40_000_000) -> Iterator[tuple]:
             step_no += 1
             yield log_id, step_no, chosen, totals[chosen]
             files = [(paths, size) for paths, size in files if chosen not in paths]
+
+
+def labelled_answers(data_dir: str) -> Iterator[tuple]:
+    """Yield the (log_id, label, answer) rows of all seven line tables."""
+    summaries = {
+        1: fetch(data_dir, amounts_sql.TOP_SEGMENTS_SQL),
+        2: fetch(data_dir, rounds_sql.RULE_SCORES_SQL),
+        3: fetch(data_dir, packs_sql.SHARED_ITEM_WEIGHTS_SQL),
+        4: fetch(data_dir, ranges_sql.INTERVAL_PAIR_COUNTS_SQL),
+        5: yard_tops(read_logs(data_dir, "yard_lines")),
+        7: fetch(data_dir, shells_sql.HIERARCHY_USAGE_SQL),
+    }
+    for number, rows in summaries.items():
+        for row in rows:
+            for part, answer in enumerate(row[-2:], start=1):
+                if answer is not None:
+                    yield row[0], f"day{number}part{part}", str(answer)
+    for log_id, n, end_pos in fetch(data_dir, signals_sql.FIRST_DISTINCT_RUN_SQL):
+        yield log_id, "day6part1" if n == 4 else "day6part2", str(end_pos)

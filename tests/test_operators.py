@@ -32,9 +32,16 @@ def test_earlier_aggregates_do_not_depend_on_the_block_width(spark, width):
     assert_rows(scanned.select("k", "at", "total", "lowest"), expected)
 
 
-def test_fitted_blocks_fill_up_despite_sparse_ids_and_outliers(spark, tiny_blocks):
-    ids = [(n * 1_000_003,) for n in range(700)] + [(2**62,), (-(2**62),)]
-    rows = spark.createDataFrame(ids, "id long")
+SPARSE_IDS = [n * 1_000_003 for n in range(700)]
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [[*SPARSE_IDS, 2**62, -(2**62)], [*range(350), *range(10**15, 10**15 + 350)]],
+    ids=["outliers", "gap"],
+)
+def test_fitted_blocks_fill_up_however_the_ids_are_spread(spark, tiny_blocks, ids):
+    rows = spark.createDataFrame([(one,) for one in ids], "id long")
     sizes = with_block(rows, Ordering([], "id").fitted_to(rows)).groupBy(BLOCK).count()
     n_blocks, largest = sizes.agg(F.count("*"), F.max("count")).first()
     assert n_blocks < 120 and largest <= 9

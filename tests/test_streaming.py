@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from linewise.plans import (
     amounts,
-    amounts_sql,
     packs_sql,
     ranges_sql,
     record_streams,
@@ -21,20 +20,19 @@ from linewise.plans import (
     shells,
     shells_sql,
     signals,
-    signals_sql,
     yards,
 )
 from linewise.plans.feeds import stream_result_changelog
 from linewise.sinks.tables import AppendTable
 from linewise.sources.tables import LINE_SCHEMA, SCHEMAS, read_table, table_path
 from linewise.streaming import records, tallies
-from linewise.streaming.amounts import keep_segments
+from linewise.streaming.amounts import keep_segments, stage_segments, summarize_stage
 from linewise.streaming.job import StreamJob
 from linewise.streaming.processor import keyed_processor
 from linewise.streaming.reorder import release_in_order
 from linewise.streaming.yards import snapshot_heights
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, fetch, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.test_plans_against_sql import EXPECTED
 
 NOON = datetime(2024, 2, 1, 12)
@@ -179,6 +177,32 @@ def test_redelivered_lines_count_once_and_only_changed_segments_are_written(spar
     assert_rows(segments.history().drop("log_id", "version"), written)
 
 
+def test_the_two_sides_of_a_stage_run_and_resume_on_their_own(spark, feed, tmp_path):
+    for first_seq, texts, expected in [(0, ["9"], (1, 9, 9)), (1, ["-5", "", "2"], (2, 6, 4))]:
+        send(feed, first_seq, *texts)
+        with StreamJob(spark, str(tmp_path / "upstream")) as job:
+            stage = stage_segments(job, feed.stream())
+            job.catch_up()
+        with StreamJob(spark, str(tmp_path / "downstream")) as job:
+            summaries = summarize_stage(job, stage.stream())
+            job.catch_up()
+        assert_rows(summaries.read(), [("log", *expected)])
+
+
+def test_carries_survive_a_restart_in_the_state_store_used_on_clusters(
+    spark, feed, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("linewise.streaming.job.is_local", lambda _: False)
+    for seq in range(2):
+        send(feed, seq, "4")
+        with StreamJob(spark, str(tmp_path / "job")) as job:
+            segments = keep_segments(job, feed.stream())
+            job.catch_up()
+
+    assert_rows(segments.read(), [("log", 1, 8, 2, False)])
+    assert list(tmp_path.glob("job/checkpoints/segments/state/**/*.changelog"))
+
+
 def test_released_lines_can_feed_a_job_that_needs_order(spark, feed, tiny_blocks):
     with StreamJob(spark, state_partitions=2) as job:
         segments = keep_segments(job, release_in_order(job, feed.stream()).stream())
@@ -238,24 +262,7 @@ def test_band_joins_keep_ties_and_let_go_of_closed_bands(spark, tmp_path, ids):
 
 
 def test_the_changelog_ends_at_the_batch_answers(spark, odd_dir):
-    summaries = {
-        1: fetch(odd_dir, amounts_sql.TOP_SEGMENTS_SQL),
-        2: fetch(odd_dir, rounds_sql.RULE_SCORES_SQL),
-        3: fetch(odd_dir, packs_sql.SHARED_ITEM_WEIGHTS_SQL),
-        4: fetch(odd_dir, ranges_sql.INTERVAL_PAIR_COUNTS_SQL),
-        5: brute_force.yard_tops(brute_force.read_logs(odd_dir, "yard_lines")),
-        7: fetch(odd_dir, shells_sql.HIERARCHY_USAGE_SQL),
-    }
-    expected = {
-        (row[0], f"day{number}part{part}"): str(answer)
-        for number, rows in summaries.items()
-        for row in rows
-        for part, answer in enumerate(row[-2:], start=1)
-        if answer is not None
-    }
-    for log_id, n, end_pos in fetch(odd_dir, signals_sql.FIRST_DISTINCT_RUN_SQL):
-        expected[log_id, "day6part1" if n == 4 else "day6part2"] = str(end_pos)
-
     changelog = stream_result_changelog(spark, odd_dir).orderBy("version").collect()
-    assert {(row.log_id, row.label): row.answer for row in changelog} == expected
-    assert len(changelog) > len(expected)
+    last = {(row.log_id, row.label): row[:3] for row in changelog}
+    assert sorted(last.values()) == sorted(brute_force.labelled_answers(odd_dir))
+    assert len(changelog) > len(last)
