@@ -33,8 +33,10 @@ def list_sum(items: Column) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + item)
 
 
-def running_states(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """List ``start`` and the state after each item. Every step copies the list, so keep it short."""
+def running_states(
+    items: Column, start: Column, step: Callable[[Column, Column], Column]
+) -> Column:
+    """List ``start`` and the state after each item. Each step copies the list, so keep it short."""
 
     def extend(states: Column, item: Column) -> Column:
         return F.concat(states, F.array(step(F.element_at(states, -1), item)))

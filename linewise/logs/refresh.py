@@ -56,7 +56,8 @@ class SegmentStore:
         merged = amounts.merge_digests(stored.select(*LOG, F.inline("digest")))
         summary = checkpoint(amounts.summarize_digest(merged))
         self._outputs.answers.upsert(amounts.AMOUNT.label(summary))
-        self.revisions.append(summary.withColumn("week_start", F.lit(week)), week.toordinal())
+        revision = summary.withColumn("week_start", F.lit(week))
+        self.revisions.append_batch(revision, week.toordinal())
 
     def load_weekly(self, lines: DataFrame) -> None:
         """Apply one load per week of ``ts``, oldest first, passing over the finished weeks."""

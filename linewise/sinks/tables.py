@@ -1,10 +1,11 @@
 """Output tables on which a retried or repeated write does no harm.
 
-A table is a folder of *commits*. Each is written under a hidden name and then renamed, so readers
-see all of it or nothing; like Spark's streaming checkpoints, this needs a store with atomic
-renames. A write costs only its own rows, and no file is ever overwritten or deleted.
+A table is a folder of *commits*, named ``commit=<version>-<tag>``. Each is written under a hidden
+name and then renamed, so readers see all of it or nothing; like Spark's streaming checkpoints,
+this needs a store with atomic renames. A write costs only its own rows and overwrites nothing.
 """
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -19,7 +20,11 @@ from linewise.operators.keyed import latest_per_key
 # A job that keeps reading a keyed table of its own compacts it after this many commits.
 COMMITS_PER_COMPACTION = 32
 
-_COMPACTED = "compacted"
+_BATCH, _COMPACTED = "batch", "compacted"
+
+
+def _commit_name(version: int, tag: str) -> str:
+    return f"commit={version:018d}-{tag}"
 
 
 class _Table:
@@ -41,53 +46,62 @@ class _Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._newest: int | None = None
 
     def _commits(self) -> list[str]:
-        """List the commit folders, oldest first. Their names are ``commit=<version>-<tag>``."""
         return Folder(self.spark, self.path).names()
 
-    def versions(self) -> list[int]:
-        """List the version numbers of the commits, oldest first."""
-        return [int(name.removeprefix("commit=").partition("-")[0]) for name in self._commits()]
+    def _next_version(self) -> int:
+        """Number a commit by the clock, yet above all those found at the first write."""
+        if self._newest is None:
+            self._newest = max(self.versions(), default=0)
+        self._newest = max(self._newest + 1, time.time_ns() // 1000)
+        return self._newest
 
     def _commit(self, rows: DataFrame, version: int | None = None, tag: str | None = None) -> None:
         attempt = uuid.uuid4().hex
         staging = f"{self.path}/_{attempt}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         typed.write.save(staging, self._format, partitionBy=self._partition_by)
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        target = Folder(self.spark, f"{self.path}/commit={version:012d}-{tag or attempt}")
-        Folder(self.spark, staging).publish_as(target)
+        name = _commit_name(self._next_version() if version is None else version, tag or attempt)
+        Folder(self.spark, staging).publish_as(Folder(self.spark, f"{self.path}/{name}"))
 
     def _read(self, commits: Sequence[str]) -> DataFrame:
-        """Read some commits, with the columns ``commit`` and ``version``."""
-        schema = StructType([*self.schema, StructField("commit", StringType())])
-        reader = self.spark.read.schema(schema)
+        """Read some commits, each row with its commit's ``version``."""
+        reader = self.spark.read.schema(
+            StructType([*self.schema, StructField("commit", StringType())])
+        )
         if commits:
             reader = reader.option("basePath", self.path)
         rows = reader.load([f"{self.path}/{name}" for name in commits], self._format)
         # Spark files an empty partition value under the same folder name as a null.
         rows = rows.fillna("", self._partition_by) if self._partition_by else rows
         version = F.substring_index("commit", "-", 1).cast("long")
-        return rows.select(*schema.names, version.alias("version"))
+        return rows.select(*self.schema.names, version.alias("version"))
+
+    def versions(self) -> list[int]:
+        """List the version numbers of the commits, oldest first."""
+        return [int(name.removeprefix("commit=").partition("-")[0]) for name in self._commits()]
 
     def history(self) -> DataFrame:
         """Return every row that was written, with the ``version`` of its commit."""
-        written = [name for name in self._commits() if not name.endswith(_COMPACTED)]
-        return self._read(written).drop("commit")
+        return self._read([name for name in self._commits() if not name.endswith(_COMPACTED)])
 
 
 class AppendTable(_Table):
     """A table that only grows. It has one writer at a time and can be followed as a stream."""
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows. A ``version`` that the table already has, such as a batch id, adds nothing."""
-        if version is None or version not in self.versions():
-            self._commit(rows, version)
-        else:
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self._commit(rows)
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add rows with ``batch_id`` as their version, unless that batch is stored already."""
+        if Folder(self.spark, f"{self.path}/{_commit_name(batch_id, _BATCH)}").exists():
             # A repeated micro-batch must still run, or its state stores would not commit.
             rows.write.format("noop").mode("append").save()
+        else:
+            self._commit(rows, batch_id, _BATCH)
 
     def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those rows whose key is not stored yet."""
@@ -97,15 +111,19 @@ class AppendTable(_Table):
         """Return all rows committed so far."""
         return self.history().drop("version")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Return the rows stored by ``append_batch``."""
+        return self._read([_commit_name(batch_id, _BATCH)]).drop("version")
+
     def read_last(self) -> DataFrame:
         """Return the rows of the newest commit."""
-        return self._read(self._commits()[-1:]).select(*self.schema.names)
+        return self._read(self._commits()[-1:]).drop("version")
 
     def stream(self) -> DataFrame:
         """Follow a table without partition columns from its first commit."""
         Folder(self.spark, self.path).create()
         reader = self.spark.readStream.schema(self.schema)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.load(self.path, self._format, recursiveFileLookup=True)
 
 
 class KeyedTable(_Table):
@@ -130,13 +148,13 @@ class KeyedTable(_Table):
         self._commit(rows)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or those that match ``only`` on its key columns."""
+        """Return the current rows, or those that match a row of ``only`` on some key columns."""
         commits = self._live_commits()
         rows = self._read(commits)
         if only is not None:
             rows = salted_join(rows, only, only.columns, hash_salt(*self.key), "semi")
         if len(commits) > 1:
-            rows = latest_per_key(rows.drop("commit"), self.key, "version")
+            rows = latest_per_key(rows, self.key, "version")
         return rows.select(*self.schema.names)
 
     def compact(self, above: int = 1) -> None:

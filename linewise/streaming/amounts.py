@@ -68,7 +68,7 @@ def keep_segments(job: StreamJob, lines: DataFrame) -> KeyedTable:
 def stage_segments(job: StreamJob, lines: DataFrame) -> AppendTable:
     """Append a segment to a stage whenever it grows or closes; it is staged as closed just once."""
     stage = job.outputs.table("segment_updates", SEGMENT_SCHEMA)
-    _track_segments(job, "segment_updates", lines, stage.append)
+    _track_segments(job, "segment_updates", lines, stage.append_batch)
     return stage
 
 

@@ -116,9 +116,10 @@ def carry_across_batches(
                 F.struct(*fields.names).alias("carry"),
             )
             marks = states.select(*carry.keys, F.col("reached").alias("last_seen")).dropna()
-            stored.append(advanced.unionByName(marks, allowMissingColumns=True), batch_id)
+            stored.append_batch(advanced.unionByName(marks, allowMissingColumns=True), batch_id)
         if publish:
-            publish(stored.read_last().where(has_carry).select(*carry.keys, "carry.*"), batch_id)
+            changed = stored.read_batch(batch_id).where(has_carry)
+            publish(changed.select(*carry.keys, "carry.*"), batch_id)
 
     both = stream.unionByName(_look_up(stream, stored.stream(), carry), allowMissingColumns=True)
     job.for_each_batch(name, both, process, "update", interval)

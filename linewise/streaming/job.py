@@ -91,7 +91,7 @@ class StreamJob:
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> AppendTable:
         """Append a stream's rows to a table, each exactly once."""
         table = self.outputs.table(name, stream.schema, partition_by)
-        self.for_each_batch(name, stream, table.append)
+        self.for_each_batch(name, stream, table.append_batch)
         return table
 
     def upsert(self, name: str, stream: DataFrame, key: Sequence[str]) -> KeyedTable:

@@ -47,7 +47,7 @@ def drop_late(job: StreamJob, stream: DataFrame, window: timedelta = WINDOW) ->
         judged = checkpoint(_with_clock(rows, earlier, TOPIC_KEY))
         is_late = F.coalesce(F.col("clock") > F.col("ts") + window, F.lit(False))
         is_kept = F.col("is_new") & ~is_late
-        kept.append(judged.where(is_kept), batch_id)
+        kept.append_batch(judged.where(is_kept), batch_id)
         return judged.groupBy(*TOPIC_KEY).agg(
             (F.zeroifnull(F.max("n_kept")) + F.count_if(is_kept)).alias("n_kept"),
             (F.zeroifnull(F.max("n_dropped")) + F.count_if(is_late)).alias("n_dropped"),
@@ -96,7 +96,7 @@ def append_recent_values(
         )
         new = checkpoint(reduced.where("is_new").select("record_id", *KEY, "recent"))
         results = {"n_values": F.size("recent"), "joined": F.array_join("recent.rec_value", "")}
-        windows.append(new.withColumns(results), batch_id)
+        windows.append_batch(new.withColumns(results), batch_id)
         return new.groupBy(*KEY).agg(F.max_by("recent", "record_id").alias("recent"))
 
     carry_across_batches(

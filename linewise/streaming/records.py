@@ -29,8 +29,8 @@ def read_amounts(job: StreamJob, stream: DataFrame) -> AppendTable:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            decoded.append(batch.where(F.col("reason").isNull()), batch_id)
-            skipped.append(batch.where(F.col("reason").isNotNull()), batch_id)
+            decoded.append_batch(batch.where(F.col("reason").isNull()), batch_id)
+            skipped.append_batch(batch.where(F.col("reason").isNotNull()), batch_id)
 
     job.for_each_batch("decoded_amounts", records.decode_amounts(stream).drop("headers"), store)
     return decoded
@@ -96,7 +96,8 @@ def keep_small_total(
         totals = checkpoint(records.key_totals(rows.union(earlier)).select(*KEY, "total"))
         changes = totals.withColumn("sign", F.lit(1)).union(earlier.withColumn("sign", F.lit(-1)))
         parts = records.sum_small_totals(changes, limit, F.col("sign")).union(published.read_last())
-        published.append(parts.agg(*[F.sum(name).alias(name) for name in parts.columns]), batch_id)
+        corrected = parts.agg(*[F.sum(name).alias(name) for name in parts.columns])
+        published.append_batch(corrected, batch_id)
         return totals
 
     amounts = records.keyed_amounts(stream).select(*KEY, "amount")
@@ -127,8 +128,8 @@ def drop_resent(job: StreamJob, stream: DataFrame) -> AppendTable:
         with cached(batch):
             arrivals = batch.where(F.col("record_id").isNotNull())
             first_ids = batch.select(F.col("first_id").alias("record_id"))
-            anonymous = arrivals.where(F.col("id").isNull())
-            passed.append(arrivals.join(first_ids, "record_id", "semi").union(anonymous), batch_id)
+            originals = arrivals.join(first_ids, "record_id", "semi")
+            passed.append_batch(originals.union(arrivals.where(F.col("id").isNull())), batch_id)
 
     both = identified.unionByName(firsts, allowMissingColumns=True)
     job.for_each_batch("first_deliveries", both, store, "update")

@@ -52,7 +52,7 @@ def report_markers(job: StreamJob, lines: DataFrame) -> AppendTable:
 
     def publish(carries: DataFrame, batch_id: int) -> None:
         news = carries.select(*LOG, F.inline("news"))
-        markers.append(news, batch_id)
+        markers.append_batch(news, batch_id)
         job.outputs.answers.upsert(SIGNAL.label(news))
 
     schema = f"tail string, tail_start bigint, found array<int>, news {_MARKERS}"

@@ -61,7 +61,7 @@ def keep_item_weights(job: StreamJob, lines: DataFrame) -> KeyedTable:
     def advance(slots: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
         groups = checkpoint(packs.merge_slots(slots.union(carried.select(*slots.columns))))
         replaced = packs.weigh_groups(carried).withColumns({name: -F.col(name) for name in weights})
-        gains.append(packs.weigh_groups(groups).unionByName(replaced), batch_id)
+        gains.append_batch(packs.weigh_groups(groups).unionByName(replaced), batch_id)
         return groups
 
     carry = Carry(packs.GROUP, ", ".join(f"{name} bigint" for name in packs.SLOT_COLUMNS))

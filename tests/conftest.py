@@ -41,6 +41,13 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty_tables")
+    write_odd_tables(folder, keep=lambda rows: [])
+    return str(folder)
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request) -> str:
     """The sample tables with default settings, and then the odd tables with tiny blocks."""

@@ -130,7 +130,7 @@ def _record_rows(rng: random.Random) -> list[tuple]:
     for index in range(700):
         record_id += rng.choice([1, 1, 40, 900])
         topic = rng.choice(topics)
-        key = rng.choice(["0", "0", "0", "0", "1", "01", "k", "K", "", " 1", None, f"{index // 30}"])
+        key = rng.choice([*"00001", "01", "k", "K", "", " 1", None, f"{index // 30}"])
         value = rng.choice(values.get(topic, ["a", "a", "b", "Z", "é", "😀", "", " a", "a\n", None]))
         ts = START + timedelta(milliseconds=500 * (index // 5 - rng.choice([0] * 8 + [1, 20, 21])))
         names = rng.choices(["MESSAGE_ID", "message_id", "index", None], k=rng.randint(0, 3))
@@ -180,7 +180,8 @@ def write_odd_tables(folder: Path, seed: int = 1, keep: Callable[[list], list] =
     def write(name: str, rows: list[tuple], **columns: pa.DataType) -> None:
         shuffled = keep(rng.sample(rows, len(rows)))
         records = [dict(zip(columns, row, strict=True)) for row in shuffled]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
 
     for kind in LINE_MAKERS:
         write(f"{kind}_lines", _line_rows(rng, kind), **LINE_COLUMNS)

@@ -5,7 +5,6 @@ import pytest
 from linewise.cli import main
 from linewise.plans.catalog import JOBS
 from linewise.sources.tables import table_path
-from tests.odd_tables import write_odd_tables
 
 ROWS_FROM_NOTHING = {
     "global_total": 1,
@@ -15,13 +14,6 @@ ROWS_FROM_NOTHING = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty_tables")
-    write_odd_tables(folder, keep=lambda rows: [])
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_FROM_NOTHING.get(name, 0)

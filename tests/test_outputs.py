@@ -27,11 +27,11 @@ def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path))
 
 
-def test_a_version_is_appended_once(spark, outputs):
+def test_a_batch_is_appended_once(spark, outputs):
     table = outputs.table("numbers", "id bigint")
     assert_rows(table.read(), [])
-    for version, stop in [(0, 2), (0, 9), (4, 1)]:
-        table.append(spark.range(stop), version)
+    for batch_id, stop in [(0, 2), (0, 9), (4, 1)]:
+        table.append_batch(spark.range(stop), batch_id)
 
     assert table.versions() == [0, 4]
     assert_rows(table.read(), [(0,), (1,), (0,)])
@@ -42,10 +42,10 @@ def test_a_failed_write_leaves_nothing_visible(spark, outputs):
     table = outputs.table("numbers", "id bigint")
     failing = F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(F.col("id"))
     with pytest.raises(PySparkException):
-        table.append(spark.range(8).select(failing.alias("id")), 0)
+        table.append_batch(spark.range(8).select(failing.alias("id")), 0)
     assert_rows(table.read(), [])
 
-    table.append(spark.range(1), 0)
+    table.append_batch(spark.range(1), 0)
     assert_rows(table.read(), [(0,)])
 
 
