@@ -1,6 +1,6 @@
 """Keeping top-segment answers current over loads in which late lines revise earlier segments."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -61,8 +61,7 @@ class SegmentStore:
 
     def load_weekly(self, lines: DataFrame) -> None:
         """Apply one load per week of ``ts``, oldest first, passing over the finished weeks."""
-        week = week_start(F.col("ts"))
-        finished = self.revisions.versions()
-        for (monday,) in sorted(lines.select(week).distinct().collect()):
+        ts, finished = F.col("ts"), self.revisions.versions()
+        for (monday,) in sorted(lines.select(week_start(ts)).distinct().collect()):
             if monday.toordinal() not in finished:
-                self.load(lines.where(week == monday), monday)
+                self.load(lines.where((ts >= monday) & (ts < monday + timedelta(weeks=1))), monday)

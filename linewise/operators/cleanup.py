@@ -11,10 +11,10 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.functions.paths import ROOT, format_path, prefixes
+from linewise.functions.paths import ROOT, format_path, name_ends, prefix_ends
 from linewise.operators.folds import scan_in_order
 from linewise.operators.joins import hash_salt, salted_join
 from linewise.operators.ranking import top_k
@@ -22,66 +22,83 @@ from linewise.session import checkpoint
 
 FOLDERS_PER_TASK = 50_000
 
+# Nodes are handled as UTF-8 bytes, which sort in code point order. A folder has the ``text`` of
+# its own node, and lists its ancestors by the ``ends`` at which that text is cut.
+_ROOT = ROOT.encode()
+
+
+def _identify(value: Column | str) -> Column:
+    return F.unhex(F.sha2(value, 256))
+
 
 def _choose_deletions(records: Iterable[tuple], limit: int) -> Iterator[tuple]:
     """Yield one key's next steps from its folders.
 
     A record marked ``is_bound`` is no folder. It says that nodes were left out, and that all of
-    them rank after its node and size however many leaves are deleted.
+    them rank after its size and text however many leaves are deleted.
     """
-    folders, bound, steps_before = [], None, 0
-    for nodes, size, n_steps, is_bound in records:
+    sizes, below, bound, steps_before = [], defaultdict(list), None, 0
+    for text, ends, size, n_steps, is_bound in records:
         steps_before = n_steps
         if is_bound:
-            bound = (size, nodes[0])
-        else:
-            folders.append((nodes, size))
-
-    below = defaultdict(list)
-    for number, (nodes, _) in enumerate(folders):
-        for node in nodes:
-            below[node].append(number)
-    names = sorted(below)
-    index = {node: position for position, node in enumerate(names)}
-    totals = np.array([sum(folders[number][1] for number in below[node]) for node in names])
-    n_folders = np.array([0 if node == ROOT else len(below[node]) for node in names])
-
-    step_no, deleted = steps_before, set()
-    while (excess := totals[index[ROOT]] - limit) > 0 and (n_folders > 0).any():
+            bound = (size, text)
+            continue
+        for end in ends:
+            below[text[:end]].append(len(sizes))
+        sizes.append(size)
+
+    nodes = sorted(below)
+    above = [[] for _ in sizes]
+    for index, node in enumerate(nodes):
+        for folder in below[node]:
+            above[folder].append(index)
+    totals = np.array([sum(sizes[folder] for folder in below[node]) for node in nodes])
+    n_folders = np.array([len(below[node]) for node in nodes])
+    root = nodes.index(_ROOT)
+    n_folders[root] = 0
+
+    step_no = steps_before
+    while (excess := totals[root] - limit) > 0 and (n_folders > 0).any():
         candidates = np.flatnonzero(n_folders > 0)
         enough = candidates[totals[candidates] > excess]
         if enough.size:
             choice = enough[totals[enough].argmin()]
         else:
             choice = candidates[totals[candidates].argmax()]
-        node, freed = names[choice], int(totals[choice])
+        node, freed = nodes[choice], int(totals[choice])
         if bound and step_no > steps_before:
             bound_size, bound_node = bound
             if bound_size > excess or (-freed, node) > (-bound_size, bound_node):
                 return
         step_no += 1
         yield step_no, node, freed
-        for number in set(below[node]) - deleted:
-            nodes, size = folders[number]
-            ancestors = [index[ancestor] for ancestor in nodes]
-            totals[ancestors] -= size
-            n_folders[ancestors] -= 1
-            deleted.add(number)
+        for folder in below[node]:
+            totals[above[folder]] -= sizes[folder]
+            n_folders[above[folder]] -= 1
+            above[folder] = []
 
 
 def _overfull(folders: DataFrame, keys: Sequence[str], limit: int, max_folders: int) -> DataFrame:
     """Keep the folders of keys whose root is over the limit; add ``excess`` and ``is_large``."""
-    root_total = F.sum(F.when(F.col("nodes")[0] == ROOT, F.col("size")))
+    top_node = F.substr("text", F.lit(1), F.col("ends")[0])
+    root_total = F.sum(F.when(top_node == _ROOT, F.col("size")))
     status = folders.groupBy(*keys).agg(
         (root_total - limit).alias("excess"), (F.count("*") > max_folders).alias("is_large")
     )
     return salted_join(folders, status.where(F.col("excess") > 0), keys, hash_salt("folder"))
 
 
+def _links(folders: DataFrame) -> DataFrame:
+    """Return one row per folder and ``node`` that it counts toward, with that node's ``end``."""
+    links = folders.withColumn("end", F.explode("ends"))
+    return links.withColumn("node", F.substr("text", F.lit(1), "end")).drop("text", "ends")
+
+
 def _within(folders: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair the folders with those of the given nodes that they count toward."""
-    links = folders.withColumn("node", F.explode("nodes")).drop("nodes")
-    return salted_join(links, nodes.select(*keys, "node"), [*keys, "node"], hash_salt("folder"))
+    """Keep the ``_links`` to some nodes. Only a node's ``node_id`` is shuffled, not its path."""
+    links = _links(folders).withColumn("node_id", _identify("node")).drop("node")
+    wanted = nodes.select(*keys, _identify("node").alias("node_id"))
+    return salted_join(links, wanted, [*keys, "node_id"], hash_salt("folder"))
 
 
 def _coarsen(folders: DataFrame, keys: Sequence[str], n_nodes: int) -> DataFrame:
@@ -90,35 +107,38 @@ def _coarsen(folders: DataFrame, keys: Sequence[str], n_nodes: int) -> DataFrame
     A node's weight sums its positive sizes, so no deletion can lift its total above it.
     """
     nodes = checkpoint(
-        folders.withColumn("node", F.explode("nodes"))
+        _links(folders)
         .groupBy(*keys, "node", "excess", "n_steps")
         .agg(F.sum("size").alias("total"), F.sum(F.greatest("size", F.lit(0))).alias("weight"))
     )
-    is_root, total = F.col("node") == ROOT, F.col("total")
+    is_root, total = F.col("node") == _ROOT, F.col("total")
     is_short = total <= F.col("excess")
     preference = [is_short, F.when(is_short, -total).otherwise(total), F.col("node")]
     next_choice = top_k(nodes.where(~is_root), keys, preference, 1)
     heaviest = top_k(nodes.where(~is_root), keys, [F.desc("weight"), F.col("node")], n_nodes)
-    shown = [part.select(*keys, "node") for part in (nodes.where(is_root), next_choice, heaviest)]
+    parts = [part.select(*keys, "node") for part in (nodes.where(is_root), next_choice, heaviest)]
+    shown = checkpoint(reduce(DataFrame.union, parts).distinct())
     merged = (
-        _within(folders, reduce(DataFrame.union, shown).distinct(), keys)
+        _within(folders, shown, keys)
         .groupBy(*keys, "folder", "size", "n_steps")
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        .groupBy(*keys, "nodes", "n_steps")
+        .agg(
+            F.sort_array(F.collect_list("end")).alias("ends"),
+            F.max_by("node_id", "end").alias("node_id"),
+        )
+        .groupBy(*keys, "node_id", "ends", "n_steps")
         .agg(F.sum("size").alias("size"))
+        .join(shown.withColumn("node_id", _identify("node")), [*keys, "node_id"])
     )
     bounds = heaviest.where(F.col("place") == n_nodes).select(
-        *keys, F.array("node").alias("nodes"), "n_steps", F.col("weight").alias("size")
-    )
-    return merged.withColumn("is_bound", F.lit(False)).unionByName(
-        bounds.withColumn("is_bound", F.lit(True))
+        *keys, "node", "n_steps", F.col("weight").alias("size"), F.lit(True).alias("is_bound")
     )
+    return merged.unionByName(bounds, allowMissingColumns=True).withColumnRenamed("node", "text")
 
 
 def _apply(folders: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the folders that survive the steps."""
     gone = _within(folders, steps, keys).select(*keys, "folder")
-    left = folders.select(*keys, "folder", "nodes", "size").join(gone, [*keys, "folder"], "anti")
+    left = folders.drop("excess", "is_large", "n_steps").join(gone, [*keys, "folder"], "anti")
     taken = steps.groupBy(*keys).agg(F.max("step_no").alias("n_steps"))
     return salted_join(left, taken, keys, hash_salt("folder"))
 
@@ -149,18 +169,20 @@ def cleanup_plan(
             records,
             keys,
             order="is_bound",
-            values=["nodes", "size", "n_steps", "is_bound"],
+            values=["text", "ends", "size", "n_steps", "is_bound"],
             scan=partial(_choose_deletions, limit=limit),
-            schema="step_no int, node string, freed bigint",
+            schema="step_no int, node binary, freed bigint",
         )
 
+    path = F.col("path")
     folders = (
-        leaves.groupBy(*keys, "path")
+        leaves.groupBy(*keys, path)
         .agg(F.sum(size).alias("size"))
         .select(
             *keys,
-            F.sha2(F.to_json("path"), 256).alias("folder"),
-            F.transform(prefixes(F.col("path")), format_path).alias("nodes"),
+            _identify(F.to_json(path)).alias("folder"),
+            format_path(path).cast("binary").alias("text"),
+            prefix_ends(path, name_ends(path)).alias("ends"),
             "size",
             F.lit(0).alias("n_steps"),
         )
@@ -171,8 +193,9 @@ def cleanup_plan(
         plans.append(plan(folders.where(~F.col("is_large")).withColumn("is_bound", F.lit(False))))
         large = folders.where("is_large")
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, plans)
+            break
         large = checkpoint(large)
         steps = checkpoint(plan(_coarsen(large, keys, max_folders)))
         plans.append(steps)
         folders = _apply(large, steps, keys)
+    return reduce(DataFrame.unionByName, plans).withColumn("node", F.col("node").cast("string"))

@@ -10,57 +10,65 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.lists import (
-    collect_in_order,
-    drop_last,
-    list_sum,
-    running_states,
-    take_last,
+from linewise.functions.lists import collect_in_order, drop_last, running_states, take_last
+from linewise.functions.paths import (
+    ROOT,
+    encode_names,
+    format_path,
+    name_ends,
+    prefix_ends,
+    prefixes,
 )
-from linewise.functions.paths import ROOT, format_path, prefixes
 from linewise.operators.blocks import BLOCK, ROWS, Ordering, pack_blocks, so_far
 from linewise.operators.joins import hash_salt, salted_join
 from linewise.session import checkpoint
 
 PUSH, POP, LEAF = 1, -1, 0
 
-# A block is walked in legs of this many events, which keeps every list of running paths short.
-_LEG_LENGTH = 64
+# A block is walked in legs of this many events, which keeps every list of running moves short.
+_LEG_LENGTH = 48
 
 
 def _no_names() -> Column:
     return F.array().cast("array<string>")
 
 
-def _follow(path: Column, event: Column) -> Column:
-    """Give the path after one event."""
+def _move(pops: Column, pushed: Column) -> Column:
+    """Describe the net effect of some events: so many ``pops``, and then the names ``pushed``."""
+    return F.struct(pops.alias("pops"), pushed.alias("pushed"))
+
+
+def _standstill() -> Column:
+    return _move(F.lit(0), _no_names())
+
+
+def _extend(move: Column, event: Column) -> Column:
+    """Give the net move after one more event."""
+    pops, pushed = move["pops"], move["pushed"]
     return (
-        F.when(event["step"] == LEAF, path)
-        .when(event["step"] == PUSH, F.concat(path, F.array(event["name"])))
-        .otherwise(drop_last(path, 1))
+        F.when(event["step"] == LEAF, move)
+        .when(event["step"] == PUSH, _move(pops, F.concat(pushed, F.array(event["name"]))))
+        .when(F.size(pushed) > 0, _move(pops, drop_last(pushed, 1)))
+        .otherwise(_move(pops + 1, pushed))
     )
 
 
 def _closing_paths(blocks: DataFrame, by: Ordering, wanted: Column) -> DataFrame:
     """Give the ``path`` after the ``wanted`` leading blocks, each with its ``next_block``.
 
-    On balance a block pops some names and then pushes others. A running sum over the blocks gives
-    the levels that the path spans after each, and a level's name is the last one pushed there.
+    A running sum over the blocks' net moves gives the levels that the path spans after each, and
+    a level's name is the last one pushed there.
     """
     level, base = F.col("level"), F.col("top") - F.size("pushed")
     on_level = so_far(Window.partitionBy(*by.keys, "level").orderBy(BLOCK))
     own_name = F.get("pushed", (level - base - 1).cast("int"))
     names = collect_in_order("name", "level")
     return (
-        blocks.select(
-            *by.block_keys,
-            F.aggregate(ROWS, _no_names(), _follow).alias("pushed"),
-            list_sum(F.col(ROWS)["step"]).alias("rise"),
-        )
+        blocks.select(*by.block_keys, F.inline(F.array(F.aggregate(ROWS, _standstill(), _extend))))
         .withColumns(
             {
                 "next_block": F.lead(BLOCK).over(by.across_blocks),
-                "top": F.sum("rise").over(so_far(by.across_blocks)),
+                "top": F.sum(F.size("pushed") - F.col("pops")).over(so_far(by.across_blocks)),
             }
         )
         .withColumn("floor", F.least(F.min(base).over(so_far(by.across_blocks)), F.lit(0)))
@@ -87,21 +95,24 @@ def walk(events: DataFrame, by: Ordering) -> DataFrame:
     """
     blocks = pack_blocks(events, by)
     handed_on = _closing_paths(blocks, by, wanted=F.col("next_block").isNotNull())
-    handed_on = handed_on.withColumnsRenamed({"next_block": BLOCK, "path": "opening"})
     starts = F.sequence(F.lit(1), F.size(ROWS), F.lit(_LEG_LENGTH))
     legs = F.transform(starts, lambda start: F.slice(ROWS, start, _LEG_LENGTH))
-    openings = running_states(
-        F.col("leg"),
-        F.coalesce("opening", _no_names()),
-        lambda path, leg: F.aggregate(leg, path, _follow),
+    to_each_leg = running_states(
+        F.col("leg"), _standstill(), lambda move, leg: F.aggregate(leg, move, _extend)
     )
-    paths = take_last(running_states(F.col("leg"), F.col("opening"), _follow), F.size("leg"))
+    to_each_event = take_last(running_states(F.col("leg"), _standstill(), _extend), F.size("leg"))
+    kept = drop_last(F.coalesce("path", _no_names()), F.col("move.pops"))
+    moved = F.concat(kept, "move.pushed").alias("path")
+
+    def unnest(moves: Column) -> Column:
+        return F.inline(F.arrays_zip("leg", moves.alias("move")))
+
     return (
-        blocks.join(handed_on, by.block_keys, "left")
+        blocks.join(handed_on.withColumnRenamed("next_block", BLOCK), by.block_keys, "left")
         .withColumn("leg", legs)
-        .select(*by.block_keys, F.inline(F.arrays_zip("leg", openings.alias("opening"))))
-        .select(*by.block_keys, F.inline(F.arrays_zip("leg", paths.alias("path"))))
-        .select(*by.block_keys, "leg.*", "path")
+        .select(*by.block_keys, "path", unnest(to_each_leg))
+        .select(*by.block_keys, moved, unnest(to_each_event))
+        .select(*by.block_keys, "leg.*", moved)
     )
 
 
@@ -180,22 +191,32 @@ def smallest_above(totals: DataFrame, keys: Sequence[str], limit: int) -> DataFr
 def _content_fingerprints(leaves: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Give each ``node`` a ``fingerprint`` of its set of (path below the node, label) pairs."""
 
+    def spell(path: Column) -> Column:
+        return F.struct(
+            path.alias("names"),
+            name_ends(path).alias("ends"),
+            format_path(path).cast("binary").alias("text"),
+            encode_names(path).alias("encoded"),
+        )
+
     def memberships(path: Column) -> Column:
-        def membership(prefix: Column) -> Column:
-            below = F.slice(path, F.size(prefix) + 1, F.size(path))
+        def membership(node_end: Column, name_end: Column) -> Column:
+            node = F.substr(path["text"], F.lit(1), node_end).cast("string")
+            below = F.substr(path["encoded"], name_end + 1)
             halves = [F.xxhash64(F.lit(half), below, label).alias(half) for half in ("lo", "hi")]
-            return F.struct(format_path(prefix).alias("node"), *halves)
+            return F.struct(*halves, node.alias("node"))
 
-        return F.transform(prefixes(path), membership)
+        return F.zip_with(prefix_ends(path["names"], path["ends"]), path["ends"], membership)
 
     # Names may hold slashes, so different paths can put the same pair into the same node. Such
     # paths read the same without slashes; taking them together lets each pair count just once.
-    spelling = F.replace(F.array_join("path", ""), F.lit("/"))
-    pairs = F.array_distinct(F.flatten(F.transform("paths", memberships)))
+    without_slashes = F.xxhash64(F.replace(F.array_join("path", ""), F.lit("/")))
+    pairs = F.flatten(F.transform(F.transform("paths", spell), memberships))
+    distinct_pairs = F.when(F.size("paths") == 1, pairs).otherwise(F.array_distinct(pairs))
     return (
-        leaves.groupBy(*keys, spelling, label)
+        leaves.groupBy(*keys, without_slashes, label)
         .agg(F.collect_set("path").alias("paths"))
-        .select(*keys, F.inline(pairs))
+        .select(*keys, F.inline(distinct_pairs))
         .groupBy(*keys, "node")
         .agg(F.array(F.count("*"), F.bit_xor("lo"), F.bit_xor("hi")).alias("fingerprint"))
     )

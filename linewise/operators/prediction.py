@@ -74,7 +74,8 @@ class NextCategoryModel:
 
         def lift(index: int) -> Column:
             chance = F.col("counts")[index] / list_sum(F.col("counts"))
-            expected = F.sum(list_sum(F.col("seen")) * chance)
+            # Decimals sum to the same value in any order, so a rerun breaks ties the same way.
+            expected = F.sum((list_sum(F.col("seen")) * chance).cast("decimal(28,9)"))
             return (F.sum(F.col("seen")[index]) + prior_strength) / (expected + prior_strength)
 
         biases = (

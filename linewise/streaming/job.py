@@ -18,6 +18,9 @@ BatchAction = Callable[[DataFrame, int], None]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# A query copies the session's settings as it starts, so queries must start one at a time.
+_STARTING = threading.Lock()
+
 
 def _default_settings(spark: SparkSession, folder: str) -> dict[str, str]:
     """Choose settings for new queries, except those that the session has set itself."""
@@ -84,7 +87,7 @@ class StreamJob:
         writer = stream.writeStream.outputMode(mode).foreachBatch(action)
         if interval and (self._paced or name in self._periodic):
             writer = writer.trigger(processingTime=f"{micros(interval)} microseconds")
-        with settings(self.spark, self._settings):
+        with _STARTING, settings(self.spark, self._settings):
             checkpoints = self.outputs.path(f"checkpoints/{name}")
             self.queries[name] = writer.start(checkpointLocation=checkpoints)
 

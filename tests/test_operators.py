@@ -1,6 +1,7 @@
 """The general operators on inputs and parameters that the ready-made jobs do not use."""
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
@@ -9,6 +10,15 @@ from pyspark.sql import functions as F
 from linewise.functions.letters import LETTERS, letter_set, letter_set_weight
 from linewise.operators.blocks import BLOCK, Earlier, Ordering, with_block, with_earlier
 from linewise.operators.folds import Fold, ordered_fold
+from linewise.operators.hierarchy import (
+    LEAF,
+    POP,
+    PUSH,
+    duplicate_subtrees,
+    resolve_paths,
+    rollup_walk,
+    walk,
+)
 from linewise.operators.joins import broadcast_if_small, hash_salt, salted_join
 from linewise.operators.segments import top_segments
 from linewise.operators.symbols import first_distinct_runs
@@ -77,6 +87,31 @@ def test_a_run_is_found_at_the_end_of_one_very_long_line(spark):
     assert_rows(runs, [("k", 1, 1), ("k", 3, 200_001), ("k", 4, 200_002)])
 
 
+def test_paths_and_totals_hold_across_legs_and_blocks_at_great_depth(spark):
+    rng = random.Random(2)
+    events, stack, leaves, totals = [], [], [], Counter()
+    for at in range(3000):
+        step = rng.choice([PUSH, PUSH, POP, LEAF] if at < 1600 else [PUSH, POP, POP, POP, LEAF])
+        events.append(("k", at, step, f"n{at}", at if step == LEAF else None))
+        stack = {PUSH: [*stack, f"n{at}"], POP: stack[:-1], LEAF: stack}[step]
+        if step == LEAF and stack:
+            leaves.append((at, "/".join(stack)))
+            totals.update(dict.fromkeys(accumulate(stack, "{}/{}".format), at))
+    rows = spark.createDataFrame(events, "key string, at long, step int, name string, size long")
+    by = Ordering(["key"], "at", 500)
+
+    assert_rows(resolve_paths(rows, by).select("at", F.array_join("path", "/")), leaves)
+    assert_rows(rollup_walk(walk(rows, by), by, "size").select("node", "total"), totals.items())
+
+
+def test_a_file_reached_by_two_spellings_of_its_path_counts_once(spark):
+    leaves = [("x", ["/", "a/b"]), ("x", ["/", "a", "b"]), ("y", ["c"]), ("z", ["d", "b"])]
+    rows = spark.createDataFrame([(*leaf, "f") for leaf in leaves], ["key", "path", "label"])
+    copies = duplicate_subtrees(rows, ["key"], "label").select("key", "node", "n_copies")
+    holding_the_file = [("x", "/a/b", 3), ("y", "c", 3), ("z", "d/b", 3)]
+    assert_rows(copies, [*holding_the_file, ("x", "/a", 2), ("z", "d", 2)])
+
+
 def test_letter_sets_weigh_each_distinct_letter_once(spark):
     texts = spark.createDataFrame([(LETTERS * 2,), ("aZZé1",), ("",)], "text string")
     assert_rows(texts.select(letter_set_weight(letter_set("text"))), [(1378,), (53,), (0,)])
