@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.lists import collect_in_order
 from linewise.functions.numbers import floor_div
+from linewise.session import is_local
 
 BLOCK_SIZE_SETTING = "spark.linewise.blockSize"
 DEFAULT_BLOCK_SIZE = 16_384
@@ -112,11 +113,15 @@ def whole(window: WindowSpec) -> WindowSpec:
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle over all shuffle partitions, ahead of a step that makes much out of few bytes.
+    """Shuffle into a fixed number of tasks, ahead of a step that makes much out of few bytes.
 
-    Adaptive execution sizes tasks by their input and would merge these into too few.
+    Adaptive execution sizes tasks by their input and would merge these into too few. A cluster
+    uses all its shuffle partitions; a single machine gains nothing from more tasks than cores.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
     return rows.repartition(partitions, *columns)
 
 

@@ -25,10 +25,12 @@ from linewise.operators.blocks import (
 
 # A line of symbols weighs about as much as this many ordinary rows, so its blocks are narrower.
 _ROWS_PER_LINE = 64
+# Tiles grow with their overlap, so that only a fraction of the text is searched twice.
+_OVERLAPS_PER_TILE = 2
 
 
 def _pieces(lines: DataFrame, by: Ordering, text: str) -> DataFrame:
-    """Cut the lines into ``text`` of at most a tile's length, each with its 0-based ``start``."""
+    """Cut the lines into ``text`` of at most the block size, each with its 0-based ``start``."""
     size = block_size(lines)
     by = replace(by, width=max(by.block_width(lines) // _ROWS_PER_LINE, 2))
     filled = lines.where(F.col(text) != "").select(*by.keys, by.order, F.col(text).alias("line"))
@@ -51,7 +53,7 @@ def tile_text(lines: DataFrame, by: Ordering, text: str, overlap: int) -> DataFr
     A tile has ``text``, the 0-based position ``start`` of that text, and ``own_start``, the
     position at which the overlap ends. Copies of a line count once.
     """
-    size = block_size(lines)
+    size = max(block_size(lines), overlap * _OVERLAPS_PER_TILE)
     start = F.col("start")
     end = start + F.length("text")
     tiles = F.sequence(floor_div(start, size), floor_div(end - 1 + overlap, size))
