@@ -22,11 +22,14 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STARTING = threading.Lock()
 
 
-def _default_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+def _default_settings(spark: SparkSession, folder: str, paced: bool) -> dict[str, str]:
     """Choose settings for new queries, except those that the session has set itself."""
     # A file source looks up the files of each batch again, by default in one task per file.
     n_cores = str(spark.sparkContext.defaultParallelism)
     chosen = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores}
+    if paced:
+        # An idle query would otherwise list its folders a hundred times a second.
+        chosen["spark.sql.streaming.pollingDelay"] = "250ms"
     if not is_local(spark):
         # RocksDB keeps large state off the heap and uploads only each batch's changes.
         store = "spark.sql.streaming.stateStore"
@@ -65,7 +68,7 @@ class StreamJob:
         self._periodic_turn = threading.Lock()
         self._is_stopping = False
         self._paced = paced
-        self._settings = _default_settings(spark, self.outputs.folder)
+        self._settings = _default_settings(spark, self.outputs.folder, paced)
         if state_partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
 

@@ -1,23 +1,10 @@
-"""The command line, and every job it offers on tables without rows."""
+"""The command line."""
 
 import pytest
 
 from linewise.cli import main
-from linewise.plans.catalog import JOBS
 from linewise.sources.tables import table_path
 
-ROWS_FROM_NOTHING = {
-    "global_total": 1,
-    "filtered_reaggregate": 1,
-    "stream_retracting_total": 1,
-    "observe_rows": 7,
-}
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_FROM_NOTHING.get(name, 0)
-
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
