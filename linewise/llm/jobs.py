@@ -1,6 +1,6 @@
 """Ready-made jobs that apply each operator to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.cross_entropy import cross_entropy_difference
@@ -11,8 +11,11 @@ from linewise.llm.packing import cut_pieces, place_pieces
 from linewise.llm.tables import read_corpus_table, read_for_all_cores
 from linewise.llm.token_counts import with_token_counts
 from linewise.llm.top_k_search import quantised, top_k_products
+from linewise.llm.toxicity import THRESHOLD, ToxicityScorer, train_toxicity, with_toxicity
 from linewise.llm.vocabulary import Vocabulary
 
+_FOLDS = 5
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the lines that equal or resemble an earlier one."""
@@ -63,6 +66,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
+
+
+def corpus_toxicity_scorer(spark: SparkSession, data_dir: str) -> ToxicityScorer:
+    """Learn toxicity from the labelled documents, of which a fifth is held out for evaluation."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say whether its label was held out of training."""
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    return with_toxicity(docs, corpus_toxicity_scorer(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 512
 ) -> DataFrame:

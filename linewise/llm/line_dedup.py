@@ -27,7 +27,7 @@ from linewise.llm.buckets import Blocking, candidate_groups
 from linewise.llm.linking import PairTest, TileSize, linked_components
 from linewise.llm.scratch import Scratch
 from linewise.llm.simhash import edit_distance, simhashes
-from linewise.llm.words import ALPHANUMERIC, Words
+from linewise.llm.words import ALPHANUMERIC, HAS_WORD, Words
 
 _BLOCK_BITS = 32
 _FINGERPRINT_PORTION_BYTES = 1 << 19
@@ -223,5 +223,5 @@ def dedup_lines(
         "removed", F.explode(F.array(row)).alias("row")
     )
     if drop_emptied:
-        result = result.where(removed.isNull() | text.rlike(r"[\p{Alnum}\P{ASCII}]"))
+        result = result.where(removed.isNull() | text.rlike(HAS_WORD))
     return result.select("row.*")

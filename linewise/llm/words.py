@@ -25,6 +25,8 @@ def _alphabet(separators: str) -> bytes:
 NON_BLANK = _alphabet(string.whitespace)
 #: Words are runs of ASCII letters, digits and characters beyond ASCII.
 ALPHANUMERIC = _alphabet("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
+#: A Java pattern that finds the texts with at least one alphanumeric word.
+HAS_WORD = r"[\p{Alnum}\P{ASCII}]"
 
 
 def read_bytes(data: bytes, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
