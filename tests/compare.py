@@ -2,18 +2,17 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from linewise.sources.tables import SCHEMAS, table_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
