@@ -11,6 +11,7 @@ import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linewise.folders import Folder
 from linewise.llm.decontamination import decontaminate
@@ -24,6 +25,13 @@ from linewise.llm.vocabulary import Vocabulary
 from linewise.session import build_session, new_folder
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars``, if the documents have it, up to date with their rewritten texts."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels finds toxic."""
     return drop_toxic(docs, corpus_toxicity_scorer(spark, sf_dir))
@@ -31,7 +39,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar lines, and drop the documents that lose all their words."""
-    return dedup_lines(docs, removed_column=None, drop_emptied=True)
+    return _recounted(dedup_lines(docs, removed_column=None, drop_emptied=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of benchmark items, and drop documents that are mostly made of them."""
-    return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    return _recounted(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
