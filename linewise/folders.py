@@ -3,11 +3,31 @@
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Say whether Spark's readers pass over a file or folder of this name."""
+    is_marked = name.startswith(".") or name.startswith("_") and "=" not in name
+    return is_marked or name.endswith("._COPYING_")
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """Read the start of a file, unpacked as Spark's readers would unpack it."""
+    hadoop, configuration = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(configuration).getCodec(path)
+    stream = path.getFileSystem(configuration).open(path)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -23,12 +43,33 @@ class Folder:
         """Make the folder and its parents, unless they are there."""
         self._store.mkdirs(self._path)
 
+    def _relative_paths(self, statuses: object) -> list[str]:
+        """Fetch a whole listing as one text, where asking each entry would take several calls."""
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        one_by_one = apache.commons.collections4.IteratorUtils.getIterator(paths)
+        joined, prefix = apache.commons.lang3.StringUtils.join(one_by_one, "\0"), f"{self.uri}/"
+        return sorted(path.removeprefix(prefix) for path in joined.split("\0") if path)
+
     def names(self) -> list[str]:
         """List the entries that Spark does not hide, in sorted order."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._store.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = self._relative_paths(self._store.listStatus(self._path))
+        return [name for name in names if not is_hidden(name)]
+
+    def matching(self, pattern: str) -> list[str]:
+        """List the relative paths that match a glob pattern, hidden ones included."""
+        glob = self._jvm.org.apache.hadoop.fs.Path(self._path, pattern)
+        return self._relative_paths(self._store.globStatus(glob))
+
+    def empty_files(self) -> list[str]:
+        """List the absolute locations of the files of no bytes at or below this path."""
+        files, found = self._store.listFiles(self._path, True), []
+        while files.hasNext():
+            if (file := files.next()).getLen() == 0:
+                found.append(file.getPath().toString())
+        return found
 
     def size(self) -> int:
         """Return the bytes in all files at or below this path."""

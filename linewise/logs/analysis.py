@@ -2,12 +2,13 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from linewise.functions.headers import message_id
 from linewise.logs import KINDS, amounts, packs, ranges, rounds, shells, signals, yards
@@ -15,12 +16,19 @@ from linewise.logs.kind import LINE, LogKind
 from linewise.session import checkpoint, concurrently, settings
 from linewise.sinks.outputs import Outputs
 from linewise.sinks.tables import AppendTable
-from linewise.sources.text_files import SMALL_FILE_SETTINGS, read_numbered_lines
+from linewise.sources.text_files import (
+    SMALL_FILE_SETTINGS,
+    empty_files,
+    hidden_files,
+    read_numbered_lines,
+)
 
 logger = logging.getLogger(__name__)
 
 Summarize = Callable[[DataFrame], DataFrame]
 
+_UNKNOWN_KIND, _HIDDEN_NAME = "unknown kind", "hidden name"
+
 
 class RejectedLineError(ValueError):
     """Raised in strict mode for a line that would otherwise be quarantined."""
@@ -54,7 +62,7 @@ def analyse(
 def _unusable(lines: DataFrame) -> DataFrame:
     """Return the rejected lines of mixed kinds, and all lines of unknown kinds."""
     unknown = lines.where(~F.col("kind").isin([kind.name for kind in KINDS])).select(
-        "kind", *LINE, "line", F.lit("unknown kind").alias("reason")
+        "kind", *LINE, "line", F.lit(_UNKNOWN_KIND).alias("reason")
     )
     rejected = [
         kind.rejected(lines.where(F.col("kind") == kind.name)) for kind in KINDS if kind.rejection
@@ -95,11 +103,39 @@ def analyse_all(lines: DataFrame, rules: DataFrame, outputs: Outputs) -> None:
     outputs.publish("timings", outputs.spark.createDataFrame(pa.Table.from_pylist(timings)))
 
 
+def _quarantine_files(files: Mapping[tuple[str, str], str], outputs: Outputs) -> None:
+    """Record whole files, given as (kind, log_id) with a reason; their ``seq`` is null."""
+    if files:
+        logger.warning("%d files are set aside in the quarantine", len(files))
+        rows = [(*file, None, None, reason) for file, reason in files.items()]
+        schema = to_arrow_schema(outputs.quarantine.schema)
+        table = pa.table(list(zip(*rows, strict=True)), schema=schema)
+        outputs.quarantine.upsert(outputs.spark.createDataFrame(table))
+
+
+def file_reporter(folder: str, outputs: Outputs) -> Callable[[], None]:
+    """Return an action that quarantines, once each, the unusable files that no line would reveal.
+
+    These are the files with hidden names, and the empty files of unknown kinds.
+    """
+    spark, known, reported = outputs.spark, {kind.name for kind in KINDS}, set()
+
+    def report() -> None:
+        files = dict.fromkeys(empty_files(spark, folder, skip=known), _UNKNOWN_KIND)
+        files |= dict.fromkeys(hidden_files(spark, folder), _HIDDEN_NAME)
+        _quarantine_files({file: files[file] for file in files.keys() - reported}, outputs)
+        reported.update(files)
+
+    return report
+
+
 def ingest_folder(folder: str, outputs: Outputs) -> AppendTable:
     """Add the lines of a folder's text files, each with a ``message_id``, to the table ``lines``.
 
-    The table is partitioned by kind, and lines that it already holds are not added again.
+    The table is partitioned by kind, and lines that it already holds are not added again. Files
+    with hidden names are recorded in the quarantine.
     """
+    _quarantine_files(dict.fromkeys(hidden_files(outputs.spark, folder), _HIDDEN_NAME), outputs)
     lines = read_numbered_lines(outputs.spark, folder).withColumn("message_id", message_id(*LINE))
     stored = outputs.table("lines", lines.schema, partition_by=["kind"])
     with settings(outputs.spark, SMALL_FILE_SETTINGS):
@@ -109,5 +145,9 @@ def ingest_folder(folder: str, outputs: Outputs) -> AppendTable:
 
 def analyse_folder(folder: str, rules: DataFrame, outputs: Outputs) -> DataFrame:
     """Run all analyses over a folder of text files, and read the shared answers back."""
-    analyse_all(read_numbered_lines(outputs.spark, folder), rules, outputs)
+
+    def analyse_lines() -> None:
+        analyse_all(read_numbered_lines(outputs.spark, folder), rules, outputs)
+
+    concurrently(outputs.spark, [analyse_lines, file_reporter(folder, outputs)])
     return outputs.answers.read()

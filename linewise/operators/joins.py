@@ -11,6 +11,9 @@ from linewise.functions.times import epoch_micros, micros
 
 BROADCAST_ROW_LIMIT = 100_000
 
+# Watermarks begin at 1970, so the join's clock runs far enough ahead for the year 1 to lie later.
+_CLOCK_LEAD = timedelta(days=2000 * 365)
+
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a narrow table for broadcast if it has at most ``limit`` rows.
@@ -57,12 +60,12 @@ def band_join(
         time: A TIMESTAMP_NTZ column.
         band: The largest difference in time, either way, included.
         lateness: For streams, how far a row may lag behind the newest one and still be joined.
-            Rows leave the join's state once their band has closed. Spark treats times up to the
-            start of 1970 as late.
+            Rows leave the join's state once their band has closed.
     """
 
     def clocked(side: DataFrame, clock: str) -> DataFrame:
-        side = side.withColumn(clock, F.timestamp_micros(epoch_micros(F.col(time))))
+        ticks = epoch_micros(F.col(time)) + micros(_CLOCK_LEAD)
+        side = side.withColumn(clock, F.timestamp_micros(ticks))
         # A watermark also drops rows equal to it; the extra millisecond lets such ties pass.
         delay = f"{micros(lateness) // 1000 + 1} milliseconds"
         return side.withWatermark(clock, delay) if side.isStreaming else side

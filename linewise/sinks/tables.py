@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from linewise.folders import Folder
 from linewise.operators.joins import hash_salt, salted_join
 from linewise.operators.keyed import latest_per_key
+from linewise.sources.streams import file_stream
 
 # A job that keeps reading a keyed table of its own compacts it after this many commits.
 COMMITS_PER_COMPACTION = 32
@@ -122,7 +123,7 @@ class AppendTable(_Table):
     def stream(self) -> DataFrame:
         """Follow a table without partition columns from its first commit."""
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(self.schema)
+        reader = file_stream(self.spark).schema(self.schema)
         return reader.load(self.path, self._format, recursiveFileLookup=True)
 
 

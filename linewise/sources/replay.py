@@ -7,6 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.folders import Folder
+from linewise.sources.streams import file_stream
+
+
+def slice_number(rows: DataFrame, order: Column, n_slices: int) -> Column:
+    """Number slices of about equal size along an order, by binary search in a list of cuts."""
+    fractions = F.from_json(F.lit(str([n / n_slices for n in range(n_slices)])), "array<double>")
+    cuts = rows.agg(F.percentile_approx(order, fractions, 10 * n_slices).alias("cuts"))
+    listed = F.from_json(F.lit(str((cuts.first()[0] or [])[1:])), cuts.schema["cuts"].dataType)
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(listed, below + step - 1) < order, below + step).otherwise(below)
+
+    steps = [1 << bit for bit in reversed(range(n_slices.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 class Replay:
@@ -25,20 +39,14 @@ class Replay:
         waiting = Folder(self._spark, self._waiting)
         if not waiting.exists():
             attempt = f"{folder}/_{uuid.uuid4().hex}"
-            self._write_slices(rows, order, n_slices, attempt)
+            sliced = rows.withColumn("slice", slice_number(rows, order, n_slices))
+            sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(attempt)
             Folder(self._spark, attempt).publish_as(waiting)
         Folder(self._spark, self._released).create()
 
-    @staticmethod
-    def _write_slices(rows: DataFrame, order: Column, n_slices: int, folder: str) -> None:
-        fractions = [index / n_slices for index in range(n_slices)]
-        quantiles = rows.agg(F.percentile_approx(order, fractions, 10 * n_slices)).first()[0]
-        number = sum(((order > cut).cast("int") for cut in (quantiles or [])[1:]), F.lit(0))
-        rows.withColumn("slice", number).write.partitionBy("slice").parquet(folder)
-
     def stream(self) -> DataFrame:
         """Return the stream of released rows. A batch always holds whole slices."""
-        reader = self._spark.readStream.schema(self._schema)
+        reader = file_stream(self._spark).schema(self._schema)
         return reader.parquet(self._released, recursiveFileLookup=True)
 
     def releases(self) -> Iterator[str]:

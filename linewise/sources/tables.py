@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linewise.functions.headers import HEADERS_TYPE
+from linewise.sources.streams import file_stream
 
 LINE_KINDS = ("amount", "round", "pack", "range", "yard", "signal", "shell")
 LINE_SCHEMA = "log_id string, seq bigint, line string, ts timestamp_ntz"
@@ -39,6 +40,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files where they lie, in bounded batches and in no particular row order."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+    reader = file_stream(spark).option("maxBytesPerTrigger", batch_bytes(spark))
     # The file source wants a folder or a pattern, and a pattern matches a single file as well.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

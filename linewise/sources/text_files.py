@@ -5,21 +5,25 @@ LF, CRLF or a lone CR. Everything else is kept, including empty lines and a byte
 
 A small file is read whole and numbered in place, with no shuffle. A large one is read in splits
 by many tasks, and each split's lines are numbered on from the line counts of the splits before.
+Both ways give the same lines. Spark cannot read names that begin with ``_`` or ``.``; encode that
+first character, and see ``hidden_files``.
 """
 
 import codecs
-from functools import reduce
-from urllib.parse import urlsplit
+from collections.abc import Collection
+from functools import partial, reduce
+from urllib.parse import unquote, urlsplit
 
-import pandas as pd
-from pyarrow.fs import FileSystem
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from linewise.folders import Folder
-from linewise.operators.blocks import Earlier, Ordering, with_block, with_earlier
+from linewise.folders import Folder, first_bytes, is_hidden
+from linewise.operators.blocks import Earlier, Ordering, with_earlier
+from linewise.session import concurrently
+from linewise.sources.streams import file_stream
 from linewise.sources.tables import batch_bytes
 
 WHOLE_FILE_BYTES = 32 << 20
@@ -28,6 +32,7 @@ WHOLE_FILE_BYTES = 32 << 20
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
 _BYTE_ORDER_MARK = "\ufeff"
+_MAYBE_HIDDEN = "{[_.]*,*._COPYING_}"
 
 
 def split_lines(files: DataFrame, body: str) -> DataFrame:
@@ -46,7 +51,7 @@ def _scan(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.lit(whole).alias("is_whole"),
-        F.col("value").alias("text"),
+        F.make_valid_utf8("value").alias("text"),
     )
 
 
@@ -58,39 +63,28 @@ def scan_text_files(spark: SparkSession, folder: str, limit: int = WHOLE_FILE_BY
 
 def watch_text_files(spark: SparkSession, folder: str, limit: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Stream ``scan_text_files``: each new file, which must appear whole, falls in one batch."""
-    # A file moved into the folder keeps its old modification time and must not be taken for seen.
-    options = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d"}
-    scans = [
-        _scan(spark.readStream.options(**options), folder, whole, limit) for whole in (True, False)
-    ]
-    return reduce(DataFrame.union, scans)
-
-
-def _begins_with_mark(uris: pd.Series) -> pd.Series:
-    def check(uri: str) -> bool:
-        store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with store.open_input_file(path) as file:
-            return file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
-
-    return uris.map(check)
+    readers = [file_stream(spark).option("maxBytesPerTrigger", batch_bytes(spark)) for _ in range(2)]
+    return _scan(readers[0], folder, True, limit).union(_scan(readers[1], folder, False, limit))
 
 
 def _number_splits(lines: DataFrame) -> DataFrame:
     """Number the lines of large files, and put back the mark that Spark's line reader drops."""
-    by_split = Ordering(["uri"], "split", width=1)
+    spark, by_split = lines.sparkSession, Ordering(["uri"], "split", width=1)
     # One task reads a split from start to end, so these ids rise in line order on every attempt.
     in_order = lines.withColumn("arrival", F.monotonically_increasing_id())
     numbered = with_earlier(in_order, by_split, ties=["arrival"], seq=Earlier.count())
-    first_splits = (
-        with_block(lines.where(F.col("split") == 0), by_split)
-        .select(*by_split.block_keys)
-        .distinct()
-        .withColumn("has_mark", F.pandas_udf(_begins_with_mark, "boolean")("uri"))
-    )
-    mark = F.when(F.col("has_mark") & (F.col("seq") == 0), _BYTE_ORDER_MARK).otherwise("")
-    return numbered.join(first_splits, by_split.block_keys, "left").select(
-        "uri", "seq", F.concat(mark, "text").alias("line")
+
+    # This is one row per large file, and so a part of the listing that Spark holds here anyway.
+    uris = [row.uri for row in lines.where(F.col("split") == 0).select("uri").distinct().collect()]
+    starts = concurrently(spark, [partial(first_bytes, spark, uri, len(codecs.BOM_UTF8)) for uri in uris])
+    marked = [uri for uri, start in zip(uris, starts, strict=True) if start == codecs.BOM_UTF8]
+    if not marked:
+        return numbered.select("uri", "seq", "text")
+    marks = spark.createDataFrame(pa.table({"uri": marked})).withColumns(
+        {"seq": F.lit(0), "mark": F.lit(_BYTE_ORDER_MARK)}
     )
+    restored = F.concat_ws("", "mark", "text")
+    return numbered.join(marks, ["uri", "seq"], "left").select("uri", "seq", restored)
 
 
 def _percent_decode(name: Column) -> Column:
@@ -116,3 +110,23 @@ def read_numbered_lines(
 ) -> DataFrame:
     """Read a folder of text files as ``log_id, kind, seq, line``; ``seq`` counts from 0."""
     return number_lines(scan_text_files(spark, folder, limit), folder)
+
+
+def _kind_and_log(relative_path: str) -> tuple[str, str]:
+    kind, _, log_id = relative_path.rpartition("/")
+    return unquote(kind), unquote(log_id)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """List, as (kind, log_id), the kinds and logs that are not read because of their names."""
+    root = Folder(spark, folder)
+    paths = root.matching(_MAYBE_HIDDEN) + root.matching(f"[!_.]*/{_MAYBE_HIDDEN}")
+    return [_kind_and_log(path) for path in paths if is_hidden(path.rpartition("/")[2])]
+
+
+def empty_files(spark: SparkSession, folder: str, skip: Collection[str]) -> list[tuple[str, str]]:
+    """List, as (kind, log_id), the files that give no line, outside the kinds to ``skip``."""
+    root = Folder(spark, folder)
+    others = [Folder(spark, f"{root.uri}/{name}") for name in root.names() if unquote(name) not in skip]
+    prefix = f"{root.uri}/"
+    return [_kind_and_log(uri.removeprefix(prefix)) for one in others for uri in one.empty_files()]

@@ -5,12 +5,14 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from linewise.folders import Folder
 from linewise.functions.times import epoch_micros
+from linewise.logs.kind import BY_LINE
+from linewise.operators.joins import hash_salt
 from linewise.session import concurrently
 from linewise.sources.replay import Replay
 from linewise.sources.tables import batch_bytes, read_table, stream_table, table_path
@@ -21,6 +23,19 @@ _DEFAULT_MIN_SLICES = 2
 
 # Every state store costs a few files per batch, so small inputs get fewer than the session has.
 _INPUT_BYTES_PER_STATE_STORE = 1 << 20
+_LOG_SHARES = 1 << 20
+
+
+def _replay_order(rows: DataFrame, column: str) -> Column:
+    """Give a number that never falls as the column rises.
+
+    Line numbers order only the lines of one log, so equal ones are spread out by their logs.
+    """
+    if rows.schema[column].dataType == TimestampNTZType():
+        return epoch_micros(F.col(column))
+    if column == BY_LINE.order:
+        return F.col(column) + hash_salt(*BY_LINE.keys, buckets=_LOG_SHARES) / _LOG_SHARES
+    return F.col(column)
 
 
 class Backfill(StreamJob):
@@ -50,9 +65,8 @@ class Backfill(StreamJob):
         min_slices = int(spark.conf.get(MIN_SLICES_SETTING, str(_DEFAULT_MIN_SLICES)))
 
         def replay(name: str) -> Replay:
-            rows, order = read_table(spark, data_dir, name), F.col(orders[name])
-            if rows.schema[orders[name]].dataType == TimestampNTZType():
-                order = epoch_micros(order)
+            rows = read_table(spark, data_dir, name)
+            order = _replay_order(rows, orders[name])
             n_slices = max(math.ceil(sizes[name] / batch_bytes(spark)), min_slices)
             return Replay(rows, order, self.outputs.path(f"replays/{name}"), n_slices)
 

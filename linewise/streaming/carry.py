@@ -35,7 +35,7 @@ class Carry:
         schema: The carry's columns, as DDL.
         order: An integer column in whose order each key's rows arrive, if they do. Carries then
             come with ``last_seen``, its highest value in earlier batches, and rows at or below
-            that are taken for copies and left out.
+            that, which are copies or late, go to the table ``discarded/<name>`` instead.
     """
 
     keys: Sequence[str]
@@ -65,11 +65,11 @@ def _look_up(stream: DataFrame, stored: DataFrame, carry: Carry) -> DataFrame:
     return states.where(F.col("request.at") >= now).select(state.alias("_state"))
 
 
-def _without_copies(rows: DataFrame, states: DataFrame, carry: Carry) -> DataFrame:
+def _new_and_old(rows: DataFrame, states: DataFrame, carry: Carry) -> list[DataFrame]:
     marks = states.where("has_copies").select(*carry.keys, "last_seen")
     marked = salted_join(rows, marks, carry.keys, hash_salt(carry.order), "left")
     is_new = F.col("last_seen").isNull() | (F.col(carry.order) > F.col("last_seen"))
-    return marked.where(is_new).select(*rows.columns)
+    return [marked.where(wanted).select(*rows.columns) for wanted in (is_new, ~is_new)]
 
 
 def carry_across_batches(
@@ -108,7 +108,8 @@ def carry_across_batches(
             if n_keys == 0:
                 return
             if has_copies:
-                rows = _without_copies(rows, states, carry)
+                rows, old = _new_and_old(rows, states, carry)
+                job.outputs.table(f"discarded/{name}", old.schema).append_batch(old, batch_id)
             earlier = states.where(has_carry).select(*carry.keys, "last_seen", "carry.*")
             advanced = advance(rows, earlier, batch_id).select(
                 *carry.keys,

@@ -1,13 +1,17 @@
 """Analysing text files as they appear in a folder."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
-from linewise.logs.analysis import analyse_all
+from linewise.logs.analysis import analyse_all, file_reporter
 from linewise.session import cached, settings
 from linewise.sinks.tables import KeyedTable
 from linewise.sources.text_files import SMALL_FILE_SETTINGS, number_lines, watch_text_files
 from linewise.streaming.job import StreamJob
 
+_LISTING_INTERVAL = timedelta(minutes=1)
+
 
 def watch_folder(job: StreamJob, folder: str, rules: DataFrame) -> KeyedTable:
     """Analyse each new file by its kind, and keep the shared answers current.
@@ -21,4 +25,5 @@ def watch_folder(job: StreamJob, folder: str, rules: DataFrame) -> KeyedTable:
 
     with settings(job.spark, SMALL_FILE_SETTINGS):
         job.for_each_batch("text_files", watch_text_files(job.spark, folder), analyse_batch)
+    job.every("unread_files", _LISTING_INTERVAL, file_reporter(folder, job.outputs))
     return job.outputs.answers

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from linewise.operators.blocks import BLOCK_SIZE_SETTING
 from linewise.session import build_session, settings
+from linewise.sinks.tables import AppendTable
+from linewise.sources.tables import LINE_SCHEMA
 from linewise.streaming.backfill import MIN_SLICES_SETTING
 from tests.odd_tables import write_odd_tables
 
@@ -56,3 +58,9 @@ def data_dir(request) -> str:
     if request.param == "odd":
         request.getfixturevalue("tiny_blocks")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def feed(spark, tmp_path) -> AppendTable:
+    """A table of lines that a test adds to while a job follows it."""
+    return AppendTable(spark, str(tmp_path / "feed"), LINE_SCHEMA)

@@ -2,7 +2,7 @@
 
 import random
 import time
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -24,7 +24,7 @@ from linewise.plans import (
 )
 from linewise.plans.feeds import stream_result_changelog
 from linewise.sinks.tables import AppendTable
-from linewise.sources.tables import LINE_SCHEMA, SCHEMAS, read_table, table_path
+from linewise.sources.tables import SCHEMAS, read_table, table_path
 from linewise.streaming import records, tallies
 from linewise.streaming.amounts import keep_segments, stage_segments, summarize_stage
 from linewise.streaming.job import StreamJob
@@ -33,10 +33,9 @@ from linewise.streaming.reorder import release_in_order
 from linewise.streaming.yards import snapshot_heights
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.feeds import NOON, send
 from tests.test_plans_against_sql import EXPECTED
 
-NOON = datetime(2024, 2, 1, 12)
-
 
 @pytest.fixture
 def after_a_crash(spark, odd_dir, tiny_blocks, tmp_path, monkeypatch):
@@ -156,16 +155,6 @@ def test_delivery_keeps_headers_byte_for_byte(spark, in_random_parts, odd_dir):
     assert rows_of(delivered.orderBy("record_id")) == rows_of(sent.orderBy("record_id"))
 
 
-def send(feed, first_seq, *texts):
-    rows = [("log", seq, text, NOON) for seq, text in enumerate(texts, start=first_seq)]
-    feed.append(feed.spark.createDataFrame(rows, LINE_SCHEMA))
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return AppendTable(spark, str(tmp_path / "feed"), LINE_SCHEMA)
-
-
 def test_redelivered_lines_count_once_and_only_changed_segments_are_written(spark, feed):
     with StreamJob(spark) as job:
         segments = keep_segments(job, feed.stream())
