@@ -123,7 +123,8 @@ class BenchmarkIndex:
         texts, keys = np.unique([texts, keys], axis=1)
         firsts = np.searchsorted(self._windows, keys)
         counts = np.searchsorted(self._windows, keys, "right") - firsts
-        pairs = np.unique(np.repeat(texts, counts) << 32 | self._window_items[ranges(firsts, counts)])
+        items = self._window_items[ranges(firsts, counts)]
+        pairs = np.unique(np.repeat(texts, counts) << 32 | items)
         sizes = np.bincount(pairs >> 32, minlength=len(words.counts))
         return list_array(self._item_ids.take(pairs & 0xFFFFFFFF), sizes)
 

@@ -69,7 +69,9 @@ class PartVisitor(ABC):
         """Visit a part with ``uri`` and ``pages``."""
 
 
-def _piece(kind: str, written: Column, uri: Column | None = None, tokens: Column | int = 0) -> Column:
+def _piece(
+    kind: str, written: Column, uri: Column | None = None, tokens: Column | int = 0
+) -> Column:
     return F.struct(
         F.lit(kind).alias("type"),
         written.alias("written"),
@@ -230,7 +232,7 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
         ``loss_chars`` and ``loss_sha256`` (of the text under the mask), and ``formatted_chars``.
     """
     formatted, line_feed = F.col("formatted"), F.lit("\n")
-    lines = F.transform("turns", lambda one: F.concat(one["role"], line_feed, one["text"], line_feed))
+    lines = F.transform("turns", lambda it: F.concat(it["role"], line_feed, it["text"], line_feed))
     read_back = segments.withColumn("turns", parse_turns(formatted)).select(
         "conv_id",
         "segment",

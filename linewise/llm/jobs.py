@@ -24,7 +24,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """List each piece of every document with a checksum of its ids and its place in a sequence."""
-    pieces = cut_pieces(read_for_all_cores(spark, data_dir, "documents"), Vocabulary.load(tokenizer))
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    pieces = cut_pieces(docs, Vocabulary.load(tokenizer))
     checksum = F.crc32("ids").alias("ids_crc32")
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 

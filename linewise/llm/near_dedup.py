@@ -96,7 +96,8 @@ class Resemblance:
             for rows in budgeted(costs, _SKETCH_PORTION_BYTES):
                 hashes, sizes = self._hashed_sets(batch["text"][rows])
                 sketches = rows_as_binary(sketch_sets(hashes, sizes, self.registers))
-                sized = batch[rows].drop_columns("text").append_column("n_shingles", pa.array(sizes))
+                keys = batch[rows].drop_columns("text")
+                sized = keys.append_column("n_shingles", pa.array(sizes))
                 yield sized.append_column("signature", sketches)
 
     def by_estimate(self, members: pa.RecordBatch, _tiles: np.ndarray) -> PairTest:

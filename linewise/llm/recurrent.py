@@ -38,7 +38,9 @@ def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     return np.stack([forward, backward[::-1]], axis=1)
 
 
-def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, Backward]:
+def forward(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray
+) -> tuple[np.ndarray, Backward]:
     """Return one logit per window, and the function that carries gradients back.
 
     Args:

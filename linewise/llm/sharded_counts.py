@@ -86,4 +86,5 @@ def answer_packets(packets: DataFrame, answer: Answer) -> DataFrame:
 
 def open_replies(replies: pa.Table) -> np.ndarray:
     """Return the rows sent back to one chunk, with a column per key in the order dealt."""
-    return np.hstack([unpack(payload) for payload in replies.sort_by("shard")["payload"].to_pylist()])
+    payloads = replies.sort_by("shard")["payload"].to_pylist()
+    return np.hstack([unpack(payload) for payload in payloads])

@@ -102,7 +102,8 @@ class Splitter:
     """Cuts texts into the pieces of a byte-level tokenizer; an added token is a piece by itself."""
 
     def __init__(self, added_tokens: Iterable[bytes]) -> None:
-        moves = [[move(state, kind) for move in (_step, _restart) for kind in Kind] for state in State]
+        symbols = [(move, kind) for move in (_step, _restart) for kind in Kind]
+        moves = [[move(state, kind) for move, kind in symbols] for state in State]
         self._targets, self._cuts = np.array(moves, np.uint8).transpose(2, 0, 1).copy()
         self._maps, self._extended = _enumerate_maps(self._targets)
         longest_first = sorted(added_tokens, key=len, reverse=True)
@@ -113,7 +114,7 @@ class Splitter:
             self._kinds[list(characters.encode())] = kind
 
     def _classify(self, codes: np.ndarray) -> np.ndarray:
-        """Give the kinds of code points. The library is asked once, as its Unicode version counts."""
+        """Give the kinds of code points, asking the library: its Unicode version is what counts."""
         library = ByteLevel(add_prefix_space=False)
         for code in np.unique(codes[self._kinds[codes] == _UNSEEN]):
             joined = (

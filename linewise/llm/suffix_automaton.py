@@ -1,4 +1,4 @@
-"""A generalised suffix automaton: the smallest machine that knows every stretch of some sequences."""
+"""A generalised suffix automaton: a compact machine that knows every stretch of some sequences."""
 
 from collections.abc import Iterable, Sequence
 
@@ -67,7 +67,8 @@ class SuffixAutomaton:
                 state = builder.extend(state, symbol)
                 prefix_states.append(state)
         moves = builder.moves
-        edges = np.fromiter((s << 32 | symbol for s, out in enumerate(moves) for symbol in out), int)
+        keys = (state << 32 | symbol for state, out in enumerate(moves) for symbol in out)
+        edges = np.fromiter(keys, int)
         targets = np.fromiter((target for out in moves for target in out.values()), int)
         order = np.argsort(edges)
         self._edges, self._targets = edges[order], targets[order]
@@ -105,5 +106,6 @@ class SuffixAutomaton:
             counts = moved & (at >= owned)
             states[at[counts]], lengths[at[counts]] = state[counts], length[counts]
             at += moved
-            at, owned, ends, state, length = np.stack([at, owned, ends, state, length])[:, at < ends]
+            running = np.stack([at, owned, ends, state, length])[:, at < ends]
+            at, owned, ends, state, length = running
         return states, lengths

@@ -74,7 +74,7 @@ class _Search:
         for bucket in buckets:
             cosines = self.floors / np.maximum(self._queries.lengths * bucket.longest * _SLACK, 0.5)
             is_high = cosines >= _COORDINATE_THRESHOLD
-            for bound, chosen in ((self._length_bound, ~is_high), (self._coordinate_bound, is_high)):
+            for bound, chosen in (self._length_bound, ~is_high), (self._coordinate_bound, is_high):
                 if len(rows := np.flatnonzero(chosen & (cosines <= 1))):
                     self._verify(rows, bucket, bound(rows, bucket) >= self.floors[rows, None])
 
@@ -239,5 +239,6 @@ def top_k_products(
             )
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        ranked = matches.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
+        candidate = F.col("id").alias(id_column)
+        ranked = matches.select("query_id", rank.alias("rank"), candidate, "score")
         return scratch.keep(ranked.where(F.col("rank") <= k))

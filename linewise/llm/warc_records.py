@@ -123,7 +123,8 @@ def decoded_body(response: Message) -> str:
             raise ValueError(f"broken {coding} content") from error
     elif coding not in ("", "identity"):
         raise ValueError(f"unknown content coding {coding}")
-    named = _CHARSET.search(response.get("content-type").encode() + b";" + body[:_META_PRESCAN_BYTES])
+    hints = response.get("content-type").encode() + b";" + body[:_META_PRESCAN_BYTES]
+    named = _CHARSET.search(hints)
     try:
         text = body.decode(named[1].decode() if named else "utf-8", "replace")
     except (LookupError, UnicodeError):

@@ -35,7 +35,8 @@ def edited(rng: random.Random, words: Sequence[str], edits: int) -> list[str]:
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Make a table of (doc_id, text) rows, dealt over a few partitions."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     return spark.createDataFrame(table).repartition(3)
 
 

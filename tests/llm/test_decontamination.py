@@ -21,9 +21,10 @@ def test_the_automaton_tracks_the_longest_match_across_lanes(seed):
     items = [bytes(rng.choices(range(3), k=rng.randint(0, 25))) for _ in range(8)] + [b"\0\1\2"]
     stream = b"".join(rng.choice(items)[rng.randint(0, 9) :] for _ in range(200))
     symbols = np.array(list(stream))
-    _, lengths = SuffixAutomaton(items).longest_matches(symbols, np.array([0]), np.array([len(stream)]))
+    one_run = np.array([0]), np.array([len(stream)])
+    _, lengths = SuffixAutomaton(items).longest_matches(symbols, *one_run)
     assert lengths.tolist() == [
-        max(n for n in range(min(end, 25) + 1) if any(stream[end - n : end] in one for one in items))
+        max(n for n in range(min(end, 25) + 1) if any(stream[end - n : end] in it for it in items))
         for end in range(1, len(stream) + 1)
     ]
 
@@ -50,13 +51,18 @@ def benchmark(spark, items):
 
 @pytest.mark.parametrize(
     ("limits", "shard_bytes"),
-    [(MatchLimits(), SHARD_BYTES), (MatchLimits(), 500), (MatchLimits(7, Fraction(2, 3)), SHARD_BYTES)],
+    [
+        (MatchLimits(), SHARD_BYTES),
+        (MatchLimits(), 500),
+        (MatchLimits(7, Fraction(2, 3)), SHARD_BYTES),
+    ],
 )
 def test_hits_equal_those_of_a_scan(spark, limits, shard_bytes):
     rng = random.Random(4)
 
     def prose(words):
-        return "".join(rng.choice("abAÉé7") + rng.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        gaps = rng.choices([" ", ", ", "\n", "_"], k=words)
+        return "".join(rng.choice("abAÉé7") + gap for gap in gaps)
 
     items = [(number, prose(rng.choice([3, 4, 9, 10, 11, 40]))) for number in range(5, 30)]
     items += [items[0], (6, prose(12)), (None, prose(15)), (40, items[2][1]), (41, None), (42, "?")]
@@ -68,20 +74,25 @@ def test_hits_equal_those_of_a_scan(spark, limits, shard_bytes):
     texts += [*ODD_TEXTS, prose(40_000) + "lonely", items[1][1][:9], items[1][1][9:]]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     report = find_contamination(
-        with_clashes(documents(spark, rows)), benchmark(spark, items), limits, shard_bytes=shard_bytes
+        with_clashes(documents(spark, rows)),
+        benchmark(spark, items),
+        limits,
+        shard_bytes=shard_bytes,
     ).collect()
 
     assert len(report) == len(rows)
     for row in report:
         hit = [at for start, length in row.spans for at in range(start, start + length)]
-        assert (row.n_words, hit, row.item_ids) == brute_force(dict(rows)[row.doc_id], items, limits)
+        expected = brute_force(dict(rows)[row.doc_id], items, limits)
+        assert (row.n_words, hit, row.item_ids) == expected
         assert row.n_hit == len(hit)
 
 
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 12])
 def test_spans_are_cut_and_clean_documents_left_alone(spark, shard_bytes):
     items = benchmark(spark, [(1, "one two three"), (2, "héllo there")])
-    rows = [(1, "So é, ONE two—no: One, two\nthree! Then a b c héllo there."), (2, "one two three x")]
+    partly = "So é, ONE two—no: One, two\nthree! Then a b c héllo there."
+    rows = [(1, partly), (2, "one two three x")]
     clean = [(3, "one two"), (3, "one two"), (4, None), (None, "")]
     docs = with_clashes(documents(spark, rows + clean))
     kept = with_clashes(documents(spark, [(1, "So é, ONE two—no: ! Then a b c ."), *clean]))

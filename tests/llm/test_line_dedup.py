@@ -14,7 +14,14 @@ from linewise.llm.linking import TileSize
 from linewise.llm.simhash import edit_distance, simhashes
 from linewise.llm.words import ALPHANUMERIC, Words
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, edited, made_up_words, smallest_linked, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    made_up_words,
+    smallest_linked,
+    with_clashes,
+)
 
 
 @settings(database=None, deadline=None)
@@ -54,7 +61,8 @@ def brute_force(texts):
     places = [(d, n) for d, own in enumerate(split) for n, one in enumerate(own) if normalised(one)]
     lines = [normalised(split[doc][number]) for doc, number in places]
     prints = fingerprints(lines)
-    gone = {places[at] for at, label in enumerate(smallest_linked(len(lines), linked)) if label < at}
+    labels = smallest_linked(len(lines), linked)
+    gone = {places[at] for at, label in enumerate(labels) if label < at}
     for doc, text in enumerate(texts):
         kept = [line for number, line in enumerate(split[doc]) if (doc, number) not in gone]
         yield doc, text and "\n".join(kept), len(split[doc]) - len(kept)

@@ -12,7 +12,14 @@ from linewise.llm.linking import TileSize
 from linewise.llm.near_dedup import Resemblance, drop_near_duplicates, near_duplicate_components
 from linewise.llm.set_sketch import estimate_similarity, merge_sketches, sketch_sets
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, edited, made_up_words, smallest_linked, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    made_up_words,
+    smallest_linked,
+    with_clashes,
+)
 
 
 def sketches_of(*sets: range) -> np.ndarray:
@@ -36,7 +43,8 @@ def test_the_estimate_is_close_to_the_true_similarity(other):
 def brute_force(texts, width=5, threshold=Fraction(3, 4)):
     def shingles(text):
         words = re.findall(rb"\S+", (text or "").encode().lower())
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[at : at + width]) for at in starts}
 
     def linked(a, b):
         return sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])

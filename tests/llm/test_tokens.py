@@ -43,7 +43,8 @@ def test_state_maps_compose_across_many_chunks(agrees):
     rng = random.Random(0)
     units = ["a", "-", "ab", "0", " ", "\n", "'s", "é", "語", "😀", "abc", "=-"]
     agrees([lead + unit * 1777 + "x" for unit in units for lead in ("", " ", "q")])
-    agrees(["".join(rng.choices(symbols, k=40_000)) for symbols in (FRAGMENTS, "etaoin", "01", "-=*")])
+    alphabets = FRAGMENTS, "etaoin", "01", "-=*"
+    agrees(["".join(rng.choices(symbols, k=40_000)) for symbols in alphabets])
 
 
 def test_characters_of_all_planes_are_classified_as_by_the_library(agrees):

@@ -39,7 +39,8 @@ def full_of_ties(random):
 def test_results_equal_those_of_all_products(spark, make):
     rows = list(enumerate(make(np.random.default_rng(0)).astype(int).tolist()))
     queries = rows[::40]
-    found = top_k_products(table(spark, queries), table(spark, rows), 7, block_rows=30, shelf_rows=700)
+    tables = table(spark, queries), table(spark, rows)
+    found = top_k_products(*tables, 7, block_rows=30, shelf_rows=700)
     assert_rows(found, brute_force(queries, rows, 7))
 
 
@@ -62,7 +63,8 @@ def test_most_products_are_pruned(make, monkeypatch):
 
 
 def test_odd_rows_have_defined_results(spark):
-    usable = [(1, [1, -2]), (2, [0, 0]), (3, [-3]), (4, []), (5, [2**30 + 1, 0, 5]), (6, [2**30 + 3])]
+    vectors = [[1, -2], [0, 0], [-3], [], [2**30 + 1, 0, 5], [2**30 + 3]]
+    usable = list(enumerate(vectors, start=1))
     rows = table(spark, [*usable, usable[0], (3, [-4]), (None, [9]), (7, None), (8, [1, None])])
     assert_rows(top_k_products(rows, rows, 20), brute_force(usable, usable, 20))
     assert_rows(top_k_products(rows, rows.limit(0), 20), [])

@@ -68,7 +68,8 @@ def test_the_characters_give_away_an_unseen_form_of_a_word(spark, scorer):
 
 def test_odd_rows_are_scored_and_keep_their_columns(spark, scorer):
     clean = [*enumerate(ODD_TEXTS), (None, WORDS[0])] * 2
-    docs = with_clashes(documents(spark, [*clean, (9, "numbskull")])).withColumn("score", F.lit("x"))
+    docs = with_clashes(documents(spark, [*clean, (9, "numbskull")]))
+    docs = docs.withColumn("score", F.lit("old"))
     scores = dict(rows_of(with_toxicity(docs, scorer).select("doc_id", "score")))
     assert [scores[n] for n in range(5)] == [0] * 5 and 0.5 < scores[9] <= 1
     assert_rows(drop_toxic(docs, scorer), rows_of(docs.where(~F.col("doc_id").eqNullSafe(9))))

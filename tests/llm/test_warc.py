@@ -50,7 +50,8 @@ def derive(spark, records):
 
 
 def test_both_records_are_linked_and_keep_the_source_headers_and_digests(spark):
-    conversion, metadata = derive(spark, [response(1, PAGE.encode())]).orderBy("warc_type").collect()
+    derived = derive(spark, [response(1, PAGE.encode())])
+    conversion, metadata = derived.orderBy("warc_type").collect()
     text_fields, text = opened(conversion.record)
     fields, described = opened(metadata.record)
     envelope = json.loads(described)["Envelope"]
