@@ -7,6 +7,9 @@ from linewise.functions.text import matches
 
 SIGNED_DIGITS = "[+-]?[0-9]+"
 
+# Sums of any number of BIGINT values fit in this type.
+WIDE = "decimal(38,0)"
+
 
 def parse_integer(text: Column, data_type: str = "int") -> Column:
     """Read an optional sign and ASCII digits; null for any other text or on overflow.
@@ -23,10 +26,15 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 
 def sum_or_zero(value: Column | str) -> Column:
-    """Sum integers in 64 bits; the sum of nothing is 0."""
+    """Sum integers; the sum of nothing is 0."""
     return F.zeroifnull(F.sum(value))
 
 
+def narrowed(wide: Column | str) -> Column:
+    """Turn a ``WIDE`` result into a BIGINT, or into null if it does not fit."""
+    return (F.col(wide) if isinstance(wide, str) else wide).try_cast("bigint")
+
+
 def cents(value: Column) -> Column:
     """Turn an amount of money into whole cents, half away from zero; 0 unless it is finite."""
     is_finite = F.abs(value) < float("inf")

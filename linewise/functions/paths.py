@@ -1,14 +1,15 @@
 """Paths in a hierarchy, held as lists of names."""
 
+import hashlib
 import string
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROOT = "/"
 
-_NAME_END = b"\xff"
-
 
 def format_path(names: Column) -> Column:
     """Join the names with slashes; a first name of ``/`` does not double the leading slash."""
@@ -20,31 +21,22 @@ def prefixes(names: Column) -> Column:
     return F.transform(names, lambda _, index: F.slice(names, 1, index + 1))
 
 
-def encode_names(names: Column) -> Column:
-    """Pack the names into bytes, each followed by 0xFF, which no UTF-8 text holds."""
-    ended = F.transform(names, lambda name: F.concat(name, F.lit(_NAME_END)))
-    return F.array_join(ended, "").cast("binary")
-
-
-def name_ends(names: Column) -> Column:
-    """List the 0-based offset of the byte that follows each name in ``encode_names``."""
-
-    def find(encoded: Column) -> Column:
-        offsets = F.sequence(F.lit(0), F.length(encoded))
-        return F.filter(offsets, lambda at: F.substr(encoded, at + 1, F.lit(1)) == _NAME_END)
-
-    # Passing the bytes through a lambda computes them once instead of at every offset.
-    return F.transform(F.array(encode_names(names)), find)[0]
-
-
-def prefix_ends(names: Column, ends: Column) -> Column:
-    """Turn ``name_ends`` into the number of bytes of ``format_path`` that each prefix takes.
+def nodes_along(names: Sequence[str]) -> tuple[bytes, list[tuple[bytes, int]]]:
+    """Identify the nodes of a path in time linear in its length, for use inside a task.
 
-    Cutting one text at these offsets is far cheaper, for a deep path, than joining every prefix.
+    Returns:
+        The path as ``format_path`` spells it, and for each prefix, shortest first, a 128-bit hash
+        of its own spelling and the number of bytes which that takes.
     """
-    is_shortened = F.startswith(F.concat_ws("/", F.get(names, 0), F.get(names, 1)), F.lit("//"))
-    shortened = F.transform(ends, lambda end: F.greatest(end - 1, F.lit(len(ROOT))))
-    return F.when(is_shortened, shortened).otherwise(ends)
+    text = "/".join(names).encode()
+    ends = (end - 1 for end in accumulate(len(name.encode()) + 1 for name in names))
+    if text.startswith(b"//"):
+        text, ends = text[1:], (max(end - 1, len(ROOT)) for end in ends)
+    digest, nodes = hashlib.blake2b(digest_size=16), []
+    for start, end in pairwise([0, *ends]):
+        digest.update(text[start:end])
+        nodes.append((digest.digest(), end))
+    return text, nodes
 
 
 def url_components(url: Column) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from linewise.functions.numbers import SIGNED_DIGITS, parse_integer
 from linewise.functions.text import matches
 from linewise.logs.kind import BY_LINE, LINE, LOG, LogKind, columns, rejection_reason
+from linewise.logs.parameters import DEFAULTS, Parameters
 from linewise.operators import segments
 from linewise.operators.blocks import distinct_in_blocks
 
-TOP_K = 3
+ANSWERS = ("largest_total", "top_three_total")
 DIGEST_TYPE = "array<struct<seq:bigint,opens:boolean,amount:bigint,n_omitted:bigint>>"
 
 
@@ -20,7 +21,7 @@ def _rejection(line: Column) -> Column:
     return rejection_reason(line, matches(line, f"(?:{SIGNED_DIGITS})?"), overflows)
 
 
-AMOUNT = LogKind("amount", 1, columns("largest_total", "top_three_total"), _rejection)
+AMOUNT = LogKind("amount", 1, columns(*ANSWERS), _rejection)
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:
@@ -40,14 +41,14 @@ def segment_totals(lines: DataFrame) -> DataFrame:
     return segments.segment_totals(distinct_entries(lines), BY_LINE)
 
 
-def block_digests(entries: DataFrame) -> DataFrame:
+def block_digests(entries: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Shrink every block of distinct entries to the few that matter for the top segments."""
-    return segments.block_digests(entries, BY_LINE, TOP_K)
+    return segments.block_digests(entries, BY_LINE, max(parameters.top_counts))
 
 
-def merge_digests(digests: DataFrame) -> DataFrame:
+def merge_digests(digests: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Merge the digests of each log's consecutive parts into one."""
-    return segments.condense(digests, LOG, "seq", TOP_K)
+    return segments.condense(digests, LOG, "seq", max(parameters.top_counts))
 
 
 def pack_digests(digests: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -56,13 +57,15 @@ def pack_digests(digests: DataFrame, group: Sequence[str]) -> DataFrame:
     return digests.groupBy(*group).agg(F.collect_list(entry).alias("digest"))
 
 
-def summarize_digest(digest: DataFrame) -> DataFrame:
+def _tops(parameters: Parameters) -> dict[str, int]:
+    return dict(zip(ANSWERS, parameters.top_counts, strict=True))
+
+
+def summarize_digest(digest: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Read ``summarize``'s result off each log's merged digest."""
-    summary = segments.digest_summary(digest, LOG, TOP_K)
-    return summary.withColumnRenamed("top_total", "top_three_total")
+    return segments.digest_summary(digest, LOG, **_tops(parameters))
 
 
-def summarize(lines: DataFrame) -> DataFrame:
-    """Give each log with a segment its ``n_segments``, ``largest_total``, ``top_three_total``."""
-    summary = segments.top_segments(distinct_entries(lines), BY_LINE, TOP_K)
-    return summary.withColumnRenamed("top_total", "top_three_total")
+def summarize(lines: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Give each log with a segment its ``n_segments``, and the two sums of its largest ones."""
+    return segments.top_segments(distinct_entries(lines), BY_LINE, **_tops(parameters))

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from linewise.functions.headers import message_id
 from linewise.logs import KINDS, amounts, packs, ranges, rounds, shells, signals, yards
 from linewise.logs.kind import LINE, LogKind
+from linewise.logs.parameters import DEFAULTS, Parameters
 from linewise.session import checkpoint, concurrently, settings
 from linewise.sinks.outputs import Outputs
 from linewise.sinks.tables import AppendTable
@@ -45,7 +46,7 @@ def analyse(
 
     def publish() -> DataFrame:
         summary = checkpoint(summarize(lines))
-        outputs.answers.upsert(kind.label(summary))
+        outputs.answers.upsert(kind.revise(lines, summary))
         return summary
 
     if kind.rejection is None:
@@ -70,7 +71,22 @@ def _unusable(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, rejected, unknown).distinct()
 
 
-def analyse_all(lines: DataFrame, rules: DataFrame, outputs: Outputs) -> None:
+def analyses(rules: DataFrame, parameters: Parameters = DEFAULTS) -> dict[LogKind, Summarize]:
+    """Return the seven kinds, each with its main analysis."""
+    return {
+        amounts.AMOUNT: partial(amounts.summarize, parameters=parameters),
+        rounds.ROUND: partial(rounds.summarize, rules=rules),
+        packs.PACK: packs.summarize,
+        ranges.RANGE: ranges.summarize,
+        yards.YARD: yards.summarize,
+        signals.signal_kind(parameters): partial(signals.summarize, parameters=parameters),
+        shells.SHELL: partial(shells.summarize, parameters=parameters),
+    }
+
+
+def analyse_all(
+    lines: DataFrame, rules: DataFrame, outputs: Outputs, parameters: Parameters = DEFAULTS
+) -> None:
     """Run all seven analyses side by side on whole logs, each chosen by the ``kind`` column.
 
     Writes the answers, the quarantine, and the seconds each analysis took to ``timings``. The
@@ -78,20 +94,10 @@ def analyse_all(lines: DataFrame, rules: DataFrame, outputs: Outputs) -> None:
     """
     with settings(lines.sparkSession, SMALL_FILE_SETTINGS):
         lines = outputs.publish("inputs", lines, partition_by=["kind"])
-    summarizers: dict[LogKind, Summarize] = {
-        amounts.AMOUNT: amounts.summarize,
-        rounds.ROUND: partial(rounds.summarize, rules=rules),
-        packs.PACK: packs.summarize,
-        ranges.RANGE: ranges.summarize,
-        yards.YARD: yards.summarize,
-        signals.SIGNAL: signals.summarize,
-        shells.SHELL: shells.summarize,
-    }
 
-    def run(kind: LogKind) -> dict:
-        began = time.perf_counter()
-        summary = summarizers[kind](lines.where(F.col("kind") == kind.name))
-        outputs.answers.upsert(kind.label(summary))
+    def run(kind: LogKind, summarize: Summarize) -> dict:
+        began, own = time.perf_counter(), lines.where(F.col("kind") == kind.name)
+        outputs.answers.upsert(kind.revise(own, summarize(own)))
         seconds = time.perf_counter() - began
         logger.info("analysed the %s logs in %.1f s", kind.name, seconds)
         return {"kind": kind.name, "seconds": seconds}
@@ -99,7 +105,8 @@ def analyse_all(lines: DataFrame, rules: DataFrame, outputs: Outputs) -> None:
     def quarantine() -> None:
         outputs.quarantine.upsert(_unusable(lines))
 
-    _, *timings = concurrently(outputs.spark, [quarantine, *[partial(run, kind) for kind in KINDS]])
+    runs = [partial(run, *analysis) for analysis in analyses(rules, parameters).items()]
+    _, *timings = concurrently(outputs.spark, [quarantine, *runs])
     outputs.publish("timings", outputs.spark.createDataFrame(pa.Table.from_pylist(timings)))
 
 
@@ -143,11 +150,13 @@ def ingest_folder(folder: str, outputs: Outputs) -> AppendTable:
     return stored
 
 
-def analyse_folder(folder: str, rules: DataFrame, outputs: Outputs) -> DataFrame:
+def analyse_folder(
+    folder: str, rules: DataFrame, outputs: Outputs, parameters: Parameters = DEFAULTS
+) -> DataFrame:
     """Run all analyses over a folder of text files, and read the shared answers back."""
 
     def analyse_lines() -> None:
-        analyse_all(read_numbered_lines(outputs.spark, folder), rules, outputs)
+        analyse_all(read_numbered_lines(outputs.spark, folder), rules, outputs, parameters)
 
     concurrently(outputs.spark, [analyse_lines, file_reporter(folder, outputs)])
     return outputs.answers.read()

@@ -37,13 +37,21 @@ class LogKind:
         """The name of the table that holds lines of this kind."""
         return f"{self.name}_lines"
 
+    @property
+    def labels(self) -> list[str]:
+        """The labels of the two answers."""
+        return [f"day{self.number}part{part}" for part in (1, 2)]
+
     def label(self, summary: DataFrame) -> DataFrame:
-        """Turn the kind's summary into ``log_id, label, answer`` rows."""
-        labelled = {
-            f"day{self.number}part{part}": answer
-            for part, answer in enumerate(self.answers(), start=1)
-        }
-        return label_results(summary, LOG, labelled)
+        """Turn the kind's summary into ``log_id, label, answer`` rows; a null withdraws."""
+        return label_results(summary, LOG, dict(zip(self.labels, self.answers(), strict=True)))
+
+    def revise(self, logs: DataFrame, summary: DataFrame) -> DataFrame:
+        """Like ``label``, but withdraw the answers of those ``logs`` that the summary lacks."""
+        rows = summary.unionByName(logs.select(*LOG), allowMissingColumns=True)
+        pairs = zip(self.answers(), self.labels, strict=True)
+        answers = rows.groupBy(*LOG).agg(*[F.max(answer).alias(label) for answer, label in pairs])
+        return label_results(answers, LOG, {label: F.col(label) for label in self.labels})
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """Return the unusable lines, copies included, as ``kind, log_id, seq, line, reason``."""
@@ -62,8 +70,3 @@ def rejection_reason(line: Column, is_well_formed: Column, overflows: Column | b
     return first_match(
         {"null": line.isNull(), "format": ~is_well_formed, "overflow": F.lit(overflows)}
     )
-
-
-def for_every_log(lines: DataFrame, summary: DataFrame) -> DataFrame:
-    """Complete a summary with a row of nulls for each log that it lacks."""
-    return lines.select(*LOG).distinct().join(summary, LOG, "left")

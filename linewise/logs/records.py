@@ -3,16 +3,16 @@
 ``record_id`` rises with arrival. The functions work on tables and on streams alike.
 """
 
-from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.numbers import parse_integer, sum_or_zero
 from linewise.functions.text import first_match
-from linewise.operators.folds import Fold
+from linewise.operators.folds import Fold, Leap
 from linewise.operators.joins import band_join
 
 ITEM_TOPICS = ("items_a", "items_b", "items_c")
@@ -91,33 +91,30 @@ def match_items(records: DataFrame, ids: Sequence[str], band: timedelta) -> Data
     return band_join(sides, KEY, "ts", band).select(*ids, *KEY, "rec_value", "ts")
 
 
-# A floored balance: the balance, the number of amounts, and the running total of what was
-# written off, noted each time that the balance would have gone below zero.
-_Account = tuple[int, int, list[int]]
+# A floored balance, the number of amounts, and how many of them would have made it negative.
+_Account = tuple[int, int, int]
 
 
 def _book(account: _Account, amount: int) -> _Account:
-    balance, n_amounts, written_off = account
-    balance += amount
-    if balance < 0:
-        written_off.append((written_off[-1] if written_off else 0) - balance)
-    return max(balance, 0), n_amounts + 1, written_off
+    balance, n_amounts, n_floored = account
+    return max(balance + amount, 0), n_amounts + 1, n_floored + (balance + amount < 0)
 
 
-def _chain(earlier: _Account, later: _Account) -> _Account:
-    """Join two stretches: the earlier balance absorbs the later write-offs until it is used up."""
-    cushion, n_earlier, written_off = earlier
-    balance, n_later, losses = later
-    so_far = written_off[-1] if written_off else 0
-    written_off.extend(so_far + loss - cushion for loss in losses[bisect_right(losses, cushion) :])
-    unused = max(cushion - (losses[-1] if losses else 0), 0)
-    return balance + unused, n_earlier + n_later, written_off
+def _sum_and_lowest(amounts: list[int]) -> tuple[int, int]:
+    return sum(amounts), min(accumulate(amounts))
+
+
+def _carry_over(account: _Account, summary: tuple[int, int]) -> _Account:
+    """Open the next block: the floor has made up whatever the running sum would have lacked."""
+    total, lowest = summary
+    return max(account[0], -lowest) + total, 0, 0
 
 
 FLOORED_BALANCE = Fold(
-    start=lambda: (0, 0, []),
+    start=lambda: (0, 0, 0),
     step=_book,
-    merge=_chain,
-    finish=lambda account: (account[0], account[1], len(account[2])),
+    leap=Leap(_sum_and_lowest, _carry_over),
+    merge=lambda earlier, later: (later[0], earlier[1] + later[1], earlier[2] + later[2]),
+    finish=tuple,
     schema="balance bigint, n_amounts bigint, n_floored bigint",
 )

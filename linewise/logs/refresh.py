@@ -1,4 +1,4 @@
-"""Keeping top-segment answers current over loads in which late lines revise earlier segments."""
+"""Keeping answers current over loads in which late lines revise what was loaded earlier."""
 
 from datetime import date, timedelta
 from functools import partial
@@ -8,27 +8,66 @@ from pyspark.sql import functions as F
 
 from linewise.functions.times import week_start
 from linewise.logs import amounts
-from linewise.logs.kind import BY_LINE, LINE, LOG
-from linewise.operators.blocks import BLOCK, with_block
+from linewise.logs.amounts import AMOUNT
+from linewise.logs.kind import BY_LINE, LOG
+from linewise.logs.parameters import DEFAULTS, Parameters
+from linewise.operators.blocks import BLOCK, ROWS, pack_blocks, with_block
 from linewise.session import checkpoint, concurrently
+from linewise.sinks.groups import GroupStore
 from linewise.sinks.outputs import Outputs
 
 
+def _unpacked(blocks: DataFrame) -> DataFrame:
+    return blocks.select(*BY_LINE.block_keys, F.inline(ROWS))
+
+
+class LineStore:
+    """The distinct lines of many logs, stored block by block. Every step may be repeated safely.
+
+    Args:
+        outputs: The job's folder.
+        name: Names the store.
+        fields: The columns of a line beside ``log_id`` and ``seq``, as DDL.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, fields: str = "line string") -> None:
+        schema = f"log_id string, {BLOCK} bigint, {ROWS} array<struct<seq bigint, {fields}>>"
+        self._blocks = GroupStore(outputs, name, schema, BY_LINE.block_keys)
+
+    def merged_with(self, lines: DataFrame) -> DataFrame:
+        """Return the blocks that some lines touch, with those lines in their places."""
+        new = with_block(lines, BY_LINE)
+        stored = self.read(new.select(*BY_LINE.block_keys).distinct())
+        return pack_blocks(stored.unionByName(new), BY_LINE)
+
+    def replace(self, blocks: DataFrame) -> None:
+        """Store the result of ``merged_with``."""
+        self._blocks.replace(blocks)
+
+    def read(self, only: DataFrame) -> DataFrame:
+        """Return the stored lines of some logs or blocks."""
+        return _unpacked(self._blocks.read(only))
+
+    def whole_logs(self, lines: DataFrame) -> DataFrame:
+        """Store some lines, and return all the lines so far of their logs."""
+        self.replace(self.merged_with(lines))
+        return self.read(lines.select(*LOG).distinct()).drop(BLOCK)
+
+
 class SegmentStore:
-    """Stored amount lines, a digest of each block of them, and the answers after every load.
+    """Parsed amount lines, a digest of each block of them, and the answers after every load.
 
-    A load recomputes only the blocks that it touches; the rest of a log, however long, is
-    represented by its stored digests.
+    A load reads and recomputes only the blocks that it touches; the rest of a log, however long,
+    is represented by its stored digests.
 
     Attributes:
-        revisions: The answers of the logs in each load. Its commit marks the load as finished.
+        entries: The stored lines.
+        revisions: The answers of the logs in each weekly load. Its commit marks that as finished.
     """
 
-    def __init__(self, outputs: Outputs) -> None:
-        self._outputs = outputs
-        self._lines = outputs.keyed_table(
-            "amount_lines", "log_id string, seq bigint, line string", key=LINE
-        )
+    def __init__(self, outputs: Outputs, parameters: Parameters = DEFAULTS) -> None:
+        self._outputs, self._parameters = outputs, parameters
+        self.entries = LineStore(outputs, "amount_entries", "opens boolean, amount int")
         self._digests = outputs.keyed_table(
             "amount_digests",
             f"log_id string, {BLOCK} bigint, digest {amounts.DIGEST_TYPE}",
@@ -39,23 +78,24 @@ class SegmentStore:
             "log_id string, week_start date, largest_total bigint, top_three_total bigint",
         )
 
-    def load(self, lines: DataFrame, week: date) -> None:
-        """Merge one load and refresh its logs' answers. Every step may be repeated safely."""
-        stored_lines = self._lines.history().drop("version")
-        new_lines = lines.select(*stored_lines.columns)
-        touched = with_block(new_lines, BY_LINE).select(*BY_LINE.block_keys).distinct()
-        entries = amounts.distinct_entries(stored_lines.union(new_lines))
-        digests = amounts.block_digests(entries.join(touched, BY_LINE.block_keys, "semi"))
+    def merge(self, lines: DataFrame) -> DataFrame:
+        """Store some lines, in any order, and return ``amounts.summarize`` of their whole logs."""
+        blocks = checkpoint(self.entries.merged_with(amounts.parse_entries(lines)))
+        digests = amounts.block_digests(_unpacked(blocks), self._parameters)
         writes = [
-            partial(self._lines.upsert, new_lines.distinct()),
+            partial(self.entries.replace, blocks),
             partial(self._digests.upsert, amounts.pack_digests(digests, BY_LINE.block_keys)),
         ]
         concurrently(lines.sparkSession, writes)
 
         stored = self._digests.read(only=lines.select(*LOG).distinct())
-        merged = amounts.merge_digests(stored.select(*LOG, F.inline("digest")))
-        summary = checkpoint(amounts.summarize_digest(merged))
-        self._outputs.answers.upsert(amounts.AMOUNT.label(summary))
+        merged = amounts.merge_digests(stored.select(*LOG, F.inline("digest")), self._parameters)
+        return amounts.summarize_digest(merged, self._parameters)
+
+    def load(self, lines: DataFrame, week: date) -> None:
+        """Merge one load and refresh its logs' answers. Every step may be repeated safely."""
+        summary = checkpoint(self.merge(lines))
+        self._outputs.answers.upsert(AMOUNT.label(summary))
         revision = summary.withColumn("week_start", F.lit(week))
         self.revisions.append_batch(revision, week.toordinal())
 

@@ -6,19 +6,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.functions.numbers import parse_integer, sum_or_zero
+from linewise.functions.numbers import WIDE, narrowed, parse_integer, sum_or_zero
 from linewise.logs.kind import BY_LINE, LINE, LOG, LogKind, columns
+from linewise.logs.parameters import DEFAULTS, Parameters
 from linewise.operators import hierarchy
 from linewise.session import checkpoint
 
 SHELL = LogKind("shell", 7, columns("small_total", "delete_total"))
 
-# Sizes on the disk that the transcripts describe.
-DISK_SIZE = 70_000_000
-FREE_SPACE_WANTED = 30_000_000
-SMALL_DIRECTORY_LIMIT = 100_000
-USED_SPACE_LIMIT = DISK_SIZE - FREE_SPACE_WANTED
-
 
 def parse_events(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Keep the moves and files as ``hierarchy`` events; a file has ``file_size``.
@@ -46,22 +41,24 @@ def files(lines: DataFrame, keep_text: bool = False) -> DataFrame:
 
 
 def directory_totals(lines: DataFrame) -> DataFrame:
-    """Give every directory (``node``) with a file below it its ``total`` and ``n_leaves``."""
+    """Give every directory (``node``) with a file below it its wide ``total`` and ``n_leaves``."""
     walked = hierarchy.walk(parse_events(lines), BY_LINE)
     return hierarchy.rollup_walk(walked, BY_LINE, "file_size")
 
 
 def as_directories(nodes: DataFrame) -> DataFrame:
-    """Rename the hierarchy operators' columns to the terms of a file system."""
-    return nodes.withColumnsRenamed({"node": "dir_path", "n_leaves": "n_files"})
-
-
-def summarize_totals(logs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Work out ``summarize``'s result for the logs in ``logs`` from all their directory totals."""
-    totals = checkpoint(totals)
-    small = totals.where(F.col("total") < SMALL_DIRECTORY_LIMIT)
-    chosen = hierarchy.smallest_above(totals, LOG, USED_SPACE_LIMIT)
-    return (
+    """Report nodes in the terms of a file system. A sum beyond BIGINT is reported as null."""
+    sums = {name: narrowed(name) for name, data_type in nodes.dtypes if data_type == WIDE}
+    return nodes.withColumns(sums).withColumnsRenamed({"node": "dir_path", "n_leaves": "n_files"})
+
+
+def summarize_totals(
+    logs: DataFrame, totals: DataFrame, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Work out ``summarize``'s result for some logs from all their stored directory totals."""
+    small = totals.where(F.col("total") < parameters.small_limit)
+    chosen = hierarchy.smallest_above(totals, LOG, parameters.used_space_limit)
+    return as_directories(
         logs.select(*LOG)
         .unionByName(small.select(*LOG, F.col("total").alias("small")), allowMissingColumns=True)
         .unionByName(chosen.select(*LOG, F.col("total").alias("chosen")), allowMissingColumns=True)
@@ -70,6 +67,6 @@ def summarize_totals(logs: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def summarize(lines: DataFrame) -> DataFrame:
+def summarize(lines: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Give every log the sum of its small directories and the size of the one to delete."""
-    return summarize_totals(lines, directory_totals(lines))
+    return summarize_totals(lines, checkpoint(directory_totals(lines)), parameters)

@@ -1,24 +1,28 @@
 """Signal logs: one sequence of symbols, cut into lines anywhere.
 
-A run of symbols that all differ is a marker: four start a packet, and fourteen start a message.
+A run of symbols that all differ is a marker: by default 4 start a packet, and 14 a message.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.logs.kind import BY_LINE, LogKind
+from linewise.logs.parameters import DEFAULTS, Parameters
 from linewise.operators.symbols import first_distinct_runs
 
-MARKER_LENGTHS = (4, 14)
 
+def signal_kind(parameters: Parameters) -> LogKind:
+    """Return the kind whose two answers are the ends of the markers of the chosen lengths."""
 
-def _marker_ends() -> list[Column]:
-    return [F.when(F.col("n") == n, F.col("end_pos")) for n in MARKER_LENGTHS]
+    def marker_ends() -> list[Column]:
+        return [F.when(F.col("n") == n, F.col("end_pos")) for n in parameters.run_lengths]
 
+    return LogKind("signal", 6, marker_ends)
 
-SIGNAL = LogKind("signal", 6, _marker_ends)
 
+SIGNAL = signal_kind(DEFAULTS)
 
-def summarize(lines: DataFrame) -> DataFrame:
+
+def summarize(lines: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Give the ``end_pos`` of each log's first marker of each length ``n``, if it has one."""
-    return first_distinct_runs(lines, BY_LINE, "line", MARKER_LENGTHS)
+    return first_distinct_runs(lines, BY_LINE, "line", sorted(set(parameters.run_lengths)))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.text import field, first_match, fixed_width_cells, matches
-from linewise.logs.kind import BY_LINE, LINE, LOG, LogKind, columns, for_every_log
+from linewise.logs.kind import BY_LINE, LINE, LOG, LogKind, columns
 from linewise.operators import inventory
-from linewise.operators.blocks import Earlier, distinct_in_blocks, ordered_collect, with_earlier
+from linewise.operators.blocks import ROWS, Earlier, ordered_collect, with_block, with_earlier
+from linewise.operators.heights import track_heights
 
 YARD = LogKind("yard", 5, columns("tops_single", "tops_block"))
 
@@ -84,23 +85,32 @@ def _stacks(rows: Column) -> Column:
 
 
 def read_preambles(lines: DataFrame) -> DataFrame:
-    """Gather each log's ``preamble``: its drawing rows up to and including its first empty line.
+    """Gather every log's ``preamble``: its drawing rows up to and including its first empty line.
 
-    Adds the ``stacks`` that the rows show and ``as_of``, the empty line's ``seq``, if it has come.
+    Once that line has come, ``as_of`` is its ``seq`` and ``stacks`` are what the rows show.
     """
     is_empty = F.col("line") == ""
-    relevant = lines.where(is_empty | matches(F.col("line"), _DRAWING)).select(*LINE, "line")
-    counted = with_earlier(
-        distinct_in_blocks(relevant, BY_LINE), BY_LINE, n_empty=Earlier.sum(is_empty.cast("int"))
+    relevant = F.when(is_empty | matches(F.col("line"), _DRAWING), F.struct("seq", "line"))
+    # A block without relevant lines leaves a row of nulls, so that its log is not forgotten.
+    distinct = (
+        with_block(lines, BY_LINE)
+        .groupBy(*BY_LINE.block_keys)
+        .agg(F.collect_set(relevant).alias(ROWS))
+        .select(*BY_LINE.block_keys, F.inline_outer(ROWS))
     )
+    counted = with_earlier(distinct, BY_LINE, n_empty=Earlier.sum(is_empty.cast("int")))
     leading = counted.where(F.col("n_empty") == 0)
-    preambles = ordered_collect(leading, BY_LINE, F.struct("seq", "line"), "preamble")
-    last = F.element_at("preamble", -1)
+    entry = F.when(F.col("seq").isNotNull(), F.struct("seq", "line"))
+    preambles = ordered_collect(leading, BY_LINE, entry, "preamble").select(
+        *LOG, F.array_compact("preamble").alias("preamble")
+    )
+    last = F.try_element_at("preamble", F.lit(-1))
+    is_loaded = last["line"] == ""
     return preambles.withColumn("rows", F.transform(F.reverse("preamble.line"), _items)).select(
         *LOG,
         "preamble",
-        F.when(last["line"] == "", last["seq"]).alias("as_of"),
-        inventory.in_both_modes(_stacks(F.col("rows"))).alias("stacks"),
+        F.when(is_loaded, last["seq"]).alias("as_of"),
+        F.when(is_loaded, inventory.in_both_modes(_stacks(F.col("rows")))).alias("stacks"),
     )
 
 
@@ -115,9 +125,10 @@ def list_stacks(stock: DataFrame) -> DataFrame:
     return stock.select(*LOG, stacks).withColumn("height", F.size("items")).drop("move_mode")
 
 
-def replay(lines: DataFrame) -> inventory.Replayed:
-    """Apply the transfers of every loaded log to its stock."""
-    return inventory.replay_transfers(load_stock(lines), parse_transfers(lines), BY_LINE)
+def shortfalls(lines: DataFrame) -> DataFrame:
+    """Return the transfers of loaded logs that asked for more than their source held."""
+    sites = inventory.with_heights(read_preambles(lines))
+    return track_heights(sites, parse_transfers(lines), BY_LINE).shortfalls
 
 
 def trace_items(lines: DataFrame) -> DataFrame:
@@ -131,7 +142,7 @@ def trace_items(lines: DataFrame) -> DataFrame:
         return stack.withField("items", F.transform(stack["items"], tag))
 
     tagged = load_stock(lines).withColumn("stacks", F.transform("stacks", tag_items))
-    final = inventory.replay_transfers(tagged, parse_transfers(lines), BY_LINE).stock
+    final = inventory.replay_transfers(tagged, parse_transfers(lines), BY_LINE)
     end = F.col("location").alias("end_location"), F.col("level").alias("end_level")
     return inventory.placed_items(final, LOG).select(*LOG, "move_mode", "item.*", *end)
 
@@ -147,4 +158,5 @@ def summarize_stock(stock: DataFrame) -> DataFrame:
 
 def summarize(lines: DataFrame) -> DataFrame:
     """Give every log its final top items when moving singly and in blocks."""
-    return summarize_stock(for_every_log(lines, replay(lines).stock))
+    stock = inventory.replay_transfers(read_preambles(lines), parse_transfers(lines), BY_LINE)
+    return summarize_stock(stock)

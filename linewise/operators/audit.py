@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.blocks import Earlier, Ordering, distinct_in_blocks, with_earlier
+from linewise.operators.blocks import ROWS, Earlier, Ordering, with_block, with_earlier
 
 
 def audit_order(rows: DataFrame, by: Ordering, time: str) -> DataFrame:
@@ -18,20 +18,25 @@ def audit_order(rows: DataFrame, by: Ordering, time: str) -> DataFrame:
     # The bitwise complement reverses the order of integers and, unlike negation, never overflows.
     backwards = replace(by, order="_reversed")
     arrivals = rows.select(*by.keys, F.bitwise_not(by.order).alias("_reversed"), time)
+    entries = F.sort_array(F.collect_set(F.struct("_reversed", time)))
+    blocks = with_block(arrivals, backwards).groupBy(*by.block_keys)
+    distinct = blocks.agg(entries.alias(ROWS), F.count("*").alias("_n_rows")).select(
+        *by.block_keys, "_n_rows", F.posexplode(ROWS).alias("_place", "_entry")
+    )
+    # A block's first entry stands for all its rows, so that one scan both counts and compares.
+    counted = F.when(F.col("_place") == 0, F.col("_n_rows")).otherwise(0)
     marked = with_earlier(
-        distinct_in_blocks(arrivals, backwards), backwards, _overtaken=Earlier.min(F.col(time))
+        distinct.select(*by.block_keys, "_entry.*", counted.alias("_counted")),
+        backwards,
+        _overtaken=Earlier.min(F.col(time)),
+        _n_before=Earlier.sum(F.col("_counted")),
     )
     position = F.bitwise_not("_reversed")
     last = F.max(position)
-    lines = marked.groupBy(*by.keys).agg(
+    return marked.groupBy(*by.keys).agg(
         F.count("*").alias("n_distinct"),
         last.alias("last"),
         F.greatest(last - F.count_if(position >= 0) + 1, F.lit(0)).alias("n_missing"),
         F.count_if(F.col(time) > F.col("_overtaken")).alias("n_late"),
-    )
-    n_rows = rows.groupBy(*by.keys).agg(F.count("*").alias("_n_rows"))
-    return (
-        lines.join(n_rows, list(by.keys))
-        .withColumn("n_repeats", F.col("_n_rows") - F.col("n_distinct"))
-        .drop("_n_rows")
+        (F.max(F.col("_n_before") + F.col("_counted")) - F.count("*")).alias("n_repeats"),
     )

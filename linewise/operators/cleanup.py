@@ -1,201 +1,193 @@
 """Planning which nodes of a hierarchy to delete until its root is small enough.
 
 Every deletion changes the totals that the next choice depends on, so a key's steps are chosen in
-one task. That task sees *folders*, the summed leaves of one path, and never more than a set
-number of them. A key with more is planned in passes: Spark merges its folders into the heaviest
-nodes, the task takes as many steps as no other node could have changed, and Spark applies them.
+one task. That task is shown only the root, the next choice and the heaviest nodes; Spark merges the
+*folders*, the summed leaves of one path, into those. The task takes as many steps as no other node
+could have changed. If that does not finish the plan, Spark applies them and shows twice as many
+nodes, so the passes are at most logarithmic in the nodes of a key.
 """
 
-from collections import defaultdict
+from bisect import bisect_left, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.paths import ROOT, format_path, name_ends, prefix_ends
-from linewise.operators.folds import scan_in_order
+from linewise.functions.numbers import WIDE
+from linewise.functions.paths import ROOT, nodes_along
+from linewise.operators.folds import scan_in_order, scan_in_portions
 from linewise.operators.joins import hash_salt, salted_join
 from linewise.operators.ranking import top_k
 from linewise.session import checkpoint
 
-FOLDERS_PER_TASK = 50_000
-
-# Nodes are handled as UTF-8 bytes, which sort in code point order. A folder has the ``text`` of
-# its own node, and lists its ancestors by the ``ends`` at which that text is cut.
-_ROOT = ROOT.encode()
-
-
-def _identify(value: Column | str) -> Column:
-    return F.unhex(F.sha2(value, 256))
-
-
-def _choose_deletions(records: Iterable[tuple], limit: int) -> Iterator[tuple]:
-    """Yield one key's next steps from its folders.
-
-    A record marked ``is_bound`` is no folder. It says that nodes were left out, and that all of
-    them rank after its size and text however many leaves are deleted.
+NODES_PER_TASK = 50_000
+
+
+def _identify_nodes(folders: Iterable[tuple]) -> Iterator[tuple]:
+    """Yield each folder's size with the ids of its nodes, and then each node's name once."""
+    spellings = {}
+    for *key, names, size in folders:
+        text, nodes = nodes_along(names)
+        spellings.update({(*key, node): (text, end) for node, end in nodes})
+        yield *key, size, [node for node, _ in nodes], None, None
+    for (*key, node), (text, end) in spellings.items():
+        yield *key, None, None, node, text[:end].decode()
+
+
+class _Disk:
+    """The totals of some nodes, numbered in path order, and the candidates sorted by total."""
+
+    def __init__(self, folders: list[tuple[int, list[int]]], root: int) -> None:
+        self.totals, self._n_folders = Counter(), Counter()
+        self._folders, self._below, self._root = dict(enumerate(folders)), defaultdict(list), root
+        for folder, (size, nodes) in self._folders.items():
+            for node in nodes:
+                self.totals[node] += size
+                self._n_folders[node] += 1
+                self._below[node].append(folder)
+        self._ranked = sorted((total, node) for node, total in self.totals.items() if node != root)
+
+    def choose(self, excess: int) -> tuple[int, int] | None:
+        """Return the smallest (total, node) above the excess, else the largest, if any is left."""
+        if not self._ranked:
+            return None
+        return self._ranked[bisect_left(self._ranked, (min(excess + 1, self._ranked[-1][0]),))]
+
+    def delete(self, chosen: int) -> None:
+        """Take the folders below a node out of all the nodes that they count toward."""
+        freed = Counter()
+        for folder in self._below.pop(chosen):
+            size, nodes = self._folders.pop(folder, (0, []))
+            freed.update(dict.fromkeys(nodes, size))
+            self._n_folders.subtract(nodes)
+        for node, size in freed.items():
+            if node != self._root:
+                del self._ranked[bisect_left(self._ranked, (self.totals[node], node))]
+                if self._n_folders[node]:
+                    insort(self._ranked, (self.totals[node] - size, node))
+            self.totals[node] -= size
+
+
+def _choose_deletions(records: Iterator[tuple], limit: int) -> Iterator[tuple]:
+    """Yield one key's next steps, and then one without a node if the plan may go on.
+
+    A ``bound`` says that nodes were left out, and that all of them rank after its weight and
+    number however many leaves are deleted.
     """
-    sizes, below, bound, steps_before = [], defaultdict(list), None, 0
-    for text, ends, size, n_steps, is_bound in records:
-        steps_before = n_steps
-        if is_bound:
-            bound = (size, text)
-            continue
-        for end in ends:
-            below[text[:end]].append(len(sizes))
-        sizes.append(size)
-
-    nodes = sorted(below)
-    above = [[] for _ in sizes]
-    for index, node in enumerate(nodes):
-        for folder in below[node]:
-            above[folder].append(index)
-    totals = np.array([sum(sizes[folder] for folder in below[node]) for node in nodes])
-    n_folders = np.array([len(below[node]) for node in nodes])
-    root = nodes.index(_ROOT)
-    n_folders[root] = 0
-
-    step_no = steps_before
-    while (excess := totals[root] - limit) > 0 and (n_folders > 0).any():
-        candidates = np.flatnonzero(n_folders > 0)
-        enough = candidates[totals[candidates] > excess]
-        if enough.size:
-            choice = enough[totals[enough].argmin()]
-        else:
-            choice = candidates[totals[candidates].argmax()]
-        node, freed = nodes[choice], int(totals[choice])
-        if bound and step_no > steps_before:
-            bound_size, bound_node = bound
-            if bound_size > excess or (-freed, node) > (-bound_size, bound_node):
+    (step_no, root, weight, bound), _, _ = next(records)
+    disk, first_step = _Disk([(int(size), nodes) for _, size, nodes in records], root), step_no
+    while (excess := disk.totals[root] - limit) > 0:
+        choice = disk.choose(excess)
+        if bound is not None and step_no > first_step:
+            if not choice or weight > excess or (-choice[0], choice[1]) > (-weight, bound):
+                yield step_no, None, None
                 return
-        step_no += 1
+        if not choice:
+            return
+        freed, node = choice
         yield step_no, node, freed
-        for folder in below[node]:
-            totals[above[folder]] -= sizes[folder]
-            n_folders[above[folder]] -= 1
-            above[folder] = []
-
-
-def _overfull(folders: DataFrame, keys: Sequence[str], limit: int, max_folders: int) -> DataFrame:
-    """Keep the folders of keys whose root is over the limit; add ``excess`` and ``is_large``."""
-    top_node = F.substr("text", F.lit(1), F.col("ends")[0])
-    root_total = F.sum(F.when(top_node == _ROOT, F.col("size")))
-    status = folders.groupBy(*keys).agg(
-        (root_total - limit).alias("excess"), (F.count("*") > max_folders).alias("is_large")
-    )
-    return salted_join(folders, status.where(F.col("excess") > 0), keys, hash_salt("folder"))
+        disk.delete(node)
+        step_no += 1
 
 
 def _links(folders: DataFrame) -> DataFrame:
-    """Return one row per folder and ``node`` that it counts toward, with that node's ``end``."""
-    links = folders.withColumn("end", F.explode("ends"))
-    return links.withColumn("node", F.substr("text", F.lit(1), "end")).drop("text", "ends")
+    """Return one row per folder and ``node_id`` that it counts toward."""
+    return folders.withColumn("node_id", F.explode("node_ids")).drop("node_ids")
 
 
-def _within(folders: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the ``_links`` to some nodes. Only a node's ``node_id`` is shuffled, not its path."""
-    links = _links(folders).withColumn("node_id", _identify("node")).drop("node")
-    wanted = nodes.select(*keys, _identify("node").alias("node_id"))
-    return salted_join(links, wanted, [*keys, "node_id"], hash_salt("folder"))
+def _links_to(folders: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return salted_join(_links(folders), nodes, [*keys, "node_id"], hash_salt("folder"))
 
 
-def _coarsen(folders: DataFrame, keys: Sequence[str], n_nodes: int) -> DataFrame:
-    """Merge folders so that only the root, the next choice and the heaviest nodes are told apart.
+def _shown_nodes(
+    folders: DataFrame, names: DataFrame, keys: Sequence[str], limit: int, n_nodes: int
+) -> DataFrame:
+    """Pick the nodes to show for each key that is over the limit, and ``number`` them by path.
 
     A node's weight sums its positive sizes, so no deletion can lift its total above it.
     """
     nodes = checkpoint(
         _links(folders)
-        .groupBy(*keys, "node", "excess", "n_steps")
-        .agg(F.sum("size").alias("total"), F.sum(F.greatest("size", F.lit(0))).alias("weight"))
-    )
-    is_root, total = F.col("node") == _ROOT, F.col("total")
-    is_short = total <= F.col("excess")
-    preference = [is_short, F.when(is_short, -total).otherwise(total), F.col("node")]
-    next_choice = top_k(nodes.where(~is_root), keys, preference, 1)
-    heaviest = top_k(nodes.where(~is_root), keys, [F.desc("weight"), F.col("node")], n_nodes)
-    parts = [part.select(*keys, "node") for part in (nodes.where(is_root), next_choice, heaviest)]
-    shown = checkpoint(reduce(DataFrame.union, parts).distinct())
-    merged = (
-        _within(folders, shown, keys)
-        .groupBy(*keys, "folder", "size", "n_steps")
+        .groupBy(*keys, "node_id")
         .agg(
-            F.sort_array(F.collect_list("end")).alias("ends"),
-            F.max_by("node_id", "end").alias("node_id"),
+            F.sum("size").alias("total"),
+            F.sum(F.greatest("size", F.lit(0))).alias("weight"),
+            F.max("step_no").alias("step_no"),
         )
-        .groupBy(*keys, "node_id", "ends", "n_steps")
-        .agg(F.sum("size").alias("size"))
-        .join(shown.withColumn("node_id", _identify("node")), [*keys, "node_id"])
+        .join(names, [*keys, "node_id"])
     )
-    bounds = heaviest.where(F.col("place") == n_nodes).select(
-        *keys, "node", "n_steps", F.col("weight").alias("size"), F.lit(True).alias("is_bound")
+    is_root, total = F.col("node") == ROOT, F.col("total")
+    roots = nodes.where(is_root & (total > limit))
+    excesses = roots.select(*keys, (total - limit).alias("excess"))
+    others = salted_join(nodes.where(~is_root), excesses, keys, hash_salt("node_id"))
+    is_short = total <= F.col("excess")
+    preference = [is_short, F.when(is_short, -total).otherwise(total), F.col("node")]
+    next_choice = top_k(others, keys, preference, 1).select(nodes.columns)
+    heaviest = top_k(others, keys, [F.desc("weight"), F.col("node")], n_nodes)
+    return (
+        heaviest.unionByName(roots.union(next_choice), allowMissingColumns=True)
+        .groupBy(nodes.columns)
+        .agg(F.bool_or(F.col("place") == n_nodes).alias("is_bound"))
+        .withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy("node")))
     )
-    return merged.unionByName(bounds, allowMissingColumns=True).withColumnRenamed("node", "text")
 
 
-def _apply(folders: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the folders that survive the steps."""
-    gone = _within(folders, steps, keys).select(*keys, "folder")
-    left = folders.drop("excess", "is_large", "n_steps").join(gone, [*keys, "folder"], "anti")
-    taken = steps.groupBy(*keys).agg(F.max("step_no").alias("n_steps"))
-    return salted_join(left, taken, keys, hash_salt("folder"))
+def _plan_steps(folders: DataFrame, shown: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    merged = (
+        _links_to(folders, shown.select(*keys, "node_id", "number"), keys)
+        .groupBy(*keys, "folder", "size")
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        .groupBy(*keys, "numbers")
+        .agg(F.sum("size").alias("size"))
+    )
+    root = F.max(F.when(F.col("node") == ROOT, F.col("number")))
+    bound = [F.max(F.when(F.col("is_bound"), F.col(name))) for name in ("weight", "number")]
+    headers = shown.groupBy(*keys).agg(F.struct(F.max("step_no"), root, *bound).alias("header"))
+    # A header has no size, so it sorts first.
+    return scan_in_order(
+        headers.unionByName(merged, allowMissingColumns=True),
+        keys,
+        order="size",
+        values=["header", "size", "numbers"],
+        scan=partial(_choose_deletions, limit=limit),
+        schema=f"step_no int, number int, freed {WIDE}",
+    ).join(shown.select(*keys, "number", "node_id", "node"), [*keys, "number"], "left")
 
 
 def cleanup_plan(
-    leaves: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    limit: int,
-    max_folders: int = FOLDERS_PER_TASK,
+    leaves: DataFrame, keys: Sequence[str], size: str, limit: int, n_nodes: int = NODES_PER_TASK
 ) -> DataFrame:
-    """List each key's deletions as ``step_no``, ``node`` and the total ``freed``.
+    """List each key's deletions as ``step_no``, ``node`` and the ``WIDE`` total ``freed``.
 
     While the root's total exceeds ``limit``, the plan deletes the smallest other node whose total
     is strictly above the excess, or else the largest; ties go to the first node in code point
-    order. The plan does not depend on ``max_folders``, which only bounds the work of one task.
+    order.
 
     Args:
         leaves: Rows with the keys, a non-empty ``path`` of names, and a size.
         keys: Columns that name one hierarchy.
         size: The size column; sizes may be negative.
         limit: The largest total that the root may keep.
-        max_folders: How many folders of one key a task may hold.
+        n_nodes: How many nodes of a key its task is shown at first. It does not change the plan.
     """
+    sizes = leaves.groupBy(*keys, "path").agg(F.sum(F.col(size).cast(WIDE)).alias("size"))
+    schema = f"size {WIDE}, node_ids array<binary>, node_id binary, node string"
+    identified = scan_in_portions(sizes, keys, "path", _identify_nodes, schema)
+    identified = checkpoint(identified.withColumn("folder", F.monotonically_increasing_id()))
+    has_name = F.col("node").isNotNull()
+    names = identified.where(has_name).select(*keys, "node_id", "node").distinct()
+    folders = identified.where(~has_name).drop("node_id", "node").withColumn("step_no", F.lit(1))
 
-    def plan(records: DataFrame) -> DataFrame:
-        return scan_in_order(
-            records,
-            keys,
-            order="is_bound",
-            values=["text", "ends", "size", "n_steps", "is_bound"],
-            scan=partial(_choose_deletions, limit=limit),
-            schema="step_no int, node binary, freed bigint",
-        )
-
-    path = F.col("path")
-    folders = (
-        leaves.groupBy(*keys, path)
-        .agg(F.sum(size).alias("size"))
-        .select(
-            *keys,
-            _identify(F.to_json(path)).alias("folder"),
-            format_path(path).cast("binary").alias("text"),
-            prefix_ends(path, name_ends(path)).alias("ends"),
-            "size",
-            F.lit(0).alias("n_steps"),
-        )
-    )
     plans = []
     while True:
-        folders = _overfull(checkpoint(folders), keys, limit, max_folders)
-        plans.append(plan(folders.where(~F.col("is_large")).withColumn("is_bound", F.lit(False))))
-        large = folders.where("is_large")
-        if large.isEmpty():
-            break
-        large = checkpoint(large)
-        steps = checkpoint(plan(_coarsen(large, keys, max_folders)))
-        plans.append(steps)
-        folders = _apply(large, steps, keys)
-    return reduce(DataFrame.unionByName, plans).withColumn("node", F.col("node").cast("string"))
+        shown = checkpoint(_shown_nodes(folders, names, keys, limit, n_nodes << len(plans)))
+        steps = checkpoint(_plan_steps(folders, shown, keys, limit))
+        plans.append(steps.where(has_name).select(*keys, "step_no", "node", "freed"))
+        unfinished = steps.where(~has_name).select(*keys, "step_no")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.union, plans)
+        folders = salted_join(folders.drop("step_no"), unfinished, keys, hash_salt("folder"))
+        gone = _links_to(folders, steps.select(*keys, "node_id"), keys).select("folder")
+        folders = checkpoint(folders.join(gone, "folder", "anti"))

@@ -9,12 +9,14 @@ from itertools import batched, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linewise.operators.blocks import BLOCK, Ordering, spread, with_block
+from linewise.operators.blocks import BLOCK, ROWS, Ordering, pack_blocks, spread
 
 _OUTPUT_BATCH_ROWS = 4096
+_PORTION_ROWS = 2048
 
 
 def _python_values(column: pa.Array) -> list:
@@ -35,6 +37,28 @@ def _python_values(column: pa.Array) -> list:
     return values
 
 
+def _map_records(
+    rows: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Stream each task's rows through ``transform``, which yields the keys and then ``schema``."""
+    output = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(output)
+
+    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (
+            record
+            for batch in batches
+            for record in zip(*map(_python_values, batch.columns), strict=True)
+        )
+        for chunk in batched(transform(records), _OUTPUT_BATCH_ROWS):
+            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
+
+    return rows.mapInArrow(map_partition, output)
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -49,26 +73,48 @@ def scan_in_order(
     ``scan`` itself keeps. One key is still one task's work: give this blocks or block summaries.
     Structs arrive as tuples.
     """
-    output = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(output)
     n_keys = len(keys)
 
-    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            record
-            for batch in batches
-            for record in zip(*map(_python_values, batch.columns), strict=True)
-        )
-        results = (
-            (*key, *result)
-            for key, group in groupby(records, lambda record: record[:n_keys])
-            for result in scan(record[n_keys:] for record in group)
-        )
-        for chunk in batched(results, _OUTPUT_BATCH_ROWS):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
+    def scan_keys(records: Iterator[tuple]) -> Iterator[tuple]:
+        for key, group in groupby(records, lambda record: record[:n_keys]):
+            yield from ((*key, *result) for result in scan(record[n_keys:] for record in group))
 
     ordered = spread(rows, *keys).sortWithinPartitions(*keys, order)
-    return ordered.select(*keys, *values).mapInArrow(scan_partition, output)
+    return _map_records(ordered.select(*keys, *values), keys, scan_keys, schema)
+
+
+def scan_in_portions(
+    rows: DataFrame,
+    keys: Sequence[str],
+    salt: str,
+    scan: Callable[[Sequence[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Feed whole rows to ``scan``, a bounded number at a time; it yields keys and ``schema``.
+
+    A key's rows are shared between tasks by the column ``salt``, and lie together within a task,
+    so that ``scan`` can add up much of what they have in common.
+    """
+
+    def scan_portions(records: Iterator[tuple]) -> Iterator[tuple]:
+        for portion in batched(records, _PORTION_ROWS):
+            yield from scan(portion)
+
+    gathered = spread(rows, *keys, salt).sortWithinPartitions(*keys)
+    return _map_records(gathered, keys, scan_portions, schema)
+
+
+@dataclass(frozen=True)
+class Leap[State, Value, Summary]:
+    """Finds the state in which each block opens, without stepping through the blocks before.
+
+    Attributes:
+        summarize: Condenses a block's values, in order, to something small.
+        over: Gives the state that opens the next block, from the one that opened this block.
+    """
+
+    summarize: Callable[[list[Value]], Summary]
+    over: Callable[[State, Summary], State]
 
 
 @dataclass(frozen=True)
@@ -80,9 +126,11 @@ class Fold[State, Value]:
         step: Gives the state after one more value; it may change and return its argument.
         finish: Turns the last state into a tuple of results.
         schema: Names and types of the results, as DDL.
-        merge: Gives the state after two neighbouring stretches, earlier first, that were each
-            folded from ``start``. It lets the blocks of a large key be folded side by side;
-            without it, a key's values stream through a single task.
+        merge: Gives the state after two neighbouring stretches, earlier first, that were folded
+            apart. It lets the blocks of a large key be folded side by side; without it, a key's
+            values stream through a single task.
+        leap: Gives each block its true opening state, for a fold with a ``merge``. Without it,
+            every block is folded from ``start``.
     """
 
     start: Callable[[], State]
@@ -90,26 +138,48 @@ class Fold[State, Value]:
     finish: Callable[[State], tuple]
     schema: str
     merge: Callable[[State, State], State] | None = None
+    leap: Leap | None = None
+
+
+def _with_openings(blocks: DataFrame, by: Ordering, fold: Fold) -> DataFrame:
+    """Add the pickled ``opening`` state of each block, or null where that is the start."""
+    if fold.leap is None:
+        return blocks.withColumn("opening", F.lit(None).cast("binary"))
+
+    def summarize(records: Iterator[tuple]) -> list[tuple]:
+        return [(pickle.dumps(fold.leap.summarize(values)),) for (values,) in records]
+
+    def leap(records: Iterator[tuple]) -> Iterator[tuple]:
+        state = fold.start()
+        for (_, summary), (block, _) in pairwise(records):
+            state = fold.leap.over(state, pickle.loads(summary))
+            yield block, pickle.dumps(state)
+
+    summaries = scan_in_order(blocks, by.block_keys, BLOCK, ["values"], summarize, "summary binary")
+    schema = f"{BLOCK} bigint, opening binary"
+    openings = scan_in_order(summaries, by.keys, BLOCK, [BLOCK, "summary"], leap, schema)
+    return blocks.join(openings, by.block_keys, "left")
 
 
 def ordered_fold(rows: DataFrame, by: Ordering, value: str, fold: Fold) -> DataFrame:
     """Apply a ``Fold`` to each key's values in order, giving one row per key."""
-    start, step, merge, finish = fold.start, fold.step, fold.merge, fold.finish
-
-    def fold_values(records: Iterator[tuple]) -> object:
-        return reduce(step, (item for (item,) in records), start())
 
     def fold_key(records: Iterator[tuple]) -> list[tuple]:
-        return [finish(fold_values(records))]
+        values = (item for (items,) in records for item in items)
+        return [fold.finish(reduce(fold.step, values, fold.start()))]
 
-    def fold_block(records: Iterator[tuple]) -> list[tuple]:
-        return [(pickle.dumps(fold_values(records)),)]
+    def fold_block(records: Iterator[tuple]) -> Iterator[tuple]:
+        for values, opening in records:
+            state = pickle.loads(opening) if opening else fold.start()
+            yield (pickle.dumps(reduce(fold.step, values, state)),)
 
     def merge_blocks(records: Iterator[tuple]) -> list[tuple]:
-        return [finish(reduce(merge, (pickle.loads(state) for (state,) in records)))]
-
-    blocks = with_block(rows, by)
-    if merge is None:
-        return scan_in_order(blocks, by.keys, by.order, [value], fold_key, fold.schema)
-    states = scan_in_order(blocks, by.block_keys, by.order, [value], fold_block, "state binary")
+        return [fold.finish(reduce(fold.merge, (pickle.loads(state) for (state,) in records)))]
+
+    blocks = pack_blocks(rows.select(*by.keys, by.order, F.col(value).alias("values")), by)
+    blocks = blocks.select(*by.block_keys, f"{ROWS}.values")
+    if fold.merge is None:
+        return scan_in_order(blocks, by.keys, BLOCK, ["values"], fold_key, fold.schema)
+    opened, inputs = _with_openings(blocks, by, fold), ["values", "opening"]
+    states = scan_in_order(opened, by.block_keys, BLOCK, inputs, fold_block, "state binary")
     return scan_in_order(states, by.keys, BLOCK, ["state"], merge_blocks, fold.schema)

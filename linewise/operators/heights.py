@@ -1,130 +1,89 @@
-"""Finding the stack heights at which the blocks of a very long transfer log open.
+"""Following the heights of last-in-first-out stacks through transfer logs, for many sites at once.
 
-A transfer moves at most what its source holds, so a block of transfers can be replayed only once
-the stack heights at its start are known, and no running sum gives those. They can be guessed,
-though. If no source runs short, a block just adds its net flow; if many do, the heights at its
-end hardly depend on those at its start. So all blocks are tried at once from guessed heights,
-and a guess is accepted only where it equals the proven end of the block before. Blocks that
-are still unproven after a few attempts are left to be replayed in turn, so results are exact.
+A transfer moves at most what its source holds, so what it really moves depends on all transfers
+before it. This pass is therefore sequential within a site. It touches no items: a task holds one
+site's heights and one block of transfers at a time, and spends a few additions on each.
 
-Heights are sorted lists of (location, height) without zeros. A block's ``transfers`` are four
-lists of equal length: positions, quantities, sources and targets.
+*Transfers* have the columns of an ``Ordering``, a ``quantity``, a ``source`` and a ``target``. An
+unknown location is empty, and copies count once.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.blocks import BLOCK, Ordering, before
+from linewise.operators.blocks import BLOCK, ROWS, Ordering, pack_blocks
 from linewise.operators.folds import scan_in_order
-from linewise.operators.joins import salted_join
-from linewise.session import checkpoint
 
-_ATTEMPTS = 3
-_HEIGHTS = "array<array<bigint>>"
+HEIGHTS_TYPE = "array<struct<location:int,height:int>>"
 
-Transfer = tuple[int, int, int, int]
 
+class Tracked(NamedTuple):
+    """The results of following the heights, each computed only if it is used.
 
-def due_transfers(transfers: list[list[int]], as_of: int) -> Iterator[Transfer]:
-    """Unpack a block's transfers that come after position ``as_of``."""
-    return (transfer for transfer in zip(*transfers, strict=True) if transfer[0] > as_of)
-
-
-def _listed(heights: Counter) -> list[list[int]]:
-    return sorted([location, height] for location, height in heights.items() if height)
-
-
-def _closing(heights: list, transfers: Iterable[Transfer]) -> list[list[int]]:
-    tracked = Counter(dict(heights))
-    for _, quantity, source, target in transfers:
-        moved = min(quantity, tracked[source])
-        tracked[source] -= moved
-        tracked[target] += moved
-    return _listed(tracked)
+    Attributes:
+        heights: Every site's ``heights`` after all transfers, by location and without zeros.
+        shortfalls: The transfers whose ``source`` had less ``available`` than they ``requested``.
+        moves: What each block really ``moves``, packed for ``unpack_moves``.
+    """
 
+    heights: DataFrame
+    shortfalls: DataFrame
+    moves: DataFrame
 
-def _try_block(records: Iterable[tuple]) -> Iterator[tuple]:
-    """Give a block's net flow, the heights it needs never to run short, and a trial closing."""
-    for as_of, heights, transfers in records:
-        flow, need = Counter(), Counter()
-        for _, quantity, source, target in due_transfers(transfers, as_of):
-            flow[source] -= quantity
-            flow[target] += quantity
-            need[source] = max(need[source], -flow[source])
-        trial = _closing(heights, due_transfers(transfers, as_of))
-        yield heights, _listed(flow), _listed(need), trial
 
+def unpack_moves(moves: bytes) -> list[list[int]]:
+    """Return the (quantity, source, target) of a block's moves, none of which runs short."""
+    return np.frombuffer(moves, "<i4").reshape(-1, 3).tolist()
 
-def _guess_openings(records: Iterable[tuple]) -> Iterator[tuple]:
-    guess = None
-    for block, known, flow, need, trial in records:
-        guess = Counter(dict(known)) if guess is None else guess
-        yield block, _listed(guess)
-        if all(guess[location] >= height for location, height in need):
-            guess.update(dict(flow))
-        else:
-            guess = Counter(dict(trial))
 
+def _track(records: Iterator[tuple]) -> Iterator[tuple]:
+    as_of, opening, _, _ = next(records)
+    if as_of is None:
+        return
+    heights = defaultdict(int, opening)
+    for _, _, block, transfers in records:
+        moves = []
+        for position, quantity, source, target in zip(*transfers, strict=True):
+            if position > as_of:
+                if quantity > heights[source]:
+                    yield None, (position, source, quantity, heights[source]), None, None
+                    quantity = heights[source]
+                heights[source] -= quantity
+                heights[target] += quantity
+                moves += quantity, source, target
+        yield None, None, block, np.array(moves, "<i4").tobytes()
+    yield sorted(entry for entry in heights.items() if entry[1]), None, None, None
 
-def _close_block(records: Iterable[tuple]) -> Iterator[tuple]:
-    for as_of, guess, transfers in records:
-        yield as_of, guess, _closing(guess, due_transfers(transfers, as_of))
 
+def track_heights(sites: DataFrame, transfers: DataFrame, by: Ordering) -> Tracked:
+    """Apply to each site's ``heights`` the transfers after its position ``as_of``.
 
-def _attempt(pending: DataFrame, by: Ordering) -> DataFrame:
-    """Prove the opening ``heights`` of blocks, up to and including the first that ``is_missed``."""
-    trials = scan_in_order(
-        pending,
-        by.block_keys,
-        BLOCK,
-        ["as_of", "heights", "transfers"],
-        _try_block,
-        f"known {_HEIGHTS}, flow {_HEIGHTS}, need {_HEIGHTS}, trial {_HEIGHTS}",
-    )
-    guesses = scan_in_order(
-        trials,
+    Sites without that position, and the transfers of sites that are not given, are passed over.
+    """
+    fields = [by.order, "quantity", "source", "target"]
+    moving = transfers.where(F.col("source") != F.col("target")).select(*by.keys, *fields)
+    columns = F.array(*[F.col(ROWS)[name].cast("array<bigint>") for name in fields])
+    blocks = pack_blocks(moving, by).select(*by.block_keys, columns.alias("transfers"))
+    # A site has no block number, so it sorts first.
+    results = scan_in_order(
+        sites.select(*by.keys, "as_of", "heights").unionByName(blocks, allowMissingColumns=True),
         by.keys,
-        BLOCK,
-        [BLOCK, "known", "flow", "need", "trial"],
-        _guess_openings,
-        f"{BLOCK} bigint, guess {_HEIGHTS}",
-    )
-    closed = scan_in_order(
-        pending.join(guesses, by.block_keys),
-        by.block_keys,
-        BLOCK,
-        ["as_of", "guess", "transfers"],
-        _close_block,
-        f"as_of bigint, guess {_HEIGHTS}, closing {_HEIGHTS}",
+        order=BLOCK,
+        values=["as_of", "heights", BLOCK, "transfers"],
+        scan=_track,
+        schema=(
+            f"heights {HEIGHTS_TYPE}, "
+            f"shortfall struct<{by.order}:bigint,source:int,requested:int,available:int>, "
+            f"{BLOCK} bigint, moves binary"
+        ),
     )
-    return (
-        closed.withColumn("heights", F.coalesce(F.lag("closing").over(by.across_blocks), "guess"))
-        .withColumn("is_missed", F.col("heights") != F.col("guess"))
-        .withColumn("n_missed", F.count_if("is_missed").over(before(by.across_blocks)))
-        .where(F.col("n_missed") == 0)
-        .select(*by.block_keys, "as_of", "heights", "is_missed")
+    return Tracked(
+        results.dropna(subset="heights").select(*by.keys, "heights"),
+        results.dropna(subset="shortfall").select(*by.keys, "shortfall.*"),
+        results.dropna(subset="moves").select(*by.block_keys, "moves"),
     )
-
-
-def prove_openings(sites: DataFrame, blocks: DataFrame, by: Ordering) -> DataFrame:
-    """Give the leading blocks of some sites their true opening ``heights``, and ``as_of``.
-
-    Args:
-        sites: One row per site with ``as_of`` and the ``heights`` at that position.
-        blocks: One row per block with its ``transfers``; it is read several times.
-        by: The ordering that made the blocks.
-    """
-    pending = salted_join(blocks, sites, by.keys, F.col(BLOCK))
-    attempts = []
-    for _ in range(_ATTEMPTS):
-        attempts.append(checkpoint(_attempt(pending, by)))
-        misses = attempts[-1].where("is_missed").withColumnRenamed(BLOCK, "missed_block")
-        if misses.isEmpty():
-            break
-        pending = salted_join(blocks, misses, by.keys, F.col(BLOCK))
-        pending = pending.where(F.col(BLOCK) >= F.col("missed_block"))
-    return reduce(DataFrame.union, attempts).drop("is_missed").distinct()

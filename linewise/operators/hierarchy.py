@@ -11,17 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.lists import collect_in_order, drop_last, running_states, take_last
-from linewise.functions.paths import (
-    ROOT,
-    encode_names,
-    format_path,
-    name_ends,
-    prefix_ends,
-    prefixes,
-)
+from linewise.functions.numbers import WIDE
+from linewise.functions.paths import ROOT, format_path, prefixes
 from linewise.operators.blocks import BLOCK, ROWS, Ordering, pack_blocks, so_far
 from linewise.operators.joins import hash_salt, salted_join
-from linewise.session import checkpoint
 
 PUSH, POP, LEAF = 1, -1, 0
 
@@ -123,18 +116,18 @@ def resolve_paths(events: DataFrame, by: Ordering) -> DataFrame:
 
 
 def rollup_walk(walked: DataFrame, by: Ordering, size: str) -> DataFrame:
-    """Give every ``node`` that has a leaf below it the ``total`` size and ``n_leaves``.
+    """Give every ``node`` that has a leaf below it the ``WIDE`` ``total`` size and ``n_leaves``.
 
     A node's total is the running total on leaving it less the one on entering it. That takes two
     rows per stay in a node, where adding each leaf to all its ancestors takes one row per level.
     A block leaves all nodes at its end, so the running totals can start afresh in the next.
     """
-    step, path, sign = F.col("step"), F.col("path"), F.col("sign")
+    step, path = F.col("step"), F.col("path")
     running = walked.select(
         *by.keys,
         step,
         path,
-        F.zeroifnull(F.sum(size).over(so_far(by.within_block))).alias("total"),
+        F.zeroifnull(F.sum(F.col(size).cast(WIDE)).over(so_far(by.within_block))).alias("total"),
         F.count_if(step == LEAF).over(so_far(by.within_block)).alias("n_leaves"),
         F.lead(step).over(by.within_block).alias("next_step"),
     )
@@ -142,6 +135,9 @@ def rollup_walk(walked: DataFrame, by: Ordering, size: str) -> DataFrame:
     def crossing(node: Column, direction: int) -> Column:
         return F.struct(format_path(node).alias("node"), F.lit(direction).alias("sign"))
 
+    def signed(value: Column) -> Column:
+        return F.when(F.col("sign") < 0, -value).otherwise(value)
+
     entered = F.when(step == PUSH, F.array(crossing(path, -1))).otherwise(F.array())
     left = (
         F.when(F.col("next_step").isNull(), F.transform(prefixes(path), lambda p: crossing(p, 1)))
@@ -151,7 +147,7 @@ def rollup_walk(walked: DataFrame, by: Ordering, size: str) -> DataFrame:
     return (
         running.select(*by.keys, "total", "n_leaves", F.inline(F.concat(entered, left)))
         .groupBy(*by.keys, "node")
-        .agg(*[F.sum(sign * F.col(name)).alias(name) for name in ("total", "n_leaves")])
+        .agg(*[F.sum(signed(F.col(name))).alias(name) for name in ("total", "n_leaves")])
         .where(F.col("n_leaves") > 0)
     )
 
@@ -186,52 +182,3 @@ def smallest_above(totals: DataFrame, keys: Sequence[str], limit: int) -> DataFr
         .agg(F.min(F.struct("total", "node")).alias("smallest"))
         .select(*keys, "need", "smallest.node", "smallest.total")
     )
-
-
-def _content_fingerprints(leaves: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Give each ``node`` a ``fingerprint`` of its set of (path below the node, label) pairs."""
-
-    def spell(path: Column) -> Column:
-        return F.struct(
-            path.alias("names"),
-            name_ends(path).alias("ends"),
-            format_path(path).cast("binary").alias("text"),
-            encode_names(path).alias("encoded"),
-        )
-
-    def memberships(path: Column) -> Column:
-        def membership(node_end: Column, name_end: Column) -> Column:
-            node = F.substr(path["text"], F.lit(1), node_end).cast("string")
-            below = F.substr(path["encoded"], name_end + 1)
-            halves = [F.xxhash64(F.lit(half), below, label).alias(half) for half in ("lo", "hi")]
-            return F.struct(*halves, node.alias("node"))
-
-        return F.zip_with(prefix_ends(path["names"], path["ends"]), path["ends"], membership)
-
-    # Names may hold slashes, so different paths can put the same pair into the same node. Such
-    # paths read the same without slashes; taking them together lets each pair count just once.
-    without_slashes = F.xxhash64(F.replace(F.array_join("path", ""), F.lit("/")))
-    pairs = F.flatten(F.transform(F.transform("paths", spell), memberships))
-    distinct_pairs = F.when(F.size("paths") == 1, pairs).otherwise(F.array_distinct(pairs))
-    return (
-        leaves.groupBy(*keys, without_slashes, label)
-        .agg(F.collect_set("path").alias("paths"))
-        .select(*keys, F.inline(distinct_pairs))
-        .groupBy(*keys, "node")
-        .agg(F.array(F.count("*"), F.bit_xor("lo"), F.bit_xor("hi")).alias("fingerprint"))
-    )
-
-
-def duplicate_subtrees(leaves: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Find the nodes, under any key, that hold the same labelled leaves at the same sub-paths.
-
-    Returns each such ``node`` with ``n_copies`` and ``original``, the keys and node of the first
-    copy. Contents are compared by their size and a 128-bit fingerprint, never pair by pair.
-    """
-    nodes = checkpoint(_content_fingerprints(leaves, keys, label))
-    shared = (
-        nodes.groupBy("fingerprint")
-        .agg(F.count("*").alias("n_copies"), F.min(F.struct(*keys, "node")).alias("original"))
-        .where(F.col("n_copies") > 1)
-    )
-    return salted_join(nodes, shared, ["fingerprint"], hash_salt(*keys, "node")).drop("fingerprint")

@@ -4,32 +4,26 @@ The *stock* has one row per site: the keys of an ``Ordering``, the log position
 it was taken, and ``stacks``, a list of (``move_mode``, ``location``, ``items`` from the bottom
 up), sorted by mode and location, with the same heights in both modes. Items may be of any type.
 
-*Transfers* have the ordering's columns, a ``quantity``, a ``source`` and a ``target``. One moves
-the top items of its source, or all that are there; an unknown location is empty. Transfers up to
-``as_of``, and those of sites without stock, are passed over. Copies count once.
-
-A task holds the stock of one site and one block of transfers at a time. The blocks of a very long
-log are first replayed side by side on stand-in items (see ``heights``), so that the site's own
-task has only to apply one finished rearrangement per block.
+First ``heights`` settles how many items each transfer really moves. All blocks then move stand-in
+items side by side, and a site's own task has only to apply one finished *rearrangement* per block.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.blocks import BLOCK, ROWS, Ordering, block_size, pack_blocks
+from linewise.operators.blocks import BLOCK, Ordering
 from linewise.operators.folds import scan_in_order
-from linewise.operators.heights import due_transfers, prove_openings
-from linewise.session import checkpoint
+from linewise.operators.heights import track_heights, unpack_moves
 
 # Items moved as a block keep their order; moved one at a time, they arrive reversed.
 BLOCK_MODE, SINGLE_MODE = MOVE_MODES = ("block", "single")
 
-# Up to this many full blocks, replaying a site in one task is quicker than sharing it out.
-BLOCKS_PER_TASK = 16
+# Each stack that a block touches loses its ``taken`` top items and gains others. Those are named
+# by their ``origins``: the location in the high half, and the depth below the top in the low.
+_REARRANGEMENT = "array<struct<move_mode:string,location:int,taken:int,origins:array<bigint>>>"
 
 
 def in_both_modes(stacks: Column) -> Column:
@@ -68,103 +62,62 @@ def placed_items(stock: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _apply_blocks(records: Iterator[tuple]) -> Iterator[tuple]:
-    """Yield the shortfalls of one stock's blocks, and then its final stacks."""
-    as_of, stock, _, _ = next(records)
-    if stock is None:
-        return
-    stacks = defaultdict(list, {(mode, location): items for mode, location, items in stock})
-    for _, _, transfers, rearranged in records:
-        if rearranged is not None:
-            earlier, stacks = stacks, defaultdict(list)
-            for mode, location, origins in rearranged:
-                stacks[mode, location] = [earlier[mode, was][level] for was, level in origins]
-            continue
-        for position, quantity, source, target in due_transfers(transfers, as_of):
-            available = len(stacks[BLOCK_MODE, source])
-            if quantity > available:
-                yield (position, source, quantity, available), None
-            cut = max(available - quantity, 0)
-            stacks[BLOCK_MODE, target] += stacks[BLOCK_MODE, source][cut:]
-            stacks[SINGLE_MODE, target] += reversed(stacks[SINGLE_MODE, source][cut:])
-            del stacks[BLOCK_MODE, source][cut:], stacks[SINGLE_MODE, source][cut:]
-    yield None, [(*place, items) for place, items in sorted(stacks.items()) if items]
-
-
-def _replay(stock: DataFrame, blocks: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Apply blocks of ``transfers`` or ``rearranged`` stand-ins to the stock with the same keys."""
-    # The stock has no step number, so it sorts first.
-    steps = stock.unionByName(blocks.withColumn("step", F.col(BLOCK)), allowMissingColumns=True)
-    schema = (
-        f"shortfall struct<{order}:bigint,source:int,requested:int,available:int>, "
-        f"stacks {stock.schema['stacks'].dataType.simpleString()}"
-    )
-    values = ["as_of", "stacks", "transfers", "rearranged"]
-    return scan_in_order(steps, keys, "step", values, _apply_blocks, schema)
-
-
-def _replay_apart(stock: DataFrame, blocks: DataFrame, by: Ordering) -> DataFrame:
-    """Replay each block whose opening heights can be proven, on items that name their place."""
+def with_heights(stock: DataFrame) -> DataFrame:
+    """Add the ``heights`` of each site's stacks."""
 
     def measure(stack: Column) -> Column:
-        return F.array(stack["location"], F.size(stack["items"])).cast("array<bigint>")
-
-    def stand_ins(measured: Column) -> Column:
-        location, height = measured[0].cast("int"), measured[1].cast("int")
-        places = F.transform(F.array_repeat(location, height), lambda at, level: F.array(at, level))
-        return F.struct(location.alias("location"), places.alias("items"))
-
-    heights = F.transform(of_mode(F.col("stacks"), BLOCK_MODE), measure)
-    openings = prove_openings(stock.select(*by.keys, "as_of", heights.alias("heights")), blocks, by)
-    stacks = in_both_modes(F.transform("heights", stand_ins))
-    return _replay(
-        openings.select(*by.block_keys, "as_of", stacks.alias("stacks")),
-        blocks.join(openings, by.block_keys, "semi"),
-        by.block_keys,
-        by.order,
-    )
-
-
-class Replayed(NamedTuple):
-    """The two results of a replay, each computed only if it is used.
-
-    Attributes:
-        stock: Every site's ``stacks`` after all transfers, without the empty ones.
-        shortfalls: The transfers whose ``source`` had less ``available`` than they ``requested``.
-    """
-
-    stock: DataFrame
-    shortfalls: DataFrame
-
-
-def replay_transfers(
-    stock: DataFrame, transfers: DataFrame, by: Ordering, blocks_per_task: int = BLOCKS_PER_TASK
-) -> Replayed:
-    """Apply each site's transfers to its stock. ``blocks_per_task`` does not affect the result."""
-    fields = [by.order, "quantity", "source", "target"]
-    moving = transfers.where(F.col("source") != F.col("target")).select(*by.keys, *fields)
-    stand_in_stacks = "array<struct<move_mode:string,location:int,items:array<array<int>>>>"
-    blocks = pack_blocks(moving, by).select(
-        *by.block_keys,
-        F.array(*[F.col(ROWS)[name].cast("array<bigint>") for name in fields]).alias("transfers"),
-        F.lit(None).cast(stand_in_stacks).alias("rearranged"),
+        return F.struct(stack["location"].alias("location"), F.size(stack["items"]).alias("height"))
+
+    return stock.withColumn("heights", F.transform(of_mode(F.col("stacks"), BLOCK_MODE), measure))
+
+
+def _rearrange(moves: list[list[int]], mode: str) -> Iterator[tuple]:
+    """Move stand-ins, which are made only as deep as the moves reach into each stack."""
+    taken, tops = Counter(), defaultdict(list)
+    for quantity, source, target in moves:
+        top = tops[source]
+        if (missing := quantity - len(top)) > 0:
+            deepest = source << 32 | taken[source] + missing
+            top[:0] = range(deepest, deepest - missing, -1)
+            taken[source] += missing
+        cut = len(top) - quantity
+        tops[target] += top[cut:] if mode == BLOCK_MODE else reversed(top[cut:])
+        del top[cut:]
+    return ((mode, location, taken[location], origins) for location, origins in tops.items())
+
+
+def _rearrange_blocks(blocks: Iterable[tuple]) -> Iterator[tuple]:
+    for (packed,) in blocks:
+        moves = unpack_moves(packed)
+        yield ([change for mode in MOVE_MODES for change in _rearrange(moves, mode)],)
+
+
+def rearrangements(stock: DataFrame, transfers: DataFrame, by: Ordering) -> DataFrame:
+    """Return each block's ``rearrangement``; the blocks of one site are shared between tasks."""
+    moves = track_heights(with_heights(stock), transfers, by).moves
+    schema = f"rearrangement {_REARRANGEMENT}"
+    return scan_in_order(moves, by.block_keys, BLOCK, ["moves"], _rearrange_blocks, schema)
+
+
+def _apply_in_turn(records: Iterator[tuple]) -> Iterator[tuple]:
+    stock, _ = next(records)
+    stacks = defaultdict(list, {(mode, location): items for mode, location, items in stock or []})
+    for _, rearrangement in records:
+        gains = [
+            [stacks[mode, origin >> 32][-(origin & 0xFFFFFFFF)] for origin in origins]
+            for mode, _, _, origins in rearrangement
+        ]
+        for (mode, location, taken, _), items in zip(rearrangement, gains, strict=True):
+            stack = stacks[mode, location]
+            stack[len(stack) - taken :] = items
+    yield ([(*place, items) for place, items in sorted(stacks.items()) if items],)
+
+
+def replay_transfers(stock: DataFrame, transfers: DataFrame, by: Ordering) -> DataFrame:
+    """Return every site's ``stacks`` after its transfers, without the empty ones."""
+    # The stock has no block number, so it sorts first.
+    steps = stock.select(*by.keys, "stacks").unionByName(
+        rearrangements(stock, transfers, by), allowMissingColumns=True
     )
-    stock = stock.select(*by.keys, "as_of", "stacks")
-    has_stacks = F.col("stacks").isNotNull()
-
-    def shortfalls_in(results: DataFrame) -> DataFrame:
-        return results.where(~has_stacks).select(*by.keys, "shortfall.*")
-
-    sizes = moving.groupBy(*by.keys).count()
-    long_sites = checkpoint(sizes.where(F.col("count") > blocks_per_task * block_size(transfers)))
-    if long_sites.isEmpty():
-        results = _replay(stock, blocks, by.keys, by.order)
-        shortfalls = shortfalls_in(results)
-    else:
-        stock, blocks = checkpoint(stock), checkpoint(blocks)
-        apart = checkpoint(_replay_apart(stock.join(long_sites, list(by.keys), "semi"), blocks, by))
-        done = apart.where(has_stacks).select(*by.block_keys, F.col("stacks").alias("rearranged"))
-        steps = blocks.join(done, by.block_keys, "anti").unionByName(done, allowMissingColumns=True)
-        results = _replay(stock, steps, by.keys, by.order)
-        shortfalls = shortfalls_in(results).union(shortfalls_in(apart))
-    return Replayed(results.where(has_stacks).drop("shortfall"), shortfalls)
+    schema = f"stacks {stock.schema['stacks'].dataType.simpleString()}"
+    return scan_in_order(steps, by.keys, BLOCK, ["stacks", "rearrangement"], _apply_in_turn, schema)

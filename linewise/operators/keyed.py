@@ -65,9 +65,9 @@ def route(rows: DataFrame, branches: Mapping[str, Column]) -> DataFrame:
 
 
 def label_results(rows: DataFrame, keys: Sequence[str], results: Mapping[str, Column]) -> DataFrame:
-    """Turn result columns into rows of ``label`` and ``answer`` text; nulls give no row."""
+    """Turn result columns into rows of ``label`` and ``answer`` text."""
     pairs = [
         F.struct(F.lit(label).alias("label"), result.cast("string").alias("answer"))
         for label, result in results.items()
     ]
-    return rows.select(*keys, F.inline(F.array(*pairs))).where(F.col("answer").isNotNull())
+    return rows.select(*keys, F.inline(F.array(*pairs)))

@@ -84,20 +84,19 @@ def block_digests(entries: DataFrame, by: Ordering, k: int) -> DataFrame:
     return condense(blocks, by.block_keys, by.order, k)
 
 
-def digest_summary(digest: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Read ``n_segments``, ``largest_total`` and ``top_total`` off each key's single digest."""
-    summary = digest.groupBy(*keys).agg(
-        (F.count("amount") + F.sum("n_omitted")).alias("n_segments"),
-        F.max("amount").alias("largest_total"),
-        list_sum(largest(F.collect_list("amount"), k)).alias("top_total"),
-    )
-    return summary.where(F.col("largest_total").isNotNull())
+def digest_summary(digest: DataFrame, keys: Sequence[str], **tops: int) -> DataFrame:
+    """Read ``n_segments``, and by name the sums of so many largest, off each key's one digest."""
+    sums = [list_sum(largest(F.collect_list("amount"), k)).alias(name) for name, k in tops.items()]
+    n_segments = F.count("amount") + F.sum("n_omitted")
+    summary = digest.groupBy(*keys).agg(n_segments.alias("n_segments"), *sums)
+    return summary.where(F.col("n_segments") > 0)
 
 
-def top_segments(entries: DataFrame, by: Ordering, k: int) -> DataFrame:
-    """Count each key's segments and give the largest total and the sum of the ``k`` largest.
+def top_segments(entries: DataFrame, by: Ordering, **tops: int) -> DataFrame:
+    """Count each key's segments, and give by name the sums of so many of the largest.
 
     The entries are shuffled once; after that a block weighs no more than its digest.
     """
+    k = max(tops.values())
     digest = condense(block_digests(entries, by, k), by.keys, by.order, k)
-    return digest_summary(digest, by.keys, k)
+    return digest_summary(digest, by.keys, **tops)

@@ -40,26 +40,40 @@ def group_intersection(
     return complete.select(*keys, "group_no", F.explode(shared).alias("item"))
 
 
+def tag_sides(a: DataFrame, b: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """Put two tables or streams of items together, each row flagged ``in_a`` or ``in_b``."""
+    left = a.select(*keys, item, F.lit(True).alias("in_a"), F.lit(False).alias("in_b"))
+    return left.union(b.select(*keys, item, F.lit(False), F.lit(True)))
+
+
+def merge_sides(tagged: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """Reduce ``tag_sides`` rows to one per key and item."""
+    flags = [F.bool_or(flag).alias(flag) for flag in ("in_a", "in_b")]
+    return tagged.groupBy(*keys, item).agg(*flags)
+
+
+def set_sizes(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count ``a_size``, ``b_size`` and ``union_size`` from ``merge_sides`` rows."""
+    return merged.groupBy(*keys).agg(
+        F.count_if("in_a").alias("a_size"),
+        F.count_if("in_b").alias("b_size"),
+        F.count("*").alias("union_size"),
+    )
+
+
+def relate_sizes(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Name the ``relation`` of ``set_sizes`` rows; it is null unless one set holds the other."""
+    a_size, b_size = F.col("a_size"), F.col("b_size")
+    relation = F.when(a_size < b_size, "a_in_b").when(b_size < a_size, "b_in_a").otherwise("equal")
+    is_nested = (F.least(a_size, b_size) > 0) & (F.greatest(a_size, b_size) == F.col("union_size"))
+    return sizes.select(*keys, a_size, b_size, F.when(is_nested, relation).alias("relation"))
+
+
 def containment_join(a: DataFrame, b: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
     """Find the keys whose set of items on one side holds their whole set on the other.
 
     Returns ``a_size``, ``b_size`` and a ``relation`` of ``equal``, ``a_in_b`` or ``b_in_a``. The
     sets are only counted, never collected, so they may be of any size.
     """
-    left = a.select(*keys, item, F.lit(True).alias("is_a"))
-    right = b.select(*keys, item, F.lit(False).alias("is_a"))
-    sizes = (
-        left.unionByName(right)
-        .groupBy(*keys, item)
-        .agg(F.bool_or("is_a").alias("in_a"), F.bool_or(~F.col("is_a")).alias("in_b"))
-        .groupBy(*keys)
-        .agg(
-            F.count_if("in_a").alias("a_size"),
-            F.count_if("in_b").alias("b_size"),
-            F.count("*").alias("union_size"),
-        )
-    )
-    a_size, b_size = F.col("a_size"), F.col("b_size")
-    relation = F.when(a_size < b_size, "a_in_b").when(b_size < a_size, "b_in_a").otherwise("equal")
-    is_nested = (F.least(a_size, b_size) > 0) & (F.greatest(a_size, b_size) == F.col("union_size"))
-    return sizes.where(is_nested).select(*keys, a_size, b_size, relation.alias("relation"))
+    sizes = set_sizes(merge_sides(tag_sides(a, b, keys, item), keys, item), keys)
+    return relate_sizes(sizes, keys).dropna(subset="relation")

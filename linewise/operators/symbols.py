@@ -5,9 +5,10 @@ cuts it into *tiles* of equal length, wherever the lines happened to end. The se
 on one tile at a time, so text is shuffled in bulk and never symbol by symbol.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from linewise.operators.blocks import (
     spread,
     with_earlier,
 )
+from linewise.operators.folds import scan_in_order
 
 # A line of symbols weighs about as much as this many ordinary rows, so its blocks are narrower.
 _ROWS_PER_LINE = 64
@@ -131,35 +133,54 @@ def all_distinct_runs(
     )
 
 
-def _longest_run(text: Column) -> Column:
-    """Give the earliest of the longest stretches of the text without a repeated symbol."""
+def _outline_tiles(tiles: Iterable[tuple]) -> Iterator[tuple]:
+    """Reduce a tile to its first run, its earliest longest run with that run's end, and its last.
 
-    def longer(runs: Column) -> Column:
-        is_record = F.length(runs["current"]) > F.length(runs["best"])
-        return F.when(is_record, runs["current"]).otherwise(runs["best"])
-
-    def extend(runs: Column, symbol: Column) -> Column:
-        current = runs["current"]
-        since_repeat = F.substr(current, F.position(symbol, current) + 1)
-        return F.struct(F.concat(since_repeat, symbol).alias("current"), longer(runs).alias("best"))
-
-    empty = F.struct(F.lit("").alias("current"), F.lit("").alias("best"))
-    return F.aggregate(symbols(text), empty, extend, longer)
+    The run that ends at a symbol starts after the latest position that any symbol so far repeats.
+    """
+    for start, text in tiles:
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        order = np.argsort(codes, kind="stable")
+        repeats = codes[order[1:]] == codes[order[:-1]]
+        run_starts = np.zeros(len(codes), np.int64)
+        run_starts[order[1:][repeats]] = order[:-1][repeats] + 1
+        run_starts = np.maximum.accumulate(run_starts)
+        last = int(np.argmax(np.arange(len(codes)) - run_starts))
+        head = text[: np.count_nonzero(run_starts == 0)]
+        tail = text[run_starts[-1] :] if run_starts[-1] else None
+        yield head, text[run_starts[last] : last + 1], start + last + 1, tail
+
+
+def _join_outlines(outlines: Iterable[tuple]) -> Iterator[tuple]:
+    """Carry the open run from each tile into the first run of the next, and keep the longest."""
+    best, best_end, carried = "", 0, ""
+    for start, head, inner, inner_end, tail in outlines:
+        text, first, span = carried + head, 0, (0, 0)
+        places = {symbol: place for place, symbol in enumerate(carried)}
+        for end, symbol in enumerate(head, start=len(carried) + 1):
+            first = max(first, places.get(symbol, -1) + 1)
+            if end - first > span[1] - span[0]:
+                span = first, end
+        across = text[span[0] : span[1]], start - len(carried) + span[1]
+        best, best_end = max((best, best_end), across, (inner, inner_end), key=lambda r: len(r[0]))
+        carried = tail or text[first:]
+    yield len(best), best_end, best
 
 
 def longest_distinct_run(lines: DataFrame, by: Ordering, text: str) -> DataFrame:
     """Give each key's earliest longest run: ``run_length``, ``end_pos`` and ``symbols``.
 
-    No run is longer than the alphabet, so that is counted first and sets the tiles' overlap.
+    Tiles are searched side by side in linear time, and only three runs of each meet per key.
     """
-    alphabet = lines.select(F.explode(F.array_distinct(symbols(F.col(text))))).distinct().count()
-    run_length = F.length("symbols")
-    end_pos = F.col("start") + F.position("symbols", "text") + run_length - 1
-    ranked = F.struct((-run_length).alias("rank"), end_pos.alias("end_pos"), "symbols")
-    return (
-        tile_text(lines, by, text, overlap=alphabet)
-        .withColumn("symbols", _longest_run(F.col("text")))
-        .groupBy(*by.keys)
-        .agg(F.min(ranked).alias("best"))
-        .select(*by.keys, (-F.col("best.rank")).alias("run_length"), "best.end_pos", "best.symbols")
+    outline = {"head": "string", "inner": "string", "inner_end": "bigint", "tail": "string"}
+    outlines = scan_in_order(
+        tile_text(lines, by, text, overlap=0),
+        [*by.keys, "own_start"],
+        order="start",
+        values=["start", "text"],
+        scan=_outline_tiles,
+        schema=", ".join(f"`{name}` {data_type}" for name, data_type in outline.items()),
     )
+    schema = "run_length int, end_pos bigint, symbols string"
+    values = ["own_start", *outline]
+    return scan_in_order(outlines, by.keys, "own_start", values, _join_outlines, schema)

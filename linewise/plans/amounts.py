@@ -1,5 +1,7 @@
 """Jobs on amount logs: segments between empty lines, and the largest of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,25 +9,33 @@ from linewise.logs import amounts
 from linewise.logs.amounts import AMOUNT
 from linewise.logs.analysis import analyse
 from linewise.logs.kind import BY_LINE, LINE, LOG
+from linewise.logs.parameters import DEFAULTS, Parameters
 from linewise.logs.refresh import SegmentStore
 from linewise.operators import ranking, segments
 from linewise.sinks.outputs import Outputs
 from linewise.sinks.tables import KeyedTable
 from linewise.sources.tables import read_table
 from linewise.streaming import amounts as live
-from linewise.streaming.backfill import backfill
+from linewise.streaming.backfill import Backfill, backfill
 from linewise.streaming.job import StreamJob
+from linewise.streaming.reorder import release_in_order
+from linewise.streaming.tallies import keep_line_counts
 
 RANKED_SEGMENTS = 100
 PERCENTILES = (25, 50, 75, 90, 99)
 
 
 def top_segments(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
     """Report each log's largest segment total and the sum of its three largest."""
     lines = read_table(spark, data_dir, AMOUNT.table)
-    return analyse(AMOUNT, amounts.summarize, lines, Outputs(spark, output), strict)
+    summarize = partial(amounts.summarize, parameters=parameters)
+    return analyse(AMOUNT, summarize, lines, Outputs(spark, output), strict)
 
 
 def segment_by_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +45,11 @@ def segment_by_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*LINE, "segment", F.col("amount").cast("long"))
 
 
-def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_k(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """List each log's three largest segments; the earlier one wins a tie."""
     totals = amounts.segment_totals(read_table(spark, data_dir, AMOUNT.table))
-    ranked = ranking.top_k(totals, LOG, [F.desc("total"), F.asc("segment")], amounts.TOP_K)
+    largest_first = [F.desc("total"), F.asc("segment")]
+    ranked = ranking.top_k(totals, LOG, largest_first, max(parameters.top_counts))
     return ranked.select(*LOG, "place", "segment", "total", "n_amounts")
 
 
@@ -57,10 +68,10 @@ def approx_segment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_top_segments(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
 ) -> DataFrame:
     """Load the lines week by week, and return the answers of each log after each of its loads."""
-    store = SegmentStore(Outputs(spark, output))
+    store = SegmentStore(Outputs(spark, output), parameters)
     store.load_weekly(read_table(spark, data_dir, AMOUNT.table))
     return store.revisions.read()
 
@@ -70,10 +81,41 @@ def stream_segments(spark: SparkSession, data_dir: str, output: str | None = Non
     return backfill(spark, data_dir, AMOUNT.table, live.keep_segments, output, order="seq").read()
 
 
-def stream_top_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_top_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
     """Keep each log's largest segment total and top-three sum current as lines arrive."""
-    table = backfill(spark, data_dir, AMOUNT.table, live.keep_top_segments, output, order="seq")
-    return table.read()
+    start = partial(live.keep_top_segments, parameters=parameters)
+    return backfill(spark, data_dir, AMOUNT.table, start, output, order="seq").read()
+
+
+def stream_reordered_top_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Keep the top segments current from lines as they come, holding back those behind a gap.
+
+    Every log is reported, with the lines that it has had released and those that are still held.
+    """
+    with Backfill(spark, data_dir, {AMOUNT.table: "ts"}, output) as job:
+        lines = job.streams[AMOUNT.table]
+        received = keep_line_counts(job, lines)
+        released = release_in_order(job, lines)
+        counts = job.upsert("released_counts", released.stream().groupBy(*LOG).count(), LOG)
+        tops = live.keep_top_segments(job, released.stream(), parameters)
+        job.run()
+    n_released = F.zeroifnull("count")
+    return (
+        received.read()
+        .join(counts.read(), LOG, "left")
+        .join(tops.read(), LOG, "left")
+        .select(
+            *LOG,
+            n_released.alias("n_released"),
+            (F.col("n_lines") - n_released).alias("n_held"),
+            F.zeroifnull("n_segments").alias("n_segments"),
+            *amounts.ANSWERS,
+        )
+    )
 
 
 def stage_through(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -62,3 +62,22 @@ SELECT log_id, week_start, max(total) AS largest_total,
        list_sum(max(total, 3))::BIGINT AS top_three_total
 FROM segments GROUP BY log_id, week_start
 """
+
+RELEASED_TOP_SEGMENTS_SQL = f"""
+WITH lines AS (
+    SELECT *, seq >= 0 AND count(*) FILTER (seq >= 0) OVER in_order - 1 = seq AS is_released,
+           count(*) FILTER (line = '') OVER in_order AS cuts, {_AMOUNT} AS amount
+    FROM (SELECT DISTINCT log_id, seq, line FROM amount_lines)
+    WINDOW in_order AS (PARTITION BY log_id ORDER BY seq)
+), segments AS (
+    SELECT log_id, sum(amount)::BIGINT AS total
+    FROM lines WHERE is_released AND amount IS NOT NULL GROUP BY log_id, cuts
+), counts AS (
+    SELECT log_id, count(*) FILTER (is_released) AS n_released,
+           count(*) FILTER (NOT is_released) AS n_held
+    FROM lines GROUP BY log_id
+)
+SELECT log_id, n_released, n_held, count(total) AS n_segments, max(total) AS largest_total,
+       list_sum(max(total, 3))::BIGINT AS top_three_total
+FROM counts LEFT JOIN segments USING (log_id) GROUP BY ALL
+"""

@@ -1,26 +1,59 @@
 """Streaming jobs that span all kinds of log."""
 
+from collections.abc import Mapping
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewise.logs import AMOUNT, PACK, RANGE, ROUND, SHELL, SIGNAL, YARD
-from linewise.sources.tables import read_table
+from linewise.logs import AMOUNT, KINDS, PACK, RANGE, ROUND, SHELL, SIGNAL, YARD
+from linewise.logs.parameters import DEFAULTS, Parameters
+from linewise.operators.keyed import latest_per_key
+from linewise.sinks.outputs import ANSWER_KEY
+from linewise.sources.tables import read_table, stream_table
 from linewise.sources.text_files import split_lines
 from linewise.sources.topics import (
-    ALL_LINE_TOPICS,
+    ANSWER_TOPIC,
     FolderTopics,
     KafkaTopics,
     lines_to_records,
-    records_to_lines,
+    records_to_answers,
 )
 from linewise.streaming import amounts, shells, signals, tallies, yards
 from linewise.streaming.backfill import Backfill
+from linewise.streaming.follow import answer_topics, follow_lines
 from linewise.streaming.job import StreamJob
 
 
+def follow_line_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    parameters: Parameters = DEFAULTS,
+    intervals: Mapping[str, timedelta] | None = None,
+    live: bool = False,
+) -> DataFrame:
+    """Follow the seven growing line tables, keeping every log's answers true as late lines come.
+
+    A ``live`` run takes up new files until it is stopped; any other ends when none is left. The
+    order of arrival does not matter, so the tables are streamed where they lie.
+    """
+    tables = [kind.table for kind in KINDS]
+    in_any_order = dict.fromkeys(tables)
+    job = StreamJob(spark, output) if live else Backfill(spark, data_dir, in_any_order, output)
+    with job:
+        streams = {table: stream_table(spark, data_dir, table) for table in tables}
+        rules = read_table(spark, data_dir, "score_rules")
+        answers = follow_lines(job, streams, rules, parameters, intervals)
+        if live:
+            job.await_termination()
+        else:
+            job.catch_up()
+    return answers.read()
+
+
 def stream_result_changelog(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
 ) -> DataFrame:
     """Run the seven streaming analyses together, and return every answer they ever published.
 
@@ -28,36 +61,42 @@ def stream_result_changelog(
     """
     rules = read_table(spark, data_dir, "score_rules")
     analyses = {
-        AMOUNT: amounts.keep_top_segments,
+        AMOUNT: partial(amounts.keep_top_segments, parameters=parameters),
         ROUND: partial(tallies.keep_rule_scores, rules=rules),
         PACK: tallies.keep_item_weights,
         RANGE: tallies.keep_pair_counts,
         YARD: yards.keep_tops,
-        SIGNAL: signals.report_markers,
-        SHELL: shells.keep_usage,
+        SIGNAL: partial(signals.report_markers, parameters=parameters),
+        SHELL: partial(shells.keep_usage, parameters=parameters),
     }
     with Backfill(spark, data_dir, {kind.table: "seq" for kind in analyses}, output) as job:
         for kind, start in analyses.items():
             start(job, job.streams[kind.table])
         job.run()
-    return job.outputs.answers.history()
+    return job.answers.history().dropna(subset="answer")
 
 
 def relay_broker_topics(
-    spark: SparkSession, data_dir: str, output: str | None = None, servers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    parameters: Parameters = DEFAULTS,
+    servers: str | None = None,
 ) -> DataFrame:
-    """Publish the files' numbered lines to one topic per kind, and consume them from the start.
+    """Send the files' lines through topics to the analyses, and consume the answers they publish.
 
     The topics are on the Kafka cluster at ``servers`` or, without it, in the output folder.
-    Delivery is at least once; the analyses count a repeated line once.
     """
     files = read_table(spark, data_dir, "input_files")
-    with StreamJob(spark, output) as job:
+    with Backfill(spark, data_dir, {"input_files": None}, output) as job:
         if servers:
             topics = KafkaTopics(spark, servers)
         else:
             topics = FolderTopics(spark, job.outputs.path("topics"))
         topics.publish(lines_to_records(split_lines(files, "body")))
-        consumed = job.append("consumed_lines", records_to_lines(topics.consume(ALL_LINE_TOPICS)))
-        job.catch_up()
-    return consumed.read()
+        answer_topics(job, topics, read_table(spark, data_dir, "score_rules"), parameters)
+        received = records_to_answers(topics.consume(ANSWER_TOPIC))
+        newest = latest_per_key(received, ANSWER_KEY, "published")
+        answers = job.upsert("received_answers", newest, ANSWER_KEY, needs="answer")
+        job.run()
+    return answers.read().drop("published")

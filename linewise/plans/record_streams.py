@@ -107,3 +107,18 @@ def stream_sliding_reduce(
 def stream_drop_late(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop the records whose ten-second window has closed, and count the kept and the dropped."""
     return backfill(spark, data_dir, _TABLE, lateness.drop_late, output, order="record_id").read()
+
+
+def stream_running_min_filter(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Pass on, as they arrive, the records that set or equal their key's lowest amount so far."""
+    start = live.append_record_lows
+    return backfill(spark, data_dir, _TABLE, start, output, order="record_id").read()
+
+
+def stream_containment_join(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep current the keys whose item set on one stream contains their set on another."""
+    return backfill(spark, data_dir, _TABLE, live.keep_nested_keys, output).read()

@@ -1,5 +1,8 @@
 """Jobs on shell logs: directory sizes, duplicates and clean-up."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,23 +10,30 @@ from linewise.functions import paths
 from linewise.logs import shells
 from linewise.logs.analysis import analyse
 from linewise.logs.kind import BY_LINE, LINE, LOG
-from linewise.logs.shells import SHELL, USED_SPACE_LIMIT, as_directories
-from linewise.operators import cleanup, hierarchy
+from linewise.logs.parameters import DEFAULTS, Parameters
+from linewise.logs.shells import SHELL, as_directories
+from linewise.operators import cleanup, hierarchy, subtrees
 from linewise.operators.ranking import top_k_overall
 from linewise.session import checkpoint
 from linewise.sinks.outputs import Outputs
+from linewise.sinks.tables import KeyedTable
 from linewise.sources.tables import read_table
 from linewise.streaming import shells as live
 from linewise.streaming.backfill import backfill
+from linewise.streaming.job import StreamJob
+from linewise.streaming.pacing import DELETE_SIZE_INTERVAL, OTHER_INTERVAL, pace_answers
 from linewise.streaming.reorder import release_in_order
 
 RANKED_PATHS = 100
 
 
-def hierarchy_usage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hierarchy_usage(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
     """Sum each log's small directories, and size the smallest one that frees enough space."""
     lines = read_table(spark, data_dir, SHELL.table)
-    return analyse(SHELL, shells.summarize, lines, Outputs(spark, output))
+    summarize = partial(shells.summarize, parameters=parameters)
+    return analyse(SHELL, summarize, lines, Outputs(spark, output))
 
 
 def resolve_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,26 +62,28 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_directories(shells.directory_totals(read_table(spark, data_dir, SHELL.table)))
 
 
-def smallest_above(spark: SparkSession, data_dir: str) -> DataFrame:
+def smallest_above(
+    spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS
+) -> DataFrame:
     """Name each log's smallest directory whose deletion frees enough space."""
     totals = checkpoint(shells.directory_totals(read_table(spark, data_dir, SHELL.table)))
-    return as_directories(hierarchy.smallest_above(totals, LOG, USED_SPACE_LIMIT))
+    return as_directories(hierarchy.smallest_above(totals, LOG, parameters.used_space_limit))
 
 
 def largest_paths_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hundred directory paths that take most space across all logs."""
     totals = (
-        hierarchy_rollup(spark, data_dir)
-        .groupBy("dir_path")
+        shells.directory_totals(read_table(spark, data_dir, SHELL.table))
+        .groupBy("node")
         .agg(F.sum("total").alias("total"), F.count("*").alias("n_logs"))
     )
-    return top_k_overall(totals, [F.desc("total"), F.asc("dir_path")], RANKED_PATHS)
+    return as_directories(top_k_overall(totals, [F.desc("total"), F.asc("node")], RANKED_PATHS))
 
 
 def duplicate_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find directories that hold the same tree of files, within or across logs."""
     files = shells.files(read_table(spark, data_dir, SHELL.table), keep_text=True)
-    return as_directories(hierarchy.duplicate_subtrees(files, LOG, "line")).select(
+    return as_directories(subtrees.duplicate_subtrees(files, LOG, "line")).select(
         *LOG,
         "dir_path",
         "n_copies",
@@ -80,10 +92,13 @@ def duplicate_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cleanup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_plan(
+    spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS
+) -> DataFrame:
     """Plan directory deletions step by step, sparing the root, until each disk has enough space."""
     files = shells.files(read_table(spark, data_dir, SHELL.table))
-    return as_directories(cleanup.cleanup_plan(files, LOG, "file_size", USED_SPACE_LIMIT))
+    steps = cleanup.cleanup_plan(files, LOG, "file_size", parameters.used_space_limit)
+    return as_directories(steps)
 
 
 def stream_hierarchy_rollup(
@@ -95,10 +110,19 @@ def stream_hierarchy_rollup(
 
 
 def stream_hierarchy_usage(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    parameters: Parameters = DEFAULTS,
+    interval: timedelta = DELETE_SIZE_INTERVAL,
 ) -> DataFrame:
-    """Keep each log's small-directory sum and size to delete current as lines arrive."""
-    return backfill(spark, data_dir, SHELL.table, live.keep_usage, output, order="seq").read()
+    """Keep each log's small-directory sum current; publish its size to delete at an interval."""
+
+    def start(job: StreamJob, lines: DataFrame) -> KeyedTable:
+        pace_answers(job, dict(zip(SHELL.labels, (OTHER_INTERVAL, interval), strict=True)))
+        return live.keep_usage(job, lines, parameters)
+
+    return backfill(spark, data_dir, SHELL.table, start, output, order="seq").read()
 
 
 def keyed_processor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs on signal logs: runs of symbols that all differ."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from linewise.functions.times import time_at
 from linewise.logs import signals
 from linewise.logs.analysis import analyse
 from linewise.logs.kind import BY_LINE
-from linewise.logs.signals import MARKER_LENGTHS, SIGNAL
+from linewise.logs.parameters import DEFAULTS, Parameters
+from linewise.logs.signals import SIGNAL, signal_kind
 from linewise.operators import symbols
 from linewise.sinks.outputs import Outputs
 from linewise.sources.tables import read_table
@@ -19,16 +21,21 @@ from linewise.streaming.signals import report_markers
 TIME_PER_SYMBOL = timedelta(seconds=1)
 
 
-def first_distinct_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def first_distinct_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
+) -> DataFrame:
     """Find where each log first shows 4, and 14, different symbols in a row."""
     lines = read_table(spark, data_dir, SIGNAL.table)
-    return analyse(SIGNAL, signals.summarize, lines, Outputs(spark, output))
+    summarize = partial(signals.summarize, parameters=parameters)
+    return analyse(signal_kind(parameters), summarize, lines, Outputs(spark, output))
 
 
-def distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_runs(
+    spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS
+) -> DataFrame:
     """Find every position at which the last 4, or 14, symbols all differ."""
     lines = read_table(spark, data_dir, SIGNAL.table)
-    return symbols.all_distinct_runs(lines, BY_LINE, "line", MARKER_LENGTHS)
+    return symbols.all_distinct_runs(lines, BY_LINE, "line", sorted(set(parameters.run_lengths)))
 
 
 def longest_distinct_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +50,8 @@ def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_distinct_run(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, parameters: Parameters = DEFAULTS
 ) -> DataFrame:
     """Watch sequences arrive in pieces, and report each log's first runs once."""
-    return backfill(spark, data_dir, SIGNAL.table, report_markers, output, order="seq").read()
+    start = partial(report_markers, parameters=parameters)
+    return backfill(spark, data_dir, SIGNAL.table, start, output, order="seq").read()

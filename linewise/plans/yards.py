@@ -1,5 +1,8 @@
 """Jobs on yard logs: stacks loaded from a drawing and changed by transfers."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +11,12 @@ from linewise.logs.analysis import analyse
 from linewise.logs.kind import LOG
 from linewise.logs.yards import YARD
 from linewise.sinks.outputs import Outputs
+from linewise.sinks.tables import KeyedTable
 from linewise.sources.tables import read_table
 from linewise.streaming import yards as live
 from linewise.streaming.backfill import backfill
+from linewise.streaming.job import StreamJob
+from linewise.streaming.pacing import TOPS_INTERVAL, pace_answers
 
 _LOCATION_NAMES = {"source": "from_location", "target": "to_location"}
 
@@ -52,18 +58,32 @@ def final_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transfers that asked for more items than their source held at that moment."""
-    shortfalls = yards.replay(read_table(spark, data_dir, YARD.table)).shortfalls
+    shortfalls = yards.shortfalls(read_table(spark, data_dir, YARD.table))
     return shortfalls.withColumnsRenamed(_LOCATION_NAMES)
 
 
 def stream_replay_transfers(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: timedelta = TOPS_INTERVAL,
 ) -> DataFrame:
-    """Keep every site's stacks current as lines arrive, and publish the top items."""
-    return backfill(spark, data_dir, YARD.table, live.keep_tops, output, order="seq").read()
+    """Keep every site's stacks current as lines arrive, and publish the tops at an interval."""
+
+    def start(job: StreamJob, lines: DataFrame) -> KeyedTable:
+        pace_answers(job, dict.fromkeys(YARD.labels, interval))
+        return live.keep_tops(job, lines)
 
+    return backfill(spark, data_dir, YARD.table, start, output, order="seq").read()
 
-def stream_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def stream_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: timedelta = live.SNAPSHOT_INTERVAL,
+) -> DataFrame:
     """Publish all sites' stack heights at an interval, and return the last snapshot."""
-    snapshots = backfill(spark, data_dir, YARD.table, live.snapshot_heights, output, order="seq")
+    start = partial(live.snapshot_heights, interval=interval)
+    snapshots = backfill(spark, data_dir, YARD.table, start, output, order="seq")
     return snapshots.read_last().drop("taken_at")

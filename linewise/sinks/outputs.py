@@ -8,21 +8,22 @@ from pyspark.sql.types import StructType
 from linewise.session import new_folder
 from linewise.sinks.tables import AppendTable, KeyedTable
 
+ANSWER_SCHEMA = "log_id string, label string, answer string"
+ANSWER_KEY = ("log_id", "label")
+
 
 class Outputs:
     """Named tables under one folder; without a folder, a new one in the shared folder.
 
     Attributes:
-        answers: Each log's labelled answers.
-        quarantine: Lines that could not be used, with the reason.
+        answers: Each log's labelled answers. Upserting a null answer withdraws it.
+        quarantine: Lines that could not be used, with the reason; a whole file has no ``seq``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or new_folder(spark, "outputs")
-        self.answers = self.keyed_table(
-            "answers", "log_id string, label string, answer string", key=["log_id", "label"]
-        )
+        self.answers = self.keyed_table("answers", ANSWER_SCHEMA, ANSWER_KEY, needs="answer")
         self.quarantine = self.keyed_table(
             "quarantine",
             "kind string, log_id string, seq bigint, line string, reason string",
@@ -39,9 +40,11 @@ class Outputs:
         """Open a table that only grows."""
         return AppendTable(self.spark, self.path(name), schema, partition_by)
 
-    def keyed_table(self, name: str, schema: str | StructType, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: str | StructType, key: Sequence[str], needs: str | None = None
+    ) -> KeyedTable:
         """Open a table with one current row per key."""
-        return KeyedTable(self.spark, self.path(name), schema, key)
+        return KeyedTable(self.spark, self.path(name), schema, key, needs)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the newest edition of a named output, and return the stored rows."""

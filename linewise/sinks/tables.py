@@ -5,6 +5,7 @@ name and then renamed, so readers see all of it or nothing; like Spark's streami
 this needs a store with atomic renames. A write costs only its own rows and overwrites nothing.
 """
 
+import threading
 import time
 import uuid
 from collections.abc import Sequence
@@ -18,16 +19,21 @@ from linewise.operators.joins import hash_salt, salted_join
 from linewise.operators.keyed import latest_per_key
 from linewise.sources.streams import file_stream
 
-# A job that keeps reading a keyed table of its own compacts it after this many commits.
+# A keyed table is compacted once a read has to merge more commits than this.
 COMMITS_PER_COMPACTION = 32
 
-_BATCH, _COMPACTED = "batch", "compacted"
+# The second tag sorts after all others, which are ``batch`` or hexadecimal.
+_BATCH, _COMPACTED = "batch", "then-compacted"
 
 
 def _commit_name(version: int, tag: str) -> str:
     return f"commit={version:018d}-{tag}"
 
 
+def _version_of(commit_name: str) -> int:
+    return int(commit_name.removeprefix("commit=").partition("-")[0])
+
+
 class _Table:
     """A folder of commits. Rows are cast to ``schema`` by column name as they are written.
 
@@ -48,9 +54,12 @@ class _Table:
         self._partition_by = list(partition_by)
         self._format = file_format
         self._newest: int | None = None
+        # The threads that share a table see its commits appear in the order of their versions.
+        self._turn, self._compacting = threading.RLock(), threading.Lock()
 
     def _commits(self) -> list[str]:
-        return Folder(self.spark, self.path).names()
+        with self._turn:
+            return Folder(self.spark, self.path).names()
 
     def _next_version(self) -> int:
         """Number a commit by the clock, yet above all those found at the first write."""
@@ -64,8 +73,10 @@ class _Table:
         staging = f"{self.path}/_{attempt}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         typed.write.save(staging, self._format, partitionBy=self._partition_by)
-        name = _commit_name(self._next_version() if version is None else version, tag or attempt)
-        Folder(self.spark, staging).publish_as(Folder(self.spark, f"{self.path}/{name}"))
+        with self._turn:
+            version = self._next_version() if version is None else version
+            name = _commit_name(version, tag or attempt)
+            Folder(self.spark, staging).publish_as(Folder(self.spark, f"{self.path}/{name}"))
 
     def _read(self, commits: Sequence[str]) -> DataFrame:
         """Read some commits, each row with its commit's ``version``."""
@@ -82,11 +93,12 @@ class _Table:
 
     def versions(self) -> list[int]:
         """List the version numbers of the commits, oldest first."""
-        return [int(name.removeprefix("commit=").partition("-")[0]) for name in self._commits()]
+        return [_version_of(name) for name in self._commits() if not name.endswith(_COMPACTED)]
 
-    def history(self) -> DataFrame:
-        """Return every row that was written, with the ``version`` of its commit."""
-        return self._read([name for name in self._commits() if not name.endswith(_COMPACTED)])
+    def history(self, after: int = -1) -> DataFrame:
+        """Return every row that was written after a version, with its own ``version``."""
+        written = (name for name in self._commits() if not name.endswith(_COMPACTED))
+        return self._read([name for name in written if _version_of(name) > after])
 
 
 class AppendTable(_Table):
@@ -130,38 +142,48 @@ class AppendTable(_Table):
 class KeyedTable(_Table):
     """A table with one current row per key. Writers that use different keys may share it.
 
-    An upsert appends the changed rows, and a read picks each key's newest row.
+    An upsert appends the changed rows, and a read picks each key's newest row. A row with a null
+    in the column ``needs``, if one is named, removes its key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        key: Sequence[str],
+        needs: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
-        self.key = list(key)
+        self.key, self._needs = list(key), needs
 
     def _live_commits(self) -> list[str]:
         commits = self._commits()
         bases = [index for index, name in enumerate(commits) if name.endswith(_COMPACTED)]
         return commits[max(bases, default=0) :]
 
+    def _current(self, commits: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        rows = self._read(commits)
+        if only is not None:
+            rows = salted_join(rows, only, only.columns, hash_salt(*self.key), "semi")
+        if len(commits) > 1:
+            rows = latest_per_key(rows, self.key, "version")
+        return (rows.dropna(subset=self._needs) if self._needs else rows).select(*self.schema.names)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, which must differ in their keys."""
         self._commit(rows)
+        self.compact(above=COMMITS_PER_COMPACTION)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or those that match a row of ``only`` on some key columns."""
-        commits = self._live_commits()
-        rows = self._read(commits)
-        if only is not None:
-            rows = salted_join(rows, only, only.columns, hash_salt(*self.key), "semi")
-        if len(commits) > 1:
-            rows = latest_per_key(rows, self.key, "version")
-        return rows.select(*self.schema.names)
+        return self._current(self._live_commits(), only)
 
     def compact(self, above: int = 1) -> None:
         """Store the current rows as one commit, if a read has to merge more than ``above``.
 
-        Later reads start at that commit. Call this only while nothing else writes to the table.
+        Later reads start there. It takes the last merged version, so newer writes stay above it.
         """
-        if len(self._live_commits()) > above:
-            self._commit(self.read(), tag=_COMPACTED)
+        with self._compacting:
+            if len(commits := self._live_commits()) > above:
+                self._commit(self._current(commits), _version_of(commits[-1]), _COMPACTED)

@@ -63,7 +63,8 @@ def scan_text_files(spark: SparkSession, folder: str, limit: int = WHOLE_FILE_BY
 
 def watch_text_files(spark: SparkSession, folder: str, limit: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Stream ``scan_text_files``: each new file, which must appear whole, falls in one batch."""
-    readers = [file_stream(spark).option("maxBytesPerTrigger", batch_bytes(spark)) for _ in range(2)]
+    size = batch_bytes(spark)
+    readers = [file_stream(spark).option("maxBytesPerTrigger", size) for _ in range(2)]
     return _scan(readers[0], folder, True, limit).union(_scan(readers[1], folder, False, limit))
 
 
@@ -76,7 +77,8 @@ def _number_splits(lines: DataFrame) -> DataFrame:
 
     # This is one row per large file, and so a part of the listing that Spark holds here anyway.
     uris = [row.uri for row in lines.where(F.col("split") == 0).select("uri").distinct().collect()]
-    starts = concurrently(spark, [partial(first_bytes, spark, uri, len(codecs.BOM_UTF8)) for uri in uris])
+    reads = [partial(first_bytes, spark, uri, len(codecs.BOM_UTF8)) for uri in uris]
+    starts = concurrently(spark, reads)
     marked = [uri for uri, start in zip(uris, starts, strict=True) if start == codecs.BOM_UTF8]
     if not marked:
         return numbered.select("uri", "seq", "text")
@@ -127,6 +129,7 @@ def hidden_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
 def empty_files(spark: SparkSession, folder: str, skip: Collection[str]) -> list[tuple[str, str]]:
     """List, as (kind, log_id), the files that give no line, outside the kinds to ``skip``."""
     root = Folder(spark, folder)
-    others = [Folder(spark, f"{root.uri}/{name}") for name in root.names() if unquote(name) not in skip]
+    names = [name for name in root.names() if unquote(name) not in skip]
+    others = [Folder(spark, f"{root.uri}/{name}") for name in names]
     prefix = f"{root.uri}/"
     return [_kind_and_log(uri.removeprefix(prefix)) for one in others for uri in one.empty_files()]

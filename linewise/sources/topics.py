@@ -1,4 +1,4 @@
-"""Message topics that carry numbered lines: on a Kafka cluster, or in a folder.
+"""Message topics that carry numbered lines and their answers: on a Kafka cluster, or in a folder.
 
 Both hold records of ``topic``, binary ``key`` and ``value``, and ``headers``.
 """
@@ -19,7 +19,8 @@ from linewise.functions.text import matches
 from linewise.sinks.tables import AppendTable
 
 RECORD_SCHEMA = f"topic string, key binary, value binary, headers {HEADERS_TYPE}"
-SEQ_HEADER = "seq"
+SEQ_HEADER, LABEL_HEADER, VERSION_HEADER = "seq", "label", "version"
+ANSWER_TOPIC = "answers"
 TOPIC_PREFIX = "lines-"
 ALL_LINE_TOPICS = f"{TOPIC_PREFIX}.*"
 
@@ -63,6 +64,9 @@ class FolderTopics:
         return self._table.stream().where(matches(F.col("topic"), pattern))
 
 
+Topics = KafkaTopics | FolderTopics
+
+
 def lines_to_records(lines: DataFrame) -> DataFrame:
     """Address each line to the topic of its ``kind``, keyed by log, with its number in a header."""
     headers = F.array(
@@ -85,3 +89,28 @@ def records_to_lines(records: DataFrame) -> DataFrame:
         first_header_text(F.col("headers"), SEQ_HEADER).try_cast("long").alias("seq"),
         F.col("value").cast("string").alias("line"),
     )
+
+
+def answers_to_records(answers: DataFrame) -> DataFrame:
+    """Address each answer to the answer topic, keyed by log, with label and version in headers."""
+    headers = F.array(
+        header(MESSAGE_ID, message_id("log_id", "label", "version")),
+        header(LABEL_HEADER, F.col("label")),
+        header(VERSION_HEADER, F.col("version").cast("string")),
+    )
+    return answers.select(
+        F.lit(ANSWER_TOPIC).alias("topic"),
+        F.col("log_id").cast("binary").alias("key"),
+        F.col("answer").cast("binary").alias("value"),
+        headers.alias("headers"),
+    )
+
+
+def records_to_answers(records: DataFrame) -> DataFrame:
+    """Undo ``answers_to_records``, with the version as ``published``; a null answer withdraws."""
+    return records.select(
+        F.col("key").cast("string").alias("log_id"),
+        first_header_text(F.col("headers"), LABEL_HEADER).alias("label"),
+        F.col("value").cast("string").alias("answer"),
+        first_header_text(F.col("headers"), VERSION_HEADER).try_cast("long").alias("published"),
+    )

@@ -7,6 +7,7 @@ from linewise.functions.numbers import sum_or_zero
 from linewise.logs import amounts
 from linewise.logs.amounts import AMOUNT
 from linewise.logs.kind import BY_LINE, LINE, LOG
+from linewise.logs.parameters import DEFAULTS, Parameters
 from linewise.operators.blocks import BLOCK, distinct_in_blocks
 from linewise.operators.keyed import latest_per_key
 from linewise.operators.segments import segment_by_delimiter
@@ -89,8 +90,10 @@ def summarize_stage(job: StreamJob, updates: DataFrame) -> KeyedTable:
     return job.upsert("stage_summaries", summaries, LOG)
 
 
-def keep_top_segments(job: StreamJob, lines: DataFrame) -> KeyedTable:
-    """Keep ``amounts.summarize`` current. A log's carry is its digest of at most five entries."""
+def keep_top_segments(
+    job: StreamJob, lines: DataFrame, parameters: Parameters = DEFAULTS
+) -> KeyedTable:
+    """Keep ``amounts.summarize`` current. A log's carry is its digest of a few entries."""
     summaries = Summaries(
         job,
         AMOUNT,
@@ -101,13 +104,13 @@ def keep_top_segments(job: StreamJob, lines: DataFrame) -> KeyedTable:
         return carries.select(*LOG, F.inline("digest"))
 
     def advance(new: DataFrame, carried: DataFrame, _: int) -> DataFrame:
-        digests = amounts.block_digests(amounts.distinct_entries(new)).drop(BLOCK)
-        merged = amounts.merge_digests(digests.unionByName(unpack(carried)))
+        quarantine_rejected(job, AMOUNT, new)
+        digests = amounts.block_digests(amounts.distinct_entries(new), parameters).drop(BLOCK)
+        merged = amounts.merge_digests(digests.unionByName(unpack(carried)), parameters)
         return amounts.pack_digests(merged, LOG)
 
     def publish(carries: DataFrame, _: int) -> None:
-        summaries.upsert(amounts.summarize_digest(unpack(carries)))
+        summaries.upsert(amounts.summarize_digest(unpack(carries), parameters))
 
     carry_along_logs(job, "top_segments", lines, f"digest {amounts.DIGEST_TYPE}", advance, publish)
-    quarantine_rejected(job, AMOUNT, lines)
     return summaries.table

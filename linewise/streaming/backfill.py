@@ -23,6 +23,7 @@ _DEFAULT_MIN_SLICES = 2
 
 # Every state store costs a few files per batch, so small inputs get fewer than the session has.
 _INPUT_BYTES_PER_STATE_STORE = 1 << 20
+
 _LOG_SHARES = 1 << 20
 
 
@@ -61,7 +62,7 @@ class Backfill(StreamJob):
             int(spark.conf.get("spark.sql.shuffle.partitions")),
             max(sizes.values()) // _INPUT_BYTES_PER_STATE_STORE + 2,
         )
-        super().__init__(spark, output, state_partitions=state_partitions, paced=False)
+        super().__init__(spark, output, state_partitions=state_partitions, is_live=False)
         min_slices = int(spark.conf.get(MIN_SLICES_SETTING, str(_DEFAULT_MIN_SLICES)))
 
         def replay(name: str) -> Replay:

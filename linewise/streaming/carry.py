@@ -13,7 +13,6 @@ this would not hold under ``availableNow``, which fixes its input in advance.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +78,6 @@ def carry_across_batches(
     carry: Carry,
     advance: Advance,
     publish: BatchAction | None = None,
-    interval: timedelta | None = None,
 ) -> None:
     """Start a query that processes each batch together with the carries of its keys.
 
@@ -91,7 +89,6 @@ def carry_across_batches(
         advance: Takes the batch's rows, the earlier carries of its keys and the batch id, and
             returns new carries, at most one per key. Keys that it leaves out keep theirs.
         publish: Takes the new carries, once stored, and the batch id.
-        interval: The time between batches.
     """
     fields = StructType.fromDDL(carry.schema)
     schema = StructType(list(stream.select(*carry.keys).schema))
@@ -123,4 +120,4 @@ def carry_across_batches(
             publish(changed.select(*carry.keys, "carry.*"), batch_id)
 
     both = stream.unionByName(_look_up(stream, stored.stream(), carry), allowMissingColumns=True)
-    job.for_each_batch(name, both, process, "update", interval)
+    job.for_each_batch(name, both, process, "update")

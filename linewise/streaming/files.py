@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from linewise.logs.analysis import analyse_all, file_reporter
+from linewise.logs.parameters import DEFAULTS, Parameters
 from linewise.session import cached, settings
 from linewise.sinks.tables import KeyedTable
 from linewise.sources.text_files import SMALL_FILE_SETTINGS, number_lines, watch_text_files
@@ -13,7 +14,9 @@ from linewise.streaming.job import StreamJob
 _LISTING_INTERVAL = timedelta(minutes=1)
 
 
-def watch_folder(job: StreamJob, folder: str, rules: DataFrame) -> KeyedTable:
+def watch_folder(
+    job: StreamJob, folder: str, rules: DataFrame, parameters: Parameters = DEFAULTS
+) -> KeyedTable:
     """Analyse each new file by its kind, and keep the shared answers current.
 
     A file is a whole log, so no state is needed beyond Spark's record of the files it has read.
@@ -21,7 +24,7 @@ def watch_folder(job: StreamJob, folder: str, rules: DataFrame) -> KeyedTable:
 
     def analyse_batch(scanned: DataFrame, _: int) -> None:
         with cached(scanned):
-            analyse_all(number_lines(scanned, folder), rules, job.outputs)
+            analyse_all(number_lines(scanned, folder), rules, job.outputs, parameters)
 
     with settings(job.spark, SMALL_FILE_SETTINGS):
         job.for_each_batch("text_files", watch_text_files(job.spark, folder), analyse_batch)

@@ -22,12 +22,12 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STARTING = threading.Lock()
 
 
-def _default_settings(spark: SparkSession, folder: str, paced: bool) -> dict[str, str]:
+def _default_settings(spark: SparkSession, folder: str, is_live: bool) -> dict[str, str]:
     """Choose settings for new queries, except those that the session has set itself."""
     # A file source looks up the files of each batch again, by default in one task per file.
     n_cores = str(spark.sparkContext.defaultParallelism)
     chosen = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores}
-    if paced:
+    if is_live:
         # An idle query would otherwise list its folders a hundred times a second.
         chosen["spark.sql.streaming.pollingDelay"] = "250ms"
     if not is_local(spark):
@@ -50,7 +50,11 @@ class StreamJob:
         folder: Holds the checkpoints and tables; a new one in the shared folder by default.
         state_partitions: How many state stores a new query gets, if not the session's number of
             shuffle partitions. A checkpoint keeps the number it began with.
-        paced: Whether queries wait for their publishing interval. A backfill need not.
+        is_live: Whether the job mostly waits for input, and so should look for it less often.
+
+    Attributes:
+        answers: Where queries put labelled answers: the shared table, unless ``pace_answers`` has
+            put another in front of it.
     """
 
     def __init__(
@@ -59,16 +63,16 @@ class StreamJob:
         folder: str | None = None,
         *,
         state_partitions: int | None = None,
-        paced: bool = True,
+        is_live: bool = True,
     ) -> None:
         self.spark = spark
         self.outputs = Outputs(spark, folder)
+        self.answers = self.outputs.answers
         self.queries: dict[str, StreamingQuery] = {}
         self._periodic: dict[str, Callable[[], None]] = {}
         self._periodic_turn = threading.Lock()
         self._is_stopping = False
-        self._paced = paced
-        self._settings = _default_settings(spark, self.outputs.folder, paced)
+        self._settings = _default_settings(spark, self.outputs.folder, is_live)
         if state_partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
 
@@ -88,7 +92,7 @@ class StreamJob:
     ) -> None:
         """Start a query that hands each batch and its id to an action, which may be repeated."""
         writer = stream.writeStream.outputMode(mode).foreachBatch(action)
-        if interval and (self._paced or name in self._periodic):
+        if interval:
             writer = writer.trigger(processingTime=f"{micros(interval)} microseconds")
         with _STARTING, settings(self.spark, self._settings):
             checkpoints = self.outputs.path(f"checkpoints/{name}")
@@ -100,9 +104,11 @@ class StreamJob:
         self.for_each_batch(name, stream, table.append_batch)
         return table
 
-    def upsert(self, name: str, stream: DataFrame, key: Sequence[str]) -> KeyedTable:
-        """Upsert the changed rows of a streaming aggregate into a table."""
-        table = self.outputs.keyed_table(name, stream.schema, key)
+    def upsert(
+        self, name: str, stream: DataFrame, key: Sequence[str], needs: str | None = None
+    ) -> KeyedTable:
+        """Upsert the changed rows of a streaming aggregate into a ``KeyedTable``."""
+        table = self.outputs.keyed_table(name, stream.schema, key, needs)
         self.for_each_batch(name, stream, lambda rows, _: table.upsert(rows), "update")
         return table
 

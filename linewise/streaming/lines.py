@@ -1,6 +1,5 @@
 """What the streaming analyses of line logs share: carries, summaries and the quarantine."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,15 +19,14 @@ def carry_along_logs(
     schema: str,
     advance: Advance,
     publish: BatchAction | None = None,
-    interval: timedelta | None = None,
 ) -> None:
     """Apply ``carry_across_batches`` to lines that arrive in ``seq`` order within each log.
 
-    A line that comes in a later batch than its successor is taken for a copy, so a feed that is
+    A line that comes in a later batch than its successor is set aside, so a feed that is
     out of order must first pass through ``reorder.release_in_order``.
     """
     carry = Carry(LOG, schema, order="seq")
-    carry_across_batches(job, name, lines.select(*LINE, "line"), carry, advance, publish, interval)
+    carry_across_batches(job, name, lines.select(*LINE, "line"), carry, advance, publish)
 
 
 class Summaries:
@@ -36,7 +34,7 @@ class Summaries:
 
     def __init__(self, job: StreamJob, kind: LogKind, schema: str | StructType) -> None:
         self._kind = kind
-        self._answers = job.outputs.answers
+        self._answers = job.answers
         self.table = job.outputs.keyed_table(f"{kind.name}_summaries", schema, LOG)
 
     def upsert(self, summary: DataFrame) -> None:
@@ -59,9 +57,5 @@ def keep_summaries(job: StreamJob, kind: LogKind, summaries: DataFrame) -> Keyed
 
 
 def quarantine_rejected(job: StreamJob, kind: LogKind, lines: DataFrame) -> None:
-    """Upsert a stream's rejected lines into the quarantine."""
-    job.for_each_batch(
-        f"{kind.name}_quarantine",
-        kind.rejected(lines),
-        lambda rows, _: job.outputs.quarantine.upsert(rows.distinct()),
-    )
+    """Upsert a batch's rejected lines into the quarantine."""
+    job.outputs.quarantine.upsert(kind.rejected(lines).distinct())

@@ -3,12 +3,16 @@
 import pickle
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from operator import attrgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
+
+_OUTPUT_BATCH_ROWS = 4096
 
 
 def keyed_processor[State](
@@ -29,8 +33,8 @@ def keyed_processor[State](
         keys: Columns that own a state.
         order: The column by which a key's rows are sorted within a micro-batch.
         start: Makes the first state from a key's values. States must be made of built-in values.
-        step: Takes the state and a row's other columns as a named tuple, and returns the next
-            state with any number of output tuples.
+        step: Takes the state and a row's other columns as a named tuple, with None for null, and
+            returns the next state with any number of output tuples.
         schema: The output tuples' names and types, as DDL.
 
     Returns:
@@ -41,20 +45,29 @@ def keyed_processor[State](
     values = [name for name in stream.columns if name not in keys]
     record = namedtuple("Record", values)
 
+    def exact_rows(chunk: pd.DataFrame) -> Iterator[tuple]:
+        columns = [chunk[name].astype(object).mask(chunk[f"_no_{name}"], None) for name in values]
+        return map(record, *[column.tolist() for column in columns])
+
     def process(
         key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState
     ) -> Iterator[pd.DataFrame]:
         state = pickle.loads(stored.get[0]) if stored.exists else start(key)
-        rows, emitted = [], []
-        for chunk in chunks:
-            rows += map(record, *[chunk[name].tolist() for name in values])
-        for row in sorted(rows, key=attrgetter(order)):
+        emitted = []
+        for row in sorted(chain.from_iterable(map(exact_rows, chunks)), key=attrgetter(order)):
             state, results = step(state, row)
             emitted.extend((*key, *result) for result in results)
+            if len(emitted) >= _OUTPUT_BATCH_ROWS:
+                yield pd.DataFrame(emitted, columns=output_names, dtype=object)
+                emitted = []
         stored.update((pickle.dumps(state),))
         if emitted:
-            yield pd.DataFrame(emitted, columns=output_names)
+            yield pd.DataFrame(emitted, columns=output_names, dtype=object)
 
-    return stream.groupBy(*keys).applyInPandasWithState(
+    # pandas turns integers into floats if one of them is null, so nulls travel as separate flags.
+    integers = [name for name in values if isinstance(stream.schema[name].dataType, IntegralType)]
+    flagged = stream.withColumns({f"_no_{name}": F.isnull(name) for name in values})
+    filled = flagged.withColumns({name: F.zeroifnull(name) for name in integers})
+    return filled.groupBy(*keys).applyInPandasWithState(
         process, output, "state binary", "append", GroupStateTimeout.NoTimeout
     )

@@ -10,11 +10,14 @@ from linewise.functions.headers import MESSAGE_ID, first_header
 from linewise.functions.lists import largest
 from linewise.logs import records
 from linewise.logs.records import KEY, TOPIC_KEY
+from linewise.operators import sets
+from linewise.operators.blocks import Ordering
 from linewise.operators.keyed import latest_per_key
-from linewise.operators.ranking import top_k
+from linewise.operators.ranking import running_min_filter, top_k
 from linewise.session import cached, checkpoint
 from linewise.sinks.tables import AppendTable, KeyedTable
 from linewise.streaming.carry import Carry, carry_across_batches
+from linewise.streaming.gains import Gains
 from linewise.streaming.job import StreamJob
 
 
@@ -141,3 +144,43 @@ def append_matches(
 ) -> AppendTable:
     """Append each row of ``records.match_items`` once. Records must arrive in ``ts`` order."""
     return job.append(f"matches_of_{len(ids)}", records.match_items(stream, ids, band))
+
+
+def append_record_lows(job: StreamJob, stream: DataFrame) -> AppendTable:
+    """Append the amounts that set or equal their key's lowest so far, which is all a key carries.
+
+    Records must arrive in ``record_id`` order.
+    """
+    lows = job.outputs.table("record_lows", "record_id bigint, rec_key string, amount bigint")
+
+    def advance(rows: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
+        earlier = carried.select("last_seen", *KEY, "lowest", F.lit(False))
+        both = rows.withColumn("is_new", F.lit(True)).union(earlier)
+        passing = running_min_filter(both, Ordering(KEY, "record_id").fitted_to(rows), "amount")
+        lows.append_batch(passing.where("is_new"), batch_id)
+        return both.groupBy(*KEY).agg(F.min("amount").alias("lowest"))
+
+    carry = Carry(KEY, "lowest bigint", order="record_id")
+    carry_across_batches(job, "record_lows", records.keyed_amounts(stream), carry, advance)
+    return lows
+
+
+def keep_nested_keys(job: StreamJob, stream: DataFrame) -> KeyedTable:
+    """Keep ``sets.containment_join`` of the first two item topics current, in any order of arrival.
+
+    The state has a row per key and item, so a set may be of any size. A key that stops qualifying
+    leaves the table, and may come back.
+    """
+    sizes = "rec_key string, a_size bigint, b_size bigint, union_size bigint"
+    gains = Gains(job, "set_gains", sizes, KEY)
+
+    def advance(rows: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
+        tagged = rows.union(carried.select(rows.columns))
+        merged = checkpoint(sets.merge_sides(tagged, KEY, "rec_value"))
+        gains.add(sets.set_sizes(merged, KEY), batch_id, less=sets.set_sizes(carried, KEY))
+        return merged
+
+    a, b = (records.complete(records.on_topics(stream, one)) for one in records.ITEM_TOPICS[:2])
+    carry = Carry([*KEY, "rec_value"], "in_a boolean, in_b boolean")
+    carry_across_batches(job, "set_members", sets.tag_sides(a, b, KEY, "rec_value"), carry, advance)
+    return job.upsert("nested_keys", sets.relate_sizes(gains.totals(), KEY), KEY, needs="relation")

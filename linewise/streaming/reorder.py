@@ -2,6 +2,7 @@
 
 The waiting is done on two levels, so that no state value grows with the length of a log. Within
 a block, a line waits for the block's earlier lines; then the block waits for the earlier blocks.
+A line leaves the state as it is released, and only a marker per block stays.
 """
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,21 @@ def _release(queue: _Queue, row: tuple) -> tuple[_Queue, list[tuple]]:
     return (due, latest, held), released
 
 
+# The time at which a block was opened, if it has been, and the lines that wait for that.
+_Gate = tuple[int | None, list[tuple]]
+
+
+def _pass_when_open(gate: _Gate, row: tuple) -> tuple[_Gate, list[tuple]]:
+    opened_at, waiting = gate
+    if row.seq is None:
+        opened_at = row.micros
+    else:
+        waiting.append((row.seq, row.line, row.micros))
+    if opened_at is None:
+        return gate, []
+    return (opened_at, []), [(seq, line, max(micros, opened_at)) for seq, line, micros in waiting]
+
+
 def release_in_order(job: StreamJob, lines: DataFrame) -> AppendTable:
     """Append each line once its log is complete from 0 up to it; copies count once.
 
@@ -61,13 +77,14 @@ def release_in_order(job: StreamJob, lines: DataFrame) -> AppendTable:
     in_log_order = keyed_processor(
         completed, LOG, "seq", lambda _: (0, None, {}), _release, _RELEASED
     )
-    opened = job.append(
-        "opened_blocks",
-        in_log_order.select(*LOG, (seq + 1).alias("block"), F.col("micros").alias("opened_at")),
-    )
+    next_blocks = in_log_order.select(*LOG, (seq + 1).alias("block"), "micros")
+    opened = job.append("opened_blocks", next_blocks)
 
-    first_blocks = ordered.stream().where(block == 0)
-    later_blocks = ordered.stream().where(block > 0).join(opened.stream(), _BLOCK)
-    released = first_blocks.unionByName(later_blocks, allowMissingColumns=True)
-    released_ts = time_at(F.greatest("micros", "opened_at")).alias("released_ts")
+    ready = ordered.stream()
+    at_gates = opened.stream().unionByName(ready.where(block > 0), allowMissingColumns=True)
+    let_through = keyed_processor(
+        at_gates, _BLOCK, "micros", lambda _: (None, []), _pass_when_open, _RELEASED
+    )
+    released = let_through.unionByName(ready.where(block == 0))
+    released_ts = time_at(F.col("micros")).alias("released_ts")
     return job.append("released_lines", released.select(*LINE, "line", released_ts))

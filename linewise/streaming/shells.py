@@ -4,28 +4,30 @@ One query carries each log's current path and stages what every batch adds to ea
 second sums those gains, with one row of state per directory.
 """
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.functions.numbers import WIDE
 from linewise.logs import shells
 from linewise.logs.kind import BY_LINE, LOG
+from linewise.logs.parameters import DEFAULTS, Parameters
 from linewise.operators import hierarchy
-from linewise.session import cached
-from linewise.sinks.tables import COMMITS_PER_COMPACTION, KeyedTable
+from linewise.session import cached, checkpoint, concurrently
+from linewise.sinks.groups import GroupStore
+from linewise.sinks.tables import KeyedTable
+from linewise.streaming.gains import Gains
 from linewise.streaming.job import StreamJob
 from linewise.streaming.lines import Summaries, carry_along_logs
 
-USAGE_INTERVAL = timedelta(seconds=5)
-
 _DIRECTORY = [*LOG, "node"]
-_TOTALS_SCHEMA = "log_id string, node string, total bigint, n_leaves bigint"
+_TOTALS_SCHEMA = f"log_id string, node string, total {WIDE}, n_leaves bigint"
 
 
 def _changed_totals(job: StreamJob, name: str, lines: DataFrame) -> DataFrame:
     """Return the stream of changed totals. A null ``node`` says only that a log has new lines."""
-    gains = job.outputs.table(f"{name}_gains", _TOTALS_SCHEMA)
+    gains = Gains(job, f"{name}_gains", _TOTALS_SCHEMA, _DIRECTORY)
 
     def advance(new: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
         # The carried path is entered again by moves numbered up to the last line seen.
@@ -38,15 +40,11 @@ def _changed_totals(job: StreamJob, name: str, lines: DataFrame) -> DataFrame:
         events = shells.parse_events(new).unionByName(way_back, allowMissingColumns=True)
         added = hierarchy.rollup_walk(hierarchy.walk(events, BY_LINE), BY_LINE, "file_size")
         active = new.select(*LOG).distinct()
-        gains.append_batch(added.unionByName(active, allowMissingColumns=True), batch_id)
+        gains.add(added.unionByName(active, allowMissingColumns=True), batch_id)
         return hierarchy.final_paths(events, BY_LINE)
 
     carry_along_logs(job, f"{name}_paths", lines, "path array<string>", advance)
-    return (
-        gains.stream()
-        .groupBy(*_DIRECTORY)
-        .agg(F.sum("total").alias("total"), F.sum("n_leaves").alias("n_leaves"))
-    )
+    return gains.totals()
 
 
 def keep_totals(job: StreamJob, lines: DataFrame) -> KeyedTable:
@@ -55,26 +53,25 @@ def keep_totals(job: StreamJob, lines: DataFrame) -> KeyedTable:
     return job.upsert("directory_totals", changed, _DIRECTORY)
 
 
-def keep_usage(
-    job: StreamJob, lines: DataFrame, interval: timedelta = USAGE_INTERVAL
-) -> KeyedTable:
-    """Keep ``shells.summarize`` current, publishing at most once per ``interval``.
+def keep_usage(job: StreamJob, lines: DataFrame, parameters: Parameters = DEFAULTS) -> KeyedTable:
+    """Keep ``shells.summarize`` current.
 
     A new file moves the threshold that all directories of its log are compared with, so the
-    answers of the logs that changed are worked out again from their stored totals.
+    answers of the logs that changed are worked out again. Only their stored totals are read.
     """
-    totals = job.outputs.keyed_table("usage_totals", _TOTALS_SCHEMA, _DIRECTORY)
+    stored = GroupStore(job.outputs, "usage_totals", _TOTALS_SCHEMA, LOG)
     summaries = Summaries(
         job, shells.SHELL, "log_id string, small_total bigint, delete_total bigint"
     )
 
     def publish(changed: DataFrame, _: int) -> None:
         with cached(changed):
-            totals.upsert(changed.where(F.col("node").isNotNull()))
             logs = changed.select(*LOG).distinct()
-            summaries.upsert(shells.summarize_totals(logs, totals.read(only=logs)))
-        totals.compact(above=COMMITS_PER_COMPACTION)
+            unchanged = stored.read(only=logs).join(changed, _DIRECTORY, "anti")
+            totals = checkpoint(changed.where(F.col("node").isNotNull()).unionByName(unchanged))
+            summary = shells.summarize_totals(logs, totals, parameters)
+            writes = [partial(stored.replace, totals), partial(summaries.upsert, summary)]
+            concurrently(job.spark, writes)
 
-    changes = _changed_totals(job, "usage", lines)
-    job.for_each_batch("shell_summaries", changes, publish, "update", interval)
+    job.for_each_batch("shell_summaries", _changed_totals(job, "usage", lines), publish, "update")
     return summaries.table

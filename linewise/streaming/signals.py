@@ -1,36 +1,39 @@
 """Markers in signal logs, reported as they appear. Lines must arrive in ``seq`` order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.logs.kind import BY_LINE, LOG
-from linewise.logs.signals import MARKER_LENGTHS, SIGNAL
+from linewise.logs.parameters import DEFAULTS, Parameters
+from linewise.logs.signals import signal_kind
 from linewise.operators.symbols import first_run_end, tile_text
 from linewise.sinks.tables import AppendTable
 from linewise.streaming.job import StreamJob
 from linewise.streaming.lines import carry_along_logs
 
 _MARKERS = "array<struct<n:int,end_pos:bigint>>"
-_TAIL_LENGTH = max(MARKER_LENGTHS) - 1
 
 
-def _search(lines: DataFrame, carried: DataFrame, _: int) -> DataFrame:
+def _search(lengths: list[int], lines: DataFrame, carried: DataFrame, _: int) -> DataFrame:
     """Search new lines behind each log's carried ``tail``, which begins at ``tail_start``."""
+    tail_length = max(lengths) - 1
     tails = carried.select(*LOG, F.col("last_seen").alias("seq"), F.col("tail").alias("line"))
     searched = (
-        tile_text(lines.unionByName(tails), BY_LINE, "line", overlap=_TAIL_LENGTH)
+        tile_text(lines.unionByName(tails), BY_LINE, "line", overlap=tail_length)
         .groupBy(*LOG)
         .agg(
             F.max(F.col("start") + F.length("text")).alias("length"),
-            F.max_by(F.right("text", F.lit(_TAIL_LENGTH)), "own_start").alias("tail"),
-            F.array(*[first_run_end(n) for n in MARKER_LENGTHS]).alias("ends"),
+            F.max_by(F.right("text", F.lit(tail_length)), "own_start").alias("tail"),
+            F.array(*[first_run_end(n) for n in lengths]).alias("ends"),
         )
         .join(carried.select(*LOG, F.struct("tail_start", "found").alias("earlier")), LOG, "left")
     )
     offset = F.zeroifnull("earlier.tail_start")
     found = F.coalesce("earlier.found", F.array().cast("array<int>"))
     markers = F.zip_with(
-        F.lit(list(MARKER_LENGTHS)),
+        F.lit(lengths),
         "ends",
         lambda n, end: F.struct(n.alias("n"), (offset + end).alias("end_pos")),
     )
@@ -46,15 +49,18 @@ def _search(lines: DataFrame, carried: DataFrame, _: int) -> DataFrame:
     )
 
 
-def report_markers(job: StreamJob, lines: DataFrame) -> AppendTable:
+def report_markers(
+    job: StreamJob, lines: DataFrame, parameters: Parameters = DEFAULTS
+) -> AppendTable:
     """Append each row of ``signals.summarize`` once, in the batch that completes its run."""
     markers = job.outputs.table("signal_markers", "log_id string, n int, end_pos bigint")
 
     def publish(carries: DataFrame, batch_id: int) -> None:
         news = carries.select(*LOG, F.inline("news"))
         markers.append_batch(news, batch_id)
-        job.outputs.answers.upsert(SIGNAL.label(news))
+        job.answers.upsert(signal_kind(parameters).label(news).dropna())
 
     schema = f"tail string, tail_start bigint, found array<int>, news {_MARKERS}"
-    carry_along_logs(job, "signal_markers", lines, schema, _search, publish)
+    search = partial(_search, sorted(set(parameters.run_lengths)))
+    carry_along_logs(job, "signal_markers", lines, schema, search, publish)
     return markers

@@ -1,70 +1,100 @@
 """Analyses that only add up lines, kept current. Lines may arrive in any order, however late."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.functions.numbers import floor_div
 from linewise.logs import packs, ranges, rounds
-from linewise.logs.kind import LINE, LOG
+from linewise.logs.kind import BY_LINE, LINE, LOG, LogKind
+from linewise.operators.blocks import BLOCK, with_block
 from linewise.session import checkpoint
 from linewise.sinks.tables import KeyedTable
 from linewise.streaming.carry import Carry, carry_across_batches
+from linewise.streaming.gains import Gains
 from linewise.streaming.job import StreamJob
 from linewise.streaming.lines import keep_summaries, quarantine_rejected
 
+_WORD_BITS = 64
 
-def drop_copies(lines: DataFrame, memory: timedelta | None = None) -> DataFrame:
-    """Pass each line once, remembering its number for ever or for ``memory`` after its arrival.
 
-    A limit bounds the state. It runs on the time of arrival, so no line is ever dropped as late.
+def sum_new_lines(
+    job: StreamJob,
+    name: str,
+    lines: DataFrame,
+    gains: Gains,
+    tally: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Count each line once, however often and late it comes, and return the stream of totals.
+
+    The state is one bitmap of the line numbers seen per log and block. ``tally`` takes a batch's
+    lines that are not in it, copies included, and returns what they add to the ``gains``.
     """
-    if memory is None:
-        return lines.dropDuplicates(LINE)
-    return (
-        lines.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", f"{memory.total_seconds()} seconds")
-        .dropDuplicatesWithinWatermark(LINE)
-        .drop("arrived_at")
-    )
-
-
-def keep_rule_scores(
-    job: StreamJob, lines: DataFrame, rules: DataFrame, memory: timedelta | None = None
-) -> KeyedTable:
-    """Keep ``rounds.summarize`` current; for ``memory`` see ``drop_copies``."""
-    quarantine_rejected(job, rounds.ROUND, lines)
-    codes = drop_copies(rounds.read_codes(lines), memory)
-    return keep_summaries(job, rounds.ROUND, rounds.total_scores(codes, rules))
+    place = [*BY_LINE.block_keys, "word"]
+
+    def advance(rows: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("seq", F.lit(_WORD_BITS)))
+        marked = rows.withColumns({"word": floor_div(F.col("seq"), _WORD_BITS), "bit": bit})
+        seen = carried.select(*BY_LINE.block_keys, F.inline("seen"))
+        is_new = F.col("bit").bitwiseAND(F.zeroifnull("bits")) == 0
+        gains.add(tally(marked.join(seen, place, "left").where(is_new)), batch_id)
+        return (
+            seen.union(marked.select(*place, "bit"))
+            .groupBy(*place)
+            .agg(F.bit_or("bits").alias("bits"))
+            .groupBy(*BY_LINE.block_keys)
+            .agg(F.collect_list(F.struct("word", "bits")).alias("seen"))
+        )
+
+    carry = Carry([*LOG, BLOCK], "seen array<struct<word:bigint,bits:bigint>>")
+    in_blocks = with_block(lines.select(*LINE, "line"), BY_LINE)
+    carry_across_batches(job, name, in_blocks, carry, advance)
+    return gains.totals()
 
 
-def keep_pair_counts(
-    job: StreamJob, lines: DataFrame, memory: timedelta | None = None
+def _keep_sums(
+    job: StreamJob, kind: LogKind, lines: DataFrame, summarize: Callable[[DataFrame], DataFrame]
 ) -> KeyedTable:
-    """Keep ``ranges.summarize`` current; for ``memory`` see ``drop_copies``."""
-    quarantine_rejected(job, ranges.RANGE, lines)
-    relations = drop_copies(ranges.relate(lines), memory)
-    return keep_summaries(job, ranges.RANGE, ranges.count_relations(relations))
+    def tally(new: DataFrame) -> DataFrame:
+        quarantine_rejected(job, kind, new)
+        return summarize(new)
 
+    gains = Gains(job, f"{kind.name}_gains", summarize(lines).schema, LOG)
+    return keep_summaries(job, kind, sum_new_lines(job, f"{kind.name}_seen", lines, gains, tally))
 
-def keep_item_weights(job: StreamJob, lines: DataFrame) -> KeyedTable:
-    """Keep ``packs.summarize`` current.
 
-    One query carries the letters of each group and stages what every batch adds to a log's
-    weights; a second sums those gains.
-    """
-    weights = ["halves_weight", "groups_weight"]
-    gains = job.outputs.table(
-        "pack_gains", "log_id string, halves_weight bigint, groups_weight bigint"
-    )
+def keep_rule_scores(job: StreamJob, lines: DataFrame, rules: DataFrame) -> KeyedTable:
+    """Keep ``rounds.summarize`` current."""
+    return _keep_sums(job, rounds.ROUND, lines, partial(rounds.summarize, rules=rules))
+
+
+def keep_pair_counts(job: StreamJob, lines: DataFrame) -> KeyedTable:
+    """Keep ``ranges.summarize`` current."""
+    return _keep_sums(job, ranges.RANGE, lines, ranges.summarize)
+
+
+def keep_item_weights(job: StreamJob, lines: DataFrame) -> KeyedTable:
+    """Keep ``packs.summarize`` current; each group of lines carries its letters."""
+    schema = "log_id string, halves_weight bigint, groups_weight bigint"
+    gains = Gains(job, "pack_gains", schema, LOG)
 
     def advance(slots: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
         groups = checkpoint(packs.merge_slots(slots.union(carried.select(*slots.columns))))
-        replaced = packs.weigh_groups(carried).withColumns({name: -F.col(name) for name in weights})
-        gains.append_batch(packs.weigh_groups(groups).unionByName(replaced), batch_id)
+        gains.add(packs.weigh_groups(groups), batch_id, less=packs.weigh_groups(carried))
         return groups
 
     carry = Carry(packs.GROUP, ", ".join(f"{name} bigint" for name in packs.SLOT_COLUMNS))
     carry_across_batches(job, "pack_groups", packs.fill_slots(lines), carry, advance)
-    totals = gains.stream().groupBy(*LOG).agg(*[F.sum(name).alias(name) for name in weights])
-    return keep_summaries(job, packs.PACK, totals)
+    return keep_summaries(job, packs.PACK, gains.totals())
+
+
+def keep_line_counts(job: StreamJob, lines: DataFrame) -> KeyedTable:
+    """Keep each log's number of different lines, ``n_lines``, current."""
+
+    def count(new: DataFrame) -> DataFrame:
+        return new.groupBy(*LOG).agg(F.count_distinct("seq").alias("n_lines"))
+
+    gains = Gains(job, "line_gains", "log_id string, n_lines bigint", LOG)
+    return job.upsert("line_counts", sum_new_lines(job, "lines_seen", lines, gains, count), LOG)

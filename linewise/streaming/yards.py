@@ -1,78 +1,96 @@
 """The stacks of yard logs, kept current. Each log's lines must arrive in ``seq`` order.
 
-A site's carry is its drawing so far until the empty line comes, and its stacks from then on.
+A site's carry is its drawing so far until the empty line comes. From then on it is the site's
+stacks, or just their heights where no item is asked for.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.logs import yards
-from linewise.logs.kind import BY_LINE, LINE, LOG, for_every_log
+from linewise.logs.kind import BY_LINE, LINE, LOG
 from linewise.operators import inventory
+from linewise.operators.heights import HEIGHTS_TYPE, track_heights
 from linewise.session import checkpoint
-from linewise.sinks.tables import COMMITS_PER_COMPACTION, AppendTable, KeyedTable
-from linewise.streaming.job import StreamJob
+from linewise.sinks.tables import AppendTable, KeyedTable
+from linewise.streaming.job import BatchAction, StreamJob
 from linewise.streaming.lines import Summaries, carry_along_logs
 
-PUBLISH_INTERVAL = timedelta(seconds=3)
-
-_STACKS = "stacks array<struct<move_mode:string,location:int,items:array<string>>>"
-_CARRY = f"preamble array<struct<seq:bigint,line:string>>, {_STACKS}"
-
-
-def _advance(lines: DataFrame, carried: DataFrame, _: int) -> DataFrame:
-    loaded = carried.where(F.col("stacks").isNotNull())
-    # A loaded site's past is one empty line, after which no drawing row counts any more.
-    past = carried.select(*LOG, F.inline("preamble")).union(
-        loaded.select(*LOG, "last_seen", F.lit(""))
-    )
-    sites = checkpoint(
-        yards.read_preambles(lines.select(*LINE, "line").union(past))
-        .join(loaded.select(*LOG, F.col("stacks").alias("carried")), LOG, "left")
-        .withColumn("stacks", F.coalesce("carried", "stacks"))
-    )
-    is_loaded = F.col("as_of").isNotNull()
-    transfers = yards.parse_transfers(lines)
-    replayed = inventory.replay_transfers(sites.where(is_loaded), transfers, BY_LINE).stock
-    waiting = for_every_log(lines, sites).where(~is_loaded).select(*LOG, "preamble")
-    return replayed.unionByName(waiting, allowMissingColumns=True)
-
-
-def keep_tops(
-    job: StreamJob, lines: DataFrame, interval: timedelta = PUBLISH_INTERVAL
-) -> KeyedTable:
-    """Keep ``yards.summarize`` current, publishing once per ``interval``."""
+SNAPSHOT_INTERVAL = timedelta(seconds=3)
+
+_STATE_TYPES = {
+    "stacks": "array<struct<move_mode:string,location:int,items:array<string>>>",
+    "heights": HEIGHTS_TYPE,
+}
+
+
+def _carry_sites(
+    job: StreamJob,
+    lines: DataFrame,
+    state: str,
+    apply: Callable[[DataFrame, DataFrame], DataFrame],
+    publish: BatchAction,
+) -> None:
+    """Carry each site's column ``state``, to which ``apply`` applies a batch's transfers."""
+
+    def advance(new: DataFrame, carried: DataFrame, _: int) -> DataFrame:
+        loaded = carried.where(F.col(state).isNotNull())
+        # A loaded site's past is one empty line, after which no drawing row counts any more.
+        past = carried.select(*LOG, F.inline("preamble")).union(
+            loaded.select(*LOG, "last_seen", F.lit(""))
+        )
+        sites = checkpoint(
+            inventory.with_heights(yards.read_preambles(new.select(*LINE, "line").union(past)))
+            .join(loaded.select(*LOG, F.col(state).alias("carried")), LOG, "left")
+            .select(*LOG, "preamble", "as_of", F.coalesce("carried", state).alias(state))
+        )
+        is_loaded = F.col("as_of").isNotNull()
+        waiting = sites.where(~is_loaded).select(*LOG, "preamble")
+        applied = apply(sites.where(is_loaded), yards.parse_transfers(new))
+        return applied.unionByName(waiting, allowMissingColumns=True)
+
+    schema = f"preamble array<struct<seq:bigint,line:string>>, {state} {_STATE_TYPES[state]}"
+    carry_along_logs(job, f"yard_{state}", lines, schema, advance, publish)
+
+
+def keep_tops(job: StreamJob, lines: DataFrame) -> KeyedTable:
+    """Keep ``yards.summarize`` current."""
     summaries = Summaries(job, yards.YARD, "log_id string, tops_single string, tops_block string")
-
-    def publish(sites: DataFrame, _: int) -> None:
-        summaries.upsert(yards.summarize_stock(sites))
-
-    carry_along_logs(job, "yard_tops", lines, _CARRY, _advance, publish, interval)
+    _carry_sites(
+        job,
+        lines,
+        "stacks",
+        lambda stock, transfers: inventory.replay_transfers(stock, transfers, BY_LINE),
+        lambda changed, _: summaries.upsert(yards.summarize_stock(changed)),
+    )
     return summaries.table
 
 
 def snapshot_heights(
-    job: StreamJob, lines: DataFrame, interval: timedelta = PUBLISH_INTERVAL
+    job: StreamJob, lines: DataFrame, interval: timedelta = SNAPSHOT_INTERVAL
 ) -> AppendTable:
     """Append the ``height`` of every stack of every site once per ``interval``, even when idle.
 
     Each commit of the returned table is one complete snapshot, stamped with ``taken_at``.
     """
-    sites = job.outputs.keyed_table("yard_stacks", f"log_id string, {_STACKS}", LOG)
+    sites = job.outputs.keyed_table("yard_heights", f"log_id string, heights {HEIGHTS_TYPE}", LOG)
     snapshots = job.outputs.table(
         "yard_snapshots", "taken_at timestamp, log_id string, location int, height int"
     )
 
-    def store(changed: DataFrame, _: int) -> None:
-        sites.upsert(changed)
-        sites.compact(above=COMMITS_PER_COMPACTION)
-
     def take_snapshot() -> None:
-        stacks = yards.list_stacks(sites.read())
-        snapshots.append(stacks.withColumn("taken_at", F.current_timestamp()))
-
-    carry_along_logs(job, "yard_stacks", lines, _CARRY, _advance, store)
+        taken_at = F.current_timestamp().alias("taken_at")
+        snapshots.append(sites.read().select(taken_at, *LOG, F.inline("heights")))
+
+    _carry_sites(
+        job,
+        lines,
+        "heights",
+        lambda loaded, transfers: track_heights(loaded, transfers, BY_LINE).heights,
+        lambda changed, _: sites.upsert(changed),
+    )
     job.every("yard_snapshots", interval, take_snapshot)
     return snapshots

@@ -34,7 +34,8 @@ def tiny_blocks(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytest.ExitCode.USAGE_ERROR)
+        advice = "Set TEST_DATA_DIR to the folder that holds sf0.01."
+        pytest.exit(advice, pytest.ExitCode.USAGE_ERROR)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

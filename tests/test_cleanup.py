@@ -18,20 +18,20 @@ def test_plan_matches_simulation(spark, data_dir):
     assert_rows(plans.cleanup_plan(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_folders", [3, 8])
-def test_plan_is_the_same_when_a_task_may_hold_only_a_few_folders(spark, max_folders):
-    rng = random.Random(max_folders)
+@pytest.mark.parametrize("n_nodes", [1, 3, 8])
+def test_plan_is_the_same_when_a_task_is_shown_only_a_few_nodes(spark, n_nodes):
+    rng = random.Random(n_nodes)
     logs = {f"log_{n}": list(enumerate(LINE_MAKERS["shell"](rng, 90))) for n in range(150)}
     lines = spark.createDataFrame(
         [(log_id, *line) for log_id, log in logs.items() for line in log],
         "log_id string, seq bigint, line string",
     )
-    plan = cleanup_plan(shells.files(lines), ["log_id"], "file_size", 10_000_000, max_folders)
+    plan = cleanup_plan(shells.files(lines), ["log_id"], "file_size", 10_000_000, n_nodes)
     assert_rows(plan, cleanup_steps(logs, 10_000_000))
 
 
 def test_equal_directories_go_in_path_order_and_the_root_is_spared(spark):
     leaves = [("disk", ["/", f"d{n:02}"], 10) for n in range(30)] + [("disk", ["/"], 500)]
     rows = spark.createDataFrame(leaves, "host string, path array<string>, size bigint")
-    plan = cleanup_plan(rows, ["host"], "size", limit=100, max_folders=12)
+    plan = cleanup_plan(rows, ["host"], "size", limit=100, n_nodes=12)
     assert_rows(plan, [("disk", n + 1, f"/d{n:02}", 10) for n in range(30)])

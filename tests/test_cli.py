@@ -30,3 +30,18 @@ def test_text_files_become_answers(spark, odd_dir, tmp_path, capsys, command):
 
     main(["answers", "--compact", *output])
     assert "|ledger|day1part1|   421|" in capsys.readouterr().out
+
+
+def test_parameters_reach_the_job(spark, odd_dir, tmp_path):
+    output = ["--output", str(tmp_path)]
+    main(["run", "first_distinct_run", odd_dir, "--run-lengths", "2", "3", *output])
+    runs = spark.read.parquet(str(tmp_path / "results" / "first_distinct_run"))
+    assert {row.n for row in runs.collect()} == {2, 3}
+
+    with pytest.raises(SystemExit, match="no parameters"):
+        main(["run", "rule_scores", odd_dir, "--disk-size", "5", *output])
+
+
+def test_following_once_ends_when_the_tables_are_used_up(spark, odd_dir, tmp_path, capsys):
+    main(["follow", odd_dir, "--once", "--tops-interval", "0.5", "--output", str(tmp_path)])
+    assert "part1" in capsys.readouterr().out

@@ -3,12 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linewise.logs import yards
 from linewise.logs.kind import BY_LINE
 from linewise.operators import inventory
-from linewise.operators.blocks import BLOCK, BLOCK_SIZE_SETTING
-from linewise.operators.heights import prove_openings
+from linewise.operators.blocks import BLOCK_SIZE_SETTING
 from linewise.plans import yards as plans
 from linewise.session import settings
 from tests import brute_force
@@ -61,27 +61,13 @@ def test_long_logs_give_the_same_result_when_shared_out(spark):
     )
 
     with settings(spark, {BLOCK_SIZE_SETTING: "100"}):
-        replayed = inventory.replay_transfers(
-            yards.load_stock(lines), yards.parse_transfers(lines), BY_LINE, blocks_per_task=2
-        )
+        inputs = yards.load_stock(lines), yards.parse_transfers(lines), BY_LINE
+        stock, shortfalls = inventory.replay_transfers(*inputs), yards.shortfalls(lines)
+        blocks = inventory.rearrangements(*inputs).withColumn("task", F.spark_partition_id())
     placed = [(*row[:2], *row[5:], row[4]) for row in brute_force.yard_inventory(logs)]
-    assert_rows(inventory.placed_items(replayed.stock, ["log_id"]), placed)
-    assert_rows(replayed.shortfalls, brute_force.yard_shortfalls(logs))
+    assert_rows(inventory.placed_items(stock, ["log_id"]), placed)
+    assert_rows(shortfalls, brute_force.yard_shortfalls(logs))
 
-
-def test_openings_are_proven_for_all_blocks_of_clean_and_of_noisy_logs(spark):
-    rng = random.Random(7)
-    blocks = []
-    for log_id, greed in [("never_short", 0), ("often_short", 0.3)]:
-        transfers = [(at, *one) for at, one in enumerate(random_transfers(rng, 6, 3000, greed))]
-        for block in range(15):
-            columns = zip(*transfers[200 * block : 200 * (block + 1)], strict=True)
-            blocks.append((log_id, block, [list(column) for column in columns]))
-    sites = [(log_id, -1, [[at, 6] for at in range(1, 5)]) for log_id in {b[0] for b in blocks}]
-
-    proven = prove_openings(
-        spark.createDataFrame(sites, "log_id string, as_of bigint, heights array<array<bigint>>"),
-        spark.createDataFrame(blocks, f"log_id string, {BLOCK} long, transfers array<array<long>>"),
-        BY_LINE,
-    )
-    assert_rows(proven.select("log_id", BLOCK), [block[:2] for block in blocks])
+    shared = blocks.groupBy("log_id").agg(F.count("*"), F.count_distinct("task"))
+    long_logs = [("never_short", 22, 4), ("often_short", 22, 4), ("seldom_short", 23, 4)]
+    assert_rows(shared.where("log_id <> 'brief'"), long_logs)

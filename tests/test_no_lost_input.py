@@ -94,7 +94,8 @@ HIDDEN = [("amount", "_b", None, None, "hidden name"), ("", ".c", None, None, "h
 def test_files_that_give_no_line_are_quarantined(spark, odd_dir, untidy_folder, run):
     outputs = Outputs(spark)
     run(untidy_folder, read_table(spark, odd_dir, "score_rules"), outputs)
-    assert_rows(outputs.quarantine.read(), [*HIDDEN, ("me mo", "empty", None, None, "unknown kind")])
+    unknown = ("me mo", "empty", None, None, "unknown kind")
+    assert_rows(outputs.quarantine.read(), [*HIDDEN, unknown])
 
 
 def test_ingesting_records_the_hidden_files(spark, untidy_folder):

@@ -2,26 +2,21 @@
 
 import random
 from collections import Counter
+from functools import reduce
 from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from linewise.functions.letters import LETTERS, letter_set, letter_set_weight
+from linewise.logs.records import FLOORED_BALANCE
 from linewise.operators.blocks import BLOCK, Earlier, Ordering, with_block, with_earlier
 from linewise.operators.folds import Fold, ordered_fold
-from linewise.operators.hierarchy import (
-    LEAF,
-    POP,
-    PUSH,
-    duplicate_subtrees,
-    resolve_paths,
-    rollup_walk,
-    walk,
-)
+from linewise.operators.hierarchy import LEAF, POP, PUSH, resolve_paths, rollup_walk, walk
 from linewise.operators.joins import broadcast_if_small, hash_salt, salted_join
 from linewise.operators.segments import top_segments
-from linewise.operators.symbols import first_distinct_runs
+from linewise.operators.subtrees import duplicate_subtrees
+from linewise.operators.symbols import first_distinct_runs, longest_distinct_run
 from tests.compare import assert_rows
 
 
@@ -68,7 +63,7 @@ def test_top_segments_for_any_k(spark, k):
     runs = groupby(amounts, lambda amount: amount is not None)
     totals = sorted((sum(run) for is_segment, run in runs if is_segment), reverse=True)
     expected = [("a", len(totals), totals[0], sum(totals[:k]))]
-    assert_rows(top_segments(entries, Ordering(["key"], "at", 60), k), expected)
+    assert_rows(top_segments(entries, Ordering(["key"], "at", 60), best=1, top=k), expected)
 
 
 @pytest.mark.parametrize("merge", [None, str.__add__])
@@ -80,6 +75,23 @@ def test_a_fold_sees_values_in_order_with_or_without_a_merge(spark, tiny_blocks,
     assert_rows(folded, [(1, LETTERS), (2, LETTERS[::2])])
 
 
+def test_the_floored_balance_keeps_three_numbers_however_often_it_is_floored(spark, tiny_blocks):
+    amounts = [5, -9, 4, 30, *[-1] * 40, 2]
+    assert reduce(FLOORED_BALANCE.step, amounts, FLOORED_BALANCE.start()) == (2, 45, 7)
+    bookings = [("k", *booking) for booking in enumerate(amounts)]
+    rows = spark.createDataFrame(bookings, ["key", "at", "amount"])
+    folded = ordered_fold(rows, Ordering(["key"], "at"), "amount", FLOORED_BALANCE)
+    assert_rows(folded, [("k", 2, 45, 7)])
+
+
+def test_the_longest_run_may_span_many_tiles_of_a_huge_alphabet(spark):
+    run = "".join(map(chr, range(0x10000, 0x10000 + 200_000)))
+    rows = [("wide", 0, f"ab{run[5]}{run}{run[9]}"), ("narrow", 0, "abab")]
+    lines = spark.createDataFrame(rows, "key string, at long, body string")
+    longest = longest_distinct_run(lines, Ordering(["key"], "at"), "body")
+    assert_rows(longest, [("wide", 200_000, 200_003, run), ("narrow", 2, 2, "ab")])
+
+
 def test_a_run_is_found_at_the_end_of_one_very_long_line(spark):
     line = "a😀" * 100_000 + "bc"
     lines = spark.createDataFrame([("k", 0, line)], "key string, at long, body string")
@@ -112,6 +124,15 @@ def test_a_file_reached_by_two_spellings_of_its_path_counts_once(spark):
     assert_rows(copies, [*holding_the_file, ("x", "/a", 2), ("z", "d", 2)])
 
 
+def test_deep_chains_are_compared_level_by_level(spark):
+    chains = {"x": range(1, 600), "y": range(1, 598)}
+    leaves = [(key, ["d"] * depth, "f") for key in chains for depth in chains[key]]
+    rows = spark.createDataFrame(leaves, ["key", "path", "label"])
+    copies = duplicate_subtrees(rows, ["key"], "label")
+    depths = [F.regexp_count(node, F.lit("d")) for node in ("node", "original.node")]
+    assert_rows(copies.where("key = 'y'").select(*depths), [(n, n + 2) for n in range(1, 598)])
+
+
 def test_letter_sets_weigh_each_distinct_letter_once(spark):
     texts = spark.createDataFrame([(LETTERS * 2,), ("aZZé1",), ("",)], "text string")
     assert_rows(texts.select(letter_set_weight(letter_set("text"))), [(1378,), (53,), (0,)])

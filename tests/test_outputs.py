@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from linewise.logs import amounts
+from linewise.logs import amounts, signals
 from linewise.logs.analysis import RejectedLineError, analyse
 from linewise.logs.refresh import SegmentStore
 from linewise.plans.amounts import top_segments
@@ -62,6 +62,23 @@ def test_upserts_replace_by_key_before_and_after_compaction(spark, outputs):
     assert table.history().count() == 5
 
 
+def test_a_table_that_keeps_being_upserted_compacts_itself(spark, outputs, monkeypatch):
+    monkeypatch.setattr("linewise.sinks.tables.COMMITS_PER_COMPACTION", 3)
+    table = outputs.keyed_table("pairs", "k int, v int", ["k"], needs="v")
+    for row in [(1, 1), (2, 2), (1, None), (3, 3), (2, 4), (3, None), (4, 5), (3, 6)]:
+        table.upsert(spark.createDataFrame([row], table.schema).coalesce(1))
+        assert len(table.read().inputFiles()) <= 3
+    assert_rows(table.read(), [(2, 4), (3, 6), (4, 5)])
+
+
+def test_an_answer_that_no_longer_holds_is_withdrawn(spark, outputs):
+    early = [("a", 0, "ab"), ("a", 2, "cd")]
+    for rows, logs in [([*early, ("b", 0, "wxyz")], "ab"), ([*early, ("a", 1, "bbcc")], "b")]:
+        lines = spark.createDataFrame(rows, ["log_id", "seq", "line"])
+        analyse(signals.SIGNAL, signals.summarize, lines, outputs)
+        assert_rows(outputs.answers.read(), [(log_id, "day6part1", "4") for log_id in logs])
+
+
 @pytest.mark.parametrize(
     ("kind", "number", "job"),
     [("amount", 1, top_segments), ("round", 2, rule_scores), ("range", 4, interval_pair_counts)],

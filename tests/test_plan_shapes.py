@@ -30,6 +30,14 @@ def test_lines_are_scanned_once_and_shuffled_once(plan_of, name):
     assert "ReadSchema: struct<log_id:string,seq:bigint,line:string>" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "n_scans"),
+    [("final_inventory", 2), ("transfer_shortfalls", 2), ("audit_log_order", 7)],
+)
+def test_tables_are_scanned_no_more_often_than_needed(plan_of, name, n_scans):
+    assert plan_of(name).count("FileScan") == n_scans
+
+
 @pytest.mark.parametrize(
     "name", ["interval_conflicts", "time_band_join", "multiway_band_join", "duplicate_directories"]
 )

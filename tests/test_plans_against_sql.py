@@ -36,6 +36,7 @@ EXPECTED = {
     amounts.refresh_top_segments: amounts_sql.WEEKLY_TOP_SEGMENTS_SQL,
     amounts.stream_segments: amounts_sql.SEGMENT_TOTALS_SQL,
     amounts.stream_top_segments: amounts_sql.TOP_SEGMENTS_SQL,
+    amounts.stream_reordered_top_segments: amounts_sql.RELEASED_TOP_SEGMENTS_SQL,
     amounts.stage_through: amounts_sql.SEGMENT_SUMMARY_SQL,
     rounds.rule_scores: rounds_sql.RULE_SCORES_SQL,
     rounds.rule_lookup: rounds_sql.RULE_LOOKUP_SQL,
@@ -109,6 +110,8 @@ EXPECTED = {
     record_streams.stream_multiway_band_join: records_sql.MULTIWAY_BAND_JOIN_SQL,
     record_streams.stream_sliding_reduce: record_streams_sql.RECENT_VALUES_SQL,
     record_streams.stream_drop_late: record_streams_sql.LATE_COUNTS_SQL,
+    record_streams.stream_running_min_filter: records_sql.RUNNING_MIN_SQL,
+    record_streams.stream_containment_join: records_sql.CONTAINMENT_JOIN_SQL,
     web.top_activity_segments: web_sql.TOP_ACTIVITY_SEGMENTS_SQL,
     web.first_distinct_event_run: web_sql.FIRST_DISTINCT_EVENT_RUN_SQL,
     web.activity_span_overlap: web_sql.ACTIVITY_SPAN_OVERLAP_SQL,

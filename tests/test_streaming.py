@@ -67,6 +67,7 @@ def after_a_crash(spark, odd_dir, tiny_blocks, tmp_path, monkeypatch):
     [
         amounts.stream_segments,
         amounts.stream_top_segments,
+        amounts.stream_reordered_top_segments,
         amounts.stage_through,
         signals.stream_first_distinct_run,
         shells.stream_hierarchy_rollup,
@@ -77,6 +78,7 @@ def after_a_crash(spark, odd_dir, tiny_blocks, tmp_path, monkeypatch):
         record_streams.stream_multiway_band_join,
         record_streams.stream_sliding_reduce,
         record_streams.stream_drop_late,
+        record_streams.stream_running_min_filter,
     ],
     ids=lambda job: job.__name__,
 )
@@ -122,6 +124,7 @@ FROM ({record_streams_sql.LARGEST_AMOUNTS_SQL}) GROUP BY rec_key
         ("shell_lines", release_in_order, shells_sql.RELEASED_LINES_SQL),
         ("topic_records", records.read_amounts, record_streams_sql.DECODED_AMOUNTS_SQL),
         ("topic_records", records.keep_key_totals, records_sql.KEY_TOTALS_SQL),
+        ("topic_records", records.keep_nested_keys, records_sql.CONTAINMENT_JOIN_SQL),
         ("topic_records", records.keep_latest_values, record_streams_sql.LATEST_RECORDS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -130,10 +133,8 @@ def test_order_and_restarts_do_not_matter(in_random_parts, odd_dir, table, start
     assert_matches_sql(in_random_parts(table, start).read(), odd_dir, sql)
 
 
-@pytest.mark.parametrize("memory", [None, timedelta(hours=1)])
-def test_rule_scores_count_a_line_once_across_restarts(spark, in_random_parts, odd_dir, memory):
-    rules = read_table(spark, odd_dir, "score_rules")
-    start = partial(tallies.keep_rule_scores, rules=rules, memory=memory)
+def test_rule_scores_count_a_line_once_across_restarts(spark, in_random_parts, odd_dir):
+    start = partial(tallies.keep_rule_scores, rules=read_table(spark, odd_dir, "score_rules"))
     scores = in_random_parts("round_lines", start).read()
     assert_matches_sql(scores, odd_dir, rounds_sql.RULE_SCORES_SQL)
 

@@ -1,12 +1,19 @@
 """Numbering the lines of text files, whole and in splits, and passing them through topics."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from linewise.logs.analysis import ingest_folder
 from linewise.plans.feeds import relay_broker_topics
 from linewise.session import settings
 from linewise.sinks.outputs import Outputs
+from linewise.sinks.tables import AppendTable
+from linewise.sources.tables import LINE_KINDS, table_path
 from linewise.sources.text_files import read_numbered_lines
+from linewise.sources.topics import ANSWER_TOPIC, RECORD_SCHEMA, records_to_lines
+from tests.brute_force import labelled_answers
 from tests.compare import assert_rows, fetch
 
 # Made-up texts with every kind of line break, and with characters that must not end a line.
@@ -66,7 +73,16 @@ def test_ingesting_again_adds_only_new_files(spark, folder, tmp_path):
     assert list((tmp_path / "out" / "lines").glob("*/kind=note"))
 
 
-def test_lines_survive_the_round_trip_through_topics(spark, data_dir):
+def test_topics_feed_the_analyses_and_receive_their_answers(spark, data_dir, tmp_path):
     files = fetch(data_dir, "SELECT log_id, kind, body FROM input_files")
-    expected = [row for file in files for row in numbered(*file)]
-    assert_rows(relay_broker_topics(spark, data_dir), expected)
+    lines = [row for file in files for row in numbered(*file)]
+    table = spark.createDataFrame(lines, "log_id string, kind string, seq bigint, line string")
+    for kind in LINE_KINDS:
+        own = table.where(table.kind == kind).toArrow()
+        pq.write_table(own, table_path(str(tmp_path), f"{kind}_lines"))
+    shutil.copyfile(table_path(data_dir, "score_rules"), table_path(str(tmp_path), "score_rules"))
+
+    answers = relay_broker_topics(spark, data_dir, str(tmp_path / "out"))
+    assert_rows(answers, labelled_answers(str(tmp_path)))
+    records = AppendTable(spark, str(tmp_path / "out" / "topics"), RECORD_SCHEMA).read()
+    assert_rows(records_to_lines(records.where(records.topic != ANSWER_TOPIC)), lines)
