@@ -1,18 +1,17 @@
 """Toxicity: a recurrent network is fitted on a bounded sample and then scores every document."""
 
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.batches import map_texts, ship, text_or_empty
 from linewise.llm.scratch import Scratch
 from linewise.llm.window_model import Training, WindowModel
 from linewise.llm.words import HAS_WORD
-from linewise.operators.blocks import before
-from linewise.operators.ranking import top_k
 
 THRESHOLD = 0.5
 
@@ -28,16 +27,28 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     classes = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     classes = classes.agg(F.max(F.col("toxic") != 0).cast("int").alias("toxic"))
-    drawn = F.broadcast(top_k(classes, ["toxic"], order, max_documents))
-    texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(drawn, "doc_id")
+    clean, toxic = (
+        classes.where(F.col("toxic") == label).orderBy(order).limit(max_documents)
+        for label in (0, 1)
+    )
+    texts = (
+        docs.select("doc_id", text_or_empty("text").alias("text"))
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .where(F.col("text").rlike(HAS_WORD))
+    )
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        texts = texts.groupBy("doc_id", "toxic", "place").agg(F.max("text").alias("text"))
-        texts = texts.where(F.col("text").rlike(HAS_WORD))
-        texts = scratch.store(texts.withColumn("size", F.octet_length("text")))
-        taken = F.sum("size").over(before(Window.partitionBy("toxic").orderBy("place")))
-        fitting = texts.select("doc_id", F.zeroifnull(taken).alias("taken"))
-        fitting = F.broadcast(fitting.where(F.col("taken") < max_bytes))
-        return texts.join(fitting, "doc_id", "semi").toArrow().sort_by("doc_id")
+        texts = scratch.store(texts.withColumns({"size": F.octet_length("text"), "turn": order[0]}))
+        taken, fitting = Counter(), []
+        sizes = texts.select("turn", "doc_id", "toxic", "size").collect()
+        for _, doc_id, label, size in sorted(sizes):
+            if taken[label] < max_bytes:
+                taken[label] += size
+                fitting.append(doc_id)
+        ids = pa.table({"doc_id": pa.array(fitting, pa.int64())})
+        wanted = docs.sparkSession.createDataFrame(ids)
+        return texts.join(F.broadcast(wanted), "doc_id", "semi").toArrow().sort_by("doc_id")
 
 
 def train_toxicity(
@@ -76,7 +87,11 @@ def train_toxicity(
 
 
 def with_toxicity(
-    docs: DataFrame, scorer: ToxicityScorer, *, text_column: str = "text", score_column: str = "score"
+    docs: DataFrame,
+    scorer: ToxicityScorer,
+    *,
+    text_column: str = "text",
+    score_column: str = "score",
 ) -> DataFrame:
     """Add each document's score, which depends on its whole text, however long, and nothing else.
 
@@ -87,7 +102,11 @@ def with_toxicity(
 
 
 def drop_toxic(
-    docs: DataFrame, scorer: ToxicityScorer, threshold: float = THRESHOLD, *, text_column: str = "text"
+    docs: DataFrame,
+    scorer: ToxicityScorer,
+    threshold: float = THRESHOLD,
+    *,
+    text_column: str = "text",
 ) -> DataFrame:
     """Keep the rows that ``with_toxicity`` scores below the threshold, with their own columns."""
     return docs.where(scorer(F.col(text_column)) < threshold)
