@@ -5,7 +5,7 @@ n-grams. The windows' logits are pooled by a soft maximum, so one bad passage ma
 length, and labels for whole texts are enough to train on.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from linewise.llm.recurrent import Adam, Weights, forward, initial_weights, sigm
 from linewise.llm.words import ALPHANUMERIC, Words, read_bytes
 
 _GRAM_BYTES = (4, 6, 8)
-_CHANNELS = ("words", "characters")
+_FEATURE_PORTION_BYTES = 1 << 18
 _SHARPNESS = 2.0
 _WINDOWS_AT_ONCE = 512
 _LEAST_PULL = 1e-3
@@ -27,6 +27,9 @@ _COUNTED_PER_TEXT = 3
 # Embeddings learn more slowly than the network, or they would memorise single texts.
 _EMBEDDING_PACE = 0.1
 
+# The features of some words, end to end, and their number in each word.
+_Features = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -59,6 +62,22 @@ class Training:
     seed: int = 0
 
 
+def _whole_words(words: Words) -> _Features:
+    return words.hashes(), np.ones_like(words.sizes)
+
+
+def _character_grams(words: Words) -> _Features:
+    """Read each word's n-grams, with a space at either end, as integers."""
+    spaced = b" " + bytes_of(words.joined()).tobytes()
+    counts = np.maximum(words.sizes[:, None] + 3 - _GRAM_BYTES, 0)
+    starts = ranges(np.repeat(offsets_of(words.sizes + 1)[:-1], len(_GRAM_BYTES)), counts.ravel())
+    widths = np.repeat(np.tile(_GRAM_BYTES, len(counts)), counts.ravel())
+    return read_bytes(spaced, starts, widths), counts.sum(axis=1)
+
+
+_CHANNELS = {"words": _whole_words, "characters": _character_grams}
+
+
 class _Texts:
     """Texts as numbers of their distinct words."""
 
@@ -66,23 +85,16 @@ class _Texts:
         spellings, counts = [], []
         for rows in budgeted(byte_lengths(texts), PORTION_BYTES):
             words = Words(pc.utf8_lower(texts[rows]), ALPHANUMERIC)
-            spellings.append(words.spellings())
+            spellings.append(words.spellings().cast(pa.string()))
             counts.append(words.counts)
-        encoded = pc.dictionary_encode(pa.concat_arrays(spellings))
+        encoded = pc.dictionary_encode(pa.chunked_array(spellings)).combine_chunks()
         self.tokens, self.counts = np.asarray(encoded.indices), np.concatenate(counts)
-        self._starts = offsets_of(self.counts)[:-1]
-        self._distinct = Words(encoded.dictionary.cast(pa.large_string()), ALPHANUMERIC)
-
-    def features(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """Return, for each channel, the distinct words' features and their number in each word."""
-        sizes = self._distinct.sizes
-        spaced = b" " + bytes_of(self._distinct.joined()).tobytes()
-        counts = np.maximum(sizes[:, None] + 3 - _GRAM_BYTES, 0)
-        starts = ranges(np.repeat(offsets_of(sizes + 1)[:-1], len(_GRAM_BYTES)), counts.ravel())
-        widths = np.repeat(np.tile(_GRAM_BYTES, len(sizes)), counts.ravel())
-        words = self._distinct.hashes(), np.ones_like(sizes)
-        grams = read_bytes(spaced, starts, widths), counts.sum(axis=1)
-        return dict(zip(_CHANNELS, (words, grams), strict=True))
+        self._starts, self._distinct = offsets_of(self.counts)[:-1], encoded.dictionary
+
+    def features(self, channel: str) -> Iterator[_Features]:
+        """Yield the distinct words' features in a channel, a portion of the words at a time."""
+        for rows in budgeted(byte_lengths(self._distinct), _FEATURE_PORTION_BYTES):
+            yield _CHANNELS[channel](Words(self._distinct[rows], ALPHANUMERIC))
 
     def words_of(self, rows: np.ndarray) -> np.ndarray:
         """Return the words of the given texts, end to end."""
@@ -103,10 +115,13 @@ class _Texts:
 class _Lookup:
     """The embedding rows of some distinct words in one channel. Word -1, the padding, has none."""
 
-    def __init__(self, features: np.ndarray, counts: np.ndarray, known: np.ndarray) -> None:
-        rows = np.asarray(pc.index_in(features, pa.array(known)).fill_null(-1))
-        self._rows = rows[rows >= 0]
-        self._counts = np.append(sums_of(rows >= 0, counts), 0)
+    def __init__(self, features: Iterable[_Features], known: pa.Array) -> None:
+        rows, counts = [], []
+        for values, sizes in features:
+            places = pc.index_in(values, known)
+            rows.append(np.asarray(places.drop_null()))
+            counts.append(sums_of(np.asarray(places.is_valid()), sizes))
+        self._rows, self._counts = np.concatenate(rows), np.concatenate([*counts, [0]])
         self._starts = offsets_of(self._counts)[:-1]
 
     def rows_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,12 +151,12 @@ def _soft_maximum(logits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _telling_features(
-    texts: _Texts, labels: np.ndarray, features: np.ndarray, counts: np.ndarray, shape: Training
-) -> tuple[np.ndarray, np.ndarray]:
+    texts: _Texts, labels: np.ndarray, channel: str, shape: Training
+) -> tuple[pa.Array, np.ndarray]:
     """Return the features that crowd in the positive texts, and the log of how much they do."""
-    distinct = np.asarray(pc.unique(features))
-    lookup, found = _Lookup(features, counts, distinct), np.zeros((2, len(distinct)))
-    for part in budgeted(texts.counts, 1 << 16):
+    distinct = pa.chunked_array(pc.unique(values) for values, _ in texts.features(channel)).unique()
+    lookup, found = _Lookup(texts.features(channel), distinct), np.zeros((2, len(distinct)))
+    for part in budgeted(texts.counts, _FEATURE_PORTION_BYTES // 8):
         rows = np.arange(part.start, part.stop)
         numbers, sizes = lookup.rows_of(texts.words_of(rows))
         pairs = np.sort(np.repeat(np.repeat(rows, texts.counts[rows]), sizes) << 32 | numbers)
@@ -153,7 +168,7 @@ def _telling_features(
     best = np.argsort(-evidence, kind="stable")[: shape.features]
     best = best[evidence[best] >= shape.min_evidence]
     negative, positive = np.log(found[:, best] / shares + 2)
-    return distinct[best], positive - negative
+    return distinct.take(best), positive - negative
 
 
 class WindowModel:
@@ -168,10 +183,11 @@ class WindowModel:
         random, sample = np.random.default_rng(shape.seed), _Texts(texts)
         self._shape = shape
         self._network = initial_weights(len(_CHANNELS) * shape.embedding, shape.hidden, random)
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, pa.Array] = {}
         self._tables: Weights = {}
-        for name, features in sample.features().items():
-            self._known[name], ratios = _telling_features(sample, labels, *features, shape)
+        for name in _CHANNELS:
+            pa.default_memory_pool().release_unused()
+            self._known[name], ratios = _telling_features(sample, labels, name, shape)
             self._tables[name] = random.normal(0, 0.02, (len(ratios), shape.embedding)).astype("f4")
             self._tables[name][:, 0] = ratios / 2
 
@@ -184,13 +200,15 @@ class WindowModel:
             tables.step(by_tables, rate * _EMBEDDING_PACE)
 
     def _lookups(self, texts: _Texts) -> dict[str, _Lookup]:
-        return {name: _Lookup(*own, self._known[name]) for name, own in texts.features().items()}
+        return {name: _Lookup(texts.features(name), known) for name, known in self._known.items()}
 
     def _vectors(self, lookups: dict[str, _Lookup], words: np.ndarray) -> np.ndarray:
         vectors = [one.embed(self._tables[name], words.ravel()) for name, one in lookups.items()]
         return np.hstack(vectors).reshape(*words.shape, -1)
 
-    def _logits(self, vectors: Callable[[np.ndarray], np.ndarray], windows: np.ndarray) -> np.ndarray:
+    def _logits(
+        self, vectors: Callable[[np.ndarray], np.ndarray], windows: np.ndarray
+    ) -> np.ndarray:
         parts = np.hsplit(windows, range(_WINDOWS_AT_ONCE, windows.shape[1], _WINDOWS_AT_ONCE))
         logits = [forward(self._network, vectors(part).mT, part >= 0)[0] for part in parts]
         return np.concatenate(logits)
