@@ -1,5 +1,6 @@
 """Token ids by the ``tokenizers`` library, which is asked once for each different piece."""
 
+import struct
 from functools import cached_property
 
 import numpy as np
@@ -15,27 +16,37 @@ from linewise.llm.vocabulary import BYTE_SPELLING, Vocabulary
 #: Ids are stored end to end as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 650_000
-_REMEMBERED_BYTES = 64
+_REMEMBERED_BYTES = 24 << 20
 
 
-class _PieceIds(dict[bytes, bytes]):
-    """Gives the packed ids of any piece, and remembers a bounded number of short ones."""
+class _PieceIds:
+    """Gives the packed ids of pieces, and remembers a bounded amount of them in flat arrays."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._model = BPE(vocabulary.ids, vocabulary.merges, cache_capacity=0)
-        self._added = {text: id_.to_bytes(4, "little") for text, id_ in vocabulary.added.items()}
+        self._added = vocabulary.added
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
-    def __missing__(self, piece: bytes) -> bytes:
+    def _tokenize(self, piece: bytes) -> bytes:
         if piece in self._added:
-            return self._added[piece]
+            return self._added[piece].to_bytes(ID_TYPE.itemsize, "little")
         tokens = self._model.tokenize(piece.decode("latin-1").translate(BYTE_SPELLING))
-        ids = b"".join([token.id.to_bytes(4, "little") for token in tokens])
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_BYTES:
-            self[piece] = ids
-        return ids
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def look_up(self, distinct: pa.Array) -> pa.Array:
+        """Return the ids of distinct pieces, asking the library for those not remembered."""
+        places, slots = pc.index_in(self._pieces, distinct), np.full(len(distinct), -1)
+        slots[np.asarray(places.drop_null())] = np.flatnonzero(places.is_valid())
+        unseen = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._pieces) + np.arange(len(unseen))
+        fresh = pa.array([self._tokenize(piece) for piece in np.asarray(unseen)], self._ids.type)
+        self._pieces = pa.concat_arrays([self._pieces, unseen])
+        self._ids = pa.concat_arrays([self._ids, fresh])
+        found = self._ids.take(slots)
+        if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._pieces, self._ids = distinct, found
+        pa.default_memory_pool().release_unused()
+        return found
 
 
 class TokenEncoder:
@@ -50,10 +61,9 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, without begin or end tokens, and their number in each."""
-        splitter, ids_of = self._steps
+        splitter, piece_ids = self._steps
         pieces, piece_counts = splitter.split(texts)
         encoded = pc.dictionary_encode(pieces)
-        known = pa.array([ids_of[piece] for piece in np.asarray(encoded.dictionary)], pieces.type)
-        ids = known.take(encoded.indices)
+        ids = piece_ids.look_up(encoded.dictionary).take(encoded.indices)
         counts = sums_of(byte_lengths(ids), piece_counts) // ID_TYPE.itemsize
         return bytes_of(ids).view(ID_TYPE), counts
