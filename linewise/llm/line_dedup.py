@@ -26,7 +26,7 @@ from linewise.llm.batches import (
 from linewise.llm.buckets import Blocking, candidate_groups
 from linewise.llm.linking import PairTest, TileSize, linked_components
 from linewise.llm.scratch import Scratch
-from linewise.llm.simhash import edit_distance, simhashes
+from linewise.llm.simhash import is_within, simhashes
 from linewise.llm.words import ALPHANUMERIC, HAS_WORD, Words
 
 _BLOCK_BITS = 32
@@ -109,8 +109,7 @@ class LineLikeness:
             allowed = longer * slack.numerator // slack.denominator
             verdicts = close(left, right) & (np.abs(lengths[left] - lengths[right]) <= allowed)
             for pair in np.flatnonzero(verdicts):
-                edits = edit_distance(lines[left[pair]], lines[right[pair]])
-                verdicts[pair] = edits <= allowed[pair]
+                verdicts[pair] = is_within(lines[left[pair]], lines[right[pair]], allowed[pair])
             return verdicts
 
         return similar

@@ -13,15 +13,29 @@ _FEATURE_BITS = 40
 # The votes of so many features, of weight three at most, can be added up within one byte.
 _FEATURES_PER_TALLY = 85
 
+_UNORDERED_SLICES = 2048
+_CONTEXT_SLICES = 3
+
+_ANCHOR_LENGTH = 24
+_ANCHOR_TRIES = 16
+_UNANCHORED_LENGTH = 2048
+
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Return each text's distinct word slices, hashed above their weight, and their number.
 
-    Short words weigh less, because they are the ones that unrelated texts have in common.
+    Short words weigh less, because they are the ones that unrelated texts have in common. Very long
+    texts come to share all their words, so far into a text a slice is hashed with those before it.
     """
     values, sizes, slices_per_word = words.slices()
     owners = np.repeat(owners_of(words.counts), slices_per_word).view(np.uint64)
-    hashes = mix(values) >> (64 - _FEATURE_BITS + _WEIGHT_BITS)
+    hashes = mix(values)
+    if len(values) > _UNORDERED_SLICES:
+        is_late = owners[_UNORDERED_SLICES:] == owners[:-_UNORDERED_SLICES]
+        late = np.flatnonzero(is_late) + _UNORDERED_SLICES
+        for back in range(1, _CONTEXT_SLICES + 1):
+            hashes[late] = mix(hashes[late] + values[late - back])
+    hashes = hashes >> (64 - _FEATURE_BITS + _WEIGHT_BITS)
     weights = np.clip(sizes // 2, 1, 3).view(np.uint64)
     entries = np.sort(owners << _FEATURE_BITS | hashes << _WEIGHT_BITS | weights)
     entries = entries[starts_run(entries)]
@@ -58,7 +72,7 @@ def edit_distance(first: str, second: str) -> int:
     for _ in range(2):
         common = len(commonprefix([first, second]))
         first, second = first[common:][::-1], second[common:][::-1]
-    if len(first) < len(second):
+    if len(first) > len(second):
         first, second = second, first
     places: dict[str, int] = {}
     for place, character in enumerate(first):
@@ -72,3 +86,25 @@ def edit_distance(first: str, second: str) -> int:
         losses = (rises & level) << 1
         rises, falls = (losses | every ^ (level | gains)) & every, gains & level & every
     return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def _anchored_distance(first: str, second: str) -> int:
+    """Bound the edit distance from above, by halving long texts at a stretch that both hold."""
+    if min(len(first), len(second)) <= _UNANCHORED_LENGTH:
+        return edit_distance(first, second)
+    drift = abs(len(first) - len(second)) + _UNANCHORED_LENGTH // 4
+    for attempt in range(_ANCHOR_TRIES):
+        cut = len(first) // 2 + attempt * _ANCHOR_LENGTH
+        found = second.find(first[cut : cut + _ANCHOR_LENGTH], max(cut - drift, 0))
+        if found >= 0:
+            halves = (first[:cut], second[:found]), (first[cut:], second[found:])
+            return sum(_anchored_distance(*pair) for pair in halves)
+    return max(len(first), len(second))
+
+
+def is_within(first: str, second: str, edits: int) -> bool:
+    """Say whether so many edits suffice. Long near copies are settled in about linear time."""
+    is_long = min(len(first), len(second)) > _UNANCHORED_LENGTH
+    if is_long and _anchored_distance(first, second) <= edits:
+        return True
+    return edit_distance(first, second) <= edits

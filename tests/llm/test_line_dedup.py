@@ -105,6 +105,15 @@ def test_a_document_of_very_many_lines_is_rewritten_whole(spark):
     assert_rows(result, [(1, "\n".join(lines), 57_000)])
 
 
+def test_huge_lines_from_one_small_vocabulary_are_told_apart(spark):
+    rng = random.Random(4)
+    vocabulary = made_up_words(rng, 200)
+    first, second = (rng.choices(vocabulary, k=200_000) for _ in range(2))
+    texts = [" ".join(words) for words in (first, second, edited(rng, first, 200))]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert_rows(result.drop("text"), [(0, 0), (1, 0), (2, 1)])
+
+
 def test_repeated_rows_null_ids_and_other_columns(spark):
     rows = [(2, "Ab!\nCd\ncd"), (2, "Ab!\nCd\ncd"), (None, "ab"), (3, "CD\n--"), (4, ""), (5, None)]
     kept = [(2, "Cd"), (2, "Cd"), (None, "ab"), (4, ""), (5, None)]
