@@ -99,3 +99,18 @@ def document_token_counts(
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        deduplicated_lines,
+        packing_manifest,
+        quality_resemblance,
+        highest_inner_products,
+        near_duplicate_groups,
+        benchmark_overlap,
+        toxicity_scores,
+        document_token_counts,
+    )
+}

@@ -1,6 +1,5 @@
 """The ready-made jobs on the sample tables, and on tables without rows."""
 
-import inspect
 import zlib
 
 import numpy as np
@@ -9,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise.llm import jobs, jobs_sql
+from linewise.llm.__main__ import main
 from linewise.llm.tables import read_corpus_table
 from linewise.sources.tables import table_path
 from tests.compare import assert_matches_sql, assert_rows, fetch
@@ -18,11 +18,6 @@ EXPECTED = {
     jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS_SQL,
     jobs.benchmark_overlap: jobs_sql.BENCHMARK_OVERLAP_SQL,
 }
-JOBS = [
-    job
-    for _, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job.__module__ == jobs.__name__ and job.__annotations__["return"] is jobs.DataFrame
-]
 
 
 @pytest.fixture(scope="module")
@@ -77,9 +72,10 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, sample_dir):
         assert np.mean(own) >= least
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_runs_on_empty_tables(spark, sample_dir, tmp_path, job):
+@pytest.mark.parametrize("job", jobs.JOBS)
+def test_the_command_runs_every_job_on_empty_tables(spark, sample_dir, tmp_path, job):
     for name in ("documents", "labels", "benchmark", "embeddings"):
         empty = pq.read_schema(table_path(sample_dir, name)).empty_table()
         pq.write_table(empty, table_path(str(tmp_path), name))
-    assert job(spark, str(tmp_path)).collect() == []
+    main([job, str(tmp_path), "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).isEmpty()
