@@ -12,10 +12,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.functions.lists import collect_in_order
 from linewise.functions.text import field, first_match, fixed_width_cells, matches
 from linewise.logs.kind import BY_LINE, LINE, LOG, LogKind, columns
 from linewise.operators import inventory
-from linewise.operators.blocks import ROWS, Earlier, ordered_collect, with_block, with_earlier
+from linewise.operators.blocks import BLOCK, ROWS, whole, with_block
 from linewise.operators.heights import track_heights
 
 YARD = LogKind("yard", 5, columns("tops_single", "tops_block"))
@@ -84,25 +85,23 @@ def _stacks(rows: Column) -> Column:
     return F.filter(stacks, lambda one: F.size(one["items"]) > 0)
 
 
-def read_preambles(lines: DataFrame) -> DataFrame:
+def read_preambles(lines: DataFrame, unfinished: bool = False) -> DataFrame:
     """Gather every log's ``preamble``: its drawing rows up to and including its first empty line.
 
-    Once that line has come, ``as_of`` is its ``seq`` and ``stacks`` are what the rows show.
+    Once that line has come, ``as_of`` is its ``seq`` and ``stacks`` are what the rows show. Until
+    then the rows are gathered only if the caller asks for ``unfinished`` preambles too.
     """
-    is_empty = F.col("line") == ""
-    relevant = F.when(is_empty | matches(F.col("line"), _DRAWING), F.struct("seq", "line"))
-    # A block without relevant lines leaves a row of nulls, so that its log is not forgotten.
-    distinct = (
-        with_block(lines, BY_LINE)
-        .groupBy(*BY_LINE.block_keys)
-        .agg(F.collect_set(relevant).alias(ROWS))
-        .select(*BY_LINE.block_keys, F.inline_outer(ROWS))
-    )
-    counted = with_earlier(distinct, BY_LINE, n_empty=Earlier.sum(is_empty.cast("int")))
-    leading = counted.where(F.col("n_empty") == 0)
-    entry = F.when(F.col("seq").isNotNull(), F.struct("seq", "line"))
-    preambles = ordered_collect(leading, BY_LINE, entry, "preamble").select(
-        *LOG, F.array_compact("preamble").alias("preamble")
+    line = F.col("line")
+    relevant = F.when((line == "") | matches(line, _DRAWING), F.struct("seq", "line"))
+    blocks = with_block(lines, BY_LINE).groupBy(*BY_LINE.block_keys)
+    blocks = blocks.agg(F.sort_array(F.collect_set(relevant)).alias(ROWS))
+    first_empty = F.get(F.filter(ROWS, lambda row: row["line"] == ""), 0)["seq"]
+    end = F.min(first_empty).over(whole(BY_LINE.across_blocks)).alias("end")
+    leading = F.filter(ROWS, lambda row: F.coalesce(row["seq"] <= F.col("end"), F.lit(unfinished)))
+    preambles = (
+        blocks.join(blocks.select(*BY_LINE.block_keys, end), BY_LINE.block_keys)
+        .groupBy(*LOG)
+        .agg(F.flatten(collect_in_order(leading, BLOCK)).alias("preamble"))
     )
     last = F.try_element_at("preamble", F.lit(-1))
     is_loaded = last["line"] == ""

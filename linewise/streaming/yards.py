@@ -42,8 +42,9 @@ def _carry_sites(
         past = carried.select(*LOG, F.inline("preamble")).union(
             loaded.select(*LOG, "last_seen", F.lit(""))
         )
+        drawn = yards.read_preambles(new.select(*LINE, "line").union(past), unfinished=True)
         sites = checkpoint(
-            inventory.with_heights(yards.read_preambles(new.select(*LINE, "line").union(past)))
+            inventory.with_heights(drawn)
             .join(loaded.select(*LOG, F.col(state).alias("carried")), LOG, "left")
             .select(*LOG, "preamble", "as_of", F.coalesce("carried", state).alias(state))
         )

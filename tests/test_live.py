@@ -17,6 +17,8 @@ from linewise.sinks.outputs import Outputs
 from linewise.sinks.tables import AppendTable
 from linewise.sources.tables import LINE_KINDS, SCHEMAS, read_table, table_path
 from linewise.streaming import records, shells, tallies
+from linewise.streaming.backfill import Backfill
+from linewise.streaming.follow import follow_lines
 from linewise.streaming.job import StreamJob
 from linewise.streaming.pacing import pace_answers
 from linewise.streaming.processor import keyed_processor
@@ -30,6 +32,13 @@ def test_following_the_tables_ends_at_the_batch_answers(spark, data_dir):
     assert_rows(follow_line_tables(spark, data_dir), labelled_answers(data_dir))
 
 
+def test_lines_in_order_of_arrival_end_at_the_batch_answers(spark, odd_dir, tiny_blocks):
+    with Backfill(spark, odd_dir, {f"{kind}_lines": "ts" for kind in LINE_KINDS}) as job:
+        answers = follow_lines(job, job.streams, read_table(spark, odd_dir, "score_rules"))
+        job.run()
+    assert_rows(answers.read(), labelled_answers(odd_dir))
+
+
 def test_a_live_run_takes_up_late_lines_and_withdraws_answers(spark, odd_dir, tmp_path):
     def add(kind, **lines):
         numbers = [int(name.removeprefix("at")) for name in lines]

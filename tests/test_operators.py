@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from linewise.functions.letters import LETTERS, letter_set, letter_set_weight
 from linewise.logs.records import FLOORED_BALANCE
-from linewise.operators.blocks import BLOCK, Earlier, Ordering, with_block, with_earlier
+from linewise.operators.blocks import (
+    BLOCK,
+    Earlier,
+    Ordering,
+    ordered_collect,
+    with_block,
+    with_earlier,
+)
 from linewise.operators.folds import Fold, ordered_fold
 from linewise.operators.hierarchy import LEAF, POP, PUSH, resolve_paths, rollup_walk, walk
 from linewise.operators.joins import broadcast_if_small, hash_salt, salted_join
@@ -75,6 +82,12 @@ def test_a_fold_sees_values_in_order_with_or_without_a_merge(spark, tiny_blocks,
     assert_rows(folded, [(1, LETTERS), (2, LETTERS[::2])])
 
 
+def test_values_are_collected_in_order_across_blocks(spark, tiny_blocks):
+    rows = spark.range(40).repartition(3).withColumn("key", F.col("id") % 2)
+    collected = ordered_collect(rows, Ordering(["key"], "id"), F.col("id"), "ids")
+    assert dict(collected.collect()) == {key: list(range(key, 40, 2)) for key in (0, 1)}
+
+
 def test_the_floored_balance_keeps_three_numbers_however_often_it_is_floored(spark, tiny_blocks):
     amounts = [5, -9, 4, 30, *[-1] * 40, 2]
     assert reduce(FLOORED_BALANCE.step, amounts, FLOORED_BALANCE.start()) == (2, 45, 7)
