@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewise.session import checkpoint, new_folder, settings
 
-# A stored result never needs its shuffle files again, so they can go as soon as it is written.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # A stored result never needs its shuffle files again, so they go as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch for Python is held several times over outside the heap, and texts make it large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Scratch:
@@ -29,11 +33,11 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, for use inside the block. Spark then knows their true size."""
         path = f"{self._folder}/{next(self._numbers)}"
-        with settings(self._spark, _RELEASE_SHUFFLES):
+        with settings(self._spark, _STEP_SETTINGS):
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows into a checkpoint, for use after the block."""
-        with settings(self._spark, _RELEASE_SHUFFLES):
+        with settings(self._spark, _STEP_SETTINGS):
             return checkpoint(rows)
