@@ -21,7 +21,7 @@ def _rejection(line: Column) -> Column:
     return rejection_reason(line, matches(line, f"(?:{SIGNED_DIGITS})?"), overflows)
 
 
-AMOUNT = LogKind("amount", 1, columns(*ANSWERS), _rejection)
+AMOUNT = LogKind("amount", 1, columns(*ANSWERS), _rejection, has_row_per_log=False)
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:

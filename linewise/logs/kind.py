@@ -25,12 +25,14 @@ class LogKind:
         answers: Picks the two answers from a row of the kind's summary.
         rejection: Gives the reason why a line is unusable, or null. Kinds that simply pass over
             lines they do not know have none.
+        has_row_per_log: Whether the summary has exactly one row for every log analysed.
     """
 
     name: str
     number: int
     answers: Callable[[], list[Column]]
     rejection: Callable[[Column], Column] | None = None
+    has_row_per_log: bool = True
 
     @property
     def table(self) -> str:
@@ -48,6 +50,8 @@ class LogKind:
 
     def revise(self, logs: DataFrame, summary: DataFrame) -> DataFrame:
         """Like ``label``, but withdraw the answers of those ``logs`` that the summary lacks."""
+        if self.has_row_per_log:
+            return self.label(summary)
         rows = summary.unionByName(logs.select(*LOG), allowMissingColumns=True)
         pairs = zip(self.answers(), self.labels, strict=True)
         answers = rows.groupBy(*LOG).agg(*[F.max(answer).alias(label) for answer, label in pairs])

@@ -17,7 +17,7 @@ def signal_kind(parameters: Parameters) -> LogKind:
     def marker_ends() -> list[Column]:
         return [F.when(F.col("n") == n, F.col("end_pos")) for n in parameters.run_lengths]
 
-    return LogKind("signal", 6, marker_ends)
+    return LogKind("signal", 6, marker_ends, has_row_per_log=False)
 
 
 SIGNAL = signal_kind(DEFAULTS)
