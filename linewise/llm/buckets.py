@@ -4,19 +4,21 @@ Nearly every block value is unique. The values therefore travel in packed arrays
 and only those that turn out to be shared become rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linewise.llm.arrays import GOLDEN, mix, ranges, run_sizes, starts_run
 from linewise.llm.batches import binary_array, binary_as_rows, bytes_of, regrouped
 from linewise.llm.scratch import Scratch
 
+#: Turns batches of items into 64-bit keys, and the node that each belongs to.
+Entries = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+
 _KEYS_PER_SHARD = 500_000
 _KNOWN_SHARED = np.uint64(1)
 
@@ -29,37 +31,67 @@ class Blocking:
     size: int
     agree: int = 1
 
+    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield a key for each block of every signature, and the keys' nodes."""
+        places = np.arange(self.count, dtype=np.uint64) * GOLDEN
+        for batch in regrouped(batches, _KEYS_PER_SHARD // self.count):
+            blocks = binary_as_rows(batch["signature"], f"<u{self.size}")
+            yield mix(blocks + places).ravel(), np.repeat(batch["node"], self.count)
+
 
-def _packets(
-    blocking: Blocking, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Deal ``(key, node)`` entries to shards.
+def _packets(keys: np.ndarray, nodes: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Deal ``(key, node)`` entries to shards; the keys are hashes.
 
     Two entries prove to a key's shard that the key is shared. Further ones from the same batch are
     marked in the lowest bit and dealt by node instead, so a hot key does not load one shard.
     """
-    places = np.arange(blocking.count, dtype=np.uint64) * GOLDEN
-    for batch in regrouped(batches, _KEYS_PER_SHARD // blocking.count):
-        blocks = binary_as_rows(batch["signature"], f"<u{blocking.size}")
-        keys = mix(blocks + places).ravel() & ~_KNOWN_SHARED
-        order = np.argsort(keys)
-        keys, nodes = keys[order], np.asarray(batch["node"])[order // blocking.count]
-        known = ranges(0, run_sizes(keys)) >= 2
-        targets = (np.where(known, mix(nodes), keys >> 1) % shards).view(np.int64)
-        order = np.argsort(targets)
-        entries = np.column_stack(((keys | known)[order], nodes[order].view(np.uint64)))
-        targets = targets[order]
-        packed = binary_array(entries, 16 * run_sizes(targets)).cast(pa.binary())
-        yield pa.record_batch({"shard": targets[starts_run(targets)], "entries": packed})
+    keys = keys & ~_KNOWN_SHARED
+    order = np.argsort(keys)
+    keys, nodes = keys[order], nodes[order]
+    known = ranges(0, run_sizes(keys)) >= 2
+    targets = (np.where(known, mix(nodes), keys >> 1) % shards).view(np.int64)
+    order = np.argsort(targets)
+    entries = np.column_stack(((keys | known)[order], nodes[order].view(np.uint64)))
+    targets = targets[order]
+    packed = binary_array(entries, 16 * run_sizes(targets)).cast(pa.binary())
+    return pa.record_batch({"shard": targets[starts_run(targets)], "entries": packed})
 
 
-def _shared_entries(packets: pa.Table) -> pa.Table:
+def _by_shard(items: DataFrame, entries_of: Entries, n_entries: int) -> GroupedData:
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    shards = max(-(-n_entries // _KEYS_PER_SHARD), cores)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packets(keys, nodes, shards) for keys, nodes in entries_of(batches))
+
+    return items.mapInArrow(deal, "shard bigint, entries binary").groupBy("shard")
+
+
+def _opened(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return a shard's keys and nodes, and whether each entry shares its key with another."""
     keys, nodes = bytes_of(packets["entries"].combine_chunks()).view(np.int64).reshape(-1, 2).T
     order = np.argsort(keys)
     keys = keys[order]
     sizes = run_sizes(keys)
     shared = np.repeat(sizes > 1, sizes) | (keys.view(np.uint64) & _KNOWN_SHARED > 0)
-    return pa.table({"bucket": keys[shared] >> 1, "node": nodes[order[shared]]})
+    return keys >> 1, nodes[order], shared
+
+
+def _shared_entries(packets: pa.Table) -> pa.Table:
+    keys, nodes, shared = _opened(packets)
+    return pa.table({"bucket": keys[shared], "node": nodes[shared]})
+
+
+def _unshared_counts(packets: pa.Table) -> pa.Table:
+    _, nodes, shared = _opened(packets)
+    return pa.table(list(np.unique(nodes[~shared], return_counts=True)), ["node", "n_unshared"])
+
+
+def count_unshared(items: DataFrame, entries_of: Entries, n_entries: int) -> DataFrame:
+    """Give each ``node`` that has keys which no other entry has their number, ``n_unshared``."""
+    shards = _by_shard(items, entries_of, n_entries)
+    counts = shards.applyInArrow(_unshared_counts, "node bigint, n_unshared bigint")
+    return counts.groupBy("node").agg(F.sum("n_unshared").alias("n_unshared"))
 
 
 def candidate_groups(items: DataFrame, blocking: Blocking, scratch: Scratch) -> DataFrame:
@@ -77,16 +109,9 @@ def candidate_groups(items: DataFrame, blocking: Blocking, scratch: Scratch) ->
     Returns:
         The columns of ``items``, once for every ``group`` that the item is in.
     """
-    shards = max(
-        -(-items.count() * blocking.count // _KEYS_PER_SHARD),
-        items.sparkSession.sparkContext.defaultParallelism,
-    )
-    shared = scratch.store(
-        items.select("node", "signature")
-        .mapInArrow(partial(_packets, blocking, shards), "shard bigint, entries binary")
-        .groupBy("shard")
-        .applyInArrow(_shared_entries, "bucket bigint, node bigint")
-    )
+    signatures = items.select("node", "signature")
+    shards = _by_shard(signatures, blocking.entries, items.count() * blocking.count)
+    shared = scratch.store(shards.applyInArrow(_shared_entries, "bucket bigint, node bigint"))
     summary = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
     # Adaptive execution can split a hot bucket's join only if neither side ends in an aggregate.
     summaries = scratch.store(shared.groupBy("bucket").agg(summary.alias("summary")))

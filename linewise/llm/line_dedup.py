@@ -155,8 +155,15 @@ def _surplus_lines(
     blocked = candidate_groups(distinct.select("node", "signature"), pigeonholes, scratch)
     clusters = linked_components(blocked, rule.by_fingerprint, F.length("signature"), scratch, tile)
     members = distinct.join(clusters.withColumnRenamed("root", "group"), "node")
-    candidates = _with_line_texts(members, texts)
-    roots = linked_components(candidates, rule.by_edits, F.octet_length("text"), scratch, tile)
+    roots = linked_components(
+        _with_line_texts(members, texts),
+        rule.by_edits,
+        F.octet_length("text"),
+        scratch,
+        tile,
+        # Close fingerprints can chain into one huge cluster, which its buckets then cut up again.
+        sift=lambda crowds: crowds.drop("group").join(blocked.select("group", "node"), "node"),
+    )
 
     linked = scratch.store(distinct.join(roots, "node").select("root", "first"))
     earliest = scratch.store(linked.groupBy("root").agg(F.min("first").alias("earliest")))

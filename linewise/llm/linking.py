@@ -1,9 +1,10 @@
 """Connected components of the pairs within groups that pass a test, without listing the pairs.
 
 A task gets *tiles*: bounded sets of members of one group. It tests only members that are not yet
-connected, and emits one link per member. A group that exceeds a tile takes two passes:
+connected, and emits one link per member. A group that exceeds a tile is a *crowd*. The caller may
+first sift the crowds by an exact rule of its own. What is left of each takes two passes:
 
-1. It is dealt into tiles that all get the same few pivots. This joins a crowd of near copies into
+1. It is dealt into tiles that all get the same few pivots. This joins a mass of near copies into
    one component with linear work.
 2. The members outside its largest component meet all others, tile by tile. So no link is lost,
    and the members of that component never meet each other again.
@@ -26,6 +27,9 @@ from linewise.llm.scratch import Scratch
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 #: Prepares the test for some members, given with the number of each one's tile.
 Matcher = Callable[[pa.RecordBatch, np.ndarray], PairTest]
+#: Drops or regroups the members of crowds, keeping any two that are linked together in some group.
+#: It may mark members ``aloof``, which says that no two of those in a group are linked.
+Sift = Callable[[DataFrame], DataFrame]
 
 _MEMBERS_PER_PIVOT = 32
 
@@ -38,11 +42,17 @@ class TileSize:
     bytes: int = 2 << 20
 
 
-def _merge_labels(sizes: np.ndarray, labels: np.ndarray, linked: PairTest) -> np.ndarray:
-    """Let one member of every tile at a time meet the later members with another label."""
+def _merge_labels(
+    sizes: np.ndarray, aloof: np.ndarray, labels: np.ndarray, linked: PairTest
+) -> np.ndarray:
+    """Let one member of every tile at a time meet the later members with another label.
+
+    The aloof members come last in a tile, so the turns end at the first of them.
+    """
     offsets = offsets_of(sizes)
     probes, ends = offsets[:-1], offsets[1:]
-    while len(probes):
+    while not aloof[probes].all():
+        probes, ends = probes[~aloof[probes]], ends[~aloof[probes]]
         later = ends - probes - 1
         left, right = np.repeat(probes, later), ranges(probes + 1, later)
         apart = labels[left] != labels[right]
@@ -61,7 +71,8 @@ def _link_members(members: pa.RecordBatch, sizes: np.ndarray, matcher: Matcher)
     tiles, roots = owners_of(sizes), np.asarray(members["root"])
     local_roots = tiles * len(roots) + np.unique(roots, return_inverse=True)[1]
     _, leaders, followed = np.unique(local_roots, return_index=True, return_inverse=True)
-    labels = _merge_labels(sizes, leaders[followed], matcher(members, tiles))
+    aloof = np.asarray(members["aloof"])
+    labels = _merge_labels(sizes, aloof, leaders[followed], matcher(members, tiles))
     merged = leaders[labels[leaders] != leaders]
     return pa.record_batch({"node": roots[merged], "root": roots[labels[merged]]})
 
@@ -104,34 +115,59 @@ def _tiles_with_pivots(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _tiles_around_strays(labelled: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pair each part of a group's strays with each part of the group, strays or not."""
-    components = labelled.groupBy("group", "root").agg(F.sum("load").alias("load"))
-    layouts = scratch.store(
-        components.groupBy("group")
-        .agg(
-            F.max_by("root", "load").alias("largest"),
-            F.ceil(F.sum("load") - F.max("load")).alias("stray_parts"),
-            F.ceil(F.max("load")).alias("main_parts"),
-        )
-        .where(F.col("stray_parts") > 0)
+    """Cut each group into parts, and pair all parts that may still hold a missing link.
+
+    The parts of the ordinary strays come first and meet all parts. Those of the aloof strays and
+    of the largest component follow, and meet all parts but those of their own sort.
+    """
+    load, aloof_load = F.col("load"), F.col("load") * F.col("aloof").cast("int")
+    components = labelled.groupBy("group", "root").agg(
+        F.struct(
+            F.sum(load).alias("all"),
+            "root",
+            F.sum(load - aloof_load).alias("ordinary"),
+            F.sum(aloof_load).alias("aloof"),
+        ).alias("loads")
+    )
+    largest = F.max("loads")
+    stray_parts = [
+        F.ceil(F.sum(f"loads.{sort}") - largest[sort]).alias(f"{sort}_parts")
+        for sort in ("ordinary", "aloof")
+    ]
+    layouts = components.groupBy("group").agg(
+        largest["root"].alias("largest"), F.ceil(largest["all"]).alias("main_parts"), *stray_parts
     )
-    strays, mains = F.col("stray_parts"), F.col("main_parts")
-    is_stray = F.col("root") != F.col("largest")
-    own = F.when(is_stray, _share(strays)).otherwise(strays + _share(mains))
-    partners = F.when(is_stray, strays + mains).otherwise(strays)
+
+    def by_sort(if_ordinary: Column, if_aloof: Column, if_main: Column) -> Column:
+        is_main = F.col("root") == F.col("largest")
+        return F.when(is_main, if_main).when(F.col("aloof"), if_aloof).otherwise(if_ordinary)
+
+    ordinary, aloof, main = (F.col(f"{sort}_parts") for sort in ("ordinary", "aloof", "main"))
+    own = by_sort(_share(ordinary), ordinary + _share(aloof), ordinary + aloof + _share(main))
+    n_partners = by_sort(ordinary + aloof + main, ordinary + main, ordinary + aloof)
+    turn = F.col("turn")
+    other = by_sort(turn, F.when(turn < ordinary, turn).otherwise(turn + aloof), turn)
     return (
-        labelled.join(layouts, "group")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("tile", F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other")))
+        labelled.join(scratch.store(layouts.where(ordinary + aloof > 0)), "group")
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumn("tile", F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
     )
 
 
+def _stored_with_crowds(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Store the members, and the number of ``parts`` of each group that needs more than one."""
+    members = scratch.store(members)
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("parts"))
+    return members, scratch.store(sizes.where(F.col("parts") > 1))
+
+
 def linked_components(
     members: DataFrame,
     matcher: Matcher,
     weight: Column,
     scratch: Scratch,
     tile: TileSize = TileSize(),
+    sift: Sift | None = None,
 ) -> DataFrame:
     """Return the components of the graph that links members of a group when they pass a test.
 
@@ -141,21 +177,25 @@ def linked_components(
         weight: The size of a member in bytes.
         scratch: Holds the result and the steps on the way.
         tile: What a task compares at once. It does not change the result.
+        sift: Thins out the crowds, if there are any.
 
     Returns:
         ``(node, root)`` for the nodes with a link; the root is the component's smallest node.
     """
     payload = [name for name in members.columns if name not in ("group", "node")]
     load = F.least(F.greatest(weight / tile.bytes, F.lit(1 / tile.members)), F.lit(1.0))
-    members = scratch.store(members.withColumns({"weight": weight.cast("bigint"), "load": load}))
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("parts"))
-    crowded = scratch.store(sizes.where(F.col("parts") > 1))
+    measures = {"weight": weight.cast("bigint"), "load": load, "aloof": F.lit(False)}
+    members, crowded = _stored_with_crowds(members.withColumns(measures), scratch)
+    if sift and not crowded.isEmpty():
+        sifted = sift(members.join(crowded, "group", "semi")).select(members.columns)
+        others = members.join(crowded, "group", "anti")
+        members, crowded = _stored_with_crowds(others.unionByName(sifted), scratch)
 
     def links_within(tiles: DataFrame) -> DataFrame:
         return (
-            tiles.select("tile", "root", "weight", *payload)
+            tiles.select("tile", "aloof", "root", "weight", *payload)
             .repartition("tile")
-            .sortWithinPartitions("tile")
+            .sortWithinPartitions("tile", "aloof")
             .mapInArrow(partial(_link_tiles, matcher, tile.bytes), LINKS_SCHEMA)
         )
 

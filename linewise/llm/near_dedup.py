@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.llm.arrays import (
@@ -25,8 +25,15 @@ from linewise.llm.arrays import (
     starts_run,
     sums_of,
 )
-from linewise.llm.batches import binary_as_rows, byte_lengths, rows_as_binary, text_or_empty
-from linewise.llm.buckets import Blocking, candidate_groups
+from linewise.llm.batches import (
+    PORTION_BYTES,
+    binary_as_rows,
+    byte_lengths,
+    portions,
+    rows_as_binary,
+    text_or_empty,
+)
+from linewise.llm.buckets import Blocking, candidate_groups, count_unshared
 from linewise.llm.linking import PairTest, TileSize, linked_components
 from linewise.llm.scratch import Scratch
 from linewise.llm.set_sketch import estimate_similarity, sketch_sets
@@ -100,6 +107,13 @@ class Resemblance:
                 sized = keys.append_column("n_shingles", pa.array(sizes))
                 yield sized.append_column("signature", sketches)
 
+    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the shingle hashes of the texts, and the ``node`` of each."""
+        for batch in batches:
+            for rows in portions(batch, "text", PORTION_BYTES):
+                hashes, sizes = self._hashed_sets(rows["text"])
+                yield hashes, np.repeat(rows["node"], sizes)
+
     def by_estimate(self, members: pa.RecordBatch, _tiles: np.ndarray) -> PairTest:
         """Prepare the test that a pair's sketches leave room for it to reach the threshold."""
         sketches = binary_as_rows(members["signature"], np.uint16)
@@ -151,6 +165,51 @@ class Resemblance:
         return similar
 
 
+def _sift(crowds: DataFrame, texts: DataFrame, rule: Resemblance, scratch: Scratch) -> DataFrame:
+    """Rule out links between texts that are crowded together by a passage which they all hold.
+
+    A shingle that no other member has adds to every union and to no intersection. At threshold t,
+    a member with a share of over 1 - t of such shingles has no link here, and two members with
+    over (1 - t) / (1 + t) each have none between them.
+    """
+    nodes = scratch.store(crowds.groupBy("node").agg(F.max("n_shingles").alias("size")))
+    own_texts = texts.select("node", "text").join(nodes.hint("shuffle_hash"), "node", "semi")
+    unshared = count_unshared(own_texts, rule.entries, nodes.agg(F.sum("size")).first()[0])
+
+    def exceeds(share: Fraction) -> Column:
+        return F.zeroifnull("n_unshared") * share.denominator > F.col("size") * share.numerator
+
+    return (
+        crowds.join(nodes.join(unshared, "node", "left"), "node")
+        .where(~exceeds(1 - rule.threshold))
+        .withColumn("aloof", exceeds((1 - rule.threshold) / (1 + rule.threshold)))
+    )
+
+
+def _roots(
+    distinct: DataFrame, texts: DataFrame, rule: Resemblance, tile: TileSize, scratch: Scratch
+) -> DataFrame:
+    """Return the smallest node of the component of each distinct text that has a link."""
+    banding = Blocking(rule.bands, 2 * _REGISTERS_PER_BAND, rule.matching_bands)
+    clusters = linked_components(
+        candidate_groups(distinct.drop("digest"), banding, scratch),
+        rule.by_estimate,
+        F.length("signature"),
+        scratch,
+        tile,
+        sift=lambda crowds: _sift(crowds, texts, rule, scratch),
+    )
+    sized = clusters.toDF("node", "group").join(distinct.select("node", "n_shingles"), "node")
+    return linked_components(
+        texts.join(sized.hint("shuffle_hash"), "node"),
+        rule.by_full_sets,
+        F.octet_length("text"),
+        scratch,
+        tile,
+        sift=lambda crowds: _sift(crowds, crowds, rule, scratch),
+    )
+
+
 def near_duplicate_components(
     docs: DataFrame,
     rule: Resemblance = Resemblance(),
@@ -164,8 +223,8 @@ def near_duplicate_components(
     Words lie between ASCII white space, with A-Z lower-cased. A text with too few words has one
     shingle. Whole texts are read, however long. A row with a null or wordless text has no shingles
     and no links; a row with a null id has no links, a null component, and is kept. A repeated row
-    is answered as often as it is given, and different texts under one id are each compared. Other
-    columns are ignored, and an empty table gives no rows.
+    is answered as often as it is given. An id should name one text; several are all answered, but
+    may miss links. Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         The id, ``n_shingles``, ``component_id`` (the smallest id reachable by links), and
@@ -182,15 +241,7 @@ def near_duplicate_components(
             .groupBy("digest", "n_shingles", "signature")
             .agg(F.min("id").alias("node"))
         )
-
-        banding = Blocking(rule.bands, 2 * _REGISTERS_PER_BAND, rule.matching_bands)
-        banded = candidate_groups(distinct.drop("digest"), banding, scratch)
-        clusters = linked_components(banded, rule.by_estimate, F.length("signature"), scratch, tile)
-        clusters = clusters.withColumnRenamed("root", "group").hint("shuffle_hash")
-        candidates = texts.withColumnRenamed("id", "node").join(clusters, "node")
-        size = F.octet_length("text")
-        roots = linked_components(candidates, rule.by_full_sets, size, scratch, tile)
-
+        roots = _roots(distinct, texts.withColumnRenamed("id", "node"), rule, tile, scratch)
         classes = distinct.join(roots, "node", "left").select(
             "digest", F.coalesce("root", "node").alias("root")
         )

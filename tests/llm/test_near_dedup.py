@@ -75,6 +75,22 @@ def test_groups_equal_those_of_all_pairs(spark, texts, tile):
     assert_rows(near_duplicate_components(docs, tile=tile), brute_force(texts))
 
 
+def test_texts_that_share_a_long_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, tested = random.Random(5), spark.sparkContext.accumulator(0)
+    passage = made_up_words(rng, 104)
+    texts = [" ".join(passage + made_up_words(rng, own)) for own in [0] + [20, 40] * 1000]
+
+    def counted(first, *others):
+        tested.add(len(first))
+        return estimate_similarity(first, *others)
+
+    monkeypatch.setattr("linewise.llm.near_dedup.estimate_similarity", counted)
+    found = near_duplicate_components(documents(spark, enumerate(texts)), tile=TileSize(100))
+    expected = [(n, 0 if n % 2 else n) for n in range(len(texts))]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+    assert tested.value < 64 * len(texts)
+
+
 def test_shingles_and_threshold_are_the_callers(spark, texts):
     rule = Resemblance(shingle_words=2, threshold=Fraction(9, 10))
     docs = documents(spark, enumerate(texts)).toDF("number", "body")
