@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linewise.llm.arrays import GOLDEN, mix, ranges, run_sizes, starts_run
-from linewise.llm.batches import binary_array, binary_as_rows, bytes_of, regrouped
+from linewise.llm.batches import binary_array, bytes_of, regrouped
 from linewise.llm.scratch import Scratch
 
 #: Turns batches of items into 64-bit keys, and the node that each belongs to.
@@ -25,18 +25,24 @@ _KNOWN_SHARED = np.uint64(1)
 
 @dataclass(frozen=True)
 class Blocking:
-    """Cuts a signature into ``count`` blocks of ``size`` bytes, of which ``agree`` must match."""
+    """Cuts a signature into ``count`` blocks of ``size`` bytes, up to 8; ``agree`` must match."""
 
     count: int
     size: int
     agree: int = 1
 
+    def blocks(self, signatures: pa.Array) -> np.ndarray:
+        """Return each signature as a row of integers, one per block."""
+        padded = np.zeros((len(signatures), self.count, 8), np.uint8)
+        padded[..., : self.size] = bytes_of(signatures).reshape(-1, self.count, self.size)
+        return padded.view(np.uint64)[..., 0]
+
     def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield a key for each block of every signature, and the keys' nodes."""
         places = np.arange(self.count, dtype=np.uint64) * GOLDEN
         for batch in regrouped(batches, _KEYS_PER_SHARD // self.count):
-            blocks = binary_as_rows(batch["signature"], f"<u{self.size}")
-            yield mix(blocks + places).ravel(), np.repeat(batch["node"], self.count)
+            keys = mix(self.blocks(batch["signature"]) + places)
+            yield keys.ravel(), np.repeat(batch["node"], self.count)
 
 
 def _packets(keys: np.ndarray, nodes: np.ndarray, shards: int) -> pa.RecordBatch:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from linewise.llm.arrays import budgeted, owners_of, ranges
 from linewise.llm.batches import (
     PORTION_BYTES,
-    binary_as_rows,
     byte_lengths,
     portions,
     rows_as_binary,
@@ -29,7 +28,6 @@ from linewise.llm.scratch import Scratch
 from linewise.llm.simhash import is_within, simhashes
 from linewise.llm.words import ALPHANUMERIC, HAS_WORD, Words
 
-_BLOCK_BITS = 32
 _FINGERPRINT_PORTION_BYTES = 1 << 19
 _PLACE = ("id", "content", "line")
 _LINES_SCHEMA = "id bigint, content bigint, line int, digest binary, signature binary"
@@ -43,28 +41,37 @@ def _normalised(lines: pa.Array) -> Words:
 class LineLikeness:
     """When two normalised lines are linked.
 
-    Their fingerprints must agree on a whole block of 32 bits. By the pigeonhole principle all
-    that differ in fewer than ``blocks`` bits do. So do most that differ in up to 9% of their bits,
-    which is about one changed word in thirty; more blocks reach further.
+    Their fingerprints must agree on a whole block. By the pigeonhole principle all that differ in
+    fewer than ``blocks`` bits do, and others by chance. Narrower blocks find more, but unrelated
+    lines share a block of b bits once in 2^b times, so the corpus should not have many more lines
+    than that. The defaults suit billions of lines, and find a typo in half of the lines of 20
+    words and nine tenths of those of 60. For a few million lines, take 24 blocks of 3 bytes.
 
     Attributes:
-        blocks: The number of blocks in a fingerprint, which must be even.
+        blocks: The number of blocks in a fingerprint, which must come to a multiple of 8 bytes.
+        block_bytes: The size of a block, from 1 to 8.
         max_differing: The largest share of bits in which the fingerprints may differ.
         min_similarity: The least value of 1 - edit distance / characters of the longer line.
     """
 
     blocks: int = 16
+    block_bytes: int = 4
     max_differing: float = 0.2
     min_similarity: Fraction = Fraction(4, 5)
 
     def __post_init__(self) -> None:
-        if self.blocks < 2 or self.blocks % 2:
-            raise ValueError(f"blocks must be positive and even, not {self.blocks}")
+        if self.blocks < 1 or not 1 <= self.block_bytes <= 8 or self.bits % 64:
+            raise ValueError("blocks must have 1 to 8 bytes each, and a multiple of 8 in all")
 
     @property
     def bits(self) -> int:
         """The length of a fingerprint."""
-        return self.blocks * _BLOCK_BITS
+        return 8 * self.blocks * self.block_bytes
+
+    @property
+    def pigeonholes(self) -> Blocking:
+        """How a fingerprint is cut."""
+        return Blocking(self.blocks, self.block_bytes)
 
     def _fingerprint_lines(self, places: pa.RecordBatch, lines: pa.Array) -> pa.RecordBatch:
         words = _normalised(lines)
@@ -88,7 +95,7 @@ class LineLikeness:
 
     def by_fingerprint(self, members: pa.RecordBatch, _tiles: np.ndarray) -> PairTest:
         """Prepare the test that a pair's fingerprints share a block and are close."""
-        blocks = binary_as_rows(members["signature"], np.uint32)
+        blocks = self.pigeonholes.blocks(members["signature"])
 
         def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             differing = np.bitwise_count(blocks[left] ^ blocks[right])
@@ -151,8 +158,7 @@ def _surplus_lines(
     repeated = distinct.where(F.col("copies") > 1).select("digest", "first")
     copies = lines.join(repeated, "digest").where(F.struct(*_PLACE) != F.col("first"))
 
-    pigeonholes = Blocking(rule.blocks, _BLOCK_BITS // 8)
-    blocked = candidate_groups(distinct.select("node", "signature"), pigeonholes, scratch)
+    blocked = candidate_groups(distinct.select("node", "signature"), rule.pigeonholes, scratch)
     clusters = linked_components(blocked, rule.by_fingerprint, F.length("signature"), scratch, tile)
     members = distinct.join(clusters.withColumnRenamed("root", "group"), "node")
     roots = linked_components(

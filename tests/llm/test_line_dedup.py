@@ -123,6 +123,15 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
     assert_rows(result, rows_of(with_clashes(documents(spark, kept))))
 
 
-def test_an_odd_number_of_blocks_is_refused():
-    with pytest.raises(ValueError, match="even"):
+def test_narrower_blocks_find_an_edit_in_short_lines(spark):
+    rng = random.Random(6)
+    lines = [made_up_words(rng, 20) for _ in range(100)]
+    texts = ["\n".join(map(" ".join, own)) for own in (lines, [edited(rng, x, 1) for x in lines])]
+    rule = LineLikeness(blocks=32, block_bytes=2)
+    removed = dict(rows_of(dedup_lines(documents(spark, enumerate(texts)), rule).drop("text")))
+    assert removed[0] == 0 and removed[1] >= 95
+
+
+def test_blocks_that_do_not_fill_whole_words_are_refused():
+    with pytest.raises(ValueError, match="multiple of 8"):
         LineLikeness(blocks=3)
