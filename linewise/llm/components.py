@@ -60,8 +60,10 @@ def connected_components(
     levels: list[DataFrame] = []
     while True:
         parts = max(-(-links.count() // portion), 1)
-        # A large graph is first contracted where it lies, which thins its hubs before any shuffle.
-        if levels or parts == 1:
+        # The graph is first contracted where it lies, which thins its hubs before any shuffle.
+        if parts == 1:
+            links = links.coalesce(1)
+        elif levels:
             links = _by_neighbourhood(links, parts, len(levels))
         stars = scratch.store(links.mapInArrow(partial(_stars, portion), LINKS_SCHEMA))
         if parts == 1:
