@@ -1,24 +1,36 @@
 """Wide SimHash fingerprints of short texts, and the edit distance that confirms their matches."""
 
+import math
 from os.path import commonprefix
 
 import numpy as np
 
-from linewise.llm.arrays import GOLDEN, cut_spans, mix, offsets_of, owners_of, starts_run, sums_of
+from linewise.llm.arrays import (
+    GOLDEN,
+    cut_spans,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    starts_run,
+    sums_of,
+)
 from linewise.llm.words import Words
 
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _WEIGHT_BITS = 2
 _FEATURE_BITS = 40
-# The votes of so many features, of weight three at most, can be added up within one byte.
-_FEATURES_PER_TALLY = 85
+
+# Votes are added up many to a word. Weights are three at most, so those of a panel of features
+# fit in four bits, and those of a tally of panels in eight.
+_FEATURES_PER_PANEL, _PANELS_PER_TALLY = 5, 17
+_EVERY_FOURTH_BIT = np.uint64(0x1111111111111111)
+_LOW_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 
 _UNORDERED_SLICES = 2048
 _CONTEXT_SLICES = 3
 
-_ANCHOR_LENGTH = 24
+_ANCHOR_LENGTH = 12
 _ANCHOR_TRIES = 16
-_UNANCHORED_LENGTH = 2048
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +55,20 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return entries & ((1 << _FEATURE_BITS) - 1), counts
 
 
+def _tally(panels: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
+    """Return the weight in favour of each bit, for each run of panels, which are the columns."""
+    weights = panels & ((1 << _WEIGHT_BITS) - 1)
+    lanes = []
+    for _ in range(bits // 64):
+        panels = mix(panels + GOLDEN)
+        for shift in range(4):
+            ballots = panels >> shift & _EVERY_FOURTH_BIT
+            ballots *= weights
+            votes = ballots.sum(axis=0)
+            lanes += [np.add.reduceat(half & _LOW_NIBBLES, starts) for half in (votes, votes >> 4)]
+    return np.column_stack(lanes).view(np.uint8)
+
+
 def simhashes(words: Words, bits: int) -> np.ndarray:
     """Return one row of ``bits / 8`` bytes per text; ``bits`` is a multiple of 64.
 
@@ -50,18 +76,20 @@ def simhashes(words: Words, bits: int) -> np.ndarray:
     then differ in the share of bits that their feature vectors' angle has of a half turn.
     """
     features, counts = _features(words)
-    weights = features & ((1 << _WEIGHT_BITS) - 1)
-    starts, _, tallies = cut_spans(offsets_of(counts)[:-1], counts, _FEATURES_PER_TALLY)
-    votes = np.empty((len(starts), bits // 8), np.uint64)
-    for first in range(0, bits // 8, 8):
-        features = mix(features + GOLDEN)
-        for shift in range(8):
-            ballots = features >> shift & _LOW_BIT_OF_EACH_BYTE
-            ballots *= weights
-            votes[:, first + shift] = np.add.reduceat(ballots, starts)
-    in_favour = sums_of(votes.view(np.uint8), tallies, np.int32)
-    majority = (sums_of(weights, counts) // 2).astype(np.int32)
-    return np.packbits(in_favour > majority[:, None], axis=1)
+    halves = sums_of(features & ((1 << _WEIGHT_BITS) - 1), counts)[:, None] // 2
+    n_panels = counts // _FEATURES_PER_PANEL + 1
+    offsets = offsets_of(n_panels)
+    panels = np.zeros((offsets[-1], _FEATURES_PER_PANEL), np.uint64)
+    panels.ravel()[ranges(offsets[:-1] * _FEATURES_PER_PANEL, counts)] = features
+    starts, _, n_tallies = cut_spans(offsets[:-1], n_panels, _PANELS_PER_TALLY)
+    tallies = _tally(panels.T.copy(), starts, bits)
+
+    # Most texts have one tally and are decided in bytes; only the others need wider sums.
+    majority = tallies[offsets_of(n_tallies)[:-1]] > halves.astype(np.uint8)
+    is_long = n_tallies > 1
+    in_favour = sums_of(tallies[np.repeat(is_long, n_tallies)], n_tallies[is_long], np.uint32)
+    majority[is_long] = in_favour > halves[is_long].astype(np.uint32)
+    return np.packbits(majority, axis=1)
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -88,23 +116,19 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _anchored_distance(first: str, second: str) -> int:
-    """Bound the edit distance from above, by halving long texts at a stretch that both hold."""
-    if min(len(first), len(second)) <= _UNANCHORED_LENGTH:
-        return edit_distance(first, second)
-    drift = abs(len(first) - len(second)) + _UNANCHORED_LENGTH // 4
-    for attempt in range(_ANCHOR_TRIES):
-        cut = len(first) // 2 + attempt * _ANCHOR_LENGTH
-        found = second.find(first[cut : cut + _ANCHOR_LENGTH], max(cut - drift, 0))
-        if found >= 0:
-            halves = (first[:cut], second[:found]), (first[cut:], second[found:])
-            return sum(_anchored_distance(*pair) for pair in halves)
+def _anchored_bound(first: str, second: str) -> int:
+    """Bound the edit distance from above, by halving the texts at stretches that both hold."""
+    if first == second:
+        return 0
+    drift = abs(len(first) - len(second)) + math.isqrt(len(first))
+    cuts = range(len(first) // 2, len(first) - _ANCHOR_LENGTH, _ANCHOR_LENGTH)
+    for cut in cuts[:_ANCHOR_TRIES]:
+        if (found := second.find(first[cut : cut + _ANCHOR_LENGTH], max(cut - drift, 0))) >= 0:
+            before = _anchored_bound(first[:cut], second[:found])
+            return before + _anchored_bound(first[cut:], second[found:])
     return max(len(first), len(second))
 
 
 def is_within(first: str, second: str, edits: int) -> bool:
-    """Say whether so many edits suffice. Long near copies are settled in about linear time."""
-    is_long = min(len(first), len(second)) > _UNANCHORED_LENGTH
-    if is_long and _anchored_distance(first, second) <= edits:
-        return True
-    return edit_distance(first, second) <= edits
+    """Say whether so many edits suffice. Near copies are settled in about linear time."""
+    return _anchored_bound(first, second) <= edits or edit_distance(first, second) <= edits

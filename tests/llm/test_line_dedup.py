@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from linewise.llm.line_dedup import LineLikeness, dedup_lines
 from linewise.llm.linking import TileSize
-from linewise.llm.simhash import edit_distance, simhashes
+from linewise.llm.simhash import edit_distance, is_within, simhashes
 from linewise.llm.words import ALPHANUMERIC, Words
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import (
@@ -35,6 +35,15 @@ def test_edit_distance_equals_the_full_table(first, second):
     assert edit_distance(first, second) == row[-1]
 
 
+@pytest.mark.parametrize("n_edits", [0, 1, 5, 40])
+def test_the_quick_bound_never_changes_a_verdict(n_edits):
+    rng = random.Random(n_edits)
+    words = made_up_words(rng, 20) * 3
+    first, second = " ".join(words), " ".join(edited(rng, words, n_edits))
+    distance = edit_distance(first, second)
+    assert is_within(first, second, distance) and not is_within(first, second, distance - 1)
+
+
 def fingerprints(lines):
     return simhashes(Words(pa.array(lines), ALPHANUMERIC), 512).view(np.uint32)
 
