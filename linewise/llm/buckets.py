@@ -126,6 +126,7 @@ def candidate_groups(items: DataFrame, blocking: Blocking, scratch: Scratch) ->
         shared.join(summaries, "bucket")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list("summary"))["group"].alias("groups"))
+        .hint("shuffle_hash")
         .join(items, "node")
         .withColumn("group", F.explode(F.array_distinct(F.slice("groups", 1, needed))))
         .drop("groups")

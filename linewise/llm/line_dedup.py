@@ -115,8 +115,8 @@ class LineLikeness:
             longer = np.maximum(lengths[left], lengths[right])
             allowed = longer * slack.numerator // slack.denominator
             verdicts = close(left, right) & (np.abs(lengths[left] - lengths[right]) <= allowed)
-            for pair in np.flatnonzero(verdicts):
-                verdicts[pair] = is_within(lines[left[pair]], lines[right[pair]], allowed[pair])
+            pairs = np.column_stack([left, right, allowed])[verdicts].tolist()
+            verdicts[verdicts] = [is_within(lines[a], lines[b], edits) for a, b, edits in pairs]
             return verdicts
 
         return similar
@@ -138,14 +138,15 @@ def _with_line_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
         "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")
     )
     found = F.transform("wanted", lambda one: one.withField("text", F.get("lines", one["line"])))
-    return split.select(F.inline(found)).drop("line")
+    return split.select(F.inline(found)).withColumn("text", text_or_empty("text")).drop("line")
 
 
 def _surplus_lines(
     texts: DataFrame, rule: LineLikeness, tile: TileSize, scratch: Scratch
 ) -> DataFrame:
     """Return the places of all lines but the first of each group."""
-    lines = scratch.store(texts.mapInArrow(rule.fingerprint, _LINES_SCHEMA))
+    readable = texts.withColumn("text", text_or_empty("text"))
+    lines = scratch.store(readable.mapInArrow(rule.fingerprint, _LINES_SCHEMA))
     distinct = scratch.store(
         lines.groupBy("digest")
         .agg(
@@ -158,9 +159,11 @@ def _surplus_lines(
     repeated = distinct.where(F.col("copies") > 1).select("digest", "first")
     copies = lines.join(repeated, "digest").where(F.struct(*_PLACE) != F.col("first"))
 
-    blocked = candidate_groups(distinct.select("node", "signature"), rule.pigeonholes, scratch)
+    signatures = distinct.select("node", "signature")
+    blocked = scratch.store(candidate_groups(signatures, rule.pigeonholes, scratch))
     clusters = linked_components(blocked, rule.by_fingerprint, F.length("signature"), scratch, tile)
-    members = distinct.join(clusters.withColumnRenamed("root", "group"), "node")
+    members = distinct.join(clusters.toDF("node", "group").hint("shuffle_hash"), "node")
+    members = scratch.store(members.select("node", "group", "first", "signature"))
     roots = linked_components(
         _with_line_texts(members, texts),
         rule.by_edits,
@@ -171,7 +174,7 @@ def _surplus_lines(
         sift=lambda crowds: crowds.drop("group").join(blocked.select("group", "node"), "node"),
     )
 
-    linked = scratch.store(distinct.join(roots, "node").select("root", "first"))
+    linked = scratch.store(members.join(roots, "node").select("root", "first"))
     earliest = scratch.store(linked.groupBy("root").agg(F.min("first").alias("earliest")))
     variants = linked.join(earliest, "root").where(F.col("first") != F.col("earliest"))
     return copies.select(*_PLACE).unionByName(variants.select("first.*"))
@@ -222,7 +225,7 @@ def dedup_lines(
     )
     text, removed = F.col("row")[text_column], F.col("removed")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        texts = keyed.select("id", "content", text_or_empty(text).alias("text"))
+        texts = keyed.select("id", "content", text.alias("text"))
         surplus = _surplus_lines(texts, rule, tile, scratch).groupBy("id", "content")
         removals = scratch.keep(surplus.agg(F.collect_set("line").alias("removed")))
 
