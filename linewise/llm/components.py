@@ -1,7 +1,7 @@
 """Connected components by repeated contraction.
 
 Each task merges a bounded portion of the links into stars. Stars that share a node are linked in
-the next, smaller graph, until one portion holds all that is left. No link reaches the driver.
+the next, smaller graph, until one portion holds all that is left. No link is ever collected.
 """
 
 from collections.abc import Iterator

@@ -208,7 +208,7 @@ class MergeTransducer:
         is_last[bounds[1:] - 1] = True
         entries, onward, emitted = self._chunk_maps(bytes_of(pieces), starts, sizes, is_last)
 
-        # A prefix scan by doubling: after round r, an entry stands for 2^r chunks composed.
+        # A prefix scan by doubling: after step r, an entry stands for 2^r chunks composed.
         onward = np.where(onward == _ABSENT, _ABSENT, np.searchsorted(entries, onward))
         while len(unfinished := np.flatnonzero(onward != _ABSENT)):
             emitted[unfinished] += emitted[onward[unfinished]]

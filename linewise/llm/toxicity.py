@@ -59,7 +59,7 @@ def train_toxicity(
     max_documents: int = 4000,
     max_bytes: int = 12 << 20,
 ) -> ToxicityScorer:
-    """Fit a ``WindowModel`` on the driver, to a sample that does not depend on partitioning.
+    """Fit a ``WindowModel`` in this process, to a sample that does not depend on partitioning.
 
     Rows with a null id or label, and texts without words, teach nothing. A repeated id counts
     once, as toxic if any of its labels says so. If only one class is left, every text with words

@@ -31,7 +31,7 @@ def test_scratch_tables_go_and_kept_rows_stay(spark):
     assert not file.exists() and kept.count() == 3
 
 
-def test_a_graph_larger_than_a_portion_is_contracted_in_rounds(spark, scratch):
+def test_a_graph_larger_than_a_portion_is_contracted_step_by_step(spark, scratch):
     chain, hub = list(pairwise(range(150))), [(2000, leaf) for leaf in range(1000, 1100)]
     links = spark.createDataFrame([*chain, *hub, *hub[:9], (-5, -4), (777, 777)], LINKS_SCHEMA)
     expected = [(node, 0) for node in range(150)] + [(-5, -5), (-4, -5), (777, 777)]
