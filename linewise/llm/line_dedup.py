@@ -42,10 +42,11 @@ class LineLikeness:
     """When two normalised lines are linked.
 
     Their fingerprints must agree on a whole block. By the pigeonhole principle all that differ in
-    fewer than ``blocks`` bits do, and others by chance. Narrower blocks find more, but unrelated
+    fewer than ``blocks`` bits do. A word votes in only half of the blocks, so a changed word also
+    leaves some blocks of all but short lines untouched. Narrower blocks find more, but unrelated
     lines share a block of b bits once in 2^b times, so the corpus should not have many more lines
-    than that. The defaults suit billions of lines, and find a typo in half of the lines of 20
-    words and nine tenths of those of 60. For a few million lines, take 24 blocks of 3 bytes.
+    than that. The defaults suit billions of lines, and find a typo in three quarters of the lines
+    of 8 to 14 words and 99% of longer ones. For a few million lines, take 24 blocks of 3 bytes.
 
     Attributes:
         blocks: The number of blocks in a fingerprint, which must come to a multiple of 8 bytes.

@@ -26,6 +26,9 @@ _FEATURES_PER_PANEL, _PANELS_PER_TALLY = 5, 17
 _EVERY_FOURTH_BIT = np.uint64(0x1111111111111111)
 _LOW_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 
+# The least weight that decides bits by itself; unrelated texts would often have less in common.
+_QUORUM = 10
+
 _UNORDERED_SLICES = 2048
 _CONTEXT_SLICES = 3
 
@@ -55,41 +58,62 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return entries & ((1 << _FEATURE_BITS) - 1), counts
 
 
-def _tally(panels: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
-    """Return the weight in favour of each bit, for each run of panels, which are the columns."""
-    weights = panels & ((1 << _WEIGHT_BITS) - 1)
-    lanes = []
-    for _ in range(bits // 64):
-        panels = mix(panels + GOLDEN)
-        for shift in range(4):
-            ballots = panels >> shift & _EVERY_FOURTH_BIT
-            ballots *= weights
-            votes = ballots.sum(axis=0)
-            lanes += [np.add.reduceat(half & _LOW_NIBBLES, starts) for half in (votes, votes >> 4)]
-    return np.column_stack(lanes).view(np.uint8)
+def _tally(panels: np.ndarray, starts: np.ndarray, splits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count the votes of each run of panels, which are the columns.
+
+    Returns:
+        The weight in favour by (run, split, side, bit), and all weight by (run, split, side).
+    """
+    weights, draws = panels & ((1 << _WEIGHT_BITS) - 1), panels
+    lanes, turnouts = [], []
+    for split in range(splits):
+        draws = draws >> 2 if split % 2 else mix(draws + GOLDEN)
+        ballots = draws & _EVERY_FOURTH_BIT, draws >> 1 & _EVERY_FOURTH_BIT
+        odd = weights * (np.bitwise_count(panels & (split + 1) << _WEIGHT_BITS) & 1)
+        for side in (weights - odd, odd):
+            turnouts.append(np.add.reduceat(side.sum(axis=0), starts))
+            for ballot in ballots:
+                votes = (ballot * side).sum(axis=0)
+                halves = votes & _LOW_NIBBLES, votes >> 4 & _LOW_NIBBLES
+                lanes += [np.add.reduceat(half, starts) for half in halves]
+    in_favour = np.column_stack(lanes).view(np.uint8).reshape(len(starts), splits, 2, -1)
+    return in_favour, np.column_stack(turnouts).astype(np.uint8).reshape(len(starts), splits, 2)
+
+
+def _majorities(in_favour: np.ndarray, turnouts: np.ndarray) -> np.ndarray:
+    """Decide each side's bits by its own votes, or by those of both sides if it lacks a quorum."""
+    carried = in_favour > turnouts[..., None] // 2
+    text, split, side = np.nonzero(turnouts < _QUORUM)
+    of_both = in_favour[text, split, 0] + in_favour[text, split, 1]
+    carried[text, split, side] = of_both > turnouts[text, split].sum(axis=1, keepdims=True) // 2
+    return carried
 
 
 def simhashes(words: Words, bits: int) -> np.ndarray:
     """Return one row of ``bits / 8`` bytes per text; ``bits`` is a multiple of 64.
 
-    Every feature casts a weighted, random vote on every bit, and the majority decides. Two texts
-    then differ in the share of bits that their feature vectors' angle has of a half turn.
+    Features cast weighted, random votes on the bits, and the majority decides. Two texts then
+    differ in about the share of bits that their feature vectors' angle has of a half turn.
+
+    The votes are sparse, so that those bits cluster. For the n-th 64 bits, the features are split
+    by the parity of their hash under the mask n, and each side decides 32 bits. Any three features
+    fall on one side in one of the first seven splits, so changing them leaves the other side's
+    bits as they were, provided that it has a quorum.
     """
     features, counts = _features(words)
-    halves = sums_of(features & ((1 << _WEIGHT_BITS) - 1), counts)[:, None] // 2
     n_panels = counts // _FEATURES_PER_PANEL + 1
     offsets = offsets_of(n_panels)
     panels = np.zeros((offsets[-1], _FEATURES_PER_PANEL), np.uint64)
     panels.ravel()[ranges(offsets[:-1] * _FEATURES_PER_PANEL, counts)] = features
     starts, _, n_tallies = cut_spans(offsets[:-1], n_panels, _PANELS_PER_TALLY)
-    tallies = _tally(panels.T.copy(), starts, bits)
+    tallies = _tally(panels.T.copy(), starts, bits // 64)
 
     # Most texts have one tally and are decided in bytes; only the others need wider sums.
-    majority = tallies[offsets_of(n_tallies)[:-1]] > halves.astype(np.uint8)
-    is_long = n_tallies > 1
-    in_favour = sums_of(tallies[np.repeat(is_long, n_tallies)], n_tallies[is_long], np.uint32)
-    majority[is_long] = in_favour > halves[is_long].astype(np.uint32)
-    return np.packbits(majority, axis=1)
+    firsts, is_long = offsets_of(n_tallies)[:-1], n_tallies > 1
+    majority = _majorities(*(counted[firsts] for counted in tallies))
+    of_long = (counted[np.repeat(is_long, n_tallies)] for counted in tallies)
+    majority[is_long] = _majorities(*(sums_of(x, n_tallies[is_long], np.uint32) for x in of_long))
+    return np.packbits(majority.reshape(len(counts), bits), axis=1)
 
 
 def edit_distance(first: str, second: str) -> int:

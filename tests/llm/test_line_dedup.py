@@ -56,6 +56,27 @@ def test_fingerprints_drift_apart_with_the_edits():
     assert 0 == same < near < 40 < far < 160 < unrelated
 
 
+@pytest.mark.parametrize("n_words", [40, 300])
+def test_any_three_words_more_or_less_leave_a_block_untouched(n_words):
+    rng = random.Random(n_words)
+    lines = [[word[:8] for word in made_up_words(rng, n_words)] for _ in range(500)]
+    first = fingerprints([" ".join(words[:-2]) for words in lines])
+    second = fingerprints([" ".join(words[1:]) for words in lines])
+    assert (first == second).any(axis=1).all()
+
+
+def test_a_few_common_words_do_not_fill_a_bucket():
+    rng = random.Random(5)
+    prints = fingerprints([" ".join(["the of and", *made_up_words(rng, 4)]) for _ in range(2000)])
+    assert max(np.unique(block, return_counts=True)[1].max() for block in prints.T) <= 3
+
+
+def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
+    rng = random.Random(7)
+    lines = [" ".join(made_up_words(rng, size)) for size in (0, 1, 84, 5, 85, 3000, 9)]
+    assert np.array_equal(fingerprints(lines), np.vstack([fingerprints([one]) for one in lines]))
+
+
 def brute_force(texts):
     def normalised(line):
         return " ".join(re.findall(r"[0-9a-z\x80-\U0010ffff]+", line.lower()))
@@ -107,6 +128,14 @@ def test_lines_with_a_typo_go_and_unrelated_or_reordered_ones_stay(spark):
     assert removed.pop("typo") >= 95 and not any(removed.values())
 
 
+def test_a_changed_word_is_found_in_lines_of_ordinary_length(spark):
+    rng = random.Random(8)
+    lines = [made_up_words(rng, 20) for _ in range(200)]
+    texts = ["\n".join(map(" ".join, own)) for own in (lines, [edited(rng, x, 1) for x in lines])]
+    removed = dict(rows_of(dedup_lines(documents(spark, enumerate(texts))).drop("text")))
+    assert removed[0] == 0 and removed[1] >= 185
+
+
 def test_a_document_of_very_many_lines_is_rewritten_whole(spark):
     rng = random.Random(3)
     lines = [" ".join(made_up_words(rng, 4)) for _ in range(3000)]
