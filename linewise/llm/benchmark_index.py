@@ -17,6 +17,7 @@ REPORT_TYPE = (
     f"struct<n_words: bigint, n_hit: bigint, spans: {SPANS_TYPE}, item_ids: array<string>>"
 )
 CUT_TYPE = "struct<n_words: bigint, n_hit: bigint, text: string>"
+_CUT_FIELDS = ("n_words", "n_hit", "text")
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,13 @@ def _merged_spans(
     return starts[opens], reached[np.roll(opens, -1)] - starts[opens], counts
 
 
+def _listed_spans(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the starts among all words, and the sizes, of a ``SPANS_TYPE`` or null per text."""
+    starts, sizes = map(np.asarray, spans.flatten().flatten())
+    bases = np.repeat(offsets_of(words.counts)[:-1], spans.value_lengths().fill_null(0))
+    return bases + starts, sizes
+
+
 def _without_spans(
     texts: pa.Array, words: Words, starts: np.ndarray, sizes: np.ndarray, counts: np.ndarray
 ) -> pa.Array:
@@ -64,6 +72,14 @@ def _without_spans(
     return binary_array(data, lengths - sums_of(cut_sizes, counts)).cast(pa.string())
 
 
+def cut_listed(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Return a ``CUT_TYPE`` per text, without the words of its spans, which may overlap."""
+    words = Words(texts, ALPHANUMERIC)
+    starts, sizes, counts = _merged_spans(words, *_listed_spans(words, spans))
+    rest = _without_spans(texts, words, starts, sizes, counts)
+    return pa.StructArray.from_arrays([words.counts, sums_of(sizes, counts), rest], _CUT_FIELDS)
+
+
 class BenchmarkIndex:
     """The suffix automaton of some items' words, and the items that each window belongs to."""
 
@@ -128,22 +144,13 @@ class BenchmarkIndex:
         sizes = np.bincount(pairs >> 32, minlength=len(words.counts))
         return list_array(self._item_ids.take(pairs & 0xFFFFFFFF), sizes)
 
-    @staticmethod
-    def _with_known(
-        words: Words, starts: np.ndarray, sizes: np.ndarray, known: pa.Array
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        known_starts, known_sizes = map(np.asarray, known.flatten().flatten())
-        bases = np.repeat(offsets_of(words.counts)[:-1], known.value_lengths().fill_null(0))
-        return _merged_spans(
-            words, np.append(starts, bases + known_starts), np.append(sizes, known_sizes)
-        )
-
     def report(self, texts: pa.Array, known: pa.Array) -> pa.Array:
         """Return a ``REPORT_TYPE`` per text, whose spans include those already ``known``."""
         words = Words(texts, ALPHANUMERIC)
         starts, sizes, keys = self._occurrences(words)
         item_ids = self._items_of(words, starts, keys)
-        starts, sizes, counts = self._with_known(words, starts, sizes, known)
+        starts, sizes = np.hstack([(starts, sizes), _listed_spans(words, known)])
+        starts, sizes, counts = _merged_spans(words, starts, sizes)
         within = starts - offsets_of(words.counts)[owners_of(counts)]
         spans = list_array(pa.StructArray.from_arrays([within, sizes], ["start", "length"]), counts)
         return pa.StructArray.from_arrays(
@@ -151,7 +158,7 @@ class BenchmarkIndex:
             ["n_words", "n_hit", "spans", "item_ids"],
         )
 
-    def cut(self, texts: pa.Array, known: pa.Array) -> pa.Array:
+    def cut(self, texts: pa.Array) -> pa.Array:
         """Return a ``CUT_TYPE`` per text; its text is null unless something was cut.
 
         A cut makes new neighbours, so the changed texts are searched again until they are clean.
@@ -160,12 +167,12 @@ class BenchmarkIndex:
         totals, hits = words.counts, np.zeros_like(words.counts)
         rows, result = np.arange(len(texts)), pa.nulls(len(texts), pa.string())
         while len(rows):
-            starts, sizes, counts = self._with_known(words, *self._occurrences(words)[:2], known)
+            starts, sizes, counts = _merged_spans(words, *self._occurrences(words)[:2])
             if not len(starts):
                 break
             hits[rows] += sums_of(sizes, counts)
             rows = rows[counts > 0]
             texts = _without_spans(texts, words, starts, sizes, counts).filter(counts > 0)
             result = pc.replace_with_mask(result, np.isin(np.arange(len(totals)), rows), texts)
-            words, known = Words(texts, ALPHANUMERIC), pa.nulls(len(texts), known.type)
-        return pa.StructArray.from_arrays([totals, hits, result], ["n_words", "n_hit", "text"])
+            words = Words(texts, ALPHANUMERIC)
+        return pa.StructArray.from_arrays([totals, hits, result], _CUT_FIELDS)

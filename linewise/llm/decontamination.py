@@ -8,10 +8,9 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lo
 word is *hit* if it lies inside an occurrence of a window.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,63 +22,77 @@ from linewise.llm.benchmark_index import (
     SPANS_TYPE,
     BenchmarkIndex,
     MatchLimits,
+    cut_listed,
 )
 from linewise.llm.scratch import Scratch
 
 SHARD_BYTES = 2 << 20
 
-_Method = Callable[[BenchmarkIndex, pa.Array, pa.Array], pa.Array]
 
+class _Shards:
+    """The distinct items of a benchmark, dealt into ``count`` shards of about a given size."""
 
-def _apply(index: Broadcast[BenchmarkIndex], method: _Method, returns: str, text: Column) -> Column:
-    return map_texts(
-        lambda texts, known: method(index.value, texts, known), returns, text, F.col("known_spans")
+    def __init__(self, benchmark: DataFrame, limits: MatchLimits, shard_bytes: int) -> None:
+        columns = F.col("item_id").cast("string"), text_or_empty("text").alias("text")
+        self._items, self._limits = benchmark.select(*columns).distinct(), limits
+        size = self._items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self.count = max(-(-size // shard_bytes), 1)
+
+    def index(self, shard: int) -> Broadcast[BenchmarkIndex]:
+        """Build one shard's automaton and send it to the executors."""
+        is_own = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count)) == shard
+        columns = (one.combine_chunks() for one in self._items.where(is_own).toArrow().columns)
+        return ship(self._items.sparkSession, BenchmarkIndex(*columns, self._limits))
+
+
+def _report(index: Broadcast[BenchmarkIndex], known_spans: Column | None = None) -> Column:
+    known = F.lit(known_spans).cast(SPANS_TYPE)
+    return map_texts(lambda *columns: index.value.report(*columns), REPORT_TYPE, "text", known)
+
+
+def _digested(docs: DataFrame, text_column: str) -> DataFrame:
+    """Return each document as a ``row``, beside its ``text`` and the text's ``digest``."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    return rows.withColumn("digest", F.sha2("text", 256))
+
+
+def _hits(
+    texts: DataFrame, keys: Sequence[str], indexes: Iterable[Broadcast], scratch: Scratch
+) -> DataFrame:
+    """Search with one index at a time; give the texts with hits their ``spans`` and ``items``."""
+    found = []
+    for index in indexes:
+        reports = texts.select(*keys, _report(index).alias("report"))
+        found.append(scratch.store(reports.where(F.col("report.n_hit") > 0).distinct()))
+        index.destroy()
+    return (
+        reduce(DataFrame.union, found)
+        .groupBy(*keys)
+        .agg(
+            F.flatten(F.collect_list("report.spans")).alias("spans"),
+            F.flatten(F.collect_list("report.item_ids")).alias("items"),
+        )
     )
 
 
-def _up_to_last_shard(
-    docs: DataFrame, benchmark: DataFrame, limits: MatchLimits, text_column: str, shard_bytes: int
-) -> tuple[DataFrame, Broadcast[BenchmarkIndex]]:
-    """Search for all shards but the last, which is left to the caller's own pass.
+def _cuts_across_shards(texts: DataFrame, shards: _Shards) -> DataFrame:
+    """Give the ``digest`` of each text with hits the ``cut`` that a single automaton would make.
 
-    Returns:
-        The documents as ``row``, ``known_spans`` and ``known_items``, and the last shard's index.
+    Each turn searches only the texts that the turn before has shortened.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").alias("text"))
-    items = items.distinct()
-    shards = max(-(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes), 1)
-
-    def index_of(shard: int) -> Broadcast[BenchmarkIndex]:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        columns = (column.combine_chunks() for column in own.columns)
-        return ship(docs.sparkSession, BenchmarkIndex(*columns, limits))
-
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.sha2(text_column, 256).alias("digest"),
-        F.lit(None).cast(SPANS_TYPE).alias("known_spans"),
-        F.lit(None).cast("array<string>").alias("known_items"),
-    )
-    if shards == 1:
-        return rows, index_of(0)
-
-    with Scratch(docs.sparkSession, "decontamination") as scratch:
-        hits = []
-        for shard in range(1, shards):
-            index = index_of(shard)
-            report = _apply(index, BenchmarkIndex.report, REPORT_TYPE, F.col("row")[text_column])
-            found = rows.select("digest", report.alias("report")).where(F.col("report.n_hit") > 0)
-            hits.append(scratch.store(found.distinct()))
-            index.destroy()
-        known = scratch.keep(
-            reduce(DataFrame.union, hits)
-            .groupBy("digest")
-            .agg(
-                F.flatten(F.collect_list("report.spans")).alias("known_spans"),
-                F.flatten(F.collect_list("report.item_ids")).alias("known_items"),
-            )
+    cut, turns = map_texts(cut_listed, CUT_TYPE, "text", F.col("spans")).alias("cut"), []
+    with Scratch(texts.sparkSession, "decontamination") as scratch:
+        while not (turns and texts.isEmpty()):
+            hits = _hits(texts, ["digest", "text"], map(shards.index, range(shards.count)), scratch)
+            texts = scratch.store(hits.select("digest", cut).select("digest", "cut.*"))
+            turns.append(texts)
+        in_all = F.struct(
+            F.max("n_words").alias("n_words"),
+            F.sum("n_hit").alias("n_hit"),
+            F.min_by("text", "n_words").alias("text"),
         )
-    return rows.select("row", "digest").join(known, "digest", "left"), index_of(0)
+        cuts = reduce(DataFrame.union, turns).groupBy("digest").agg(in_all.alias("cut"))
+        return scratch.keep(cuts)
 
 
 def find_contamination(
@@ -111,10 +124,15 @@ def find_contamination(
         The id, ``n_words``, ``n_hit``, the ``spans`` of hit words (start from 0, length), and the
         ``item_ids`` as sorted strings.
     """
-    rows, index = _up_to_last_shard(docs, benchmark, limits, text_column, shard_bytes)
-    report = _apply(index, BenchmarkIndex.report, REPORT_TYPE, F.col("row")[text_column])
-    item_ids = F.array_union("report.item_ids", F.coalesce("known_items", F.array()))
-    return rows.withColumn("report", report).select(
+    rows, shards = _digested(docs, text_column), _Shards(benchmark, limits, shard_bytes)
+    if shards.count == 1:
+        rows = rows.withColumns({"spans": F.lit(None), "items": F.lit(None)})
+    else:
+        with Scratch(docs.sparkSession, "decontamination") as scratch:
+            known = _hits(rows, ["digest"], map(shards.index, range(1, shards.count)), scratch)
+            rows = rows.join(scratch.keep(known), "digest", "left")
+    item_ids = F.array_union("report.item_ids", F.coalesce("items", F.array()))
+    return rows.withColumn("report", _report(shards.index(0), F.col("spans"))).select(
         F.col("row")[id_column].alias(id_column),
         "report.n_words",
         "report.n_hit",
@@ -135,15 +153,19 @@ def decontaminate(
     """Cut the hit spans out of the texts, and drop documents with over ``max_hit_share`` hit.
 
     Documents without a hit, null and empty ones included, pass unchanged, as do all other columns,
-    whatever their names. If a cut joins words into a new window, that is cut too; with several
-    shards, only the last one's windows are looked for again. See ``find_contamination``.
+    whatever their names. If a cut joins words into a new window, that is cut too, however many
+    shards there are. See ``find_contamination``.
     """
-    rows, index = _up_to_last_shard(docs, benchmark, limits, text_column, shard_bytes)
-    text = F.col("row")[text_column]
-    cleaned = F.col("row").withField(f"`{text_column}`", F.coalesce("cut.text", text))
+    rows, shards = _digested(docs, text_column), _Shards(benchmark, limits, shard_bytes)
+    if shards.count == 1:
+        index = shards.index(0)
+        rows = rows.withColumn("cut", map_texts(lambda own: index.value.cut(own), CUT_TYPE, "text"))
+    else:
+        cuts = _cuts_across_shards(rows, shards)
+        rows = rows.drop("text").join(cuts, "digest", "left")
+    text = F.coalesce("cut.text", F.col("row")[text_column])
     return (
-        rows.withColumn("cut", _apply(index, BenchmarkIndex.cut, CUT_TYPE, text))
-        .where(F.col("cut.n_hit") <= max_hit_share * F.col("cut.n_words"))
-        .select(cleaned.alias("row"))
+        rows.where(F.zeroifnull("cut.n_hit") <= max_hit_share * F.zeroifnull("cut.n_words"))
+        .select(F.col("row").withField(f"`{text_column}`", text).alias("row"))
         .select("row.*")
     )

@@ -105,6 +105,17 @@ def test_a_passage_that_a_cut_brings_together_goes_too(spark):
     assert_rows(decontaminate(docs, items, max_hit_share=1), [(1, "a  b"), (2, "a  b")])
 
 
+@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 10])
+def test_nested_passages_go_alike_with_any_number_of_shards(spark, shard_bytes):
+    items = benchmark(spark, [(n, f"a{n} b{n}") for n in range(6)])
+    nests = [f"a{n} a{m} a{n} b{n} b{m} b{n}" for n in range(6) for m in range(6)]
+    texts = [f"s t u {nest} v w x" for nest in nests] + [f"{nest} v w x" for nest in nests]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0])])
+    kept = [(n, "s t u  v w x") for n in [0, *range(len(nests))]]
+    assert_rows(decontaminate(docs, items, shard_bytes=shard_bytes), kept)
+    assert_rows(decontaminate(docs.limit(0), items, shard_bytes=shard_bytes), [])
+
+
 def test_without_items_nothing_is_hit(spark):
     report = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert rows_of(report) == [(1, 2, 0, [], [])]
