@@ -25,7 +25,7 @@ from linewise.llm.batches import (
 from linewise.llm.buckets import Blocking, candidate_groups
 from linewise.llm.linking import PairTest, TileSize, linked_components
 from linewise.llm.scratch import Scratch
-from linewise.llm.simhash import is_within, simhashes
+from linewise.llm.simhash import QUORUM, is_within, simhashes
 from linewise.llm.words import ALPHANUMERIC, HAS_WORD, Words
 
 _FINGERPRINT_PORTION_BYTES = 1 << 19
@@ -53,12 +53,16 @@ class LineLikeness:
         block_bytes: The size of a block, from 1 to 8.
         max_differing: The largest share of bits in which the fingerprints may differ.
         min_similarity: The least value of 1 - edit distance / characters of the longer line.
+        quorum: The weight, about two per word, that must vote in a block, or else all words do.
+            Lines that share a phrase of twice this weight, but differ in a few other words, often
+            meet and are compared in vain. Raise it for a corpus full of such form lines.
     """
 
     blocks: int = 16
     block_bytes: int = 4
     max_differing: float = 0.2
     min_similarity: Fraction = Fraction(4, 5)
+    quorum: int = QUORUM
 
     def __post_init__(self) -> None:
         if self.blocks < 1 or not 1 <= self.block_bytes <= 8 or self.bits % 64:
@@ -79,7 +83,7 @@ class LineLikeness:
         digests = [hashlib.sha256(line).digest()[:16] for line in words.joined().to_pylist()]
         return (
             places.append_column("digest", pa.array(digests, pa.binary()))
-            .append_column("signature", rows_as_binary(simhashes(words, self.bits)))
+            .append_column("signature", rows_as_binary(simhashes(words, self.bits, self.quorum)))
             .filter(words.counts > 0)
         )
 

@@ -17,6 +17,9 @@ from linewise.llm.arrays import (
 )
 from linewise.llm.words import Words
 
+#: The least weight that decides bits by itself; unrelated texts often have less in common.
+QUORUM = 10
+
 _WEIGHT_BITS = 2
 _FEATURE_BITS = 40
 
@@ -26,9 +29,6 @@ _FEATURES_PER_PANEL, _PANELS_PER_TALLY = 5, 17
 _EVERY_FOURTH_BIT = np.uint64(0x1111111111111111)
 _LOW_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 
-# The least weight that decides bits by itself; unrelated texts would often have less in common.
-_QUORUM = 10
-
 _UNORDERED_SLICES = 2048
 _CONTEXT_SLICES = 3
 
@@ -80,16 +80,16 @@ def _tally(panels: np.ndarray, starts: np.ndarray, splits: int) -> tuple[np.ndar
     return in_favour, np.column_stack(turnouts).astype(np.uint8).reshape(len(starts), splits, 2)
 
 
-def _majorities(in_favour: np.ndarray, turnouts: np.ndarray) -> np.ndarray:
+def _majorities(in_favour: np.ndarray, turnouts: np.ndarray, quorum: int) -> np.ndarray:
     """Decide each side's bits by its own votes, or by those of both sides if it lacks a quorum."""
     carried = in_favour > turnouts[..., None] // 2
-    text, split, side = np.nonzero(turnouts < _QUORUM)
+    text, split, side = np.nonzero(turnouts < quorum)
     of_both = in_favour[text, split, 0] + in_favour[text, split, 1]
     carried[text, split, side] = of_both > turnouts[text, split].sum(axis=1, keepdims=True) // 2
     return carried
 
 
-def simhashes(words: Words, bits: int) -> np.ndarray:
+def simhashes(words: Words, bits: int, quorum: int = QUORUM) -> np.ndarray:
     """Return one row of ``bits / 8`` bytes per text; ``bits`` is a multiple of 64.
 
     Features cast weighted, random votes on the bits, and the majority decides. Two texts then
@@ -110,9 +110,10 @@ def simhashes(words: Words, bits: int) -> np.ndarray:
 
     # Most texts have one tally and are decided in bytes; only the others need wider sums.
     firsts, is_long = offsets_of(n_tallies)[:-1], n_tallies > 1
-    majority = _majorities(*(counted[firsts] for counted in tallies))
-    of_long = (counted[np.repeat(is_long, n_tallies)] for counted in tallies)
-    majority[is_long] = _majorities(*(sums_of(x, n_tallies[is_long], np.uint32) for x in of_long))
+    majority = _majorities(*(counted[firsts] for counted in tallies), quorum)
+    of_long = np.repeat(is_long, n_tallies)
+    sums = (sums_of(counted[of_long], n_tallies[is_long], np.uint32) for counted in tallies)
+    majority[is_long] = _majorities(*sums, quorum)
     return np.packbits(majority.reshape(len(counts), bits), axis=1)
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from linewise.llm.line_dedup import LineLikeness, dedup_lines
 from linewise.llm.linking import TileSize
-from linewise.llm.simhash import edit_distance, is_within, simhashes
+from linewise.llm.simhash import QUORUM, edit_distance, is_within, simhashes
 from linewise.llm.words import ALPHANUMERIC, Words
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import (
@@ -44,8 +44,8 @@ def test_the_quick_bound_never_changes_a_verdict(n_edits):
     assert is_within(first, second, distance) and not is_within(first, second, distance - 1)
 
 
-def fingerprints(lines):
-    return simhashes(Words(pa.array(lines), ALPHANUMERIC), 512).view(np.uint32)
+def fingerprints(lines, quorum=QUORUM):
+    return simhashes(Words(pa.array(lines), ALPHANUMERIC), 512, quorum).view(np.uint32)
 
 
 def test_fingerprints_drift_apart_with_the_edits():
@@ -65,10 +65,19 @@ def test_any_three_words_more_or_less_leave_a_block_untouched(n_words):
     assert (first == second).any(axis=1).all()
 
 
-def test_a_few_common_words_do_not_fill_a_bucket():
+def fullest_bucket(phrase, quorum=QUORUM):
     rng = random.Random(5)
-    prints = fingerprints([" ".join(["the of and", *made_up_words(rng, 4)]) for _ in range(2000)])
-    assert max(np.unique(block, return_counts=True)[1].max() for block in prints.T) <= 3
+    prints = fingerprints([" ".join([phrase, *made_up_words(rng, 4)]) for _ in range(2000)], quorum)
+    return max(np.unique(block, return_counts=True)[1].max() for block in prints.T)
+
+
+def test_a_few_common_words_do_not_fill_a_bucket():
+    assert fullest_bucket("the of and") <= 3
+
+
+def test_a_higher_quorum_spreads_form_lines_out():
+    phrase = "this entry was posted under general news by"
+    assert 5 * fullest_bucket(phrase, quorum=20) < fullest_bucket(phrase)
 
 
 def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
