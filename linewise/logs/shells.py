@@ -42,8 +42,7 @@ def files(lines: DataFrame, keep_text: bool = False) -> DataFrame:
 
 def directory_totals(lines: DataFrame) -> DataFrame:
     """Give every directory (``node``) with a file below it its wide ``total`` and ``n_leaves``."""
-    walked = hierarchy.walk(parse_events(lines), BY_LINE)
-    return hierarchy.rollup_walk(walked, BY_LINE, "file_size")
+    return hierarchy.rollup_events(parse_events(lines), BY_LINE, "file_size")
 
 
 def as_directories(nodes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linewise.functions.lists import collect_in_order, drop_last, running_states, take_last
 from linewise.functions.numbers import WIDE
 from linewise.functions.paths import ROOT, format_path, prefixes
-from linewise.operators.blocks import BLOCK, ROWS, Ordering, pack_blocks, so_far
+from linewise.operators.blocks import BLOCK, ROWS, Ordering, distinct_in_blocks, pack_blocks, so_far
 from linewise.operators.joins import hash_salt, salted_join
 
 PUSH, POP, LEAF = 1, -1, 0
@@ -115,22 +115,27 @@ def resolve_paths(events: DataFrame, by: Ordering) -> DataFrame:
     return leaves.drop(BLOCK, "step", "name")
 
 
-def rollup_walk(walked: DataFrame, by: Ordering, size: str) -> DataFrame:
+def rollup_events(events: DataFrame, by: Ordering, size: str) -> DataFrame:
     """Give every ``node`` that has a leaf below it the ``WIDE`` ``total`` size and ``n_leaves``.
 
     A node's total is the running total on leaving it less the one on entering it. That takes two
     rows per stay in a node, where adding each leaf to all its ancestors takes one row per level.
     A block leaves all nodes at its end, so the running totals can start afresh in the next.
+
+    The totals are run before the walk. Paths are then never sorted, and the only leaves that get
+    one are the last before a node is left.
     """
-    step, path = F.col("step"), F.col("path")
-    running = walked.select(
-        *by.keys,
+    step, next_step, path = F.col("step"), F.col("next_step"), F.col("path")
+    running = distinct_in_blocks(events, by).select(
+        *by.block_keys,
+        by.order,
         step,
-        path,
+        "name",
         F.zeroifnull(F.sum(F.col(size).cast(WIDE)).over(so_far(by.within_block))).alias("total"),
         F.count_if(step == LEAF).over(so_far(by.within_block)).alias("n_leaves"),
         F.lead(step).over(by.within_block).alias("next_step"),
     )
+    walked = walk(running.where((step != LEAF) | (next_step == POP) | next_step.isNull()), by)
 
     def crossing(node: Column, direction: int) -> Column:
         return F.struct(format_path(node).alias("node"), F.lit(direction).alias("sign"))
@@ -140,12 +145,12 @@ def rollup_walk(walked: DataFrame, by: Ordering, size: str) -> DataFrame:
 
     entered = F.when(step == PUSH, F.array(crossing(path, -1))).otherwise(F.array())
     left = (
-        F.when(F.col("next_step").isNull(), F.transform(prefixes(path), lambda p: crossing(p, 1)))
-        .when((F.col("next_step") == POP) & (F.size(path) > 0), F.array(crossing(path, 1)))
+        F.when(next_step.isNull(), F.transform(prefixes(path), lambda p: crossing(p, 1)))
+        .when((next_step == POP) & (F.size(path) > 0), F.array(crossing(path, 1)))
         .otherwise(F.array())
     )
     return (
-        running.select(*by.keys, "total", "n_leaves", F.inline(F.concat(entered, left)))
+        walked.select(*by.keys, "total", "n_leaves", F.inline(F.concat(entered, left)))
         .groupBy(*by.keys, "node")
         .agg(*[F.sum(signed(F.col(name))).alias(name) for name in ("total", "n_leaves")])
         .where(F.col("n_leaves") > 0)

@@ -38,7 +38,7 @@ def _changed_totals(job: StreamJob, name: str, lines: DataFrame) -> DataFrame:
             "name",
         )
         events = shells.parse_events(new).unionByName(way_back, allowMissingColumns=True)
-        added = hierarchy.rollup_walk(hierarchy.walk(events, BY_LINE), BY_LINE, "file_size")
+        added = hierarchy.rollup_events(events, BY_LINE, "file_size")
         active = new.select(*LOG).distinct()
         gains.add(added.unionByName(active, allowMissingColumns=True), batch_id)
         return hierarchy.final_paths(events, BY_LINE)

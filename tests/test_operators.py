@@ -19,7 +19,7 @@ from linewise.operators.blocks import (
     with_earlier,
 )
 from linewise.operators.folds import Fold, ordered_fold
-from linewise.operators.hierarchy import LEAF, POP, PUSH, resolve_paths, rollup_walk, walk
+from linewise.operators.hierarchy import LEAF, POP, PUSH, resolve_paths, rollup_events
 from linewise.operators.joins import broadcast_if_small, hash_salt, salted_join
 from linewise.operators.segments import top_segments
 from linewise.operators.subtrees import duplicate_subtrees
@@ -126,7 +126,7 @@ def test_paths_and_totals_hold_across_legs_and_blocks_at_great_depth(spark):
     by = Ordering(["key"], "at", 500)
 
     assert_rows(resolve_paths(rows, by).select("at", F.array_join("path", "/")), leaves)
-    assert_rows(rollup_walk(walk(rows, by), by, "size").select("node", "total"), totals.items())
+    assert_rows(rollup_events(rows, by, "size").select("node", "total"), totals.items())
 
 
 def test_a_file_reached_by_two_spellings_of_its_path_counts_once(spark):

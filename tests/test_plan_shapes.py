@@ -23,7 +23,7 @@ def plan_of(spark, sample_dir):
         yield lambda name: JOBS[name](spark, sample_dir)._jdf.queryExecution().simpleString()
 
 
-@pytest.mark.parametrize("name", ["segment_by_delimiter", "resolve_paths"])
+@pytest.mark.parametrize("name", ["segment_by_delimiter", "resolve_paths", "hierarchy_rollup"])
 def test_lines_are_scanned_once_and_shuffled_once(plan_of, name):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
@@ -47,6 +47,11 @@ def test_joins_are_equi_joins_that_split_their_keys(plan_of, name):
     assert re.search(r"SortMergeJoin \[[^]]*(_salt|_bucket)", plan)
 
 
+def test_sizes_are_summed_before_the_paths_are_built(plan_of):
+    after_the_paths, _, before_them = plan_of("hierarchy_rollup").partition("arrays_zip")
+    assert "Window" in before_them and "Window" not in after_the_paths
+
+
 def test_the_topic_filter_reaches_the_scan(plan_of):
     assert "EqualTo(topic,items_a)" in plan_of("sliding_time_reduce")
 
