@@ -1,6 +1,7 @@
 """Fuzzy line dedup: SimHash, pigeonhole blocks, edit similarity, one line per connected group.
 
 The search runs on fingerprints. Texts are fetched only for the lines that have a close one.
+A long line has a fingerprint for each of its segments, and any one of them may find its match.
 """
 
 import hashlib
@@ -14,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.arrays import budgeted, owners_of, ranges
+from linewise.llm.arrays import budgeted, mix, offsets_of, owners_of, ranges, starts_run
 from linewise.llm.batches import (
     PORTION_BYTES,
     byte_lengths,
+    list_array,
     portions,
     rows_as_binary,
     text_or_empty,
@@ -25,12 +27,27 @@ from linewise.llm.batches import (
 from linewise.llm.buckets import Blocking, candidate_groups
 from linewise.llm.linking import PairTest, TileSize, linked_components
 from linewise.llm.scratch import Scratch
-from linewise.llm.simhash import QUORUM, is_within, simhashes
+from linewise.llm.simhash import (
+    QUORUM,
+    bigram_counts,
+    is_within,
+    least_edits,
+    segment_simhashes,
+    simhashes,
+)
 from linewise.llm.words import ALPHANUMERIC, HAS_WORD, Words
 
 _FINGERPRINT_PORTION_BYTES = 1 << 19
 _PLACE = ("id", "content", "line")
-_LINES_SCHEMA = "id bigint, content bigint, line int, digest binary, signature binary"
+_LINES_SCHEMA = (
+    "id bigint, content bigint, line int, digest binary, signature binary, segments array<binary>"
+)
+
+# A few changed words in a hundred spoil every block of a long line, but leave most of its segments
+# as they were. Segments also tell apart huge lines that merely share a vocabulary. Lines between
+# the two sizes have both sorts of fingerprint, so lines of like length always have one in common.
+_SEGMENTED_ABOVE_BYTES = 2048
+_WHOLE_UP_TO_BYTES = 10 * _SEGMENTED_ABOVE_BYTES
 
 
 def _normalised(lines: pa.Array) -> Words:
@@ -48,6 +65,9 @@ class LineLikeness:
     than that. The defaults suit billions of lines, and find a typo in three quarters of the lines
     of 8 to 14 words and 99% of longer ones. For a few million lines, take 24 blocks of 3 bytes.
 
+    For long lines it is enough that the fingerprints of any two of their segments match in this
+    way. The edit similarity is always that of the whole lines.
+
     Attributes:
         blocks: The number of blocks in a fingerprint, which must come to a multiple of 8 bytes.
         block_bytes: The size of a block, from 1 to 8.
@@ -78,17 +98,29 @@ class LineLikeness:
         """How a fingerprint is cut."""
         return Blocking(self.blocks, self.block_bytes)
 
+    def _fingerprint_segments(self, lines: pa.Array, is_long: np.ndarray) -> pa.Array:
+        """List the segments' fingerprints, inverted to keep them from meeting short whole lines."""
+        counts = np.zeros(len(lines), np.int64)
+        words = _normalised(lines.filter(is_long))
+        rows, counts[is_long] = segment_simhashes(words, self.bits, self.quorum)
+        return list_array(rows_as_binary(~rows), counts)
+
     def _fingerprint_lines(self, places: pa.RecordBatch, lines: pa.Array) -> pa.RecordBatch:
         words = _normalised(lines)
-        digests = [hashlib.sha256(line).digest()[:16] for line in words.joined().to_pylist()]
+        joined = words.joined()
+        sizes = byte_lengths(joined)
+        digests = [hashlib.sha256(line).digest()[:16] for line in joined.to_pylist()]
+        wholes = rows_as_binary(simhashes(words, self.bits, self.quorum))
+        segments = self._fingerprint_segments(lines, sizes > _SEGMENTED_ABOVE_BYTES)
         return (
             places.append_column("digest", pa.array(digests, pa.binary()))
-            .append_column("signature", rows_as_binary(simhashes(words, self.bits, self.quorum)))
+            .append_column("signature", pc.if_else(sizes <= _WHOLE_UP_TO_BYTES, wholes, None))
+            .append_column("segments", segments)
             .filter(words.counts > 0)
         )
 
     def fingerprint(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace each ``text`` by rows of ``line``, ``digest`` and ``signature``."""
+        """Replace each ``text`` by rows of ``line``, ``digest``, ``signature``, ``segments``."""
         for batch in batches:
             for docs in portions(batch, "text", PORTION_BYTES):
                 split = pc.split_pattern(docs["text"], "\n")
@@ -98,28 +130,69 @@ class LineLikeness:
                 for rows in budgeted(byte_lengths(lines) + self.bits, _FINGERPRINT_PORTION_BYTES):
                     yield self._fingerprint_lines(places[rows], lines[rows])
 
+    def _are_close(self, blocks: np.ndarray, other_blocks: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(blocks ^ other_blocks)
+        near = differing.sum(axis=1) <= self.max_differing * self.bits
+        return near & ~differing.all(axis=1)
+
     def by_fingerprint(self, members: pa.RecordBatch, _tiles: np.ndarray) -> PairTest:
         """Prepare the test that a pair's fingerprints share a block and are close."""
-        blocks = self.pigeonholes.blocks(members["signature"])
+        signatures = members["signature"]
+        known = np.asarray(signatures.is_valid())
+        blocks = self.pigeonholes.blocks(signatures.fill_null(bytes(self.bits // 8)))
+
+        def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return self._are_close(blocks[left], blocks[right]) & known[left] & known[right]
+
+        return close
+
+    def _by_segments(self, members: pa.RecordBatch, tiles: np.ndarray) -> PairTest:
+        """Prepare the test that some segment of one line is close to some segment of the other."""
+        n_segments = np.asarray(members["segments"].value_lengths(), np.int64)
+        owners, offsets = owners_of(n_segments), offsets_of(n_segments)
+        blocks = self.pigeonholes.blocks(members["segments"].flatten())
+        keys = (blocks + mix(tiles[owners, None] * self.blocks + np.arange(self.blocks))).ravel()
+        _, buckets, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+        rows, starts = np.argsort(buckets) // self.blocks, offsets_of(sizes)
 
         def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            differing = np.bitwise_count(blocks[left] ^ blocks[right])
-            near = differing.sum(axis=1) <= self.max_differing * self.bits
-            return near & ~differing.all(axis=1)
+            probes, is_open = left[starts_run(left)], np.zeros(len(members), bool)
+            is_open[right] = True
+            entries = ranges(offsets[probes] * self.blocks, n_segments[probes] * self.blocks)
+            entries = entries[sizes[buckets[entries]] > 1]
+            for part in budgeted(sizes[buckets[entries]], PORTION_BYTES // (8 * self.blocks)):
+                shared = buckets[entries[part]]
+                own = np.repeat(entries[part] // self.blocks, sizes[shared])
+                other = rows[ranges(starts[shared], sizes[shared])]
+                pairs = (own * len(blocks) + other)[is_open[owners[other]]]
+                pairs.sort()
+                own, other = np.divmod(pairs[starts_run(pairs)], len(blocks))
+                found = self._are_close(blocks[own], blocks[other])
+                is_open[owners[other[found & (tiles[owners[own]] == tiles[owners[other]])]]] = False
+            return ~is_open[right]
 
         return close
 
     def by_edits(self, members: pa.RecordBatch, tiles: np.ndarray) -> PairTest:
         """Prepare the full test, which adds edit similarity to that of the fingerprints."""
         close = self.by_fingerprint(members, tiles)
+        close_in_part = self._by_segments(members, tiles)
+        is_long = np.asarray(members["segments"].value_lengths()) > 0
         lines = [line[:-1].decode() for line in _normalised(members["text"]).joined().to_pylist()]
         lengths = np.array([len(line) for line in lines])
+        bigrams = bigram_counts([lines[at] for at in np.flatnonzero(is_long)])
+        bigram_rows = np.cumsum(is_long) - 1
         slack = 1 - self.min_similarity
 
         def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             longer = np.maximum(lengths[left], lengths[right])
             allowed = longer * slack.numerator // slack.denominator
-            verdicts = close(left, right) & (np.abs(lengths[left] - lengths[right]) <= allowed)
+            fitting = np.abs(lengths[left] - lengths[right]) <= allowed
+            verdicts = close(left, right) & fitting
+            if (unsure := fitting & ~verdicts & is_long[left] & is_long[right]).any():
+                met = np.flatnonzero(unsure)[close_in_part(left[unsure], right[unsure])]
+                counts = bigrams[bigram_rows[left[met]]], bigrams[bigram_rows[right[met]]]
+                verdicts[met] = least_edits(*counts) <= allowed[met]
             pairs = np.column_stack([left, right, allowed])[verdicts].tolist()
             verdicts[verdicts] = [is_within(lines[a], lines[b], edits) for a, b, edits in pairs]
             return verdicts
@@ -136,8 +209,9 @@ def _join_documents(keyed: DataFrame, notes: DataFrame, how: str) -> DataFrame:
 
 def _with_line_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the text of each member's first occurrence, splitting every document only once."""
+    member = F.struct("group", "node", "signature", "segments", "first.line")
     wanted = members.groupBy("first.id", "first.content").agg(
-        F.collect_list(F.struct("group", "node", "signature", "first.line")).alias("wanted")
+        F.collect_list(member).alias("wanted")
     )
     split = _join_documents(texts, wanted, "inner").select(
         "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")
@@ -146,6 +220,22 @@ def _with_line_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     return split.select(F.inline(found)).withColumn("text", text_or_empty("text")).drop("line")
 
 
+def _blocked_fingerprints(distinct: DataFrame, rule: LineLikeness, scratch: Scratch) -> DataFrame:
+    """Group the fingerprints that share a block, each under the ``node`` of its line."""
+    wholes = distinct.select("node", "signature").dropna()
+    segments = distinct.select(
+        F.col("node").alias("owner"), F.explode(F.array_distinct("segments")).alias("signature")
+    )
+    segments = scratch.store(segments.withColumn("node", -1 - F.monotonically_increasing_id()))
+    items = wholes.unionByName(segments, allowMissingColumns=True)
+    return candidate_groups(items, rule.pigeonholes, scratch).select(
+        "group",
+        F.coalesce("owner", "node").alias("node"),
+        "signature",
+        F.col("owner").isNull().alias("is_whole"),
+    )
+
+
 def _surplus_lines(
     texts: DataFrame, rule: LineLikeness, tile: TileSize, scratch: Scratch
 ) -> DataFrame:
@@ -158,25 +248,29 @@ def _surplus_lines(
             F.min(F.struct(*_PLACE)).alias("first"),
             F.count("*").alias("copies"),
             F.first("signature").alias("signature"),
+            F.first("segments").alias("segments"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
     repeated = distinct.where(F.col("copies") > 1).select("digest", "first")
     copies = lines.join(repeated, "digest").where(F.struct(*_PLACE) != F.col("first"))
 
-    signatures = distinct.select("node", "signature")
-    blocked = scratch.store(candidate_groups(signatures, rule.pigeonholes, scratch))
-    clusters = linked_components(blocked, rule.by_fingerprint, F.length("signature"), scratch, tile)
+    blocked = scratch.store(_blocked_fingerprints(distinct, rule, scratch))
+
+    def sift(crowds: DataFrame) -> DataFrame:
+        # Close fingerprints can chain into one huge cluster, which its buckets then cut up again.
+        # Its long lines also stay together, as buckets would copy their texts for every segment.
+        buckets = blocked.where("is_whole").select("group", "node")
+        long_lines = crowds.where(F.size("segments") > 0)
+        return crowds.drop("group").join(buckets, "node").unionByName(long_lines)
+
+    clusters = linked_components(
+        blocked.drop("is_whole"), rule.by_fingerprint, F.length("signature"), scratch, tile
+    )
     members = distinct.join(clusters.toDF("node", "group").hint("shuffle_hash"), "node")
-    members = scratch.store(members.select("node", "group", "first", "signature"))
+    members = scratch.store(members.select("node", "group", "first", "signature", "segments"))
     roots = linked_components(
-        _with_line_texts(members, texts),
-        rule.by_edits,
-        F.octet_length("text"),
-        scratch,
-        tile,
-        # Close fingerprints can chain into one huge cluster, which its buckets then cut up again.
-        sift=lambda crowds: crowds.drop("group").join(blocked.select("group", "node"), "node"),
+        _with_line_texts(members, texts), rule.by_edits, F.octet_length("text"), scratch, tile, sift
     )
 
     linked = scratch.store(members.join(roots, "node").select("root", "first"))

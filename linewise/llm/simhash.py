@@ -1,9 +1,10 @@
-"""Wide SimHash fingerprints of short texts, and the edit distance that confirms their matches."""
+"""Wide SimHash fingerprints of texts and their segments, and the edit distance to confirm them."""
 
 import math
 from os.path import commonprefix
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from linewise.llm.arrays import (
     GOLDEN,
@@ -29,32 +30,28 @@ _FEATURES_PER_PANEL, _PANELS_PER_TALLY = 5, 17
 _EVERY_FOURTH_BIT = np.uint64(0x1111111111111111)
 _LOW_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 
-_UNORDERED_SLICES = 2048
-_CONTEXT_SLICES = 3
+# A cut depends on so many word slices to each side; a segment has about twice as many.
+_CUT_REACH = 16
 
 _ANCHOR_LENGTH = 12
 _ANCHOR_TRIES = 16
 
+_BIGRAM_BINS = 512
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+
+def _features(
+    values: np.ndarray, sizes: np.ndarray, n_slices: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Return each text's distinct word slices, hashed above their weight, and their number.
 
-    Short words weigh less, because they are the ones that unrelated texts have in common. Very long
-    texts come to share all their words, so far into a text a slice is hashed with those before it.
+    Short words weigh less, because they are the ones that unrelated texts have in common.
     """
-    values, sizes, slices_per_word = words.slices()
-    owners = np.repeat(owners_of(words.counts), slices_per_word).view(np.uint64)
-    hashes = mix(values)
-    if len(values) > _UNORDERED_SLICES:
-        is_late = owners[_UNORDERED_SLICES:] == owners[:-_UNORDERED_SLICES]
-        late = np.flatnonzero(is_late) + _UNORDERED_SLICES
-        for back in range(1, _CONTEXT_SLICES + 1):
-            hashes[late] = mix(hashes[late] + values[late - back])
-    hashes = hashes >> (64 - _FEATURE_BITS + _WEIGHT_BITS)
+    owners = owners_of(n_slices).view(np.uint64)
+    hashes = mix(values) >> (64 - _FEATURE_BITS + _WEIGHT_BITS)
     weights = np.clip(sizes // 2, 1, 3).view(np.uint64)
     entries = np.sort(owners << _FEATURE_BITS | hashes << _WEIGHT_BITS | weights)
     entries = entries[starts_run(entries)]
-    counts = np.bincount((entries >> _FEATURE_BITS).view(np.int64), minlength=len(words.counts))
+    counts = np.bincount((entries >> _FEATURE_BITS).view(np.int64), minlength=len(n_slices))
     return entries & ((1 << _FEATURE_BITS) - 1), counts
 
 
@@ -100,7 +97,39 @@ def simhashes(words: Words, bits: int, quorum: int = QUORUM) -> np.ndarray:
     fall on one side in one of the first seven splits, so changing them leaves the other side's
     bits as they were, provided that it has a quorum.
     """
-    features, counts = _features(words)
+    values, sizes, slices_per_word = words.slices()
+    return _vote(*_features(values, sizes, sums_of(slices_per_word, words.counts)), bits, quorum)
+
+
+def _segment_sizes(values: np.ndarray) -> np.ndarray:
+    """Cut one text's word slices wherever three in a row have the lowest hash within reach.
+
+    An edit moves only the cuts near it. A stretch that repeats itself stays one segment.
+    """
+    hashes = mix(mix(mix(values[:-2]) + values[1:-1]) + values[2:])
+    if len(hashes) <= 2 * _CUT_REACH:
+        return np.array([len(values)])
+    lowest = sliding_window_view(hashes, 2 * _CUT_REACH + 1).min(axis=1)
+    cuts = np.flatnonzero(hashes[_CUT_REACH:-_CUT_REACH] == lowest) + _CUT_REACH
+    cuts = cuts[starts_run(hashes[cuts]) | starts_run(hashes[cuts][::-1])[::-1]]
+    return np.diff(cuts, prepend=0, append=len(values))
+
+
+def segment_simhashes(
+    words: Words, bits: int, quorum: int = QUORUM
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the ``simhashes`` of all segments of the texts, and each text's number of segments."""
+    if not len(words.counts):
+        return np.empty((0, bits // 8), np.uint8), words.counts
+    values, sizes, slices_per_word = words.slices()
+    texts = np.split(values, offsets_of(sums_of(slices_per_word, words.counts))[1:-1])
+    segments = [_segment_sizes(text) for text in texts]
+    rows = _vote(*_features(values, sizes, np.concatenate(segments)), bits, quorum)
+    return rows, np.array([len(own) for own in segments])
+
+
+def _vote(features: np.ndarray, counts: np.ndarray, bits: int, quorum: int) -> np.ndarray:
+    """Let the features of each text decide its row of bits."""
     n_panels = counts // _FEATURES_PER_PANEL + 1
     offsets = offsets_of(n_panels)
     panels = np.zeros((offsets[-1], _FEATURES_PER_PANEL), np.uint64)
@@ -117,14 +146,20 @@ def simhashes(words: Words, bits: int, quorum: int = QUORUM) -> np.ndarray:
     return np.packbits(majority.reshape(len(counts), bits), axis=1)
 
 
+def _trimmed(first: str, second: str) -> tuple[str, str]:
+    """Return two texts without their common start and end."""
+    for _ in range(2):
+        common = len(commonprefix([first, second]))
+        first, second = first[common:][::-1], second[common:][::-1]
+    return first, second
+
+
 def edit_distance(first: str, second: str) -> int:
     """Count the insertions, deletions and substitutions between two texts.
 
     This is Myers' bit-parallel method, on what is left without the common start and end.
     """
-    for _ in range(2):
-        common = len(commonprefix([first, second]))
-        first, second = first[common:][::-1], second[common:][::-1]
+    first, second = _trimmed(first, second)
     if len(first) > len(second):
         first, second = second, first
     places: dict[str, int] = {}
@@ -151,9 +186,31 @@ def _anchored_bound(first: str, second: str) -> int:
         if (found := second.find(first[cut : cut + _ANCHOR_LENGTH], max(cut - drift, 0))) >= 0:
             before = _anchored_bound(first[:cut], second[:found])
             return before + _anchored_bound(first[cut:], second[found:])
-    return max(len(first), len(second))
+    return max(map(len, _trimmed(first, second)))
+
+
+def bigram_counts(texts: list[str]) -> np.ndarray:
+    """Count each text's pairs of neighbouring characters, hashed into a row of bins."""
+    counts = np.zeros((len(texts), _BIGRAM_BINS), np.int32)
+    for row, text in zip(counts, texts, strict=True):
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+        bins = mix(codes[:-1] << 32 | codes[1:]) % _BIGRAM_BINS
+        row[:] = np.bincount(bins.view(np.int64), minlength=_BIGRAM_BINS)
+    return counts
+
+
+def least_edits(counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+    """Bound edit distances from below: an edit takes away two bigrams and adds two at most."""
+    return np.abs(counts - other_counts).sum(axis=-1) // 4
 
 
 def is_within(first: str, second: str, edits: int) -> bool:
     """Say whether so many edits suffice. Near copies are settled in about linear time."""
-    return _anchored_bound(first, second) <= edits or edit_distance(first, second) <= edits
+    if _anchored_bound(first, second) <= edits:
+        return True
+    # Cutting equally many characters off each text's end never raises the distance, and unrelated
+    # texts use up their edits early.
+    cut = min(len(first), len(second)) - 3 * edits // 2
+    if cut > 0 and edit_distance(first[:-cut], second[:-cut]) > edits:
+        return False
+    return edit_distance(first, second) <= edits

@@ -11,7 +11,14 @@ from hypothesis import strategies as st
 
 from linewise.llm.line_dedup import LineLikeness, dedup_lines
 from linewise.llm.linking import TileSize
-from linewise.llm.simhash import QUORUM, edit_distance, is_within, simhashes
+from linewise.llm.simhash import (
+    QUORUM,
+    bigram_counts,
+    edit_distance,
+    is_within,
+    least_edits,
+    simhashes,
+)
 from linewise.llm.words import ALPHANUMERIC, Words
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import (
@@ -44,6 +51,14 @@ def test_the_quick_bound_never_changes_a_verdict(n_edits):
     assert is_within(first, second, distance) and not is_within(first, second, distance - 1)
 
 
+@settings(database=None, deadline=None)
+@given(st.text("abé ", max_size=40), st.text("abé ", max_size=40), st.integers(0, 20))
+def test_the_lower_bounds_never_change_a_verdict(first, second, edits):
+    distance = edit_distance(first, second)
+    assert least_edits(*bigram_counts([first, second])) <= distance
+    assert is_within(first, second, edits) == (distance <= edits)
+
+
 def fingerprints(lines, quorum=QUORUM):
     return simhashes(Words(pa.array(lines), ALPHANUMERIC), 512, quorum).view(np.uint32)
 
@@ -161,6 +176,37 @@ def test_huge_lines_from_one_small_vocabulary_are_told_apart(spark):
     assert_rows(result.drop("text"), [(0, 0), (1, 0), (2, 1)])
 
 
+@pytest.mark.parametrize("n_words", [1000, 5000, 50_000])
+def test_long_lines_with_a_few_words_in_a_hundred_changed_go(spark, n_words):
+    # The lines and their corrupted copies are made up for the test.
+    rng = random.Random(n_words)
+    lines = {percent: made_up_words(rng, n_words) for percent in range(1, 6)}
+    copies = [edited(rng, words, n_words * percent // 100) for percent, words in lines.items()]
+    texts = ["\n".join(map(" ".join, own)) for own in (lines.values(), copies)]
+    assert_rows(dedup_lines(documents(spark, enumerate(texts))).drop("text"), [(0, 0), (1, 5)])
+
+
+@pytest.mark.parametrize("tile", [TileSize(), TileSize(members=2)], ids=["whole", "tiled"])
+def test_long_lines_are_found_when_shifted_and_judged_whole(spark, tile):
+    # The lines and their corrupted copies are made up for the test.
+    rng = random.Random(9)
+    words = made_up_words(rng, 3000)
+    shifted = made_up_words(rng, 333) + edited(rng, words, 90)
+    half_shared = words[:1500] + made_up_words(rng, 1500)
+    lines = [words, shifted, edited(rng, words, 90)[201:], half_shared, words[1500:] + words[:1500]]
+    result = dedup_lines(documents(spark, enumerate(map(" ".join, lines))), tile=tile)
+    assert_rows(result.drop("text"), [(0, 0), (1, 1), (2, 1), (3, 0), (4, 0)])
+
+
+def test_a_word_more_is_found_at_every_length(spark):
+    rng = random.Random(10)
+    sizes = [*range(2030, 2060, 3), *range(20_460, 20_490, 3)]
+    lines = [" ".join(made_up_words(rng, size // 4))[:size] for size in sizes]
+    texts = ["\n".join(lines), "\n".join(f"{line} another" for line in lines)]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert_rows(result.drop("text"), [(0, 0), (1, len(lines))])
+
+
 def test_repeated_rows_null_ids_and_other_columns(spark):
     rows = [(2, "Ab!\nCd\ncd"), (2, "Ab!\nCd\ncd"), (None, "ab"), (3, "CD\n--"), (4, ""), (5, None)]
     kept = [(2, "Cd"), (2, "Cd"), (None, "ab"), (4, ""), (5, None)]
