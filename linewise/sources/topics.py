@@ -3,11 +3,14 @@
 Both hold records of ``topic``, binary ``key`` and ``value``, and ``headers``.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from linewise.folders import Folder
 from linewise.functions.headers import (
     HEADERS_TYPE,
     MESSAGE_ID,
@@ -16,7 +19,7 @@ from linewise.functions.headers import (
     message_id,
 )
 from linewise.functions.text import matches
-from linewise.sinks.tables import AppendTable
+from linewise.sources.streams import file_stream
 
 RECORD_SCHEMA = f"topic string, key binary, value binary, headers {HEADERS_TYPE}"
 SEQ_HEADER, LABEL_HEADER, VERSION_HEADER = "seq", "label", "version"
@@ -53,15 +56,21 @@ class FolderTopics:
     """Topics kept as Parquet files, for sites without a broker."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = AppendTable(spark, folder, RECORD_SCHEMA)
+        self._spark, self._folder = spark, folder
+        self._schema = StructType.fromDDL(RECORD_SCHEMA)
 
     def publish(self, records: DataFrame) -> None:
-        """Append a table of records; consumers get all of them in one batch."""
-        self._table.append(records)
+        """Append a table of records; consumers may get them over several batches."""
+        typed = records.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
+        # Writers to one folder would share Spark's staging area, and clear each other's files.
+        typed.write.parquet(f"{self._folder}/{uuid.uuid4().hex}")
 
     def consume(self, pattern: str) -> DataFrame:
         """Stream the topics whose whole name matches, from their first record."""
-        return self._table.stream().where(matches(F.col("topic"), pattern))
+        Folder(self._spark, self._folder).create()
+        reader = file_stream(self._spark).schema(self._schema)
+        records = reader.parquet(self._folder, recursiveFileLookup=True)
+        return records.where(matches(F.col("topic"), pattern))
 
 
 Topics = KafkaTopics | FolderTopics

@@ -9,7 +9,6 @@ from linewise.logs.analysis import ingest_folder
 from linewise.plans.feeds import relay_broker_topics
 from linewise.session import settings
 from linewise.sinks.outputs import Outputs
-from linewise.sinks.tables import AppendTable
 from linewise.sources.tables import LINE_KINDS, table_path
 from linewise.sources.text_files import read_numbered_lines
 from linewise.sources.topics import ANSWER_TOPIC, RECORD_SCHEMA, records_to_lines
@@ -84,5 +83,5 @@ def test_topics_feed_the_analyses_and_receive_their_answers(spark, data_dir, tmp
 
     answers = relay_broker_topics(spark, data_dir, str(tmp_path / "out"))
     assert_rows(answers, labelled_answers(str(tmp_path)))
-    records = AppendTable(spark, str(tmp_path / "out" / "topics"), RECORD_SCHEMA).read()
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{tmp_path}/out/topics/*")
     assert_rows(records_to_lines(records.where(records.topic != ANSWER_TOPIC)), lines)
