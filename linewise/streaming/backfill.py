@@ -24,9 +24,26 @@ _DEFAULT_MIN_SLICES = 2
 # Every state store costs a few files per batch, so small inputs get fewer than the session has.
 _INPUT_BYTES_PER_STATE_STORE = 1 << 20
 
+# A cluster whose executors are still starting reports two cores, and a checkpoint keeps its stores.
+_MIN_ASSUMED_CORES = 8
+
 _LOG_SHARES = 1 << 20
 
 
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Choose how many state stores a query gets: one per core, or fewer for a small input.
+
+    Every stateful task reports a metric for each of the query's stores, so a batch's task results
+    grow with the square of their number. A larger input takes more batches instead, each of a
+    bounded size per core.
+    """
+    return min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        max(spark.sparkContext.defaultParallelism, _MIN_ASSUMED_CORES),
+        input_bytes // _INPUT_BYTES_PER_STATE_STORE + 2,
+    )
+
+
 def _replay_order(rows: DataFrame, column: str) -> Column:
     """Give a number that never falls as the column rises.
 
@@ -58,10 +75,7 @@ class Backfill(StreamJob):
         output: str | None = None,
     ) -> None:
         sizes = {name: Folder(spark, table_path(data_dir, name)).size() for name in orders}
-        state_partitions = min(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            max(sizes.values()) // _INPUT_BYTES_PER_STATE_STORE + 2,
-        )
+        state_partitions = _state_partitions(spark, max(sizes.values()))
         super().__init__(spark, output, state_partitions=state_partitions, is_live=False)
         min_slices = int(spark.conf.get(MIN_SLICES_SETTING, str(_DEFAULT_MIN_SLICES)))
 
