@@ -20,6 +20,7 @@ class QueryStarting(Exception):
         "stream_result_changelog",
         "stream_multiway_band_join",
         "stream_reordered_top_segments",
+        "stream_time_band_join",
     ],
 )
 def test_state_stores_do_not_grow_with_the_input(spark, empty_dir, monkeypatch, name):
