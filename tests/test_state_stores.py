@@ -22,6 +22,7 @@ class QueryStarting(Exception):
         "stream_reordered_top_segments",
         "stream_time_band_join",
         "stream_running_min_filter",
+        "stream_sliding_reduce",
     ],
 )
 def test_state_stores_do_not_grow_with_the_input(spark, empty_dir, monkeypatch, name):
