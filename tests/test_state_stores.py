@@ -24,6 +24,7 @@ class QueryStarting(Exception):
         "stream_running_min_filter",
         "stream_sliding_reduce",
         "stream_drop_late",
+        "follow_line_tables",
     ],
 )
 def test_state_stores_do_not_grow_with_the_input(spark, empty_dir, monkeypatch, name):
