@@ -25,6 +25,7 @@ class QueryStarting(Exception):
         "stream_sliding_reduce",
         "stream_drop_late",
         "follow_line_tables",
+        "stage_through",
     ],
 )
 def test_state_stores_do_not_grow_with_the_input(spark, empty_dir, monkeypatch, name):
