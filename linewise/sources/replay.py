@@ -1,7 +1,7 @@
 """Replaying stored rows as an ordered stream, to backfill a job that depends on order."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,20 @@ class Replay:
     Every row of a slice orders after every row of the slices before it. Within a slice, which is
     written and read by many tasks, rows are in no order. A replay that is opened on the folder of
     an earlier one goes on with the slices that were not yet released.
+
+    A slice is dealt into ``n_files`` files, so that as many tasks can read it. Rows that agree on
+    ``together``, or else on the order value, share a file.
     """
 
-    def __init__(self, rows: DataFrame, order: Column, folder: str, n_slices: int) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Column,
+        folder: str,
+        n_slices: int,
+        n_files: int = 1,
+        together: Sequence[Column | str] = (),
+    ) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._waiting = f"{folder}/waiting"
@@ -40,7 +51,9 @@ class Replay:
         if not waiting.exists():
             attempt = f"{folder}/_{uuid.uuid4().hex}"
             sliced = rows.withColumn("slice", slice_number(rows, order, n_slices))
-            sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(attempt)
+            file = F.pmod(F.hash(*(together or [order])), F.lit(n_files))
+            dealt = sliced.repartitionById(n_slices * n_files, F.col("slice") * n_files + file)
+            dealt.write.partitionBy("slice").parquet(attempt)
             Folder(self._spark, attempt).publish_as(waiting)
         Folder(self._spark, self._released).create()
 

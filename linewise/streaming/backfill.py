@@ -83,7 +83,11 @@ class Backfill(StreamJob):
             rows = read_table(spark, data_dir, name)
             order = _replay_order(rows, orders[name])
             n_slices = max(math.ceil(sizes[name] / batch_bytes(spark)), min_slices)
-            return Replay(rows, order, self.outputs.path(f"replays/{name}"), n_slices)
+            n_files = _state_partitions(spark, sizes[name] // n_slices)
+            # The lines of a block stay in one file, where they are merged ahead of any shuffle.
+            block = [*BY_LINE.keys, BY_LINE.block(rows)] if BY_LINE.order in rows.columns else []
+            folder = self.outputs.path(f"replays/{name}")
+            return Replay(rows, order, folder, n_slices, n_files, together=block)
 
         ordered = [name for name, order in orders.items() if order]
         self._replays = concurrently(spark, [partial(replay, name) for name in ordered])

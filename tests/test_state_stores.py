@@ -26,6 +26,7 @@ class QueryStarting(Exception):
         "stream_drop_late",
         "follow_line_tables",
         "stage_through",
+        "stream_hierarchy_usage",
     ],
 )
 def test_state_stores_do_not_grow_with_the_input(spark, empty_dir, monkeypatch, name):
