@@ -65,10 +65,14 @@ class Folder:
 
     def empty_files(self) -> list[str]:
         """List the absolute locations of the files of no bytes at or below this path."""
-        files, found = self._store.listFiles(self._path, True), []
-        while files.hasNext():
-            if (file := files.next()).getLen() == 0:
-                found.append(file.getPath().toString())
+        # On a mounted disk, ``listFiles`` would start a process per file to read its permissions.
+        waiting, found = [self._path], []
+        while waiting:
+            for entry in self._store.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                elif entry.getLen() == 0:
+                    found.append(entry.getPath().toString())
         return found
 
     def size(self) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from linewise.logs.analysis import analyse_all, file_reporter
 from linewise.logs.parameters import DEFAULTS, Parameters
-from linewise.session import cached, settings
+from linewise.session import cached
 from linewise.sinks.tables import KeyedTable
 from linewise.sources.text_files import SMALL_FILE_SETTINGS, number_lines, watch_text_files
 from linewise.streaming.job import StreamJob
@@ -26,7 +26,7 @@ def watch_folder(
         with cached(scanned):
             analyse_all(number_lines(scanned, folder), rules, job.outputs, parameters)
 
-    with settings(job.spark, SMALL_FILE_SETTINGS):
-        job.for_each_batch("text_files", watch_text_files(job.spark, folder), analyse_batch)
+    job.tune_sources(SMALL_FILE_SETTINGS)
+    job.for_each_batch("text_files", watch_text_files(job.spark, folder), analyse_batch)
     job.every("unread_files", _LISTING_INTERVAL, file_reporter(folder, job.outputs))
     return job.outputs.answers

@@ -1,7 +1,8 @@
 """A set of streaming queries that share an output folder and are stopped together."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 from typing import Self
 
@@ -17,16 +18,19 @@ from linewise.sinks.tables import AppendTable, KeyedTable
 BatchAction = Callable[[DataFrame, int], None]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_LOOKUP_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A query copies the session's settings as it starts, so queries must start one at a time.
 _STARTING = threading.Lock()
 
 
+def _not_yet_set(spark: SparkSession, chosen: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in chosen.items() if spark.conf.get(name, None) is None}
+
+
 def _default_settings(spark: SparkSession, folder: str, is_live: bool) -> dict[str, str]:
     """Choose settings for new queries, except those that the session has set itself."""
-    # A file source looks up the files of each batch again, by default in one task per file.
-    n_cores = str(spark.sparkContext.defaultParallelism)
-    chosen = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores}
+    chosen = {}
     if is_live:
         # An idle query would otherwise list its folders a hundred times a second.
         chosen["spark.sql.streaming.pollingDelay"] = "250ms"
@@ -39,7 +43,7 @@ def _default_settings(spark: SparkSession, folder: str, is_live: bool) -> dict[s
         # On a mounted disk, the default checkpoint writer starts several processes per rename.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         chosen["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    return {name: value for name, value in chosen.items() if spark.conf.get(name, None) is None}
+    return _not_yet_set(spark, chosen)
 
 
 class StreamJob:
@@ -72,6 +76,7 @@ class StreamJob:
         self._periodic: dict[str, Callable[[], None]] = {}
         self._periodic_turn = threading.Lock()
         self._is_stopping = False
+        self._source_settings = ExitStack()
         self._settings = _default_settings(spark, self.outputs.folder, is_live)
         if state_partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -82,6 +87,15 @@ class StreamJob:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
+    def tune_sources(self, defaults: Mapping[str, str]) -> None:
+        """Apply settings until the job stops, except those that the session has set itself.
+
+        A file source consults the session at every batch, not the copy that its query took.
+        """
+        with _STARTING:
+            held = settings(self.spark, _not_yet_set(self.spark, defaults))
+            self._source_settings.enter_context(held)
+
     def for_each_batch(
         self,
         name: str,
@@ -94,6 +108,8 @@ class StreamJob:
         writer = stream.writeStream.outputMode(mode).foreachBatch(action)
         if interval:
             writer = writer.trigger(processingTime=f"{micros(interval)} microseconds")
+        # A file source looks up the files of each batch again, by default in one task per file.
+        self.tune_sources({_LOOKUP_TASKS_SETTING: str(self.spark.sparkContext.defaultParallelism)})
         with _STARTING, settings(self.spark, self._settings):
             checkpoints = self.outputs.path(f"checkpoints/{name}")
             self.queries[name] = writer.start(checkpointLocation=checkpoints)
@@ -147,5 +163,6 @@ class StreamJob:
         """Stop all queries, letting a periodic action finish first. The checkpoints stay."""
         with self._periodic_turn:
             self._is_stopping = True
-        for query in self.queries.values():
-            query.stop()
+        with self._source_settings:
+            for query in self.queries.values():
+                query.stop()
