@@ -27,6 +27,7 @@ class QueryStarting(Exception):
         "follow_line_tables",
         "stage_through",
         "stream_hierarchy_usage",
+        "stream_segments",
     ],
 )
 def test_state_stores_do_not_grow_with_the_input(spark, empty_dir, monkeypatch, name):
