@@ -104,10 +104,11 @@ def stream_reordered_top_segments(
         tops = live.keep_top_segments(job, released.stream(), parameters)
         job.run()
     n_released = F.zeroifnull("count")
+    # All three tables have a row per log, so none is fit to be broadcast.
     return (
         received.read()
-        .join(counts.read(), LOG, "left")
-        .join(tops.read(), LOG, "left")
+        .join(counts.read().hint("merge"), LOG, "left")
+        .join(tops.read().hint("merge"), LOG, "left")
         .select(
             *LOG,
             n_released.alias("n_released"),

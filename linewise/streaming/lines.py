@@ -39,12 +39,14 @@ class Summaries:
 
     def upsert(self, summary: DataFrame) -> None:
         """Replace the summaries and answers of some logs."""
-        with cached(summary):
+        spark = summary.sparkSession
+        # Spark never merges a cache's partitions, and each costs both writes a task and a file.
+        with cached(summary.coalesce(spark.sparkContext.defaultParallelism)) as rows:
             writes = [
-                partial(self.table.upsert, summary),
-                partial(self._answers.upsert, self._kind.label(summary)),
+                partial(self.table.upsert, rows),
+                partial(self._answers.upsert, self._kind.label(rows)),
             ]
-            concurrently(summary.sparkSession, writes)
+            concurrently(spark, writes)
 
 
 def keep_summaries(job: StreamJob, kind: LogKind, summaries: DataFrame) -> KeyedTable:
