@@ -99,7 +99,7 @@ def read_preambles(lines: DataFrame, unfinished: bool = False) -> DataFrame:
     end = F.min(first_empty).over(whole(BY_LINE.across_blocks)).alias("end")
     leading = F.filter(ROWS, lambda row: F.coalesce(row["seq"] <= F.col("end"), F.lit(unfinished)))
     preambles = (
-        blocks.join(blocks.select(*BY_LINE.block_keys, end), BY_LINE.block_keys)
+        blocks.join(blocks.select(*BY_LINE.block_keys, end).hint("merge"), BY_LINE.block_keys)
         .groupBy(*LOG)
         .agg(F.flatten(collect_in_order(leading, BLOCK)).alias("preamble"))
     )

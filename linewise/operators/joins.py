@@ -30,10 +30,13 @@ def salted_join(
 
     A table row is copied only for the salt values that its key really has, so small keys cost
     nothing extra. ``salt`` must be a deterministic, non-null expression over ``rows``.
+
+    Both sides grow with the input, so neither is broadcast. Spark takes unpacked lists for as small
+    as their packed rows, and would otherwise collect all of ``rows`` in one place.
     """
     salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    copies = salted.select(*on, "_salt").distinct().join(table.hint("merge"), list(on))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def hash_salt(*columns: str, buckets: int = 1024) -> Column:
