@@ -18,6 +18,7 @@ from linewise.sources.tables import read_table
 from linewise.streaming import amounts as live
 from linewise.streaming.backfill import Backfill, backfill
 from linewise.streaming.job import StreamJob
+from linewise.streaming.lines import last_lines_seen
 from linewise.streaming.reorder import release_in_order
 from linewise.streaming.tallies import keep_line_counts
 
@@ -100,8 +101,11 @@ def stream_reordered_top_segments(
         lines = job.streams[AMOUNT.table]
         received = keep_line_counts(job, lines)
         released = release_in_order(job, lines)
-        counts = job.upsert("released_counts", released.stream().groupBy(*LOG).count(), LOG)
         tops = live.keep_top_segments(job, released.stream(), parameters)
+        # Released lines run from 0 without a gap, so the last one tells how many there are.
+        count = (F.col("last_seen") + 1).alias("count")
+        reached = last_lines_seen(job, live.TOPS_QUERY)
+        counts = job.upsert("released_counts", reached.select(*LOG, count), LOG)
         job.run()
     n_released = F.zeroifnull("count")
     # All three tables have a row per log, so none is fit to be broadcast.

@@ -18,6 +18,7 @@ from linewise.streaming.lines import Summaries, carry_along_logs, quarantine_rej
 
 _SEGMENT = "segment bigint, total bigint, n_amounts bigint, is_closed boolean"
 SEGMENT_SCHEMA = f"log_id string, {_SEGMENT}"
+TOPS_QUERY = "top_segments"
 
 
 def _continue_segments(lines: DataFrame, carried: DataFrame) -> DataFrame:
@@ -112,5 +113,5 @@ def keep_top_segments(
     def publish(carries: DataFrame, _: int) -> None:
         summaries.upsert(amounts.summarize_digest(unpack(carries), parameters))
 
-    carry_along_logs(job, "top_segments", lines, f"digest {amounts.DIGEST_TYPE}", advance, publish)
+    carry_along_logs(job, TOPS_QUERY, lines, f"digest {amounts.DIGEST_TYPE}", advance, publish)
     return summaries.table

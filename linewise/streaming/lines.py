@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linewise.logs.kind import LINE, LOG, LogKind
@@ -29,6 +30,15 @@ def carry_along_logs(
     carry_across_batches(job, name, lines.select(*LINE, "line"), carry, advance, publish)
 
 
+def last_lines_seen(job: StreamJob, name: str) -> DataFrame:
+    """Return the update stream of each log's highest ``seq`` so far, as ``last_seen``.
+
+    It is read off the carries of the ``carry_along_logs`` query called ``name``, not its lines.
+    """
+    carries = job.outputs.table(f"carries/{name}", "log_id string, last_seen bigint")
+    return carries.stream().groupBy(*LOG).agg(F.max("last_seen").alias("last_seen"))
+
+
 class Summaries:
     """One kind's typed summary ``table``, kept in step with the shared labelled answers."""
 

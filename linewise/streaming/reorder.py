@@ -70,9 +70,11 @@ def release_in_order(job: StreamJob, lines: DataFrame) -> AppendTable:
     in_block_order = keyed_processor(
         arrivals, _BLOCK, "micros", lambda key: (int(key[1]) * width, None, {}), _release, _RELEASED
     )
-    ordered = job.append("block_ordered_lines", in_block_order)
+    # Parquet can skip pages by a stored flag, but not by an expression over ``seq``.
+    flagged = in_block_order.withColumn("ends_block", seq % width == width - 1)
+    ordered = job.append("block_ordered_lines", flagged)
 
-    completed = ordered.stream().where(seq % width == width - 1)
+    completed = ordered.stream().where("ends_block")
     completed = completed.select(*LOG, block.alias("seq"), "line", "micros")
     in_log_order = keyed_processor(
         completed, LOG, "seq", lambda _: (0, None, {}), _release, _RELEASED
@@ -80,7 +82,7 @@ def release_in_order(job: StreamJob, lines: DataFrame) -> AppendTable:
     next_blocks = in_log_order.select(*LOG, (seq + 1).alias("block"), "micros")
     opened = job.append("opened_blocks", next_blocks)
 
-    ready = ordered.stream()
+    ready = ordered.stream().drop("ends_block")
     at_gates = opened.stream().unionByName(ready.where(block > 0), allowMissingColumns=True)
     let_through = keyed_processor(
         at_gates, _BLOCK, "micros", lambda _: (None, []), _pass_when_open, _RELEASED
