@@ -51,7 +51,7 @@ class LineStore:
     def whole_logs(self, lines: DataFrame) -> DataFrame:
         """Store some lines, and return all the lines so far of their logs."""
         self.replace(self.merged_with(lines))
-        return self.read(lines.select(*LOG).distinct()).drop(BLOCK)
+        return _unpacked(self._blocks.read_last_with(lines.select(*LOG).distinct())).drop(BLOCK)
 
 
 class SegmentStore:

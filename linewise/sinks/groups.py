@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from linewise.session import checkpoint
 from linewise.sinks.outputs import Outputs
 
 
@@ -32,10 +33,26 @@ class GroupStore:
 
     def read(self, only: DataFrame) -> DataFrame:
         """Return the groups that match a row of ``only``, reading just the files that hold them."""
-        wanted = self._index.read(only).select(*self._group, F.explode("files").alias("file"))
-        # One name per file to read, as in the listing behind any scan.
-        names = wanted.select("file").distinct().collect() if self._index.versions() else []
+        return self._fetch(self._index.read(only))
+
+    def read_last_with(self, only: DataFrame) -> DataFrame:
+        """Return the rows that ``replace`` just stored, and the other groups that match ``only``.
+
+        The new rows are all current, so only the other groups go through the index.
+        """
+        written = self._rows.read_last()
+        if len(self._rows.versions()) == 1:
+            return written
+        others = self._index.read(only).join(written.hint("merge"), self._group, "anti")
+        return written.unionByName(self._fetch(others))
+
+    def _fetch(self, index_rows: DataFrame) -> DataFrame:
         reader = self._rows.spark.read.schema(self._rows.schema)
+        if not self._index.versions():
+            return reader.parquet()
+        wanted = checkpoint(index_rows.select(*self._group, F.explode("files").alias("file")))
+        # One name per file to read, as in the listing behind any scan.
+        names = wanted.select("file").distinct().collect()
         rows = reader.parquet(*[f"{self._rows.path}/{name}" for (name,) in names])
         current = rows.withColumn("file", _file_name()).join(wanted, [*self._group, "file"], "semi")
         return current.select(*rows.columns) if names else rows

@@ -35,8 +35,9 @@ def _revise_logs(job: StreamJob, lines: DataFrame, kind: LogKind, summarize: Sum
     store = LineStore(job.outputs, f"received_{kind.table}")
 
     def revise(batch: DataFrame, _: int) -> None:
-        with cached(batch), cached(store.whole_logs(batch)) as logs:
-            job.answers.upsert(kind.revise(batch, summarize(logs)))
+        with cached(batch):
+            # The steps of an analysis share shuffles, which Spark would repeat over cached logs.
+            job.answers.upsert(kind.revise(batch, summarize(store.whole_logs(batch))))
 
     job.for_each_batch(f"revised_{kind.name}s", lines.select(*LINE, "line"), revise)
 

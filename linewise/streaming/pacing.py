@@ -3,9 +3,8 @@
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.logs import KINDS, SHELL, YARD
@@ -29,9 +28,12 @@ def answer_intervals(
     return intervals | dict.fromkeys(YARD.labels, tops) | {SHELL.labels[1]: delete_size}
 
 
-def forwarder(table: KeyedTable, send: Callable[[DataFrame], None]) -> Callable[[], None]:
+def forwarder(
+    table: KeyedTable, send: Callable[[DataFrame], None], only: Column | None = None
+) -> Callable[[], None]:
     """Return an action that sends on the newest row of each key written since it last ran.
 
+    With ``only``, a condition on the key, it sends just those keys, and nothing if there are none.
     After a restart it sends every key once more, so the receiver should upsert.
     """
     sent = -1
@@ -39,7 +41,11 @@ def forwarder(table: KeyedTable, send: Callable[[DataFrame], None]) -> Callable[
     def forward() -> None:
         nonlocal sent
         if (newest := max(table.versions(), default=-1)) > sent:
-            send(latest_per_key(table.history(after=sent), table.key, "version"))
+            written = table.history(after=sent)
+            due = written if only is None else written.where(only)
+            # Ahead of the aggregate, this test stops at the first row and needs no shuffle.
+            if only is None or not due.isEmpty():
+                send(latest_per_key(due, table.key, "version"))
             sent = newest
 
     return forward
@@ -55,10 +61,6 @@ def pace_answers(job: StreamJob, intervals: Mapping[str, timedelta]) -> None:
     for label, interval in intervals.items():
         labels_at[interval].append(label)
 
-    def publish(labels: list[str], changed: DataFrame) -> None:
-        if not (due := changed.where(F.col("label").isin(labels))).isEmpty():
-            job.outputs.answers.upsert(due)
-
     for interval, labels in labels_at.items():
-        action = forwarder(job.answers, partial(publish, labels))
+        action = forwarder(job.answers, job.outputs.answers.upsert, F.col("label").isin(labels))
         job.every(f"publish_{labels[0]}", interval, action)
