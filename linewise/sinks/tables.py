@@ -164,7 +164,10 @@ class KeyedTable(_Table):
 
     def _current(self, commits: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         rows = self._read(commits)
-        if only is not None:
+        if only is not None and set(only.columns) == set(self.key):
+            # A salt made of the key cannot split a whole key, and would cost a second scan.
+            rows = rows.join(only.hint("merge"), self.key, "semi")
+        elif only is not None:
             rows = salted_join(rows, only, only.columns, hash_salt(*self.key), "semi")
         if len(commits) > 1:
             rows = latest_per_key(rows, self.key, "version")
